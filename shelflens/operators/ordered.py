@@ -33,8 +33,12 @@ class OrderedGroups:
     def of(
         cls, rows: DataFrame, by: Sequence[str], order: Sequence[str], counted_in: DataFrame | None = None
     ) -> Self:
-        """Slice the hot groups of ``rows``. ``counted_in`` is a cheaper table in which to look for them."""
-        hot = hot_keys(rows if counted_in is None else counted_in, by)
+        """Slice the hot groups of ``rows``.
+
+        If the rows are costly to compute, ``counted_in`` offers a table to look for them in. It consists
+        of some or all of the key columns, with values about as frequent as in the rows.
+        """
+        hot = hot_keys(rows, by) if counted_in is None else hot_keys(counted_in, counted_in.columns)
         if hot is None:
             return cls(by, order, whole=rows)
         return cls(by, order, whole=rows.where(~hot), sliced=slice_in_order(rows.where(hot), [*by, *order]))

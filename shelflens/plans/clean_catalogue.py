@@ -20,6 +20,12 @@ from shelflens.sources.deliveries import restore_catalogue
 from shelflens.sources.schemas import LISTING_FIELDS, RAW_LISTING
 from shelflens.storage.folders import scratch_folder
 
+CLEAN_SCHEMA = (
+    "app string, category array<string>, rating double, reviews bigint, size double, installs string, "
+    "type string, price double, content_rating string, genres array<string>, last_updated timestamp, "
+    "current_version string, minimum_android_version string"
+)
+
 
 def clean_listings(listings: DataFrame, euros_per_dollar: float = EUROS_PER_DOLLAR) -> DataFrame:
     """Type and rename the raw listings that have no null, in one projection that also works on streams.

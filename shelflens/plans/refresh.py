@@ -15,7 +15,7 @@ from shelflens.cli import run_job
 from shelflens.plans import best_apps, catalogue_sentiment, clean_catalogue, genre_metrics, sentiment_report
 from shelflens.sources.deliveries import restore_catalogue, restore_reviews
 from shelflens.sources.tables import read_published
-from shelflens.storage.folders import exists, materialize, scratch_folder, temporary_folder, touch
+from shelflens.storage.folders import materialize, scratch_folder, temporary_folder, write_once
 from shelflens.storage.sinks import publish, write_parquet
 
 REPORT_FOLDER = "average_sentiment"
@@ -46,11 +46,7 @@ def run(
     marker = f"_FINISHED-{input_fingerprint(spark, [catalogue_path, reviews_path])}-{layout}"
 
     def finished(folder: str, write: Callable[[str], object]) -> str:
-        path = f"{output_dir}/{folder}"
-        if not exists(spark, f"{path}/{marker}"):
-            write(path)
-            touch(spark, f"{path}/{marker}")
-        return path
+        return write_once(spark, f"{output_dir}/{folder}", write, marker)
 
     def published(folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
         return read_published(spark, finished(folder, lambda path: publish(compute(), path, single_file)))

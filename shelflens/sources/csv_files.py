@@ -28,3 +28,9 @@ def read_csv(
     as_text = [StructField(field.name, StringType()) if field.name in doubles else field for field in schema]
     records = spark.read.options(**CSV_OPTIONS | options).csv(path, StructType(as_text))
     return parse_numbers(drop_malformed(records, doubles) if reject_malformed else records, doubles)
+
+
+def read_csv_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
+    """Stream the CSV files that arrive anywhere below a folder; each file's own header is skipped."""
+    reader = spark.readStream.options(**CSV_OPTIONS, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    return reader.csv(folder, schema)

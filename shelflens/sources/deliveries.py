@@ -44,7 +44,7 @@ def restore_files(lines: DataFrame, names: Sequence[str], folder: str, per_deliv
     if per_delivery:
         columns.append(F.hex("file_name").alias("delivery"))
     writer = lines.where(is_record()).select(*columns).write.options(**_VERBATIM)
-    writer.partitionBy(["delivery"] if per_delivery else []).csv(folder, header=True)
+    writer.partitionBy(["delivery"] if per_delivery else []).csv(folder, "overwrite", header=True)
     return folder
 
 

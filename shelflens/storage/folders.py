@@ -5,7 +5,7 @@ Working data lives below ``spark.checkpoint.dir``, where it outlasts any executo
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +37,19 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location).close()
 
 
+def write_once(spark: SparkSession, folder: str, write: Callable[[str], object], marker: str = "_FINISHED") -> str:
+    """Let ``write`` replace the folder unless an earlier call has completed it, and return the folder."""
+    if not exists(spark, f"{folder}/{marker}"):
+        write(folder)
+        touch(spark, f"{folder}/{marker}")
+    return folder
+
+
+def count_files(rows: DataFrame) -> int:
+    """How many files the rows are read from, without fetching their names."""
+    return len(rows._jdf.inputFiles())
+
+
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a session on a single machine may leave it unset."""
     context = spark.sparkContext
@@ -78,3 +91,13 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     path = f"{folder or scratch_folder(spark, 'rows')}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a block. Their lineage stays, so a lost part is redone."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
