@@ -1,11 +1,17 @@
 """Small arrays built within a row."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def array_literal(values: Sequence, element_type: str) -> Column:
+    """A constant array that has its type even when empty, sent to Spark in one piece and not value by value."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition is true, in the given order. Never null."""
     return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))

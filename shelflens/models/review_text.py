@@ -1,43 +1,44 @@
 """Sentiment labels and polarity scores learned from the review text alone.
 
-Both are linear models on hashed words and word pairs; the pairs let them tell "not good" from "good".
-Hashing needs no vocabulary, so a model has a fixed size however much text there is.
+Both are linear models on the counts of the commonest terms. A stored model takes raw text, so
+``PipelineModel.load`` and one of the ``predict_`` functions are all that later scoring needs.
 """
 
 from datetime import datetime
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.feature import CountVectorizer, Normalizer, RegexTokenizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflens.feeds.events import each_review_once
-from shelflens.functions.text import word_pairs, words
 from shelflens.functions.times import moment
-from shelflens.models.training import clamp, fit
+from shelflens.models.training import clamp
 from shelflens.reviews.scores import LABELS
 from shelflens.sources.tables import read_table
 from shelflens.storage.folders import cached, scratch_folder
 
 TRAINING_CUT = datetime(2024, 6, 1)
-HASHED_FEATURES = 2**16
 
+# A term is a word, or a negation with the word after it, so that "not good" does not count as "good".
+_TERM_PATTERN = r"(?:(?:not|no|never|\p{L}+n['’]t) +)?\p{L}+"
+_VOCABULARY_SIZE = 4000
+# A term has to occur in this share of the reviews, and in at least this many, to get a weight.
+_MIN_TERM_SHARE = 0.0005
+_MIN_TERM_REVIEWS = 3
 
-def _with_terms(reviews: DataFrame) -> DataFrame:
-    worded = reviews.withColumn("terms", words("translated_review"))
-    return worded.withColumn("terms", F.concat("terms", word_pairs("terms")))
 
-
-def _fit_to_text(learner, examples: DataFrame, default_label: float) -> PipelineModel:
-    stages = [
-        HashingTF(inputCol="terms", outputCol="counts", numFeatures=HASHED_FEATURES),
-        Normalizer(inputCol="counts", outputCol="features"),
-        learner,
-    ]
-    with cached(_with_terms(examples).select("terms", "label")) as terms:
-        return fit(stages, terms, default_label)
+def _fit_to_text(learner: Estimator, examples: DataFrame, default_label: float) -> PipelineModel:
+    """Fit a learner to ``translated_review`` and ``label``; without examples it answers the default."""
+    tokenizer = RegexTokenizer(inputCol="translated_review", outputCol="terms", pattern=_TERM_PATTERN, gaps=False)
+    with cached(tokenizer.transform(examples).select("terms", "label")) as terms:
+        size = terms.count()
+        least = max(_MIN_TERM_REVIEWS, _MIN_TERM_SHARE * size)
+        counter = CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=_VOCABULARY_SIZE, minDF=least)
+        fitted = Pipeline(stages=[counter, Normalizer(inputCol="counts", outputCol="features"), learner]).fit(terms)
+    return PipelineModel([tokenizer, *fitted.stages])
 
 
 def _split(feed: DataFrame, label: Column, cut: datetime) -> tuple[DataFrame, DataFrame]:
@@ -50,26 +51,25 @@ def _split(feed: DataFrame, label: Column, cut: datetime) -> tuple[DataFrame, Da
 
 def train_label_classifier(examples: DataFrame) -> PipelineModel:
     """Fit a classifier to ``translated_review`` and ``label``, the position of the sentiment in ``LABELS``."""
-    learner = LogisticRegression(family="multinomial", regParam=1e-5, standardization=False, maxIter=30)
+    learner = LogisticRegression(family="multinomial", regParam=0.002, maxIter=20)
     return _fit_to_text(learner, examples, float(LABELS.index("Neutral")))
 
 
 def predict_labels(model: PipelineModel, reviews: DataFrame) -> DataFrame:
     """Add ``predicted_sentiment`` to reviews that have a text."""
     predicted = F.get(F.lit(list(LABELS)), F.col("prediction").cast("int"))
-    return model.transform(_with_terms(reviews)).select(*reviews.columns, predicted.alias("predicted_sentiment"))
+    return model.transform(reviews).select(*reviews.columns, predicted.alias("predicted_sentiment"))
 
 
 def train_polarity_scorer(examples: DataFrame) -> PipelineModel:
-    """Fit a regression to ``translated_review`` and ``label``, the polarity."""
-    learner = LinearRegression(regParam=1e-5, standardization=False, maxIter=30)
-    return _fit_to_text(learner, examples, 0.0)
+    """Fit a ridge regression to ``translated_review`` and ``label``, the polarity; it is solved in one pass."""
+    return _fit_to_text(LinearRegression(regParam=0.002, solver="normal"), examples, 0.0)
 
 
 def predict_polarities(model: PipelineModel, reviews: DataFrame) -> DataFrame:
     """Add ``predicted_polarity``, from -1 to 1, to reviews that have a text."""
     predicted = clamp(F.col("prediction"), -1, 1)
-    return model.transform(_with_terms(reviews)).select(*reviews.columns, predicted.alias("predicted_polarity"))
+    return model.transform(reviews).select(*reviews.columns, predicted.alias("predicted_polarity"))
 
 
 def sentiment_label_classifier(

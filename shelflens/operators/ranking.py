@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelflens.functions.arrays import array_literal
 from shelflens.storage.folders import materialize
 
 SLICE = "_slice"
@@ -43,4 +44,4 @@ def overall_position(sliced: DataFrame) -> Column:
     """The position from 0 of each row of :func:`slice_in_order`. Only one count per slice is collected."""
     sizes = dict(sliced.groupBy(SLICE).count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
-    return F.get(F.lit(list(starts)), F.col(SLICE)) + F.col(PLACE_IN_SLICE)
+    return F.get(array_literal(list(starts), "bigint"), F.col(SLICE)) + F.col(PLACE_IN_SLICE)

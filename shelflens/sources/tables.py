@@ -1,6 +1,8 @@
 """Parquet tables: the store's raw ones, and those that the jobs publish."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelflens.sources.schemas import TABLES
 
@@ -20,6 +22,12 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table without rows that the optimiser knows to be empty, and so drops from joins and unions."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(1).limit(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields))
+
+
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """Read a published export back under the lower-case column names that the library works with."""
     rows = spark.read.parquet(path)

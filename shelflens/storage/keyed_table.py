@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelflens.operators.skew import lookup
+from shelflens.sources.tables import empty_table
 from shelflens.storage.folders import list_names, touch
 
 _VERSION, _DELETED, _KEY, _NEWEST = "_version", "_deleted", "_key", "_newest"
@@ -46,9 +47,7 @@ class KeyedTable:
         """The current rows."""
         live = self._live_commits()
         if not live:
-            return self.spark.range(1).limit(0).select(
-                *(F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            )
+            return empty_table(self.spark, self.schema)
         stored = self._scan(live)
         if len(live) > 1:
             # The oldest and usually largest folder overrides nothing, so it need not be grouped.
