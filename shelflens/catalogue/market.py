@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelflens.catalogue.listings import by_main_category
 from shelflens.functions.listing import euro_price, install_count, pieces
-from shelflens.operators.quantiles import cumulative_histogram, exact_quantiles
+from shelflens.operators.quantiles import cumulate, exact_quantiles
 from shelflens.operators.skew import lookup, reusable
 from shelflens.sources.tables import read_table
 
@@ -43,11 +43,10 @@ def measure_concentration(apps: DataFrame) -> DataFrame:
         .agg(F.max(install_count("installs")).alias("installs"))
         .where("installs IS NOT NULL")
     )
-    installs, count, below, size = map(F.col, ("installs", "count", "count_below", "group_count"))
-    above = size - below - count
-    among_top = F.least(count, F.greatest(F.ceil(size / 100) - above, F.lit(0)))
+    installs, count, below, above = map(F.col, ("installs", "count", "count_below", "count_above"))
+    among_top = F.least(count, F.greatest(F.ceil(F.col("group_count") / 100) - above, F.lit(0)))
     totals = (
-        cumulative_histogram(installed, ["category"], ["installs"])
+        cumulate(installed.groupBy("category", "installs").count(), ["category"], "installs")
         .groupBy("category")
         .agg(
             F.sum(count).alias("app_count"),
@@ -68,7 +67,8 @@ def measure_concentration(apps: DataFrame) -> DataFrame:
 def find_price_outliers(apps: DataFrame, spreads: int = 3) -> DataFrame:
     """The paid apps priced more than ``spreads`` interquartile ranges above their category's third quartile."""
     prices = reusable(_paid_listings(apps).groupBy("category", "app").agg(F.max("cents").alias("cents")))
-    quartiles = exact_quantiles(prices, ["category"], "cents", {"q1": 0.25, "q3": 0.75})
+    histogram = prices.groupBy("category", "cents").count()
+    quartiles = exact_quantiles(histogram, ["category"], "cents", {"q1": 0.25, "q3": 0.75})
     return (
         lookup(prices, quartiles, ["category"])
         .where(F.col("cents") > F.col("q3") + spreads * (F.col("q3") - F.col("q1")))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelflens.catalogue.listings import by_main_category
 from shelflens.functions.listing import install_count, long_form_date, os_version, size_in_megabytes
 from shelflens.operators.cleaning import drop_incomplete
-from shelflens.operators.quantiles import cumulative_histogram
+from shelflens.operators.quantiles import cumulate
 from shelflens.sources.tables import read_table
 
 # A minor version has at most four digits, so major * 10000 + minor orders versions as one number.
@@ -37,7 +37,7 @@ def measure_reach(apps: DataFrame) -> DataFrame:
         .agg(F.min(major * _MINORS_PER_MAJOR + minor).alias("version"))
         .where("version IS NOT NULL")
     )
-    return cumulative_histogram(lowest, ["category"], ["version"]).selectExpr(
+    return cumulate(lowest.groupBy("category", "version").count(), ["category"], "version").selectExpr(
         "category",
         f"int(version DIV {_MINORS_PER_MAJOR}) AS os_major",
         f"version % {_MINORS_PER_MAJOR} AS os_minor",

@@ -25,7 +25,7 @@ def open_catalogue(apps: DataFrame, path: str) -> KeyedTable:
 def merge_crawls(table: KeyedTable, version: int, crawls: DataFrame) -> None:
     """Give each crawled app one row, from the latest of its new crawls and the one already stored."""
     arrived = crawls.where("app IS NOT NULL").drop("received_at")
-    stored = table.read().where("crawl_id IS NOT NULL").join(arrived.select("app").distinct(), "app", "left_semi")
+    stored = table.rows_for(arrived.select("app"), among="crawl_id IS NOT NULL")
     latest = arrived.unionByName(stored).groupBy("app").agg(latest_crawl("removed", *LISTING_DETAILS).alias("crawl"))
     table.upsert(version, latest.select("app", "crawl.*"))
 

@@ -33,7 +33,7 @@ def _store_days(feed: DataFrame, cut: datetime, path: str, keep_other_days: bool
         F.count_if("added").alias("added_count"),
     )
     # The rows are tiny but each is a file, so they are spread out rather than left to one task.
-    days = days.repartition(settings.shuffle_partitions(feed.sparkSession), "posted_day")
+    days = days.repartition(settings.shuffle_partitions(feed.sparkSession))
     write_parquet(days, path, ["posted_day"], keep_other_partitions=keep_other_days)
 
 

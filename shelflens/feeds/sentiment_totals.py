@@ -29,7 +29,7 @@ def merge_reviews(table: KeyedTable, version: int, batch: DataFrame) -> None:
     added = each_review_once(counted, "app", "sentiment_polarity").selectExpr(
         "app", "1L AS scored_count", "1L AS feed_count", "sentiment_polarity AS polarity_sum"
     )
-    stored = table.read().join(counted.select("app").distinct(), "app", "left_semi")
+    stored = table.rows_for(counted.select("app"))
     totals = added.unionByName(stored).groupBy("app").agg(*(F.sum(name).alias(name) for name in _TOTALS))
     table.upsert(version, totals)
 

@@ -5,6 +5,7 @@ every mean it enters, and it accepts ``4.5f`` or ``Infinity``. The text is there
 """
 
 import math
+from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,6 +36,17 @@ def is_finite(value: Column | str) -> Column:
     return F.abs(value) < math.inf
 
 
+def clamp(value: Column | str, low: float, high: float) -> Column:
+    """The value, moved into a range if it lies outside; null stays null."""
+    value = as_column(value)
+    return F.when(value < low, float(low)).when(value > high, float(high)).otherwise(value)
+
+
+def is_among(expression: str, numbers: Collection[int]) -> Column:
+    """Like ``isin`` for a SQL expression, but the numbers reach Spark in one piece and not one call each."""
+    return F.expr(f"{expression} IN ({', '.join(f'{number}L' for number in numbers)})" if numbers else "false")
+
+
 def number(text: Column | str) -> Column:
     """The double that the text spells, with ``NaN`` kept as NaN; null for anything else."""
     text = as_column(text)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelflens.operators.skew import expand_per_key, reusable
 from shelflens.sources.deliveries import parse_records
 from shelflens.sources.schemas import LISTING_DETAILS, LISTING_FIELDS
 from shelflens.sources.tables import read_tables
@@ -10,22 +11,27 @@ from shelflens.sources.tables import read_tables
 _OLD, _NEW, _BOTH = 0b01, 0b10, 0b11
 
 
+def _compare_values(listings: DataFrame) -> DataFrame:
+    """Per app: the ``sides`` it is on, and a bit in ``changed`` for each field with a one-sided value."""
+    field_bit = F.when(F.col("sides") != _BOTH, F.expr("shiftleft(1, field)")).otherwise(0)
+    return (
+        listings.select("app", "side", F.posexplode(F.array(*LISTING_DETAILS)).alias("field", "value"))
+        .groupBy("app", "field", "value")
+        .agg(F.bit_or("side").alias("sides"))
+        .groupBy("app")
+        .agg(F.bit_or("sides").alias("sides"), F.bit_or(field_bit).alias("changed"))
+    )
+
+
 def diff_catalogues(old: DataFrame, new: DataFrame) -> DataFrame:
     """The apps that were added, dropped or changed, with the fields that changed.
 
     An app can have many listings on each side, so a field has changed when some value of it, null
     included, occurs on one side only. Values are grouped one by one; no app's values are gathered.
     """
-    both = old.withColumn("side", F.lit(_OLD)).unionByName(new.withColumn("side", F.lit(_NEW)))
-    values = (
-        both.where("app IS NOT NULL")
-        .select("app", "side", F.posexplode(F.array(*LISTING_DETAILS)).alias("field", "value"))
-        .groupBy("app", "field", "value")
-        .agg(F.bit_or("side").alias("sides"))
-    )
+    both = reusable(new).withColumn("side", F.lit(_NEW)).unionByName(old.withColumn("side", F.lit(_OLD)))
+    apps = expand_per_key(both.where("app IS NOT NULL"), ["app"], _compare_values)
     sides = F.col("sides")
-    field_bit = F.when(sides != _BOTH, F.expr("shiftleft(1, field)")).otherwise(0)
-    apps = values.groupBy("app").agg(F.bit_or(sides).alias("sides"), F.bit_or(field_bit).alias("changed"))
     changed_columns = F.filter(
         F.lit(list(LISTING_DETAILS)), lambda _, field: (sides == _BOTH) & (F.getbit("changed", field) == 1)
     )

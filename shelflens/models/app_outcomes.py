@@ -19,8 +19,8 @@ from shelflens.functions.listing import (
     os_version,
     size_in_megabytes,
 )
-from shelflens.functions.numbers import digit_count, finite_number
-from shelflens.models.training import clamp, fit, is_held_out
+from shelflens.functions.numbers import clamp, digit_count, finite_number
+from shelflens.models.training import fit, is_held_out
 from shelflens.operators.cleaning import drop_incomplete
 from shelflens.reviews.scores import polarity_per_app
 from shelflens.sources.tables import read_table, read_tables

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflens.feeds.events import each_review_once
+from shelflens.functions.numbers import clamp
 from shelflens.functions.times import moment
-from shelflens.models.training import clamp
 from shelflens.reviews.scores import LABELS
 from shelflens.sources.tables import read_table
 from shelflens.storage.folders import cached, scratch_folder

@@ -10,11 +10,6 @@ def is_held_out(app: str = "app") -> Column:
     return F.substring(F.md5(app), 1, 1).isin("0", "1", "2", "3")
 
 
-def clamp(value: Column, low: float, high: float) -> Column:
-    """The value, moved into a range if it lies outside; null stays null."""
-    return F.when(value < low, float(low)).when(value > high, float(high)).otherwise(value)
-
-
 def fit(stages: list, examples: DataFrame, default_label: float) -> PipelineModel:
     """Fit a pipeline to examples with a ``label``; without any, the model always answers the default."""
     if examples.isEmpty():

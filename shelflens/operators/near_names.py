@@ -1,48 +1,28 @@
-"""Finding all names within one edit of a name, exactly and without forming pairs.
+"""Finding all names within one edit of a name, exactly and without forming pairs of names.
 
-A pattern is a name with one character left open, written as the open position and the remaining text.
-Two names are one replacement apart when they share a pattern, and one insertion apart when the shorter
-one is the remaining text of a pattern of the longer. The known names are summed up per pattern, so a
-wanted name meets one row per pattern however many names crowd around it.
+A name's variants are the name itself and each text that is left when one character is removed. Two names
+are one replacement apart if they leave the same text at the same gap, and one insertion apart if a variant
+of one is the other. The known names are summed up per variant and gap before the wanted names meet them,
+so the work does not depend on how many names crowd together.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_NOTHING_OPEN = 0
 
+def _variants(names: DataFrame) -> DataFrame:
+    """One row per ``name`` and ``gap``, 0 for none, with the ``hash`` of the variant in place of its text."""
+    gaps = names.select("name", F.explode(F.expr("sequence(0, length(lower(trim(name))))")).alias("gap"))
+    return _spelled_out(gaps).select("name", "gap", F.xxhash64("text").alias("hash"))
 
-def _positions(names: DataFrame, beyond_end: int) -> DataFrame:
-    """Each ``name`` with its folded form, once for nothing open and once per position from 1."""
-    folded = names.withColumn("folded", F.lower(F.trim("name")))
-    last = F.length("folded") + beyond_end
-    return folded.withColumn("position", F.explode(F.sequence(F.lit(_NOTHING_OPEN), last)))
 
-
-def _remainder() -> Column:
-    return F.expr("concat(left(folded, position - 1), substr(folded, position + 1))")
-
-
-def _starts_run() -> Column:
-    """Removing any letter of a run such as "oo" leaves the same text, so only the first may count."""
-    return F.expr("position <= 1 OR substr(folded, position, 1) != substr(folded, position - 1, 1)")
-
-
-def _probes(wanted: DataFrame) -> DataFrame:
-    """The patterns under which a wanted name finds its neighbours, with the edit that leads to them."""
-    position, folded, nothing = F.col("position"), F.col("folded"), F.lit(_NOTHING_OPEN)
-    inside = position.between(1, F.length(folded))
-
-    def probe(edit: str, applies: Column, opening: Column, text: Column) -> Column:
-        return F.when(applies, F.struct(F.lit(edit).alias("edit"), opening.alias("opening"), text.alias("text")))
-
-    probes = F.array(
-        probe("none", position == nothing, nothing, folded),
-        probe("replace", inside, position, _remainder()),
-        probe("delete", inside & _starts_run(), nothing, _remainder()),
-        probe("insert", position != nothing, position, folded),
+def _spelled_out(variants: DataFrame) -> DataFrame:
+    """Add the variant's ``text``. Any gap in a run such as "oo" leaves the same one, so the first is marked."""
+    return variants.withColumn("folded", F.lower(F.trim("name"))).selectExpr(
+        *variants.columns,
+        "concat(left(folded, gap - 1), substr(folded, gap + 1)) AS text",
+        "gap <= 1 OR substr(folded, gap, 1) != substr(folded, gap - 1, 1) AS starts_run",
     )
-    return _positions(wanted, beyond_end=1).select("name", F.inline(probes)).where("edit IS NOT NULL")
 
 
 def nearest_names(wanted: DataFrame, known: DataFrame) -> DataFrame:
@@ -51,28 +31,26 @@ def nearest_names(wanted: DataFrame, known: DataFrame) -> DataFrame:
     Case and outer spaces are ignored. Adds ``candidate_count``, the known names at most one edit away;
     ``nearest``, the closest of them, ties going to the smallest; and its ``distance``, 0 or 1.
     """
-    probes = _probes(wanted)
-    patterns = _positions(known, beyond_end=0).select(
-        "name", F.col("position").alias("opening"), _remainder().alias("text"), _starts_run().alias("starts_run")
-    )
+    probes = _variants(wanted)
     summaries = (
-        patterns.join(probes, ["opening", "text"], "left_semi")
-        .groupBy("opening", "text")
-        .agg(F.count("*").alias("names"), F.count_if("starts_run").alias("longer"), F.min("name").alias("first"))
+        _spelled_out(_variants(known).join(probes, "hash", "left_semi"))
+        .groupBy("hash", "text", F.col("gap").alias("known_gap"))
+        .agg(F.count("*").alias("names"), F.count_if("starts_run").alias("different"), F.min("name").alias("first"))
     )
-
-    def total(edit: str, count: Column | str) -> Column:
-        return F.sum(F.when(F.col("edit") == edit, F.col(count) if isinstance(count, str) else count).otherwise(0))
-
-    # A name that folds to the same text also shows up under every replacement, and must count only once.
-    equal = total("none", "names")
-    replaced = total("replace", "names") - equal * total("replace", F.lit(1))
-    closest = F.min(F.struct((F.col("edit") != "none").cast("int").alias("distance"), "first"))
+    # An equal name is also found at every gap, where it has to be taken off again.
+    candidate_count = """
+        sum(CASE WHEN gap = known_gap THEN names WHEN gap = 0 THEN different WHEN starts_run THEN names END)
+        - sum(if(distance = 0, names, 0)) * count_if(gap = known_gap AND gap > 0)
+    """
+    closest = F.min(F.struct("distance", "first"))
     found = (
-        probes.join(summaries, ["opening", "text"])
+        _spelled_out(probes)
+        .join(summaries, ["hash", "text"])
+        .where("gap = known_gap OR gap = 0 OR known_gap = 0")
+        .withColumn("distance", F.expr("int(gap > 0 OR known_gap > 0)"))
         .groupBy("name")
         .agg(
-            (equal + replaced + total("delete", "names") + total("insert", "longer")).alias("candidate_count"),
+            F.expr(candidate_count).alias("candidate_count"),
             closest["first"].alias("nearest"),
             closest["distance"].alias("distance"),
         )

@@ -12,6 +12,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shelflens import settings
 from shelflens.operators.ranking import PLACE_IN_SLICE, SLICE, slice_in_order
 from shelflens.operators.skew import hot_keys
 
@@ -52,18 +53,14 @@ class OrderedGroups:
         pick = F.min_by if self.backwards else F.max_by
         return self._look_back(
             values,
-            over_rows=lambda value: F.last(value, ignorenulls=True),
-            of_slice=lambda value: pick(value, F.when(value.isNotNull(), F.col(PLACE_IN_SLICE))),
-            combine=F.coalesce,
+            over=lambda name, window: F.last(name, ignorenulls=True).over(window),
+            of_slice=lambda name: pick(name, F.when(F.isnotnull(name), F.col(PLACE_IN_SLICE))),
         )
 
     def with_total_before(self, **values: Column) -> Self:
         """Add, under each name, the sum of the value over the group's earlier rows; 0 if there is none."""
         return self._look_back(
-            values,
-            over_rows=F.sum,
-            of_slice=F.sum,
-            combine=lambda near, far: F.coalesce(near, F.lit(0)) + F.coalesce(far, F.lit(0)),
+            values, over=lambda name, window: F.coalesce(F.sum(name).over(window), F.lit(0)), of_slice=F.sum
         )
 
     def rows(self) -> DataFrame:
@@ -73,36 +70,24 @@ class OrderedGroups:
         sliced = self.sliced.drop(SLICE, PLACE_IN_SLICE)
         return sliced if self.whole is None else self.whole.unionByName(sliced)
 
-    def _earlier(self, by: Sequence[str], order: Sequence[str]) -> WindowSpec:
-        direction = F.desc if self.backwards else F.asc
-        window = Window.partitionBy(*by).orderBy(*map(direction, order))
-        return window.rowsBetween(Window.unboundedPreceding, -1)
-
     def _look_back(
-        self,
-        values: dict[str, Column],
-        over_rows: Callable[[Column], Column],
-        of_slice: Callable[[Column], Column],
-        combine: Callable[[Column, Column], Column],
+        self, values: dict[str, Column], over: Callable[[str, WindowSpec], Column], of_slice: Callable[[str], Column]
     ) -> Self:
-        """Combine ``over_rows`` of the earlier rows in a slice with that of the earlier slices' summaries."""
-
-        def extend(rows: DataFrame, window: WindowSpec, far: Callable[[str], Column]) -> DataFrame:
-            return rows.withColumns(
-                {name: combine(over_rows(value).over(window), far(name)) for name, value in values.items()}
-            )
+        def from_earlier(rows: DataFrame, by: Sequence[str], order: Sequence[Column]) -> DataFrame:
+            window = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+            return rows.withColumns({name: over(name, window) for name in values})
 
+        direction, nulls_first = (F.desc, F.desc_nulls_first) if self.backwards else (F.asc, F.asc)
         whole, sliced = self.whole, self.sliced
         if whole is not None:
-            whole = extend(whole, self._earlier(self.by, self.order), lambda name: F.lit(None))
+            whole = from_earlier(whole.withColumns(values), self.by, [direction(name) for name in self.order])
         if sliced is not None:
-            slice_key = [*self.by, SLICE]
-            summaries = sliced.groupBy(*slice_key).agg(
-                *(of_slice(value).alias(name) for name, value in values.items())
+            valued, slice_key = sliced.withColumns(values), [*self.by, SLICE]
+            summaries = valued.groupBy(*slice_key).agg(*(of_slice(name).alias(name) for name in values))
+            # What a slice inherits joins it as a row without a place, which sorts in front of all others.
+            inherited = from_earlier(summaries, self.by, [direction(SLICE)])
+            together = valued.unionByName(inherited, allowMissingColumns=True).repartitionById(
+                settings.shuffle_partitions(sliced.sparkSession), SLICE
             )
-            earlier_slices = self._earlier(self.by, [SLICE])
-            carried = F.struct(*(over_rows(F.col(name)).over(earlier_slices).alias(name) for name in values))
-            sliced = sliced.join(summaries.select(*slice_key, carried.alias("_carried")), slice_key, "left")
-            within_slice = self._earlier(slice_key, [PLACE_IN_SLICE])
-            sliced = extend(sliced, within_slice, F.col("_carried").getField).drop("_carried")
+            sliced = from_earlier(together, slice_key, [nulls_first(PLACE_IN_SLICE)]).where(F.isnotnull(PLACE_IN_SLICE))
         return replace(self, whole=whole, sliced=sliced)

@@ -1,48 +1,51 @@
 """Exact distributions of groups that are too large for one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflens.operators.ordered import OrderedGroups
-from shelflens.operators.ranking import overall_position, slice_in_order
-from shelflens.operators.skew import lookup, reusable
+from shelflens.operators.skew import reusable
 
 
-def exact_quantiles(rows: DataFrame, by: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
-    """One row per group with its ``count`` and a column for each named quantile of the non-null ``value``.
+def cumulate(histogram: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Locate each row of a histogram, which has a ``count`` per group and value, within its group.
 
-    Quantile p interpolates linearly at position p * (n - 1) of the n sorted values. Spark's ``percentile``
-    would hold all distinct values of a group in one buffer. Here all rows are numbered in one
-    distributed sort, and the two values around each quantile are fetched by their number.
+    Adds ``count_below`` and ``count_above``, the counts of all smaller and greater values, and ``group_count``.
     """
-    sliced = slice_in_order(rows.select(*by, value), [*by, value])
-    numbered = sliced.withColumn("position", overall_position(sliced))
-    extents = numbered.groupBy(*by).agg(F.min("position").alias("first"), F.count("*").alias("count"))
-
-    offset = F.col("quantile") * (F.col("count") - 1)
-    wanted = extents.withColumn("quantile", F.explode(F.lit(sorted(set(quantiles.values())))))
-    wanted = wanted.withColumn("neighbour", F.explode(F.sequence(F.floor(offset), F.ceil(offset))))
-    wanted = wanted.withColumn("position", F.col("first") + F.col("neighbour"))
-    fetched = wanted.join(numbered.select("position", value), "position")
-
-    below, above = F.min(value), F.max(value)
-    interpolated = fetched.groupBy(*by, "count", "quantile").agg(
-        (below + (above - below) * (offset - F.floor(offset))).alias(value)
-    )
-    return interpolated.groupBy(*by, "count").agg(
-        *(F.max(F.when(F.col("quantile") == p, F.col(value))).alias(name) for name, p in quantiles.items())
+    count = F.col("count")
+    groups = OrderedGroups.of(reusable(histogram), by, [value])
+    located = groups.with_total_before(count_below=count).reversed().with_total_before(count_above=count).rows()
+    return located.withColumn("group_count", F.expr("count_below + count + count_above"))
+
+
+def _position(quantile: float) -> str:
+    return f"{quantile}D * (group_count - 1)"
+
+
+def decides(quantiles: Iterable[float]) -> Column:
+    """Whether a row of :func:`cumulate` holds one of the two values between which a quantile lies."""
+    conditions = (
+        f"count_below <= ceil({position}) AND count_below + count > floor({position})"
+        for position in map(_position, quantiles)
     )
+    return F.expr(" OR ".join(conditions))
 
 
-def cumulative_histogram(rows: DataFrame, by: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """One row per group and distinct ``values``, with the counts that locate it in its group.
+def exact_quantiles(histogram: DataFrame, by: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
+    """One row per group of a histogram, with its ``group_count`` and a column for each named quantile.
 
-    ``count`` is the rows with these values, ``count_below`` those with smaller ones and ``group_count``
-    all rows of the group.
+    Quantile p interpolates linearly at position p * (n - 1) of the n sorted values. Unlike with Spark's
+    ``percentile``, no task ever holds all the distinct values of a large group.
     """
-    histogram = reusable(rows.groupBy(*by, *values).count())
-    totals = histogram.groupBy(*by).agg(F.sum("count").alias("group_count"))
-    groups = OrderedGroups.of(lookup(histogram, totals, by), by, values, counted_in=histogram)
-    return groups.with_total_before(count_below=F.col("count")).rows()
+
+    def interpolated(quantile: float) -> Column:
+        deciding = F.when(decides([quantile]), F.col(value))
+        return F.min(deciding) + (F.max(deciding) - F.min(deciding)) * F.expr(f"{_position(quantile)} % 1")
+
+    return (
+        cumulate(histogram, by, value)
+        .groupBy(*by, "group_count")
+        .agg(*(interpolated(quantile).alias(name) for name, quantile in quantiles.items()))
+    )

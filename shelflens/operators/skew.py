@@ -1,11 +1,12 @@
 """Finding keys that are too frequent for one task, and joining in spite of them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflens import settings
+from shelflens.functions.numbers import is_among
 from shelflens.storage.folders import materialize
 
 _SALT = "_salt"
@@ -37,12 +38,24 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     if is_small(rows):
         return None
     spark = rows.sparkSession
-    key_hash = F.xxhash64(*keys)
-    counts = rows.groupBy(key_hash.alias("key_hash")).count()
+    key_hash = f"xxhash64({', '.join(keys)})"
+    counts = rows.groupBy(F.expr(key_hash).alias("key_hash")).count()
     half_partition = counts.agg(F.sum("count")).scalar() / (2 * settings.shuffle_partitions(spark))
     hot = counts.where(F.col("count") > F.greatest(half_partition, F.lit(settings.hot_key_rows(spark))))
     hashes = [row.key_hash for row in hot.collect()]
-    return key_hash.isin(hashes) if hashes else None
+    return is_among(key_hash, hashes) if hashes else None
+
+
+def expand_per_key(rows: DataFrame, keys: Sequence[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run a ``step`` that explodes rows and then groups them by the keys and more, with the least shuffling.
+
+    Ordinary keys are brought together first, while their rows are compact, and the step then needs no
+    shuffle. Hot keys stay where they are, since for them the step's partial aggregates shrink the most.
+    """
+    hot, partitions = hot_keys(rows, keys), settings.shuffle_partitions(rows.sparkSession)
+    if hot is None:
+        return step(rows.repartition(partitions, *keys))
+    return step(rows.where(~hot).repartition(partitions, *keys)).unionByName(step(rows.where(hot)))
 
 
 def lookup(rows: DataFrame, attributes: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

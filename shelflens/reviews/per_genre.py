@@ -3,16 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflens.catalogue.listings import app_genres, by_main_category
+from shelflens.catalogue.listings import app_genre_sets, by_main_category
 from shelflens.functions.aggregates import pooled_mean, weighted_mean
-from shelflens.functions.listing import collect_pieces
-from shelflens.functions.numbers import digit_count, finite_number
+from shelflens.functions.listing import LIST_SEPARATOR, collect_pieces, pieces
+from shelflens.functions.numbers import clamp, digit_count, finite_number, is_among
 from shelflens.operators.cleaning import drop_incomplete
-from shelflens.operators.quantiles import exact_quantiles
+from shelflens.operators.quantiles import cumulate, decides, exact_quantiles
 from shelflens.operators.skew import lookup
 from shelflens.reviews.scores import polarity_per_app, scored_reviews
 from shelflens.sources.tables import read_tables
+from shelflens.storage.folders import materialize
 
+QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+
+_BINS_PER_UNIT = 1024
 # Means of equal scores differ in their last bits; within this relative distance they are one value.
 _SAME_MEAN = 1e-13
 
@@ -39,11 +43,48 @@ def weigh_genres(apps: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
+def _located_bins(binned: DataFrame) -> DataFrame:
+    """Each genre's count per bin, and whether the bin is ``deciding`` for one of the quartiles."""
+    histogram = (
+        binned.groupBy("genres", "bin")
+        .count()
+        .withColumn("genre", F.explode(pieces("genres")))
+        .groupBy("genre", "bin")
+        .agg(F.sum("count").alias("count"))
+    )
+    located = cumulate(histogram, ["genre"], "bin")
+    return located.select("genre", "bin", "count", decides(QUARTILES.values()).alias("deciding"))
+
+
+def _values_inside(bins: DataFrame, binned: DataFrame) -> DataFrame:
+    """The count of each single polarity in the given bins of the given genres."""
+    starts = [row.bin for row in bins.select("bin").distinct().collect()]
+    return (
+        binned.where(is_among("bin", starts))
+        .groupBy("genres", "bin", "polarity")
+        .count()
+        .join(bins.select("genre", "bin"), "bin")
+        .where(F.array_contains(pieces("genres"), F.col("genre")))
+        .groupBy("genre", "polarity")
+        .agg(F.sum("count").alias("count"))
+    )
+
+
 def polarity_quartiles(apps: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Per genre: the exact quartiles of the polarities of all its apps' reviews."""
-    polarities = lookup(scored_reviews(reviews).select("app", "polarity"), app_genres(apps), ["app"])
-    quartiles = exact_quantiles(polarities, ["genre"], "polarity", {"q1": 0.25, "median": 0.5, "q3": 0.75})
-    return quartiles.withColumnRenamed("count", "review_count")
+    """Per genre: the exact quartiles of the polarities of all its apps' reviews.
+
+    A histogram with a fixed number of bins shows in which few of them a genre's quartiles lie. Only there
+    are single values told apart, so most reviews are neither sorted nor copied for each genre of their app.
+    """
+    genre_lists = app_genre_sets(apps).withColumn("genres", F.array_join("genres", LIST_SEPARATOR))
+    scores = lookup(scored_reviews(reviews).select("app", "polarity"), genre_lists, ["app"])
+    bin_number = F.floor(clamp("polarity", -1, 1) * _BINS_PER_UNIT)
+    binned = materialize(scores.select("genres", bin_number.alias("bin"), "polarity"))
+
+    bins = materialize(_located_bins(binned))
+    whole_bins = bins.where("NOT deciding").select("genre", F.col("bin") / _BINS_PER_UNIT, "count")
+    histogram = _values_inside(bins.where("deciding"), binned).union(whole_bins)
+    return exact_quantiles(histogram, ["genre"], "polarity", QUARTILES).withColumnRenamed("group_count", "review_count")
 
 
 def correlate_rating_and_sentiment(apps: DataFrame, reviews: DataFrame) -> DataFrame:

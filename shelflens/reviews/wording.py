@@ -4,24 +4,37 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelflens.catalogue.listings import app_genre_sets
+from shelflens.functions.aggregates import pooled_mean
 from shelflens.functions.text import distinct_words, has_text
 from shelflens.operators.ranking import top_per_group
-from shelflens.operators.skew import lookup, spread
+from shelflens.operators.skew import expand_per_key, lookup, spread
 from shelflens.reviews.scores import complaints, scored_reviews
 from shelflens.sources.tables import read_table, read_tables
 
 
+def _word_totals_per_app(texts: DataFrame) -> DataFrame:
+    return (
+        texts.withColumn("word", F.explode(distinct_words("translated_review")))
+        .groupBy("app", "word")
+        .agg(
+            F.count("*").alias("reviews"),
+            F.sum("polarity").alias("total"),
+            F.count_if(F.col("polarity") < 0).alias("negative"),
+        )
+    )
+
+
 def score_words(reviews: DataFrame, min_reviews: int = 5) -> DataFrame:
     """Per word in at least ``min_reviews`` scored reviews: its reach and the polarity of those reviews."""
+    texts = scored_reviews(reviews).where(has_text("translated_review")).select("app", "translated_review", "polarity")
     return (
-        spread(scored_reviews(reviews).where(has_text("translated_review")))
-        .select("app", "polarity", F.explode(distinct_words("translated_review")).alias("word"))
+        expand_per_key(texts, ["app"], _word_totals_per_app)
         .groupBy("word")
         .agg(
-            F.count("*").alias("review_count"),
-            F.count_distinct("app").alias("app_count"),
-            F.avg("polarity").alias("average_polarity"),
-            (F.count_if(F.col("polarity") < 0) / F.count("*")).alias("negative_share"),
+            F.sum("reviews").alias("review_count"),
+            F.count("app").alias("app_count"),
+            pooled_mean("total", "reviews").alias("average_polarity"),
+            pooled_mean("negative", "reviews").alias("negative_share"),
         )
         .where(F.col("review_count") >= min_reviews)
     )
@@ -31,7 +44,7 @@ def typical_complaint_words(
     apps: DataFrame, reviews: DataFrame, per_genre: int = 10, min_complaints: int = 5
 ) -> DataFrame:
     """Per genre: the words for which it has the greatest share of the store's complaints that use them."""
-    texts = complaints(reviews).select("app", "translated_review")
+    texts = spread(complaints(reviews).select("app", "translated_review"))
     by_genre_set = (
         lookup(texts, app_genre_sets(apps), ["app"])
         .select("genres", F.explode(distinct_words("translated_review")).alias("word"))

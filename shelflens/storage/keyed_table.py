@@ -8,7 +8,7 @@ are folded into one snapshot, which keeps reading cheap. One job at a time may w
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -46,14 +46,22 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current rows."""
         live = self._live_commits()
-        if not live:
-            return empty_table(self.spark, self.schema)
         stored = self._scan(live)
-        if len(live) > 1:
-            # The oldest and usually largest folder overrides nothing, so it need not be grouped.
-            newest = self._scan(live[1:]).groupBy(_KEY).agg(F.max(_VERSION).alias(_NEWEST))
-            stored = lookup(stored, newest, [_KEY], "left").where(f"{_NEWEST} IS NULL OR {_VERSION} = {_NEWEST}")
-        return stored.where(f"NOT {_DELETED}").select(*self.schema.names)
+        if len(live) <= 1:
+            return self._current(stored.withColumn(_NEWEST, F.col(_VERSION)))
+        # The oldest and usually largest folder overrides nothing, so it need not be grouped.
+        key = F.struct(*self.key).alias(_KEY)
+        newest = self._scan(live[1:]).groupBy(key).agg(F.max(_VERSION).alias(_NEWEST))
+        return self._current(lookup(stored.select("*", key), newest, [_KEY], "left"))
+
+    def rows_for(self, keys: DataFrame, among: str = "true") -> DataFrame:
+        """The current rows that match ``keys``, which has some or all of the key columns.
+
+        Only the matching rows are sorted out, so this is the way to look up what a batch touches. Stored
+        rows that fail the SQL condition ``among`` are treated as if they had never been written.
+        """
+        matching = self._scan(self._live_commits()).where(among).join(keys.distinct(), keys.columns, "left_semi")
+        return self._current(matching.withColumn(_NEWEST, F.max(_VERSION).over(Window.partitionBy(*self.key))))
 
     def overwrite(self, version: int, rows: DataFrame) -> None:
         """Replace the whole table, unless this version has been applied."""
@@ -88,8 +96,12 @@ class KeyedTable:
 
     def _scan(self, commits: Sequence[str]) -> DataFrame:
         schema = StructType(list(self.schema)).add(_VERSION, "long").add(_DELETED, "boolean")
-        stored = self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in commits))
-        return stored.withColumn(_KEY, F.struct(*self.key))
+        if not commits:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in commits))
+
+    def _current(self, stored: DataFrame) -> DataFrame:
+        return stored.where(f"coalesce({_VERSION} = {_NEWEST}, true) AND NOT {_DELETED}").selectExpr(*self.schema.names)
 
     def _commit(self, version: int, kind: str, rows: DataFrame, delete_where: str = "false") -> None:
         name = f"{version:020d}-{kind}"

@@ -50,8 +50,9 @@ def write_parquet(
     partition_by: Sequence[str] = (),
     single_file: bool = False,
     keep_other_partitions: bool = False,
+    compression: str | None = EXPORT_COMPRESSION,
 ) -> None:
-    """Write gzip Parquet, replacing the whole folder or only the partitions that receive rows.
+    """Write Parquet, by default with gzip, replacing the whole folder or only the partitions that receive rows.
 
     ``single_file`` writes through one task, so it only suits small results. The work before the write
     stays parallel.
@@ -59,7 +60,7 @@ def write_parquet(
     rows = rows.repartition(1) if single_file else rows
     writer = rows.write.option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")
     with _reporting_failure(path):
-        writer.parquet(path, "overwrite", list(partition_by), EXPORT_COMPRESSION)
+        writer.parquet(path, "overwrite", list(partition_by), compression)
 
 
 def publish(rows: DataFrame, path: str, single_file: bool = False) -> None:
@@ -71,7 +72,8 @@ def write_tables(rows: DataFrame, folder: str, table: Column) -> DataFrame:
     """Deal rows out to the tables ``folder/table=<name>`` and return them all as stored.
 
     It is one pass and one commit, so the tables together always hold every row exactly once.
+    They are working tables, so they use the session's codec, which is faster than that of the exports.
     """
     routed = rows.withColumn("table", table)
-    write_parquet(routed, folder, partition_by=["table"])
+    write_parquet(routed, folder, partition_by=["table"], compression=None)
     return rows.sparkSession.read.schema(routed.schema).parquet(folder)

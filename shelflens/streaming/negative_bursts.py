@@ -45,8 +45,7 @@ def _short_runs(reviews: DataFrame) -> DataFrame:
 
 def changed_runs(stored: DataFrame, reviews: DataFrame) -> DataFrame:
     """The runs that hold new reviews, and a copy marked ``absorbed`` at the start of each run they swallow."""
-    concerned = stored.join(reviews.select("app").distinct(), "app", "left_semi")
-    spans = concerned.withColumn("stored_start", F.col("started_at")).unionByName(
+    spans = stored.withColumn("stored_start", F.col("started_at")).unionByName(
         _short_runs(reviews), allowMissingColumns=True
     )
     in_order = Window.partitionBy("app").orderBy("started_at", "stored_start")
@@ -79,7 +78,7 @@ def start(reviews: DataFrame, folder: str, interval: str | None = None) -> Strea
     )
 
     def apply(number: int, batch: DataFrame) -> None:
-        with cached(batch), cached(changed_runs(runs.read(), batch)) as changes:
+        with cached(batch), cached(changed_runs(runs.rows_for(batch.select("app")), batch)) as changes:
             large = changes.where(F.col("review_count") >= MIN_REVIEWS)
             averaged = large.withColumn("average_polarity", F.col("polarity_sum") / F.col("review_count"))
             # The runs are committed last: until then, a repeated batch finds the same changes again.
