@@ -17,6 +17,7 @@ from shelflens.functions import as_column
 _INSIDE_QUOTES = r'(?:[^"\\]++|\\"?+)*+'
 _FIELD_AFTER_COMMA = rf',((?:"{_INSIDE_QUOTES})?+[^,]*+)'
 _WELL_QUOTED = rf'\A"({_INSIDE_QUOTES})"?\z'
+_PLAINLY_QUOTED = r'\A(?:[^"]*+(?<![^,])"[^"\\]*+"(?![^,]))*+[^"]*+\z'
 
 
 def is_blank(line: Column | str) -> Column:
@@ -24,6 +25,12 @@ def is_blank(line: Column | str) -> Column:
     return F.trim(line) == ""
 
 
+def is_plainly_quoted(line: Column | str) -> Column:
+    """Whether quotes only enclose whole fields that need no escapes, so that all CSV readers agree on the line."""
+    line = as_column(line)
+    return ~line.contains('"') | line.rlike(_PLAINLY_QUOTED)
+
+
 def written_fields(line: Column | str) -> Column:
     """The line's fields as they are written, quotes included."""
     line = as_column(line)

@@ -1,5 +1,8 @@
 """The session settings that steer how work is split."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS = "spark.shelflens.hotKeyRows"
@@ -19,3 +22,19 @@ def hot_key_rows(spark: SparkSession) -> int:
 def small_input_bytes(spark: SparkSession) -> int:
     """Rows that Spark estimates at no more than this size are not searched for hot keys."""
     return int(spark.conf.get(SMALL_INPUT_BYTES, str(4 * 1024 * 1024)))
+
+
+@contextmanager
+def overridden(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the length of a block, and then put the session back as it was."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

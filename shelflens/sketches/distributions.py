@@ -32,7 +32,8 @@ def frequent_phrases(reviews: DataFrame, min_share: float = 0.001, max_error: fl
 
     An estimate is never too low, and too high by less than ``max_error`` of the total, so no frequent
     phrase is missed. Only sketches are shuffled, and they are merged in two stages so that no task
-    receives one from every input partition.
+    receives one from every input partition. The last stage has a constant key, since Spark cannot merge
+    no sketches at all.
     """
     phrases = reviews.select(words("translated_review").alias("words")).select(
         F.explode(word_pairs("words")).alias("phrase")
@@ -43,8 +44,8 @@ def frequent_phrases(reviews: DataFrame, min_share: float = 0.001, max_error: fl
         phrases.withColumn("lane", lane)
         .groupBy("lane")
         .agg(F.expr(f"approx_top_k_accumulate(phrase, {tracked}) AS sketch"), F.count("*").alias("total"))
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("total").alias("total_count"))
-        .where("total_count > 0")
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_results})) AS (phrase, count_estimate)", "total_count")
         .where(F.col("count_estimate") / F.col("total_count") >= min_share)
     )

@@ -1,12 +1,21 @@
 """CSV files with a header line. Fields bind by position, whatever the header says."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from shelflens.operators.cleaning import drop_malformed, parse_numbers
 
-# Deliveries use a backslash only before a quote, so a doubled backslash has to stay doubled.
-CSV_OPTIONS = {"header": True, "charToEscapeQuoteEscaping": "\0"}
+# Deliveries use a backslash only before a quote, so a doubled backslash has to stay doubled. The reader
+# is therefore given a character that no text holds as the one that escapes a backslash.
+_BACKSLASH_ESCAPE = "\uffff"
+CSV_OPTIONS = {"header": True, "charToEscapeQuoteEscaping": _BACKSLASH_ESCAPE}
+
+
+def quote_field(value: Column) -> Column:
+    """A value as a quoted field that :func:`read_csv` gives back unchanged."""
+    guarded = F.regexp_replace(value, r'\\(?="|\z)', f"{_BACKSLASH_ESCAPE}$0")
+    return F.concat(F.lit('"'), F.replace(guarded, F.lit('"'), F.lit('\\"')), F.lit('"'))
 
 
 def infer_schema(spark: SparkSession, path: str, **options) -> StructType:

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflens.functions.csv_line import field_values, is_blank
+from shelflens.functions.csv_line import field_values, is_blank, is_plainly_quoted
+from shelflens.sources.csv_files import quote_field
 from shelflens.sources.schemas import LISTING_FIELDS, REVIEW_FIELDS
 from shelflens.sources.tables import read_table
 
@@ -34,13 +35,19 @@ def parse_records(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     return split.selectExpr(*lines.columns, "size(fields) AS field_count", *fields)
 
 
+def _unambiguous(line: Column) -> Column:
+    """The line, quoted anew if it has stray quotes or is cut off, where Spark's reader strays from the dialect."""
+    requoted = F.array_join(F.transform(field_values(line), quote_field), ",", null_replacement='""')
+    return F.when(is_plainly_quoted(line), line).otherwise(requoted)
+
+
 def restore_files(lines: DataFrame, names: Sequence[str], folder: str, per_delivery: bool = False) -> str:
     """Write archived records back as CSV files under the header ``names``, and return the folder.
 
     Every task writes the lines it has read, so nothing is shuffled and a huge delivery becomes many
     files. ``per_delivery`` keeps each delivery's files in a folder that :func:`delivery_name` can read.
     """
-    columns = [F.col("line_text").alias(",".join(names))]
+    columns = [_unambiguous(F.col("line_text")).alias(",".join(names))]
     if per_delivery:
         columns.append(F.hex("file_name").alias("delivery"))
     writer = lines.where(is_record()).select(*columns).write.options(**_VERBATIM)

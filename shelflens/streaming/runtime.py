@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shelflens import settings
 from shelflens.storage.folders import exists, materialize
 from shelflens.storage.sinks import EXPORT_COMPRESSION
 
@@ -26,16 +27,11 @@ def first_deliveries(reviews: DataFrame, *columns: Column | str) -> DataFrame:
 def _start(stream: DataFrame, writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
     """Run every ``interval`` until stopped or, without one, until all that has arrived is processed."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    conf = stream.sparkSession.conf
-    defaults = {key: value for key, value in _STATE_DEFAULTS.items() if conf.get(key, None) is None}
+    spark = stream.sparkSession
+    defaults = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
     # A query takes its own copy of the settings as it starts, so the session can be put back at once.
-    try:
-        for key, value in defaults.items():
-            conf.set(key, value)
+    with settings.overridden(spark, defaults):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-    finally:
-        for key in defaults:
-            conf.unset(key)
 
 
 def append_to_parquet(

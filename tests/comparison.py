@@ -12,6 +12,8 @@ from shelflens.sources.schemas import TABLES
 from shelflens.sources.tables import table_path
 from shelflens.sql import self_contained, statement
 
+NAN = math.nan
+
 
 def _plain(value):
     if isinstance(value, datetime):
