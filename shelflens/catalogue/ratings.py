@@ -3,11 +3,11 @@
 from itertools import pairwise
 from math import inf
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelflens.catalogue.listings import BEST_RATING, by_main_category
-from shelflens.functions.aggregates import pooled_mean, weighted_mean
+from shelflens.functions.aggregates import pooled_mean
 from shelflens.functions.numbers import finite_number
 from shelflens.reviews.scores import polarity_per_app
 from shelflens.sources.tables import read_table, read_tables
@@ -23,21 +23,32 @@ def _with_rating(apps: DataFrame) -> DataFrame:
 def summarise_cube(apps: DataFrame, reviews: DataFrame) -> DataFrame:
     """Listings, apps, rating and sentiment for each subset of the dimensions; a summed one is null.
 
-    The means give each listing one vote. An app's listings are added up per cell before the join.
+    The means give each listing one vote. An app's listings are added up per cell before the join. Only an
+    app in several cells can be counted twice, so all others lose their name before the subtotals are made.
     """
-    cells = (
+    per_app = (
         _with_rating(apps)
         .groupBy("app", *CUBE_DIMENSIONS)
         .agg(F.count("*").alias("listings"), F.sum("rating").alias("rating_sum"), F.count("rating").alias("rated"))
+        .join(polarity_per_app(reviews), "app", "left")
+        .withColumns(
+            {
+                "shared_app": F.when(F.count("*").over(Window.partitionBy("app")) > 1, F.col("app")),
+                "sentiment_sum": F.col("listings") * F.col("average_polarity"),
+                "reviewed": F.when(F.isnotnull("average_polarity"), F.col("listings")),
+            }
+        )
     )
+    totals = (F.sum(name).alias(name) for name in ("listings", "rating_sum", "rated", "sentiment_sum", "reviewed"))
     return (
-        cells.join(polarity_per_app(reviews), "app", "left")
+        per_app.groupBy(*CUBE_DIMENSIONS, "shared_app")
+        .agg(F.count_if(F.isnull("shared_app")).alias("own_apps"), *totals)
         .cube(*CUBE_DIMENSIONS)
         .agg(
             F.sum("listings").alias("listing_count"),
-            F.count_distinct("app").alias("app_count"),
+            (F.sum("own_apps") + F.count_distinct("shared_app")).alias("app_count"),
             pooled_mean("rating_sum", "rated").alias("average_rating"),
-            weighted_mean("average_polarity", "listings").alias("average_sentiment_polarity"),
+            pooled_mean("sentiment_sum", "reviewed").alias("average_sentiment_polarity"),
         )
     )
 

@@ -1,10 +1,11 @@
 """The stored catalogue, kept current by merging in the crawls."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelflens.feeds.events import latest_crawl
-from shelflens.sources.feeds import pending_batches
+from shelflens.feeds.events import CRAWL_ORDER, latest_crawl
+from shelflens.sources.feeds import in_batches, unmerged
 from shelflens.sources.schemas import CRAWL, LISTING_DETAILS, LISTING_FIELDS
 from shelflens.sources.tables import read_tables
 from shelflens.storage.folders import scratch_folder
@@ -22,12 +23,21 @@ def open_catalogue(apps: DataFrame, path: str) -> KeyedTable:
     return table
 
 
-def merge_crawls(table: KeyedTable, version: int, crawls: DataFrame) -> None:
-    """Give each crawled app one row, from the latest of its new crawls and the one already stored."""
-    arrived = crawls.where("app IS NOT NULL").drop("received_at")
-    stored = table.rows_for(arrived.select("app"), among="crawl_id IS NOT NULL")
-    latest = arrived.unionByName(stored).groupBy("app").agg(latest_crawl("removed", *LISTING_DETAILS).alias("crawl"))
-    table.upsert(version, latest.select("app", "crawl.*"))
+def latest_per_batch(crawls: DataFrame) -> DataFrame:
+    """Each app's latest crawl in each ``batch``, with the time at which the app's last one arrived."""
+    return (
+        crawls.where("app IS NOT NULL")
+        .groupBy("app", "batch")
+        .agg(latest_crawl("removed", *LISTING_DETAILS).alias("crawl"), F.max("received_at").alias("received_at"))
+        .select("app", "batch", "received_at", "crawl.*")
+    )
+
+
+def merge_crawls(table: KeyedTable, version: int, latest: DataFrame) -> None:
+    """Let each crawl of a batch, which has one per app, replace its app's rows unless they are from a later one."""
+    order = F.struct(*CRAWL_ORDER)
+    stored = table.rows_for(latest.select("app"), among="crawl_id IS NOT NULL").select("app", order.alias("stored"))
+    table.upsert(version, latest.join(stored, "app", "left").where(F.isnull("stored") | (order > F.col("stored"))))
 
 
 def read_catalogue(table: KeyedTable) -> DataFrame:
@@ -42,6 +52,6 @@ def catalogue_upsert(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     apps, feed = read_tables(spark, data_dir, "apps", "app_feed")
     table = open_catalogue(apps, f"{output_dir or scratch_folder(spark, 'merge')}/current_catalogue")
-    for version, crawls in pending_batches(feed, table.version):
+    for version, crawls in in_batches(latest_per_batch(unmerged(feed, table.version))):
         merge_crawls(table, version, crawls)
     return read_catalogue(table)

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from shelflens.feeds.events import value_changes
 from shelflens.functions.listing import euro_price
 from shelflens.operators.ordered import OrderedGroups
-from shelflens.operators.skew import lookup
-from shelflens.sources.feeds import pending_batches
+from shelflens.operators.skew import lookup, reusable
+from shelflens.sources.feeds import in_batches, unmerged
 from shelflens.sources.tables import read_table
-from shelflens.storage.folders import materialize, scratch_folder, temporary_folder
+from shelflens.storage.folders import scratch_folder, temporary_folder
 from shelflens.storage.keyed_table import KeyedTable
 
 TRACKED = ("removed", "current_ver", "price", "rating")
@@ -57,9 +57,9 @@ class ListingHistory:
         """Add crawls, new or seen before, and rewrite the periods of the apps that they concern."""
         arrived = crawls.where("app IS NOT NULL")
         self.crawls.upsert(version, arrived)
-        concerned = lookup(self.crawls.read(), arrived.select("app").distinct(), ["app"], "left_semi")
+        concerned = lookup(self.crawls.read_with_repeats(), arrived.select("app").distinct(), ["app"], "left_semi")
         with temporary_folder(crawls.sparkSession, "states") as folder:
-            self.periods.upsert(version, periods_of_validity(materialize(observed_states(concerned), folder)))
+            self.periods.upsert(version, periods_of_validity(reusable(observed_states(concerned), folder)))
 
 
 def find_price_changes(crawls: DataFrame) -> DataFrame:
@@ -75,8 +75,8 @@ def listing_history(spark: SparkSession, data_dir: str, output_dir: str | None =
     Crawls that the stored history has not seen are merged in, a quarter of a year at a time.
     """
     history = ListingHistory(spark, output_dir or scratch_folder(spark, "history"))
-    feed = read_table(spark, data_dir, "app_feed")
-    for version, crawls in pending_batches(feed, history.periods.version, "quarter"):
+    feed = read_table(spark, data_dir, "app_feed").select("received_at", *history.crawls.schema.names)
+    for version, crawls in in_batches(unmerged(feed, history.periods.version, "quarter")):
         history.merge(version, crawls)
     return history.periods.read()
 

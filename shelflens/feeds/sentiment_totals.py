@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelflens.feeds.events import each_review_once
 from shelflens.functions.numbers import is_finite
 from shelflens.reviews.scores import polarity_per_app
-from shelflens.sources.feeds import pending_batches
+from shelflens.sources.feeds import in_batches, unmerged
 from shelflens.sources.tables import read_tables
 from shelflens.storage.folders import scratch_folder
 from shelflens.storage.keyed_table import KeyedTable
@@ -23,15 +23,25 @@ def open_totals(reviews: DataFrame, path: str) -> KeyedTable:
     return table
 
 
-def merge_reviews(table: KeyedTable, version: int, batch: DataFrame) -> None:
-    """Add a batch, cut by arrival time, to the totals of known apps and insert the new ones."""
-    counted = batch.where(F.col("app").isNotNull() & is_finite("sentiment_polarity"))
-    added = each_review_once(counted, "app", "sentiment_polarity").selectExpr(
-        "app", "1L AS scored_count", "1L AS feed_count", "sentiment_polarity AS polarity_sum"
+def totals_per_batch(reviews: DataFrame) -> DataFrame:
+    """What each ``batch`` of feed reviews adds to each app, with the time at which the last of it arrived."""
+    counted = reviews.where(F.col("app").isNotNull() & is_finite("sentiment_polarity"))
+    return (
+        each_review_once(counted, "app", "batch", "received_at", "sentiment_polarity")
+        .groupBy("app", "batch")
+        .agg(
+            F.count("*").alias("scored_count"),
+            F.count("*").alias("feed_count"),
+            F.sum("sentiment_polarity").alias("polarity_sum"),
+            F.max("received_at").alias("received_at"),
+        )
     )
-    stored = table.rows_for(counted.select("app"))
-    totals = added.unionByName(stored).groupBy("app").agg(*(F.sum(name).alias(name) for name in _TOTALS))
-    table.upsert(version, totals)
+
+
+def merge_totals(table: KeyedTable, version: int, added: DataFrame) -> None:
+    """Add a batch's totals to those of the known apps, and insert the new apps."""
+    both = added.select("app", *_TOTALS).unionByName(table.rows_for(added.select("app")))
+    table.upsert(version, both.groupBy("app").agg(*(F.sum(name).alias(name) for name in _TOTALS)))
 
 
 def read_averages(table: KeyedTable) -> DataFrame:
@@ -48,6 +58,6 @@ def incremental_sentiment_merge(spark: SparkSession, data_dir: str, output_dir:
     """
     reviews, feed = read_tables(spark, data_dir, "app_reviews", "review_feed")
     table = open_totals(reviews, f"{output_dir or scratch_folder(spark, 'merge')}/sentiment_totals")
-    for version, batch in pending_batches(feed, table.version):
-        merge_reviews(table, version, batch)
+    for version, added in in_batches(totals_per_batch(unmerged(feed, table.version))):
+        merge_totals(table, version, added)
     return read_averages(table)

@@ -82,6 +82,6 @@ def os_version(text: Column | str) -> tuple[Column, Column]:
 
     A missing minor number is 0. Both are null unless the text starts with runs of at most four digits.
     """
-    major = F.regexp_extract(text, _OS_VERSION, 1).try_cast("int")
-    minor = F.coalesce(F.regexp_extract(text, _OS_VERSION, 2).try_cast("int"), F.lit(0))
-    return major, F.when(major.isNotNull(), minor)
+    readable = as_column(text).rlike(_OS_VERSION)
+    major, minor = (F.concat(F.lit("0"), F.regexp_extract(text, _OS_VERSION, group)).cast("int") for group in (1, 2))
+    return F.when(readable, major), F.when(readable, minor)

@@ -6,9 +6,9 @@ Both are linear models on the counts of the commonest terms. A stored model take
 
 from datetime import datetime
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, Normalizer, RegexTokenizer
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, Normalizer, RegexTokenizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shelflens.feeds.events import each_review_once
 from shelflens.functions.numbers import clamp
 from shelflens.functions.times import moment
+from shelflens.models.training import fit
 from shelflens.reviews.scores import LABELS
 from shelflens.sources.tables import read_table
 from shelflens.storage.folders import cached, scratch_folder
@@ -30,15 +31,19 @@ _MIN_TERM_SHARE = 0.0005
 _MIN_TERM_REVIEWS = 3
 
 
+def _term_counter(examples: DataFrame) -> CountVectorizerModel:
+    """Counts the commonest ``terms``. If there are none it gets an unused one, since a learner needs a feature."""
+    least = max(_MIN_TERM_REVIEWS, _MIN_TERM_SHARE * examples.count())
+    chosen = CountVectorizer(inputCol="terms", vocabSize=_VOCABULARY_SIZE, minDF=least).fit(examples)
+    return CountVectorizerModel.from_vocabulary(sorted(chosen.vocabulary) or [""], "terms", "counts")
+
+
 def _fit_to_text(learner: Estimator, examples: DataFrame, default_label: float) -> PipelineModel:
     """Fit a learner to ``translated_review`` and ``label``; without examples it answers the default."""
     tokenizer = RegexTokenizer(inputCol="translated_review", outputCol="terms", pattern=_TERM_PATTERN, gaps=False)
     with cached(tokenizer.transform(examples).select("terms", "label")) as terms:
-        size = terms.count()
-        least = max(_MIN_TERM_REVIEWS, _MIN_TERM_SHARE * size)
-        counter = CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=_VOCABULARY_SIZE, minDF=least)
-        fitted = Pipeline(stages=[counter, Normalizer(inputCol="counts", outputCol="features"), learner]).fit(terms)
-    return PipelineModel([tokenizer, *fitted.stages])
+        stages = [_term_counter(terms), Normalizer(inputCol="counts", outputCol="features"), learner]
+        return PipelineModel([tokenizer, *fit(stages, terms, default_label).stages])
 
 
 def _split(feed: DataFrame, label: Column, cut: datetime) -> tuple[DataFrame, DataFrame]:

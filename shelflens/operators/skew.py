@@ -24,9 +24,9 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if is_small(rows) else rows
 
 
-def reusable(rows: DataFrame) -> DataFrame:
+def reusable(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Store rows that will be read several times, unless they are cheaper to compute again."""
-    return rows if is_small(rows) else materialize(rows)
+    return rows if is_small(rows) else materialize(rows, folder)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -61,10 +61,13 @@ def expand_per_key(rows: DataFrame, keys: Sequence[str], step: Callable[[DataFra
 def lookup(rows: DataFrame, attributes: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which a key may be arbitrarily frequent, to a table with few rows per key.
 
-    The rows of a hot key are salted over many tasks and its attributes are copied to each. Adaptive
-    execution does not cover this case: it cannot split a join whose other side was just grouped by the
-    join key, as attributes usually are. ``how`` is inner, left, left_semi or left_anti.
+    Attributes of a checked small size are broadcast. Otherwise the rows of a hot key are salted over many
+    tasks and its attributes are copied to each. Adaptive execution does not cover this case: it cannot split
+    a join whose other side was just grouped by the join key, as attributes usually are. ``how`` is inner,
+    left, left_semi or left_anti.
     """
+    if is_small(attributes):
+        return rows.join(F.broadcast(attributes), list(keys), how)
     hot = hot_keys(rows, keys)
     if hot is None:
         return rows.join(attributes, list(keys), how)

@@ -9,10 +9,10 @@ from shelflens.operators.skew import lookup
 from shelflens.plans import clean_catalogue
 from shelflens.reviews.scores import average_sentiment
 from shelflens.sources.csv_files import read_csv
-from shelflens.sources.deliveries import restore_catalogue, restore_reviews
+from shelflens.sources.deliveries import restore_both
 from shelflens.sources.schemas import SCORED_REVIEW
 from shelflens.sources.tables import read_published
-from shelflens.storage.folders import scratch_folder, temporary_folder
+from shelflens.storage.folders import scratch_folder
 from shelflens.storage.sinks import publish
 
 FOLDER = "catalogue_with_sentiment"
@@ -46,9 +46,8 @@ def run(
 
 def catalogue_sentiment_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the cleaned catalogue with sentiment from the archived deliveries."""
-    with temporary_folder(spark, "deliveries") as inbox:
-        catalogue, reviews = restore_catalogue(spark, data_dir, inbox), restore_reviews(spark, data_dir, inbox)
-        return run(spark, catalogue, reviews, output_dir or scratch_folder(spark, "export"))
+    inputs = restore_both(spark, data_dir, scratch_folder(spark, "deliveries"))
+    return run(spark, *inputs, output_dir or scratch_folder(spark, "export"))
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -10,7 +10,7 @@ from shelflens.functions.aggregates import weighted_mean
 from shelflens.plans import clean_catalogue
 from shelflens.plans.catalogue_sentiment import read_sentiment
 from shelflens.reviews.scores import average_sentiment, well_formed_reviews
-from shelflens.sources.deliveries import restore_catalogue, restore_reviews
+from shelflens.sources.deliveries import restore_both
 from shelflens.sources.tables import read_published, read_tables
 from shelflens.storage.folders import scratch_folder, temporary_folder
 from shelflens.storage.sinks import publish
@@ -60,8 +60,7 @@ def run(
 def genre_metrics_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the genre metrics of the archived deliveries."""
     with temporary_folder(spark, "deliveries") as inbox:
-        catalogue, reviews = restore_catalogue(spark, data_dir, inbox), restore_reviews(spark, data_dir, inbox)
-        return run(spark, catalogue, reviews, output_dir or scratch_folder(spark, "export"))
+        return run(spark, *restore_both(spark, data_dir, inbox), output_dir or scratch_folder(spark, "export"))
 
 
 def stored_genre_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

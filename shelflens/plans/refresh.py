@@ -6,16 +6,18 @@ made from other inputs is taken for finished.
 """
 
 from collections.abc import Callable, Sequence
-from functools import cache, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflens.cli import run_job
+from shelflens.parallel import side_by_side
 from shelflens.plans import best_apps, catalogue_sentiment, clean_catalogue, genre_metrics, sentiment_report
-from shelflens.sources.deliveries import restore_catalogue, restore_reviews
+from shelflens.plans.catalogue_sentiment import attach_sentiment
+from shelflens.sources.deliveries import restore_both
 from shelflens.sources.tables import read_published
-from shelflens.storage.folders import materialize, scratch_folder, temporary_folder, write_once
+from shelflens.storage.folders import cached, scratch_folder, temporary_folder, write_once
 from shelflens.storage.sinks import publish, write_parquet
 
 REPORT_FOLDER = "average_sentiment"
@@ -39,8 +41,8 @@ def run(
 ) -> DataFrame:
     """Bring all five standard outputs up to date and return a manifest of their stored rows and keys.
 
-    Outputs that are already finished for these input files are left alone. The catalogue is cleaned once
-    and the sentiment is averaged once for the two jobs that need both.
+    Outputs that are already finished for these input files are left alone. Jobs that do not depend on each
+    other run together. The catalogue is cleaned and the sentiment averaged once for the two that need both.
     """
     layout = "single" if single_file else "parallel"
     marker = f"_FINISHED-{input_fingerprint(spark, [catalogue_path, reviews_path])}-{layout}"
@@ -51,17 +53,18 @@ def run(
     def published(folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
         return read_published(spark, finished(folder, lambda path: publish(compute(), path, single_file)))
 
-    @cache
-    def sentiment() -> DataFrame:
-        return materialize(catalogue_sentiment.read_sentiment(spark, reviews_path))
-
-    report = published(REPORT_FOLDER, lambda: sentiment_report.run(spark, reviews_path))
-    best = finished(best_apps.FOLDER, lambda _: best_apps.run(spark, catalogue_path, output_dir, single_file))
-    catalogue = published(CATALOGUE_FOLDER, lambda: clean_catalogue.run(spark, catalogue_path))
-    joined = published(
-        catalogue_sentiment.FOLDER, lambda: catalogue_sentiment.attach_sentiment(catalogue, sentiment())
+    report, best, catalogue = side_by_side(
+        spark,
+        lambda: published(REPORT_FOLDER, lambda: sentiment_report.run(spark, reviews_path)),
+        lambda: finished(best_apps.FOLDER, lambda _: best_apps.run(spark, catalogue_path, output_dir, single_file)),
+        lambda: published(CATALOGUE_FOLDER, lambda: clean_catalogue.run(spark, catalogue_path)),
     )
-    metrics = published(genre_metrics.FOLDER, lambda: genre_metrics.measure_genres(catalogue, sentiment()))
+    with cached(catalogue_sentiment.read_sentiment(spark, reviews_path)) as sentiment:
+        joined, metrics = side_by_side(
+            spark,
+            lambda: published(catalogue_sentiment.FOLDER, lambda: attach_sentiment(catalogue, sentiment)),
+            lambda: published(genre_metrics.FOLDER, lambda: genre_metrics.measure_genres(catalogue, sentiment)),
+        )
 
     rows = [
         _manifest_row("average_sentiment_report", report, "app"),
@@ -78,8 +81,7 @@ def run(
 def refresh_all_outputs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh the five standard outputs from the archived deliveries and return their manifest."""
     with temporary_folder(spark, "deliveries") as inbox:
-        catalogue, reviews = restore_catalogue(spark, data_dir, inbox), restore_reviews(spark, data_dir, inbox)
-        return run(spark, catalogue, reviews, output_dir or scratch_folder(spark, "refresh"))
+        return run(spark, *restore_both(spark, data_dir, inbox), output_dir or scratch_folder(spark, "refresh"))
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflens.functions.csv_line import field_values, is_blank, is_plainly_quoted
+from shelflens.parallel import side_by_side
 from shelflens.sources.csv_files import quote_field
 from shelflens.sources.schemas import LISTING_FIELDS, REVIEW_FIELDS
 from shelflens.sources.tables import read_table
@@ -65,6 +66,13 @@ def restore_reviews(spark: SparkSession, data_dir: str, folder: str) -> str:
     return restore_files(read_table(spark, data_dir, "review_csv_lines"), REVIEW_FIELDS, f"{folder}/reviews")
 
 
+def restore_both(spark: SparkSession, data_dir: str, folder: str) -> list[str]:
+    """Restore the catalogue and the review deliveries inside ``folder`` and return their two paths."""
+    return side_by_side(
+        spark, lambda: restore_catalogue(spark, data_dir, folder), lambda: restore_reviews(spark, data_dir, folder)
+    )
+
+
 def delivery_name() -> Column:
     """For a row read from a file: the delivery that the file was restored from, else the file's name."""
     restored = F.regexp_substr("_metadata.file_path", F.lit(r"/delivery=[^/]*(?=/[^/]*\z)"))

@@ -6,8 +6,6 @@ that time included, so a cut by arrival time never parts the copies of a row.
 
 from collections.abc import Iterator
 from datetime import datetime, timedelta
-from itertools import pairwise
-from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,54 +13,63 @@ from pyspark.sql import functions as F
 from shelflens.functions.times import moment
 from shelflens.sources.schemas import TABLES
 from shelflens.sources.tables import read_table, table_path
-from shelflens.storage.folders import count_files, write_once
+from shelflens.storage.folders import count_files, temporary_folder, write_once
 
-_TICK = timedelta(microseconds=1)
-
-
-def version_at(time: datetime) -> int:
-    """The version of a table that holds everything received up to this time."""
-    return (time - datetime.min) // _TICK
-
-
-def received_between(feed: DataFrame, after: datetime, until: datetime) -> DataFrame:
-    """The rows that arrived later than ``after`` and no later than ``until``."""
-    return feed.where((F.col("received_at") > moment(after)) & (F.col("received_at") <= moment(until)))
+MAX_FILES_PER_BATCH = 1000
 
+_TICK = timedelta(microseconds=1)
 
-def pending_batches(feed: DataFrame, version: int | None, period: str = "month") -> Iterator[tuple[int, DataFrame]]:
-    """What a table at ``version`` has not seen yet, as one versioned batch per calendar period.
 
-    A batch's version is its latest arrival, so a period that was merged while still open is continued later.
-    """
+def unmerged(feed: DataFrame, version: int | None, period: str = "month") -> DataFrame:
+    """The rows that a table at ``version`` has not seen, each with its ``batch``: the period of its arrival."""
     seen_until = datetime.min + (version or 0) * _TICK
     pending = feed.where(F.col("received_at") > moment(seen_until))
-    ends = pending.groupBy(F.trunc(F.to_date("received_at"), period)).agg(F.max("received_at").alias("end"))
-    for after, until in pairwise([seen_until, *sorted(row.end for row in ends.collect())]):
-        yield version_at(until), received_between(feed, after, until)
+    return pending.withColumn("batch", F.trunc(F.to_date("received_at"), period))
+
 
+def in_batches(backlog: DataFrame) -> Iterator[tuple[int, DataFrame]]:
+    """The version and the rows of each batch of :func:`unmerged` rows, which may have been condensed first.
 
-def read_feed_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+    The backlog is dealt into a folder per batch in one pass. Filtering the feed for each batch would read
+    all of it every time, since Spark does not push a time without zone down to Parquet. A batch's version
+    is its latest arrival, so a period that was merged while still open is continued later.
+    """
+    spark = backlog.sparkSession
+    with temporary_folder(spark, "batches") as folder:
+        backlog.write.parquet(folder, "overwrite", partitionBy="batch")
+        ends = spark.read.schema(backlog.schema).parquet(folder).groupBy("batch").agg(F.max("received_at"))
+        for batch, end in sorted(ends.collect()):
+            rows = spark.read.schema(backlog.drop("batch").schema).parquet(f"{folder}/batch={batch}")
+            yield (end - datetime.min) // _TICK, rows
+
+
+def read_feed_stream(
+    spark: SparkSession, folder: str, name: str, files_per_batch: int = MAX_FILES_PER_BATCH
+) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, with the fixed schema of the feed ``name``."""
     return spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def _cut_by_arrival(feed: DataFrame, folder: str, parts: int) -> None:
-    """Write equal spans of arrival time one after the other; a file stream takes older files first."""
+def replay_batch_size(stored: DataFrame) -> int:
+    """How many of the stored files a replay takes at a time: at most half, so that it saves progress on the way."""
+    return min(MAX_FILES_PER_BATCH, (count_files(stored) + 1) // 2) or 1
+
+
+def _halve_by_arrival(feed: DataFrame, folder: str) -> None:
+    """Write the earlier arrivals and then the later ones; a file stream takes older files first."""
     first, last = feed.agg(F.min("received_at"), F.max("received_at")).first()
-    inner_cuts = [] if first is None else [first + (last - first) * part / parts for part in range(1, parts)]
-    for after, until in pairwise([datetime.min, *inner_cuts, datetime.max]):
-        received_between(feed, after, until).write.parquet(folder, "overwrite" if after == datetime.min else "append")
+    early = F.col("received_at") <= moment(first + (last - first) / 2 if first else datetime.max)
+    feed.where(early).write.parquet(folder, "overwrite")
+    feed.where(~early).write.parquet(folder, "append")
 
 
-def replay_feed(spark: SparkSession, data_dir: str, name: str, job_folder: str, batches: int = 3) -> DataFrame:
-    """Stream a stored feed in about ``batches`` micro-batches.
+def replay_feed(spark: SparkSession, data_dir: str, name: str, job_folder: str) -> DataFrame:
+    """Stream a stored feed in several micro-batches.
 
-    A feed of enough files is streamed where it lies. Any other is first cut by arrival time into files
+    A feed of many files is streamed where it lies. A single file is first cut by arrival time into files
     below ``job_folder``, which a restart finds and uses again.
     """
     feed, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
-    if count_files(feed) < batches:
-        folder = write_once(spark, f"{job_folder}/inbox/{name}", lambda path: _cut_by_arrival(feed, path, batches))
-        feed = spark.read.schema(feed.schema).parquet(folder)
-    return read_feed_stream(spark, folder, name, ceil(count_files(feed) / batches))
+    if count_files(feed) == 1:
+        folder = write_once(spark, f"{job_folder}/inbox/{name}", lambda path: _halve_by_arrival(feed, path))
+    return read_feed_stream(spark, folder, name, replay_batch_size(spark.read.schema(feed.schema).parquet(folder)))

@@ -55,14 +55,18 @@ class KeyedTable:
         return self._current(lookup(stored.select("*", key), newest, [_KEY], "left"))
 
     def rows_for(self, keys: DataFrame, among: str = "true") -> DataFrame:
-        """The current rows that match ``keys``, which has some or all of the key columns.
+        """The current rows that match ``keys``: distinct values of some or all of the key columns.
 
         Only the matching rows are sorted out, so this is the way to look up what a batch touches. Stored
         rows that fail the SQL condition ``among`` are treated as if they had never been written.
         """
-        matching = self._scan(self._live_commits()).where(among).join(keys.distinct(), keys.columns, "left_semi")
+        matching = self._scan(self._live_commits()).where(among).join(keys, keys.columns, "left_semi")
         return self._current(matching.withColumn(_NEWEST, F.max(_VERSION).over(Window.partitionBy(*self.key))))
 
+    def read_with_repeats(self) -> DataFrame:
+        """For a table whose rows never change: all of them, once for each time that they were written."""
+        return self._scan(self._live_commits()).select(*self.schema.names)
+
     def overwrite(self, version: int, rows: DataFrame) -> None:
         """Replace the whole table, unless this version has been applied."""
         if not self.has(version):

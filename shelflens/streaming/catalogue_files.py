@@ -1,16 +1,15 @@
 """The standard catalogue, extended as CSV files land in a folder."""
 
-from math import ceil
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelflens.plans.clean_catalogue import CLEAN_SCHEMA, clean_listings
 from shelflens.sources.csv_files import read_csv, read_csv_stream
 from shelflens.sources.deliveries import delivery_name, restore_files
+from shelflens.sources.feeds import replay_batch_size
 from shelflens.sources.schemas import LISTING_FIELDS, RAW_LISTING
 from shelflens.sources.tables import read_table
-from shelflens.storage.folders import count_files, scratch_folder, write_once
+from shelflens.storage.folders import scratch_folder, write_once
 from shelflens.streaming.runtime import append_to_parquet, await_all
 
 
@@ -25,15 +24,13 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(f"file_name string, {CLEAN_SCHEMA}").parquet(f"{folder}/clean_catalogue")
 
 
-def stream_clean_catalogue(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
-) -> DataFrame:
+def stream_clean_catalogue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the archived catalogue deliveries as a stream of arriving files, into a gzip Parquet table."""
     folder = output_dir or scratch_folder(spark, "stream")
     lines = read_table(spark, data_dir, "app_csv_lines")
     inbox = write_once(
         spark, f"{folder}/inbox", lambda path: restore_files(lines, LISTING_FIELDS, path, per_delivery=True)
     )
-    files_per_batch = max(1, ceil(count_files(read_csv(spark, inbox, RAW_LISTING)) / batches))
+    files_per_batch = replay_batch_size(read_csv(spark, inbox, RAW_LISTING, recursiveFileLookup=True))
     await_all(start(read_csv_stream(spark, inbox, RAW_LISTING, files_per_batch), folder))
     return read(spark, folder)

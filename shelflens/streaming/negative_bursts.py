@@ -78,7 +78,7 @@ def start(reviews: DataFrame, folder: str, interval: str | None = None) -> Strea
     )
 
     def apply(number: int, batch: DataFrame) -> None:
-        with cached(batch), cached(changed_runs(runs.rows_for(batch.select("app")), batch)) as changes:
+        with cached(batch), cached(changed_runs(runs.rows_for(batch.select("app").distinct()), batch)) as changes:
             large = changes.where(F.col("review_count") >= MIN_REVIEWS)
             averaged = large.withColumn("average_polarity", F.col("polarity_sum") / F.col("review_count"))
             # The runs are committed last: until then, a repeated batch finds the same changes again.
