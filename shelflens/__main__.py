@@ -5,7 +5,7 @@ import inspect
 from collections.abc import Sequence
 
 from shelflens import queries
-from shelflens.cli import job_session, preview
+from shelflens.cli import add_session_options, job_session, preview
 from shelflens.storage.sinks import write_parquet
 
 
@@ -17,13 +17,14 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="folder that holds the raw tables")
         command.add_argument("--output-dir", help="folder below which the result is kept; else it is only previewed")
+        add_session_options(command)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     query = getattr(queries, arguments.query)
-    with job_session(f"shelflens-{arguments.query}") as spark:
+    with job_session(f"shelflens-{arguments.query}", arguments.conf) as spark:
         if "output_dir" in inspect.signature(query).parameters:
             result = query(spark, arguments.data_dir, arguments.output_dir)
         else:

@@ -7,7 +7,7 @@ its name, which compares exactly, and it may be listed many times.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelflens.functions.listing import collect_pieces, main_category, pieces
+from shelflens.functions.listing import collect_pieces, first_piece, pieces
 from shelflens.operators.cleaning import drop_incomplete
 
 # The rating from which an app counts among the best.
@@ -16,7 +16,7 @@ BEST_RATING = 4.0
 
 def by_main_category(apps: DataFrame) -> DataFrame:
     """The complete listings, with ``category`` cut down to its first entry."""
-    return drop_incomplete(apps).withColumn("category", main_category("category"))
+    return drop_incomplete(apps).withColumn("category", first_piece("category"))
 
 
 def app_genres(apps: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelflens.storage.sinks import WriteError
 
+_SESSION_DEFAULTS = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
 _PATH_HELP = {
     "catalogue_path": "catalogue CSV file, or a folder of them",
     "reviews_path": "review CSV file, or a folder of them",
@@ -16,14 +17,20 @@ _PATH_HELP = {
 }
 
 
+def add_session_options(parser: argparse.ArgumentParser) -> None:
+    """Let a command take Spark settings, which :func:`job_session` applies."""
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+
+
 @contextmanager
-def job_session(name: str) -> Iterator[SparkSession]:
-    """The session of a command; master and resources are left to ``spark-submit``.
+def job_session(name: str, conf: Sequence[str] = ()) -> Iterator[SparkSession]:
+    """The session of a command; master and resources are left to ``spark-submit`` or ``conf``.
 
     A failed write ends the command with its cause and a non-zero status.
     """
     running = SparkSession.getActiveSession()
-    spark = running or SparkSession.builder.appName(name).config("spark.sql.session.timeZone", "UTC").getOrCreate()
+    options = _SESSION_DEFAULTS | dict(setting.split("=", 1) for setting in conf)
+    spark = running or SparkSession.builder.appName(name).config(map=options).getOrCreate()
     try:
         yield spark
     except WriteError as error:
@@ -46,6 +53,7 @@ def run_job(name: str, job: Callable[..., DataFrame], paths: Sequence[str], argv
         parser.add_argument(path, help=_PATH_HELP[path])
     if "output_dir" in paths:
         parser.add_argument("--single-file", action="store_true", help="write each output as one file")
-    arguments = parser.parse_args(argv)
-    with job_session(name) as spark:
-        preview(job(spark, **vars(arguments)))
+    add_session_options(parser)
+    arguments = vars(parser.parse_args(argv))
+    with job_session(name, arguments.pop("conf")) as spark:
+        preview(job(spark, **arguments))

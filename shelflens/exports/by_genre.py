@@ -7,7 +7,7 @@ from shelflens.operators.skew import lookup
 from shelflens.plans.clean_catalogue import clean_listings
 from shelflens.reviews.scores import average_sentiment, well_formed_reviews
 from shelflens.sources.tables import read_tables
-from shelflens.storage.folders import scratch_folder
+from shelflens.storage.folders import output_folder
 from shelflens.storage.sinks import write_parquet
 
 FOLDER = "listings_by_genre"
@@ -45,6 +45,6 @@ def read_genres(spark: SparkSession, path: str, genre: str | None = None) -> Dat
 
 def genre_partitioned_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the reviewed listings with their sentiment in one gzip Parquet folder per genre."""
-    path = f"{output_dir or scratch_folder(spark, 'export')}/{FOLDER}"
+    path = output_folder(spark, output_dir, FOLDER)
     export_by_genre(*read_tables(spark, data_dir, "apps", "app_reviews"), path)
     return read_genres(spark, path)

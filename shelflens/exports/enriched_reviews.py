@@ -9,7 +9,7 @@ from shelflens.operators.cleaning import drop_incomplete
 from shelflens.operators.skew import lookup
 from shelflens.reviews.scores import polarity_per_app, with_polarity
 from shelflens.sources.tables import read_tables
-from shelflens.storage.folders import scratch_folder
+from shelflens.storage.folders import output_folder
 from shelflens.storage.sinks import write_parquet
 
 FOLDER = "enriched_reviews"
@@ -33,6 +33,6 @@ def enrich_reviews(apps: DataFrame, reviews: DataFrame) -> DataFrame:
 def enriched_reviews_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every review with its app's genres, rating and average sentiment as gzip Parquet."""
     enriched = enrich_reviews(*read_tables(spark, data_dir, "apps", "app_reviews"))
-    path = f"{output_dir or scratch_folder(spark, 'export')}/{FOLDER}"
+    path = output_folder(spark, output_dir, FOLDER)
     write_parquet(enriched, path)
     return spark.read.schema(enriched.schema).parquet(path)

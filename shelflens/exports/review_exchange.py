@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelflens.sources.schemas import RAW_REVIEW
 from shelflens.sources.tables import read_table
-from shelflens.storage.folders import scratch_folder
+from shelflens.storage.folders import output_folder
 from shelflens.storage.sinks import EXPORT_CSV_OPTIONS, write_delimited
 
 FOLDER = "review_exchange"
@@ -35,6 +35,6 @@ def read_exchange(spark: SparkSession, path: str) -> DataFrame:
 
 def delimited_review_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the raw reviews as lossless CSV for exchange, and return what a reader gets back."""
-    path = f"{output_dir or scratch_folder(spark, 'export')}/{FOLDER}"
+    path = output_folder(spark, output_dir, FOLDER)
     write_exchange(read_table(spark, data_dir, "app_reviews"), path)
     return read_exchange(spark, path)

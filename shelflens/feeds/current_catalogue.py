@@ -8,7 +8,7 @@ from shelflens.feeds.events import CRAWL_ORDER, latest_crawl
 from shelflens.sources.feeds import in_batches, unmerged
 from shelflens.sources.schemas import CRAWL, LISTING_DETAILS, LISTING_FIELDS
 from shelflens.sources.tables import read_tables
-from shelflens.storage.folders import scratch_folder
+from shelflens.storage.folders import output_folder
 from shelflens.storage.keyed_table import KeyedTable
 
 # A removed app keeps a hidden row, so that an older crawl that arrives late cannot bring it back.
@@ -51,7 +51,7 @@ def catalogue_upsert(spark: SparkSession, data_dir: str, output_dir: str | None
     Started again on the same ``output_dir``, it goes on after the last finished batch.
     """
     apps, feed = read_tables(spark, data_dir, "apps", "app_feed")
-    table = open_catalogue(apps, f"{output_dir or scratch_folder(spark, 'merge')}/current_catalogue")
+    table = open_catalogue(apps, output_folder(spark, output_dir, "current_catalogue"))
     for version, crawls in in_batches(latest_per_batch(unmerged(feed, table.version))):
         merge_crawls(table, version, crawls)
     return read_catalogue(table)

@@ -10,7 +10,7 @@ from shelflens.feeds.events import each_review_once
 from shelflens.functions.numbers import is_finite
 from shelflens.functions.times import moment
 from shelflens.sources.tables import read_table
-from shelflens.storage.folders import scratch_folder
+from shelflens.storage.folders import output_folder
 from shelflens.storage.sinks import write_parquet
 
 FIRST_BUILD_CUT = datetime(2024, 6, 1)
@@ -64,7 +64,7 @@ def daily_sentiment_backfill(
 ) -> DataFrame:
     """Build the daily sentiment table as of ``cut``, then repair just the days that later arrivals touch."""
     feed = read_table(spark, data_dir, "review_feed")
-    path = f"{output_dir or scratch_folder(spark, 'backfill')}/daily_sentiment"
+    path = output_folder(spark, output_dir, "daily_sentiment")
     build_days(feed, cut, path)
     backfill_days(feed, cut, path)
     return read_days(spark, path)

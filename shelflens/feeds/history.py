@@ -9,7 +9,7 @@ from shelflens.operators.ordered import OrderedGroups
 from shelflens.operators.skew import lookup, reusable
 from shelflens.sources.feeds import in_batches, unmerged
 from shelflens.sources.tables import read_table
-from shelflens.storage.folders import scratch_folder, temporary_folder
+from shelflens.storage.folders import output_folder, temporary_folder
 from shelflens.storage.keyed_table import KeyedTable
 
 TRACKED = ("removed", "current_ver", "price", "rating")
@@ -50,8 +50,8 @@ class ListingHistory:
     """The stored periods, and beside them the crawls they rest on, since a late crawl can split any period."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.crawls = KeyedTable(spark, f"{folder}/tracked_crawls", _CRAWL_SCHEMA, ["crawl_id"])
-        self.periods = KeyedTable(spark, f"{folder}/listing_history", _PERIOD_SCHEMA, ["app"])
+        self.crawls = KeyedTable(spark, f"{folder}/crawls", _CRAWL_SCHEMA, ["crawl_id"])
+        self.periods = KeyedTable(spark, f"{folder}/periods", _PERIOD_SCHEMA, ["app"])
 
     def merge(self, version: int, crawls: DataFrame) -> None:
         """Add crawls, new or seen before, and rewrite the periods of the apps that they concern."""
@@ -74,7 +74,7 @@ def listing_history(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Crawls that the stored history has not seen are merged in, a quarter of a year at a time.
     """
-    history = ListingHistory(spark, output_dir or scratch_folder(spark, "history"))
+    history = ListingHistory(spark, output_folder(spark, output_dir, "listing_history"))
     feed = read_table(spark, data_dir, "app_feed").select("received_at", *history.crawls.schema.names)
     for version, crawls in in_batches(unmerged(feed, history.periods.version, "quarter")):
         history.merge(version, crawls)

@@ -8,7 +8,7 @@ from shelflens.functions.numbers import is_finite
 from shelflens.reviews.scores import polarity_per_app
 from shelflens.sources.feeds import in_batches, unmerged
 from shelflens.sources.tables import read_tables
-from shelflens.storage.folders import scratch_folder
+from shelflens.storage.folders import output_folder
 from shelflens.storage.keyed_table import KeyedTable
 
 # Sums and counts are stored in place of the mean, since they can be added to.
@@ -57,7 +57,7 @@ def incremental_sentiment_merge(spark: SparkSession, data_dir: str, output_dir:
     Started again on the same ``output_dir``, it goes on after the last finished batch.
     """
     reviews, feed = read_tables(spark, data_dir, "app_reviews", "review_feed")
-    table = open_totals(reviews, f"{output_dir or scratch_folder(spark, 'merge')}/sentiment_totals")
+    table = open_totals(reviews, output_folder(spark, output_dir, "sentiment_totals"))
     for version, added in in_batches(totals_per_batch(unmerged(feed, table.version))):
         merge_totals(table, version, added)
     return read_averages(table)

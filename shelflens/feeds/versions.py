@@ -1,6 +1,6 @@
-"""How review sentiment relates to an app's versions and releases.
+"""How review sentiment relates to an app's versions and prices.
 
-Neither analysis joins reviews to crawls, which would pair all of a popular app's reviews with all its
+No analysis here joins reviews to crawls, which would pair all of a popular app's reviews with all its
 crawls. The two kinds of events are put on one timeline per app, which is walked in order.
 """
 
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflens.feeds.events import dated_scores, value_changes
+from shelflens.feeds.history import find_price_changes
 from shelflens.functions.times import duration, period_number
 from shelflens.operators.ordered import OrderedGroups
 from shelflens.operators.skew import reusable
@@ -54,15 +55,15 @@ def average_by_version(crawls: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
-def compare_around_releases(crawls: DataFrame, reviews: DataFrame, span: timedelta = timedelta(days=14)) -> DataFrame:
-    """Per change of version: count and mean polarity of the app's reviews in the ``span`` before and after.
+def compare_around(changes: DataFrame, reviews: DataFrame, span: timedelta = timedelta(days=14)) -> DataFrame:
+    """Per crawl that saw a change: count and mean polarity of the app's reviews in the ``span`` before and after.
 
     Time is cut into blocks as long as the span, so any span is the tail of one block and the head of the
-    next. A release sets three marks, a span apart, and each mark picks up its block's totals on both
-    sides. The cost is that of a sort, however much the releases overlap, and no total is subtracted.
+    next. A change sets three marks, a span apart, and each mark picks up its block's totals on both
+    sides. The cost is that of a sort, however much the spans overlap, and no total is subtracted.
     """
-    releases = reusable(value_changes(crawls.where("NOT removed"), "current_ver", ["old_version", "new_version"]))
-    marks = releases.select("*", F.explode(F.lit([-1, 0, 1])).alias("mark"), F.lit(False).alias("is_review"))
+    changes = reusable(changes)
+    marks = changes.select("*", F.explode(F.lit([-1, 0, 1])).alias("mark"), F.lit(False).alias("is_review"))
     marks = marks.withColumn("time", F.col("crawled_at") + duration(span) * F.col("mark"))
     scores = dated_scores(reviews).selectExpr("app", "posted_at AS time", "true AS is_review", "polarity")
 
@@ -71,7 +72,7 @@ def compare_around_releases(crawls: DataFrame, reviews: DataFrame, span: timedel
         marks.unionByName(scores, allowMissingColumns=True).withColumn("block", period_number("time", span)),
         by=["app", "block"],
         order=["time", "is_review"],
-        counted_in=_app_events(crawls, reviews),
+        counted_in=_app_events(marks, reviews),
     )
     totalled = (
         blocks.with_total_before(head_count=one, head_sum=polarity)
@@ -87,7 +88,7 @@ def compare_around_releases(crawls: DataFrame, reviews: DataFrame, span: timedel
             for part in ("count", "sum")
         )
         figures += [count.alias(f"{side}_count"), F.try_divide(total, count).alias(f"{side}_polarity")]
-    return totalled.where("NOT is_review").groupBy(*releases.columns).agg(*figures)
+    return totalled.where("NOT is_review").groupBy(*changes.columns).agg(*figures)
 
 
 def sentiment_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,4 +98,12 @@ def sentiment_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def release_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare review volume and sentiment in the two weeks before and after each new version appears."""
-    return compare_around_releases(*read_tables(spark, data_dir, "app_feed", "review_feed"))
+    crawls, reviews = read_tables(spark, data_dir, "app_feed", "review_feed")
+    releases = value_changes(crawls.where("NOT removed"), "current_ver", ["old_version", "new_version"])
+    return compare_around(releases, reviews)
+
+
+def price_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare review volume and sentiment in the two weeks before and after each change of an app's price."""
+    crawls, reviews = read_tables(spark, data_dir, "app_feed", "review_feed")
+    return compare_around(find_price_changes(crawls), reviews)

@@ -12,6 +12,7 @@ from shelflens.functions.numbers import digit_count, finite_number, matches, num
 LIST_SEPARATOR = ";"
 SIZE_UNITS = ("M", "G", "K")
 MONTHS = "January|February|March|April|May|June|July|August|September|October|November|December"
+LONG_DATE_FORMAT = "MMMM d, yyyy"
 EUROS_PER_DOLLAR = 0.9
 
 _SECONDS_PER_DAY = 24 * 60 * 60
@@ -31,7 +32,7 @@ def collect_pieces(text: Column | str) -> Column:
     return F.sort_array(F.array_distinct(pieces(F.array_join(F.collect_set(text), LIST_SEPARATOR))))
 
 
-def main_category(text: Column | str) -> Column:
+def first_piece(text: Column | str) -> Column:
     """The first entry of a ``;`` list."""
     return F.substring_index(text, LIST_SEPARATOR, 1)
 
@@ -68,7 +69,7 @@ def install_count(text: Column | str) -> Column:
 def long_form_timestamp(text: Column | str) -> Column:
     """Midnight UTC of a real date written like ``January 7, 2018``, whatever the session's time zone."""
     well_formed = matches(text, f"(?:{MONTHS}) [0-9]{{1,2}}, (?!0000)[0-9]{{4}}")
-    return F.when(well_formed, F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit("MMMM d, yyyy X")))
+    return F.when(well_formed, F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{LONG_DATE_FORMAT} X")))
 
 
 def long_form_date(text: Column | str) -> Column:

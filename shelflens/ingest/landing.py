@@ -7,11 +7,11 @@ from shelflens.operators.cleaning import has_malformed, is_empty, parse_numbers
 from shelflens.sources.deliveries import parse_records
 from shelflens.sources.schemas import LISTING_FIELDS, REVIEW_FIELDS, REVIEW_SCORES, REVIEW_TEXTS
 from shelflens.sources.tables import read_table
-from shelflens.storage.folders import scratch_folder
+from shelflens.storage.folders import output_folder
 from shelflens.storage.sinks import write_tables
 
 
-def land_catalogue(lines: DataFrame, output_dir: str) -> DataFrame:
+def land_catalogue(lines: DataFrame, path: str) -> DataFrame:
     """Store records of the right width in the table "landing" and the others in "quarantine"."""
     accepted = F.col("accepted")
     records = (
@@ -19,10 +19,10 @@ def land_catalogue(lines: DataFrame, output_dir: str) -> DataFrame:
         .withColumn("accepted", F.col("field_count") == len(LISTING_FIELDS))
         .withColumn("line_text", F.when(~accepted, F.col("line_text")))
     )
-    return write_tables(records, output_dir, F.when(accepted, "landing").otherwise("quarantine"))
+    return write_tables(records, path, F.when(accepted, "landing").otherwise("quarantine"))
 
 
-def land_reviews(lines: DataFrame, output_dir: str) -> DataFrame:
+def land_reviews(lines: DataFrame, path: str) -> DataFrame:
     """Store usable records, typed, in the table "reviews" and the others in "quarantine".
 
     ``outcome`` is bad_number if a score is malformed, else empty if no field has a value, else kept.
@@ -40,18 +40,18 @@ def land_reviews(lines: DataFrame, output_dir: str) -> DataFrame:
         .withColumn("line_text", F.when(~kept, F.col("line_text")))
         .drop("malformed")
     )
-    return write_tables(judged, output_dir, F.when(kept, "reviews").otherwise("quarantine"))
+    return write_tables(judged, path, F.when(kept, "reviews").otherwise("quarantine"))
 
 
 def catalogue_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the catalogue deliveries so that each record traces to its line; quarantine wrong widths."""
     lines = read_table(spark, data_dir, "app_csv_lines")
-    stored = land_catalogue(lines, output_dir or scratch_folder(spark, "landing"))
+    stored = land_catalogue(lines, output_folder(spark, output_dir, "landed_catalogue"))
     return stored.select("line_id", "file_name", "line_no", "accepted", *LISTING_FIELDS)
 
 
 def review_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the review deliveries as a typed table; quarantine rejected records with the reason."""
     lines = read_table(spark, data_dir, "review_csv_lines")
-    stored = land_reviews(lines, output_dir or scratch_folder(spark, "landing"))
+    stored = land_reviews(lines, output_folder(spark, output_dir, "landed_reviews"))
     return stored.select("line_id", "outcome", *REVIEW_FIELDS)

@@ -51,7 +51,7 @@ def _describe_apps(apps: DataFrame, measures: dict[str, Column], label: Column)
         drop_incomplete(apps)
         .groupBy("app")
         .agg(
-            collect_pieces(F.concat_ws(";", *_TAG_FIELDS)).alias("tags"),
+            F.concat(*map(collect_pieces, _TAG_FIELDS)).alias("tags"),
             *(measure.alias(name) for name, measure in measures.items()),
             label.cast("double").alias("label"),
         )

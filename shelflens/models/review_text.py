@@ -19,7 +19,7 @@ from shelflens.functions.times import moment
 from shelflens.models.training import fit
 from shelflens.reviews.scores import LABELS
 from shelflens.sources.tables import read_table
-from shelflens.storage.folders import cached, scratch_folder
+from shelflens.storage.folders import cached, output_folder
 
 TRAINING_CUT = datetime(2024, 6, 1)
 
@@ -84,7 +84,7 @@ def sentiment_label_classifier(
     position = F.array_position(F.lit(list(LABELS)), F.col("sentiment"))
     examples, others = _split(read_table(spark, data_dir, "review_feed"), F.when(position > 0, position - 1.0), cut)
     model = train_label_classifier(examples)
-    model.write().overwrite().save(f"{output_dir or scratch_folder(spark, 'model')}/label_classifier")
+    model.write().overwrite().save(output_folder(spark, output_dir, "label_classifier"))
     return predict_labels(model, others).select("review_id", "sentiment", "predicted_sentiment")
 
 
@@ -96,5 +96,5 @@ def polarity_scorer(
     feed = read_table(spark, data_dir, "review_feed")
     examples, others = _split(feed, F.when(polarity.between(-1, 1), polarity), cut)
     model = train_polarity_scorer(examples)
-    model.write().overwrite().save(f"{output_dir or scratch_folder(spark, 'model')}/polarity_scorer")
+    model.write().overwrite().save(output_folder(spark, output_dir, "polarity_scorer"))
     return predict_polarities(model, others).selectExpr("review_id", "label AS known_polarity", "predicted_polarity")

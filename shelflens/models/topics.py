@@ -34,11 +34,12 @@ _SCHEMA = (
 def subject_words(documents: DataFrame, limit: int, min_burstiness: float = 2.0) -> list[str]:
     """The commonest ``words`` that return within a review at least twice as often as by chance."""
     repeat = F.when(F.col("word") == F.get("words", F.col("position") - 1), 2 / (F.size("words") - 1))
+    # For an inner explode Spark would add a filter on the array, and so split every text three times.
     counted = materialize(
         documents.select(F.sort_array("words").alias("words"))
-        .select("words", F.posexplode("words").alias("position", "word"))
+        .select("words", F.posexplode_outer("words").alias("position", "word"))
         .groupBy("word")
-        .agg(F.count("*").alias("uses"), F.count(repeat).alias("repeats"), F.sum(repeat).alias("returns"))
+        .agg(F.count("word").alias("uses"), F.count(repeat).alias("repeats"), F.sum(repeat).alias("returns"))
     )
     by_chance = F.pow("uses", 2) / counted.agg(F.sum("uses")).scalar()
     bursty = counted.where((F.col("repeats") > 1) & (F.col("returns") >= min_burstiness * by_chance))

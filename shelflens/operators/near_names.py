@@ -6,23 +6,53 @@ of one is the other. The known names are summed up per variant and gap before th
 so the work does not depend on how many names crowd together.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelflens.operators.skew import lookup
+from shelflens.storage.folders import materialize
+
+_BLOCKS = 4
+
+
+def _folded(names: DataFrame) -> DataFrame:
+    return names.withColumn("folded", F.lower(F.trim("name")))
+
+
+def _outlines(names: DataFrame, slack: int) -> DataFrame:
+    """Each ``name`` with an ``outline`` per block: a hash of what stands before and after that block.
+
+    The blocks are those of a name that is up to ``slack`` characters shorter or longer.
+    """
+    start, end = (f"int(size * {block} DIV {_BLOCKS})" for block in ("(block - 1)", "block"))
+    return (
+        _folded(names)
+        .withColumn("size", F.explode(F.expr(f"sequence(length(folded) - {slack}, length(folded) + {slack})")))
+        .withColumn("block", F.explode(F.expr(f"sequence(1, {_BLOCKS})")))
+        .selectExpr("name", f"xxhash64(size, block, left(folded, {start}), right(folded, size - {end})) AS outline")
+    )
+
+
+def _within_reach(known: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The known names that differ from a wanted one in at most one block, as all within one edit do."""
+    outlines = materialize(_outlines(wanted, slack=1).select("outline").distinct())
+    return lookup(_outlines(known, slack=0), outlines, ["outline"], "left_semi").select("name").distinct()
+
+
+def _variant_text() -> Column:
+    return F.expr("concat(left(folded, gap - 1), substr(folded, gap + 1))")
+
 
 def _variants(names: DataFrame) -> DataFrame:
     """One row per ``name`` and ``gap``, 0 for none, with the ``hash`` of the variant in place of its text."""
-    gaps = names.select("name", F.explode(F.expr("sequence(0, length(lower(trim(name))))")).alias("gap"))
-    return _spelled_out(gaps).select("name", "gap", F.xxhash64("text").alias("hash"))
+    gaps = _folded(names).withColumn("gap", F.explode(F.expr("sequence(0, length(folded))")))
+    return gaps.select("name", "gap", F.xxhash64(_variant_text()).alias("hash"))
 
 
 def _spelled_out(variants: DataFrame) -> DataFrame:
     """Add the variant's ``text``. Any gap in a run such as "oo" leaves the same one, so the first is marked."""
-    return variants.withColumn("folded", F.lower(F.trim("name"))).selectExpr(
-        *variants.columns,
-        "concat(left(folded, gap - 1), substr(folded, gap + 1)) AS text",
-        "gap <= 1 OR substr(folded, gap, 1) != substr(folded, gap - 1, 1) AS starts_run",
-    )
+    starts_run = F.expr("gap <= 1 OR substr(folded, gap, 1) != substr(folded, gap - 1, 1)")
+    return _folded(variants).withColumns({"text": _variant_text(), "starts_run": starts_run}).drop("folded")
 
 
 def nearest_names(wanted: DataFrame, known: DataFrame) -> DataFrame:
@@ -32,8 +62,9 @@ def nearest_names(wanted: DataFrame, known: DataFrame) -> DataFrame:
     ``nearest``, the closest of them, ties going to the smallest; and its ``distance``, 0 or 1.
     """
     probes = _variants(wanted)
+    # Size estimates overlook that a name has many variants, so they must not decide on a broadcast.
     summaries = (
-        _spelled_out(_variants(known).join(probes, "hash", "left_semi"))
+        _spelled_out(_variants(_within_reach(known, wanted)).join(probes.hint("merge"), "hash", "left_semi"))
         .groupBy("hash", "text", F.col("gap").alias("known_gap"))
         .agg(F.count("*").alias("names"), F.count_if("starts_run").alias("different"), F.min("name").alias("first"))
     )
@@ -45,7 +76,7 @@ def nearest_names(wanted: DataFrame, known: DataFrame) -> DataFrame:
     closest = F.min(F.struct("distance", "first"))
     found = (
         _spelled_out(probes)
-        .join(summaries, ["hash", "text"])
+        .join(summaries.hint("merge"), ["hash", "text"])
         .where("gap = known_gap OR gap = 0 OR known_gap = 0")
         .withColumn("distance", F.expr("int(gap > 0 OR known_gap > 0)"))
         .groupBy("name")

@@ -25,6 +25,12 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column | s
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
+def commonest(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Each group's most frequent ``value``, ties going to the smallest. Unlike ``mode``, it can spill."""
+    winner = F.min(F.struct(-F.col("count"), value))[value]
+    return rows.groupBy(*by, value).count().groupBy(*by).agg(winner.alias(value))
+
+
 def sort_evenly(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort all rows. Ties are told apart by their input partition, so a huge tie spans many tasks."""
     return rows.withColumn(_ORIGIN, F.spark_partition_id()).orderBy(*order, _ORIGIN).drop(_ORIGIN)

@@ -1,8 +1,8 @@
 """Finding keys that are too frequent for one task, and joining in spite of them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflens import settings
@@ -11,6 +11,7 @@ from shelflens.storage.folders import materialize
 
 _SALT = "_salt"
 _SALTS_PER_PARTITION = 4
+_MIN_SALTS = 128
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -29,21 +30,39 @@ def reusable(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return rows if is_small(rows) else materialize(rows, folder)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A filter for the keys that alone fill over half of an even partition; None if there are none.
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys)})"
+
+
+def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the keys that alone fill over half of an even partition.
 
     This is one counting pass over the key columns. Fewer than twice as many keys as there are
-    partitions can be that frequent, and only their hashes are collected, so the filter stays small.
+    partitions can be that frequent, so the list stays short.
     """
     if is_small(rows):
-        return None
+        return []
     spark = rows.sparkSession
-    key_hash = f"xxhash64({', '.join(keys)})"
-    counts = rows.groupBy(F.expr(key_hash).alias("key_hash")).count()
+    counts = rows.groupBy(F.expr(_key_hash(keys)).alias("key_hash")).count()
     half_partition = counts.agg(F.sum("count")).scalar() / (2 * settings.shuffle_partitions(spark))
     hot = counts.where(F.col("count") > F.greatest(half_partition, F.lit(settings.hot_key_rows(spark))))
-    hashes = [row.key_hash for row in hot.collect()]
-    return is_among(key_hash, hashes) if hashes else None
+    return [row.key_hash for row in hot.collect()]
+
+
+def has_key_among(keys: Sequence[str], hashes: Collection[int]) -> Column:
+    """Whether a row's key has one of the hashes from :func:`hot_key_hashes`."""
+    return is_among(_key_hash(keys), hashes)
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A filter for the keys that are too frequent for one task; None if there are none."""
+    hashes = hot_key_hashes(rows, keys)
+    return has_key_among(keys, hashes) if hashes else None
+
+
+def salts_per_hot_key(spark: SparkSession) -> int:
+    """Enough salts for a hot key's rows to fall about evenly on all partitions."""
+    return max(_MIN_SALTS, _SALTS_PER_PARTITION * settings.shuffle_partitions(spark))
 
 
 def expand_per_key(rows: DataFrame, keys: Sequence[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -71,7 +90,7 @@ def lookup(rows: DataFrame, attributes: DataFrame, keys: Sequence[str], how: str
     hot = hot_keys(rows, keys)
     if hot is None:
         return rows.join(attributes, list(keys), how)
-    salts = _SALTS_PER_PARTITION * settings.shuffle_partitions(rows.sparkSession)
+    salts = salts_per_hot_key(rows.sparkSession)
     # Unlike a random salt, this one is the same when a task is retried. The partition parts exact copies.
     salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(salts))
     salted = rows.withColumn(_SALT, F.when(hot, salt).otherwise(0))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflens.cli import run_job
-from shelflens.operators.skew import lookup
+from shelflens.operators.skew import lookup, reusable
 from shelflens.plans import clean_catalogue
 from shelflens.reviews.scores import average_sentiment
 from shelflens.sources.csv_files import read_csv
@@ -36,7 +36,8 @@ def run(
     The two sides stay available to SQL as the views "applications" and "reviews". Returns the stored rows.
     """
     catalogue = clean_catalogue.run(spark, catalogue_path)
-    sentiment = read_sentiment(spark, reviews_path)
+    # Once stored, the averages have a known size, and if it is small the wide catalogue is never shuffled.
+    sentiment = reusable(read_sentiment(spark, reviews_path))
     catalogue.createOrReplaceTempView("applications")
     sentiment.createOrReplaceTempView("reviews")
     path = f"{output_dir}/{FOLDER}"

@@ -12,17 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflens.cli import run_job
+from shelflens.operators.cleaning import has_malformed, parse_numbers
 from shelflens.parallel import side_by_side
-from shelflens.plans import best_apps, catalogue_sentiment, clean_catalogue, genre_metrics, sentiment_report
+from shelflens.plans import best_apps, catalogue_sentiment, clean_catalogue, genre_metrics
 from shelflens.plans.catalogue_sentiment import attach_sentiment
+from shelflens.sources.csv_files import read_csv
 from shelflens.sources.deliveries import restore_both
-from shelflens.sources.tables import read_published
-from shelflens.storage.folders import cached, scratch_folder, temporary_folder, write_once
+from shelflens.sources.schemas import RAW_REVIEW, REVIEW_SCORES
+from shelflens.sources.tables import read_published, table_path
+from shelflens.storage.folders import scratch_folder, temporary_folder, write_once
 from shelflens.storage.sinks import publish, write_parquet
 
 REPORT_FOLDER = "average_sentiment"
 CATALOGUE_FOLDER = "clean_catalogue"
 MANIFEST_FOLDER = "manifest"
+WORK_FOLDER = "refresh_averages"
 
 
 def input_fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
@@ -36,16 +40,32 @@ def _manifest_row(job: str, stored: DataFrame, key: str) -> DataFrame:
     return stored.select(F.lit(job).alias("job"), *counts)
 
 
+def _average_both_ways(reviews: DataFrame) -> DataFrame:
+    """Each app's mean polarity ``of_all`` raw reviews, for the report, and ``of_accepted`` ones, for the exports."""
+    judged = parse_numbers(reviews.withColumn("accepted", ~has_malformed(REVIEW_SCORES)), REVIEW_SCORES)
+    return judged.groupBy("app").agg(
+        F.expr("avg(sentiment_polarity) AS of_all"),
+        F.expr("avg(sentiment_polarity) FILTER (WHERE accepted) AS of_accepted"),
+        F.expr("bool_or(accepted) AS any_accepted"),
+    )
+
+
 def run(
-    spark: SparkSession, catalogue_path: str, reviews_path: str, output_dir: str, single_file: bool = False
+    spark: SparkSession,
+    catalogue_path: str,
+    reviews_path: str,
+    output_dir: str,
+    single_file: bool = False,
+    input_version: str | None = None,
 ) -> DataFrame:
     """Bring all five standard outputs up to date and return a manifest of their stored rows and keys.
 
-    Outputs that are already finished for these input files are left alone. Jobs that do not depend on each
-    other run together. The catalogue is cleaned and the sentiment averaged once for the two that need both.
+    Outputs that are already finished for this version of the input, by default the state of its files, are
+    left alone. The reviews are read once and the catalogue is cleaned once, and jobs that do not depend on
+    each other run together.
     """
-    layout = "single" if single_file else "parallel"
-    marker = f"_FINISHED-{input_fingerprint(spark, [catalogue_path, reviews_path])}-{layout}"
+    input_version = input_version or input_fingerprint(spark, [catalogue_path, reviews_path])
+    marker = f"_FINISHED-{input_version}-{'single' if single_file else 'parallel'}"
 
     def finished(folder: str, write: Callable[[str], object]) -> str:
         return write_once(spark, f"{output_dir}/{folder}", write, marker)
@@ -53,18 +73,21 @@ def run(
     def published(folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
         return read_published(spark, finished(folder, lambda path: publish(compute(), path, single_file)))
 
-    report, best, catalogue = side_by_side(
+    reviews = read_csv(spark, reviews_path, RAW_REVIEW)
+    averaged, best, catalogue = side_by_side(
         spark,
-        lambda: published(REPORT_FOLDER, lambda: sentiment_report.run(spark, reviews_path)),
+        lambda: finished(WORK_FOLDER, lambda path: write_parquet(_average_both_ways(reviews), path, compression=None)),
         lambda: finished(best_apps.FOLDER, lambda _: best_apps.run(spark, catalogue_path, output_dir, single_file)),
         lambda: published(CATALOGUE_FOLDER, lambda: clean_catalogue.run(spark, catalogue_path)),
     )
-    with cached(catalogue_sentiment.read_sentiment(spark, reviews_path)) as sentiment:
-        joined, metrics = side_by_side(
-            spark,
-            lambda: published(catalogue_sentiment.FOLDER, lambda: attach_sentiment(catalogue, sentiment)),
-            lambda: published(genre_metrics.FOLDER, lambda: genre_metrics.measure_genres(catalogue, sentiment)),
-        )
+    averages = spark.read.parquet(averaged)
+    sentiment = averages.where("any_accepted").selectExpr("app", "of_accepted AS average_sentiment_polarity")
+    report, joined, metrics = side_by_side(
+        spark,
+        lambda: published(REPORT_FOLDER, lambda: averages.selectExpr("app", "of_all AS average_sentiment_polarity")),
+        lambda: published(catalogue_sentiment.FOLDER, lambda: attach_sentiment(catalogue, sentiment)),
+        lambda: published(genre_metrics.FOLDER, lambda: genre_metrics.measure_genres(catalogue, sentiment)),
+    )
 
     rows = [
         _manifest_row("average_sentiment_report", report, "app"),
@@ -80,8 +103,11 @@ def run(
 
 def refresh_all_outputs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh the five standard outputs from the archived deliveries and return their manifest."""
+    # The restored files are new on every run, so it is the archive that tells whether the input has changed.
+    version = input_fingerprint(spark, [table_path(data_dir, name) for name in ("app_csv_lines", "review_csv_lines")])
     with temporary_folder(spark, "deliveries") as inbox:
-        return run(spark, *restore_both(spark, data_dir, inbox), output_dir or scratch_folder(spark, "refresh"))
+        inputs = restore_both(spark, data_dir, inbox)
+        return run(spark, *inputs, output_dir or scratch_folder(spark, "refresh"), input_version=version)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

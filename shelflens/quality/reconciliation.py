@@ -8,6 +8,7 @@ from shelflens.operators.near_names import nearest_names
 from shelflens.reviews.scores import with_polarity
 from shelflens.sources.schemas import LISTING_FIELDS
 from shelflens.sources.tables import read_tables
+from shelflens.storage.folders import materialize
 
 
 def count_by_name(apps: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def classify_coverage(apps: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def match_orphans(apps: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per reviewed name that is not listed: the listed name that was most likely meant, if any."""
-    names = count_by_name(apps, reviews).select(F.col("app").alias("name"), "listing_count", "review_count")
+    names = materialize(count_by_name(apps, reviews).selectExpr("app AS name", "listing_count", "review_count"))
     matches = nearest_names(wanted=names.where("listing_count = 0"), known=names.where("listing_count > 0"))
     return matches.selectExpr(
         "name AS review_app", "review_count", "candidate_count", "nearest AS matched_app", "distance"

@@ -8,7 +8,7 @@ from shelflens.functions.numbers import matches, number
 from shelflens.operators.cleaning import is_complete
 from shelflens.sources.schemas import LISTING_FIELDS
 from shelflens.sources.tables import read_table
-from shelflens.storage.folders import scratch_folder
+from shelflens.storage.folders import output_folder
 from shelflens.storage.sinks import write_tables
 
 
@@ -26,17 +26,17 @@ def broken_rules() -> Column:
     )
 
 
-def split_by_validity(apps: DataFrame, output_dir: str) -> DataFrame:
+def split_by_validity(apps: DataFrame, path: str) -> DataFrame:
     """Store each listing in the table "valid" or, with its broken rules, in "quarantine"; return the latter."""
     judged = apps.withColumn("broken_rules", broken_rules())
     table = F.when(F.size("broken_rules") == 0, "valid").otherwise("quarantine")
-    return write_tables(judged, output_dir, table).where(F.col("table") == "quarantine").drop("table")
+    return write_tables(judged, path, table).where(F.col("table") == "quarantine").drop("table")
 
 
 def catalogue_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the raw listings into a valid table and a quarantine, and count the broken rules per app."""
     apps = read_table(spark, data_dir, "apps")
-    quarantine = split_by_validity(apps, output_dir or scratch_folder(spark, "validation"))
+    quarantine = split_by_validity(apps, output_folder(spark, output_dir, "validated_catalogue"))
     return (
         quarantine.select("app", F.explode("broken_rules").alias("rule_name"))
         .groupBy("app", "rule_name")

@@ -15,9 +15,12 @@ from shelflens.exports.review_exchange import delimited_review_export
 from shelflens.feeds.current_catalogue import catalogue_upsert
 from shelflens.feeds.daily_table import daily_sentiment_backfill
 from shelflens.feeds.history import listing_history, price_changes
+from shelflens.feeds.life_cycle import listing_survival, trending_apps
 from shelflens.feeds.monitoring import review_feed_lateness, review_sample_per_app, rolling_app_sentiment
 from shelflens.feeds.sentiment_totals import incremental_sentiment_merge
-from shelflens.feeds.versions import release_impact, sentiment_by_version
+from shelflens.feeds.shifts import sentiment_shifts
+from shelflens.feeds.snapshots import monthly_genre_metrics
+from shelflens.feeds.versions import price_change_impact, release_impact, sentiment_by_version
 from shelflens.ingest.delivery_checks import csv_delivery_check, csv_schema_inference
 from shelflens.ingest.delivery_diff import catalogue_delivery_diff
 from shelflens.ingest.landing import catalogue_csv_ingest, review_csv_ingest
@@ -39,6 +42,7 @@ from shelflens.plans.sentiment_report import average_sentiment_report
 from shelflens.quality.duplicates import catalogue_one_row_per_app, duplicate_listing_conflicts
 from shelflens.quality.profiling import catalogue_column_profile, cleaning_loss_audit, review_label_audit
 from shelflens.quality.reconciliation import orphan_review_matches, review_coverage
+from shelflens.quality.repair import repaired_catalogue
 from shelflens.quality.validation import catalogue_validation
 from shelflens.reviews.per_app import (
     app_sentiment_profile,
@@ -47,6 +51,7 @@ from shelflens.reviews.per_app import (
     repeat_free_app_sentiment,
 )
 from shelflens.reviews.per_genre import genre_polarity_quartiles, rating_sentiment_correlation, weighted_genre_metrics
+from shelflens.reviews.reliability import genre_sentiment_influence, shrunk_app_sentiment
 from shelflens.reviews.rings import copied_review_rings
 from shelflens.reviews.wording import genre_complaint_words, word_sentiment
 from shelflens.sketches.distinct_counts import approx_genre_distinct_counts, approx_reviewed_apps_by_period
@@ -81,6 +86,7 @@ __all__ = [
     "orphan_review_matches",
     "duplicate_listing_conflicts",
     "catalogue_one_row_per_app",
+    "repaired_catalogue",
     "catalogue_in_true_units",
     "top_apps_per_genre",
     "weighted_rating_ranking",
@@ -103,6 +109,8 @@ __all__ = [
     "word_sentiment",
     "genre_complaint_words",
     "copied_review_rings",
+    "shrunk_app_sentiment",
+    "genre_sentiment_influence",
     "enriched_reviews_export",
     "genre_partitioned_export",
     "delimited_review_export",
@@ -113,7 +121,12 @@ __all__ = [
     "price_changes",
     "sentiment_by_version",
     "release_impact",
+    "price_change_impact",
     "rolling_app_sentiment",
+    "sentiment_shifts",
+    "monthly_genre_metrics",
+    "trending_apps",
+    "listing_survival",
     "review_feed_lateness",
     "review_sample_per_app",
     "stream_app_sentiment",

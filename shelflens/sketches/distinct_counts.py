@@ -7,7 +7,7 @@ from shelflens.catalogue.listings import app_genre_sets
 from shelflens.feeds.events import each_review_once
 from shelflens.functions.text import has_text
 from shelflens.sources.tables import read_table, read_tables
-from shelflens.storage.folders import scratch_folder
+from shelflens.storage.folders import output_folder
 from shelflens.storage.sinks import write_parquet
 
 # 2^14 registers take at most 16 KiB and give a standard error of 0.8 percent.
@@ -70,6 +70,6 @@ def approx_genre_distinct_counts(spark: SparkSession, data_dir: str) -> DataFram
 def approx_reviewed_apps_by_period(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a small summary of each day, and estimate from those the apps reviewed per day, week and month."""
     summaries = summarise_days(read_table(spark, data_dir, "review_feed"))
-    path = f"{output_dir or scratch_folder(spark, 'sketches')}/daily_app_sketches"
+    path = output_folder(spark, output_dir, "daily_app_sketches")
     write_parquet(summaries, path)
     return estimate_periods(spark.read.schema(summaries.schema).parquet(path))

@@ -71,6 +71,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def output_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """A job's own folder, so that jobs can share an ``output_dir``; without one it lies in a scratch folder."""
+    return f"{output_dir or scratch_folder(spark, 'output')}/{name}"
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """Make a new shared folder and remove it when the block ends."""

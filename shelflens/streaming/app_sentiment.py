@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelflens.sources.feeds import replay_feed
-from shelflens.storage.folders import scratch_folder
+from shelflens.storage.folders import output_folder
 from shelflens.storage.keyed_table import KeyedTable
 from shelflens.streaming.runtime import apply_updates, await_all, first_deliveries
 
@@ -32,6 +32,6 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_app_sentiment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each app's average sentiment polarity current as the review feed streams in."""
-    folder = output_dir or scratch_folder(spark, "stream")
+    folder = output_folder(spark, output_dir, "stream_app_sentiment")
     await_all(start(replay_feed(spark, data_dir, "review_feed", folder), folder))
     return read(spark, folder)

@@ -8,7 +8,7 @@ from shelflens.catalogue.listings import BEST_RATING
 from shelflens.feeds.events import is_listed, latest_crawl
 from shelflens.functions.numbers import finite_number
 from shelflens.sources.feeds import replay_feed
-from shelflens.storage.folders import scratch_folder
+from shelflens.storage.folders import output_folder
 from shelflens.storage.keyed_table import KeyedTable
 from shelflens.streaming.runtime import apply_updates, await_all
 
@@ -41,6 +41,6 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_best_apps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the list of apps rated 4.0 or more current, withdrawing those that fall below or vanish."""
-    folder = output_dir or scratch_folder(spark, "stream")
+    folder = output_folder(spark, output_dir, "stream_best_apps")
     await_all(start(replay_feed(spark, data_dir, "app_feed", folder), folder))
     return read(spark, folder)

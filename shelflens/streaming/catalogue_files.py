@@ -9,7 +9,7 @@ from shelflens.sources.deliveries import delivery_name, restore_files
 from shelflens.sources.feeds import replay_batch_size
 from shelflens.sources.schemas import LISTING_FIELDS, RAW_LISTING
 from shelflens.sources.tables import read_table
-from shelflens.storage.folders import scratch_folder, write_once
+from shelflens.storage.folders import output_folder, write_once
 from shelflens.streaming.runtime import append_to_parquet, await_all
 
 
@@ -26,7 +26,7 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_clean_catalogue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the archived catalogue deliveries as a stream of arriving files, into a gzip Parquet table."""
-    folder = output_dir or scratch_folder(spark, "stream")
+    folder = output_folder(spark, output_dir, "stream_clean_catalogue")
     lines = read_table(spark, data_dir, "app_csv_lines")
     inbox = write_once(
         spark, f"{folder}/inbox", lambda path: restore_files(lines, LISTING_FIELDS, path, per_delivery=True)

@@ -12,7 +12,7 @@ from shelflens.functions.times import duration
 from shelflens.sources.feeds import replay_feed
 from shelflens.sources.schemas import FEED_REVIEW
 from shelflens.sources.tables import read_table
-from shelflens.storage.folders import materialize, scratch_folder
+from shelflens.storage.folders import materialize, output_folder
 from shelflens.storage.keyed_table import KeyedTable
 from shelflens.streaming.runtime import append_to_parquet, apply_updates, await_all, first_deliveries
 
@@ -74,7 +74,7 @@ def read_late(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_daily_genre_sentiment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream daily review counts and sentiment per genre, setting aside reviews more than a week late."""
-    folder = output_dir or scratch_folder(spark, "stream")
+    folder = output_folder(spark, output_dir, "stream_daily_genre_sentiment")
     reviews = replay_feed(spark, data_dir, "review_feed", folder)
     await_all(*start(reviews, read_table(spark, data_dir, "apps"), folder))
     return read(spark, folder)

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelflens.functions.numbers import is_finite
 from shelflens.functions.times import duration, period_number
 from shelflens.sources.feeds import replay_feed
-from shelflens.storage.folders import cached, scratch_folder
+from shelflens.storage.folders import cached, output_folder
 from shelflens.storage.keyed_table import KeyedTable
 from shelflens.streaming.runtime import apply_updates, await_all, first_deliveries
 
@@ -96,6 +96,6 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_negative_bursts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Detect bursts of five or more negative reviews of an app, at most 30 minutes apart, as they stream in."""
-    folder = output_dir or scratch_folder(spark, "stream")
+    folder = output_folder(spark, output_dir, "stream_negative_bursts")
     await_all(start(replay_feed(spark, data_dir, "review_feed", folder), folder))
     return read(spark, folder)

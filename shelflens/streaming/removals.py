@@ -2,24 +2,45 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelflens.functions.arrays import array_literal
 from shelflens.functions.times import duration, period_number
+from shelflens.operators.skew import has_key_among, hot_key_hashes, salts_per_hot_key
 from shelflens.sources.feeds import replay_feed
-from shelflens.storage.folders import scratch_folder
+from shelflens.sources.tables import read_table
+from shelflens.storage.folders import output_folder, write_once
+from shelflens.storage.sinks import write_parquet
 from shelflens.streaming.runtime import append_to_parquet, await_all, first_deliveries
 
 REACH = timedelta(weeks=1)
 
+_USUAL_SALTS = 4
 _SCHEMA = (
     "crawl_id bigint, review_id bigint, app string, crawled_at timestamp_ntz, posted_at timestamp_ntz, "
     "sentiment string"
 )
 
 
-def pair_with_removals(crawls: DataFrame, reviews: DataFrame, salts: int = 4) -> DataFrame:
+def salt_counts(past_reviews: DataFrame, path: str) -> Column:
+    """Over how many join keys an app's week is spread: a few, or all the cluster can use if the app is popular.
+
+    The keys are part of the join's state, so the first choice is stored and holds for every restart.
+    """
+    spark = past_reviews.sparkSession
+
+    def choose(folder: str) -> None:
+        popular = array_literal(hot_key_hashes(past_reviews, ["app"]), "bigint").alias("popular")
+        choice = spark.range(1, numPartitions=1).select(popular, F.lit(salts_per_hot_key(spark)).alias("salts"))
+        write_parquet(choice, folder)
+
+    stored = spark.read.schema("popular array<bigint>, salts int").parquet(write_once(spark, path, choose)).first()
+    return F.when(has_key_among(["app"], stored.popular), stored.salts).otherwise(_USUAL_SALTS)
+
+
+def pair_with_removals(crawls: DataFrame, reviews: DataFrame, salts: Column) -> DataFrame:
     """Each removal with each review of its app that was posted within a week of it, whichever came first.
 
     The join key is the app, the week and a salt, so a popular app's reviews spread over many tasks and
@@ -31,12 +52,10 @@ def pair_with_removals(crawls: DataFrame, reviews: DataFrame, salts: int = 4) ->
         .dropDuplicates(["crawl_id"])
         .withColumn("own_period", period_number("crawled_at", REACH))
         .withColumn("period", F.explode(F.expr("sequence(own_period - 1, own_period + 1)")))
-        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     )
     dated = first_deliveries(reviews.dropna(subset=["app", "posted_at"]), "app", "posted_at", "sentiment")
-    keyed = dated.withColumns(
-        {"period": period_number("posted_at", REACH), "salt": F.pmod(F.hash("review_id"), F.lit(salts))}
-    )
+    keyed = dated.withColumns({"period": period_number("posted_at", REACH), "salt": F.pmod(F.hash("review_id"), salts)})
     return (
         removals.join(keyed, ["app", "period", "salt"])
         .where(F.abs(F.col("posted_at") - F.col("crawled_at")) <= duration(REACH))
@@ -44,9 +63,11 @@ def pair_with_removals(crawls: DataFrame, reviews: DataFrame, salts: int = 4) ->
     )
 
 
-def start(crawls: DataFrame, reviews: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Append each pair once both its sides have arrived."""
-    pairs = pair_with_removals(crawls, reviews)
+def start(
+    crawls: DataFrame, reviews: DataFrame, past_reviews: DataFrame, folder: str, interval: str | None = None
+) -> StreamingQuery:
+    """Append each pair once both its sides have arrived. The stored ``past_reviews`` show which apps are popular."""
+    pairs = pair_with_removals(crawls, reviews, salt_counts(past_reviews, f"{folder}/salts"))
     return append_to_parquet(pairs, f"{folder}/reviews_around_removal", f"{folder}/checkpoint", interval)
 
 
@@ -57,7 +78,7 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_reviews_around_removal(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Collect, from both feeds, the reviews posted within a week of a crawl that found their app removed."""
-    folder = output_dir or scratch_folder(spark, "stream")
+    folder = output_folder(spark, output_dir, "stream_reviews_around_removal")
     crawls, reviews = (replay_feed(spark, data_dir, name, folder) for name in ("app_feed", "review_feed"))
-    await_all(start(crawls, reviews, folder))
+    await_all(start(crawls, reviews, read_table(spark, data_dir, "review_feed"), folder))
     return read(spark, folder)

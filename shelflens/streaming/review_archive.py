@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from shelflens.sources.feeds import replay_feed
 from shelflens.sources.schemas import FEED_REVIEW, REVIEW_FIELDS
-from shelflens.storage.folders import scratch_folder
+from shelflens.storage.folders import output_folder
 from shelflens.streaming.runtime import append_to_parquet, await_all
 
 # A day is written by one task per block of this many ids: few files for a quiet day, many tasks for a busy one.
@@ -55,6 +55,6 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_review_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive streamed reviews exactly once by posting day, and quarantine invalid ones with their reason."""
-    folder = output_dir or scratch_folder(spark, "stream")
+    folder = output_folder(spark, output_dir, "stream_review_archive")
     await_all(*start(replay_feed(spark, data_dir, "review_feed", folder), folder))
     return read(spark, folder)

@@ -65,8 +65,9 @@ def apply_updates(
 def await_all(*queries: StreamingQuery) -> None:
     """Wait for the queries to end. If one fails, the others are stopped and its error is raised."""
     try:
-        for query in queries:
-            query.awaitTermination()
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
         for query in queries:
             query.stop()
