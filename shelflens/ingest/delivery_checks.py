@@ -1,5 +1,7 @@
 """Checks on whole deliveries, for the faults that binding fields by position would hide."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ def _with_header(per_file: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _header_status(header: str) -> Column:
-    names = F.transform(header, lambda name: F.translate(F.lower(name), " _", ""))
+    names = F.transform(header, lambda name: F.translate(name, f"{ascii_uppercase} _", ascii_lowercase))
     return (
         F.when(names == F.lit(EXPECTED_HEADER), "match")
         .when(F.sort_array(names) == F.lit(sorted(EXPECTED_HEADER)), "reordered")

@@ -32,8 +32,13 @@ _SCHEMA = (
 
 
 def subject_words(documents: DataFrame, limit: int, min_burstiness: float = 2.0) -> list[str]:
-    """The commonest ``words`` that return within a review at least twice as often as by chance."""
-    repeat = F.when(F.col("word") == F.get("words", F.col("position") - 1), 2 / (F.size("words") - 1))
+    """The commonest ``words`` that return within a review at least twice as often as by chance.
+
+    A use is paired with only a few earlier ones, so a review that chants a word cannot make it a subject.
+    """
+    same_as_earlier = [F.col("word").eqNullSafe(F.get("words", F.col("position") - back)) for back in (1, 2, 3)]
+    pairs = sum(same.cast("int") for same in same_as_earlier)
+    repeat = F.when(same_as_earlier[0], 2 * pairs / (F.size("words") - 1))
     # For an inner explode Spark would add a filter on the array, and so split every text three times.
     counted = materialize(
         documents.select(F.sort_array("words").alias("words"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelflens.functions.listing import SIZE_UNITS, euro_price, long_form_timestamp, size_without_unit
-from shelflens.functions.numbers import number, whole_number
+from shelflens.functions.numbers import matches, number, whole_number
 from shelflens.operators.cleaning import drop_incomplete
 from shelflens.reviews.scores import with_polarity
 from shelflens.sources.tables import read_table
@@ -29,7 +29,7 @@ def profile_columns(table: DataFrame) -> DataFrame:
         .agg(
             F.sum(count).alias("row_count"),
             F.sum(F.when(value.isNull(), count).otherwise(0)).alias("null_count"),
-            F.sum(F.when(value.ilike("nan"), count).otherwise(0)).alias("nan_count"),
+            F.sum(F.when(matches(value, "(?i)nan"), count).otherwise(0)).alias("nan_count"),
             F.count(value).alias("distinct_count"),
             F.min(F.length(value)).alias("min_length"),
             F.max(F.length(value)).alias("max_length"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelflens.functions.times import moment
 from shelflens.sources.schemas import TABLES
 from shelflens.sources.tables import read_table, table_path
-from shelflens.storage.folders import count_files, temporary_folder, write_once
+from shelflens.storage.folders import count_files, is_file, temporary_folder, write_once
 
 MAX_FILES_PER_BATCH = 1000
 
@@ -66,10 +66,10 @@ def _halve_by_arrival(feed: DataFrame, folder: str) -> None:
 def replay_feed(spark: SparkSession, data_dir: str, name: str, job_folder: str) -> DataFrame:
     """Stream a stored feed in several micro-batches.
 
-    A feed of many files is streamed where it lies. A single file is first cut by arrival time into files
-    below ``job_folder``, which a restart finds and uses again.
+    A folder is streamed where it lies, so a later run picks up the files added since. A single file is first
+    cut by arrival time into files below ``job_folder``, which a restart finds and uses again.
     """
     feed, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
-    if count_files(feed) == 1:
+    if is_file(spark, folder):
         folder = write_once(spark, f"{job_folder}/inbox/{name}", lambda path: _halve_by_arrival(feed, path))
     return read_feed_stream(spark, folder, name, replay_batch_size(spark.read.schema(feed.schema).parquet(folder)))

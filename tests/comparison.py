@@ -30,7 +30,8 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return _tuples(result.toArrow())
 
 
-def _run_duckdb(data_dir: str, text: str) -> tuple[list[str], list[tuple]]:
+def run_duckdb(data_dir: str, text: str) -> tuple[list[str], list[tuple]]:
+    """The column names and rows of a DuckDB SELECT over the raw tables."""
     with duckdb.connect() as connection:
         for name in TABLES:
             connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{table_path(data_dir, name)}')")
@@ -40,7 +41,7 @@ def _run_duckdb(data_dir: str, text: str) -> tuple[list[str], list[tuple]]:
 
 def select(data_dir: str, text: str) -> list[tuple]:
     """The rows of a DuckDB SELECT over the raw tables and the shared relations."""
-    return _run_duckdb(data_dir, self_contained(text))[1]
+    return run_duckdb(data_dir, self_contained(text))[1]
 
 
 def _sort_key(row: tuple) -> tuple:
@@ -66,6 +67,6 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
 
 def assert_matches_statement(result: DataFrame, query, data_dir: str) -> None:
     """The result has the columns and rows that the query's SQL statement gives for these tables."""
-    columns, expected = _run_duckdb(data_dir, statement(query))
+    columns, expected = run_duckdb(data_dir, statement(query))
     assert result.columns == columns
     assert_rows(result, expected)

@@ -12,11 +12,13 @@ from tests.builders import write_store
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = (
         SparkSession.builder.master("local[*]")
         .appName("shelflens-tests")
-        .config("spark.driver.memory", "6g")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
+        .config("spark.driver.memory", "4g")
+        .config("spark.buffer.pageSize", "2m")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
@@ -63,6 +65,15 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_store(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(params=["realistic", "awkward"])
+def store_dir(request) -> str:
+    """Runs a test on the large realistic tables, and again on the awkward ones as if they were huge."""
+    if request.param == "realistic":
+        return request.getfixturevalue("large_sample_dir")
+    request.getfixturevalue("like_a_cluster")
+    return request.getfixturevalue("awkward_dir")
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_store(tmp_path_factory.mktemp("empty"))
