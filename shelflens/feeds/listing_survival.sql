@@ -8,7 +8,8 @@ WITH starts AS (
     FROM starts JOIN crawls USING (app)
     GROUP BY app, first_category, first_seen
 ), exits AS (
-    SELECT first_category AS category, days, count(gone_at) AS removed_count, count(*) - removed_count AS censored_count,
+    SELECT first_category AS category, days, count(gone_at) AS removed_count,
+        count(*) - removed_count AS censored_count,
         (sum(count(*)) OVER (PARTITION BY first_category ORDER BY days DESC))::BIGINT AS at_risk_count
     FROM lifetimes
     GROUP BY first_category, days

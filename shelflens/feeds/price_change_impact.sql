@@ -3,7 +3,8 @@ WITH priced AS (
     FROM crawls WHERE NOT removed AND price_eur IS NOT NULL
 ), changes AS (
     SELECT crawl_id, app, crawled_at,
-        lag(price_eur) OVER (PARTITION BY app ORDER BY crawled_at, crawl_id) AS old_price_eur, price_eur AS new_price_eur
+        lag(price_eur) OVER (PARTITION BY app ORDER BY crawled_at, crawl_id) AS old_price_eur,
+        price_eur AS new_price_eur
     FROM priced QUALIFY old_price_eur <> new_price_eur
 )
 SELECT changes.*,

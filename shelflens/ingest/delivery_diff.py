@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflens.operators.skew import expand_per_key, reusable
+from shelflens.operators.skew import aggregate_per_key, reusable
 from shelflens.sources.deliveries import parse_records
 from shelflens.sources.schemas import LISTING_DETAILS, LISTING_FIELDS
 from shelflens.sources.tables import read_tables
@@ -30,7 +30,7 @@ def diff_catalogues(old: DataFrame, new: DataFrame) -> DataFrame:
     included, occurs on one side only. Values are grouped one by one; no app's values are gathered.
     """
     both = reusable(new).withColumn("side", F.lit(_NEW)).unionByName(old.withColumn("side", F.lit(_OLD)))
-    apps = expand_per_key(both.where("app IS NOT NULL"), ["app"], _compare_values)
+    apps = aggregate_per_key(both.where("app IS NOT NULL"), ["app"], _compare_values)
     sides = F.col("sides")
     changed_columns = F.filter(
         F.lit(list(LISTING_DETAILS)), lambda _, field: (sides == _BOTH) & (F.getbit("changed", field) == 1)

@@ -1,17 +1,20 @@
 """Market segments of apps, by k-means on rating, review volume and installs."""
 
+from collections.abc import Iterable
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflens.functions.listing import install_count
 from shelflens.functions.numbers import digit_count, finite_number
 from shelflens.operators.cleaning import drop_incomplete
 from shelflens.sources.tables import read_table
-from shelflens.storage.folders import cached, materialize
+from shelflens.storage.folders import materialize
 
 _MEASURES = ("rating", "reviews", "installs")
+_CELLS_PER_DEVIATION = 32
 
 
 def _measure_apps(apps: DataFrame) -> DataFrame:
@@ -25,12 +28,16 @@ def _measure_apps(apps: DataFrame) -> DataFrame:
     return usable.groupBy("app").agg(*(F.max(name).alias(name) for name in _MEASURES))
 
 
+def _as_point(axes: Iterable[Column]) -> Column:
+    return array_to_vector(F.array(*axes)).alias("features")
+
+
 def segment_apps(apps: DataFrame, segments: int = 8, seed: int = 1) -> DataFrame:
     """Each app's greatest rating, reviews and installs, with the number of its segment.
 
     The counts span many orders of magnitude, so their logarithms are used, and all three axes are
-    standardised to weigh the same. Apps at one point are fitted as one weighted point, so a crowd of equal
-    apps cannot take up several starting centres.
+    standardised to weigh the same. The apps in each cell of a fine grid are fitted as one weighted point, so
+    the many passes of k-means cost the same for any number of apps. Each app is then assigned exactly.
     """
     measured = materialize(_measure_apps(apps))
     axes = F.col("rating"), F.log1p("reviews"), F.log1p("installs")
@@ -39,11 +46,12 @@ def segment_apps(apps: DataFrame, segments: int = 8, seed: int = 1) -> DataFrame
     if not varying:
         return measured.withColumn("segment", F.lit(0))
 
-    features = array_to_vector(F.array(*varying)).alias("features")
+    cells = measured.groupBy(*(F.floor(axis * _CELLS_PER_DEVIATION) for axis in varying)).agg(
+        _as_point(map(F.avg, varying)), F.count("*").alias("count")
+    )
     learner = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=100, tol=0.01, seed=seed)
-    with cached(measured.groupBy(*_MEASURES).count().select(features, "count")) as points:
-        model = learner.fit(points)
-    return model.transform(measured.select("*", features)).drop("features")
+    model = learner.fit(materialize(cells.select("features", "count")))
+    return model.transform(measured.select("*", _as_point(varying))).drop("features")
 
 
 def app_segments(spark: SparkSession, data_dir: str) -> DataFrame:

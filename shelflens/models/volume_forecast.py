@@ -79,7 +79,8 @@ def forecast_volume(counts: DataFrame, first_day: date, horizon: int = 14) -> Da
     )
 
     usual_part = F.col("part") * _at(store.pattern, weekday)
-    own_pattern = (F.get("seen", weekday) + _PRIOR_REVIEWS) / (usual_part * _at(store.exposure, weekday) + _PRIOR_REVIEWS)
+    expected = usual_part * _at(store.exposure, weekday)
+    own_pattern = (F.get("seen", weekday) + _PRIOR_REVIEWS) / (expected + _PRIOR_REVIEWS)
     return (
         categories.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))))
         .join(counts, ["category", "day"], "left")

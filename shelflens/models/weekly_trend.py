@@ -74,7 +74,9 @@ def adjust_for_app_mix(feed: DataFrame, tolerance: float = 1e-5) -> DataFrame:
 
     def multiply(vector: np.ndarray) -> np.ndarray:
         effects = per_week(vector)
-        exposure = F.aggregate("weeks", F.lit(0.0), lambda so_far, week: so_far + week["count"] * effects[week.week_start])
+        exposure = F.aggregate(
+            "weeks", F.lit(0.0), lambda so_far, week: so_far + week["count"] * effects[week["week_start"]]
+        )
         absorbed = dict(by_week(apps.withColumn("exposure", exposure), "sum(count * exposure / damping)").collect())
         return (reviews + 1) * vector - np.array([absorbed[start] for start in starts])
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Collection, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,8 +66,8 @@ def salts_per_hot_key(spark: SparkSession) -> int:
     return max(_MIN_SALTS, _SALTS_PER_PARTITION * settings.shuffle_partitions(spark))
 
 
-def expand_per_key(rows: DataFrame, keys: Sequence[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Run a ``step`` that explodes rows and then groups them by the keys and more, with the least shuffling.
+def aggregate_per_key(rows: DataFrame, keys: Sequence[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run a ``step`` that may explode rows and then groups them by the keys and more, with the least shuffling.
 
     Ordinary keys are brought together first, while their rows are compact, and the step then needs no
     shuffle. Hot keys stay where they are, since for them the step's partial aggregates shrink the most.
@@ -77,6 +78,20 @@ def expand_per_key(rows: DataFrame, keys: Sequence[str], step: Callable[[DataFra
     return step(rows.where(~hot).repartition(partitions, *keys)).unionByName(step(rows.where(hot)))
 
 
+def thin_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Of the copies of a row, which share a non-null ``key``, pass on only one per Arrow batch.
+
+    A stream's ``dropDuplicates`` does not combine rows before its shuffle, so without this step all
+    copies of a row would go through one task.
+    """
+
+    def first_of_each(batches):
+        for batch in batches:
+            yield batch.take(np.unique(batch[key], return_index=True)[1])
+
+    return rows.mapInArrow(first_of_each, rows.schema)
+
+
 def lookup(rows: DataFrame, attributes: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which a key may be arbitrarily frequent, to a table with few rows per key.
 

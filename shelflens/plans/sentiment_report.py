@@ -13,6 +13,7 @@ from shelflens.storage.folders import scratch_folder
 
 # Inference must not decide these two: one "nan" makes the polarity text, and the app "007" is not 7.
 _PINNED_TYPES = {"app": StringType(), "sentiment_polarity": DoubleType()}
+_AVERAGES = "SELECT app, avg(sentiment_polarity) AS average_sentiment_polarity FROM {reviews} GROUP BY app"
 
 
 def read_inferred_reviews(spark: SparkSession, reviews_path: str) -> DataFrame:
@@ -29,8 +30,10 @@ def run(spark: SparkSession, reviews_path: str) -> DataFrame:
     An unreadable polarity is ignored, but its app still appears, with a null mean if it has no other.
     An exact NaN makes the mean NaN. The records stay available to SQL as the view "reviews".
     """
-    read_inferred_reviews(spark, reviews_path).createOrReplaceTempView("reviews")
-    return spark.sql("SELECT app, avg(sentiment_polarity) AS average_sentiment_polarity FROM reviews GROUP BY app")
+    reviews = read_inferred_reviews(spark, reviews_path)
+    reviews.createOrReplaceTempView("reviews")
+    # Another job of the session may give that name to other rows, so the query is bound to these.
+    return spark.sql(_AVERAGES, reviews=reviews)
 
 
 def average_sentiment_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,22 +8,23 @@ from shelflens.functions.arrays import names_where
 from shelflens.functions.listing import collect_pieces
 from shelflens.functions.numbers import digit_count
 from shelflens.operators.cleaning import drop_incomplete
+from shelflens.operators.skew import aggregate_per_key
 from shelflens.sources.schemas import LISTING_DETAILS, LISTING_FIELDS
 from shelflens.sources.tables import read_table
 
 
+def _compare_variants(listings: DataFrame) -> DataFrame:
+    variants = listings.groupBy(*LISTING_FIELDS).count()
+    return variants.groupBy("app").agg(
+        F.sum("count").alias("row_count"),
+        F.count("*").alias("distinct_row_count"),
+        names_where({name: varies(name) for name in LISTING_DETAILS}).alias("differing_columns"),
+    )
+
+
 def conflicting_listings(apps: DataFrame) -> DataFrame:
     """Per app with several rows: how many, how many different ones, and the fields in which they differ."""
-    variants = apps.where("app IS NOT NULL").groupBy(*LISTING_FIELDS).count()
-    return (
-        variants.groupBy("app")
-        .agg(
-            F.sum("count").alias("row_count"),
-            F.count("*").alias("distinct_row_count"),
-            names_where({name: varies(name) for name in LISTING_DETAILS}).alias("differing_columns"),
-        )
-        .where("row_count > 1")
-    )
+    return aggregate_per_key(apps.where("app IS NOT NULL"), ["app"], _compare_variants).where("row_count > 1")
 
 
 def collapse_listings(apps: DataFrame) -> DataFrame:

@@ -23,7 +23,8 @@ WITH marked AS (
             WHEN regexp_full_match(app_size, '[0-9]+(\.[0-9]+)? ?(MB|MM|m)')
             THEN rtrim(app_size, ' MBm') || 'M' END AS new_size,
         CASE app_type WHEN 'free' THEN 'Free' WHEN 'paid' THEN 'Paid' END AS new_type,
-        CASE WHEN regexp_full_match(price, '\$[0-9]{1,3}(,[0-9]{3})+(\.[0-9]+)?|US\$[0-9]+(\.[0-9]+)?|[0-9]+(\.[0-9]+)?\$')
+        CASE WHEN regexp_full_match(price,
+                '\$[0-9]{1,3}(,[0-9]{3})+(\.[0-9]+)?|US\$[0-9]+(\.[0-9]+)?|[0-9]+(\.[0-9]+)?\$')
             THEN '$' || translate(price, 'US$,', '') END AS new_price,
         CASE WHEN regexp_full_match(last_updated, '[A-Za-z]+ [0-9]{1,2}, [12][0-9]{3}')
             THEN try_strptime(last_updated, ['%B %d, %Y', '%b %d, %Y'])

@@ -1,9 +1,12 @@
 """How far average sentiment can be trusted: few reviews make an app's mean noisy, and one app can carry a genre's."""
 
+from math import inf
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflens.catalogue.listings import app_genre_sets
+from shelflens.functions.numbers import clamp
 from shelflens.operators.ranking import top_per_group
 from shelflens.operators.skew import lookup, reusable
 from shelflens.reviews.scores import polarity_per_app, with_polarity
@@ -21,8 +24,8 @@ def _variance_components(apps: DataFrame) -> DataFrame:
         "sum(pow(scored_count, 2)) / sum(scored_count) AS typical_count",
         "count(*) AS apps",
     )
-    excess = "greatest(squares - reviews * pow(mean, 2), (apps - 1) * within) - (apps - 1) * within"
-    return sums.selectExpr("mean", "within", f"try_divide({excess}, reviews - typical_count) AS between")
+    between = F.expr("try_divide(squares - reviews * pow(mean, 2) - (apps - 1) * within, reviews - typical_count)")
+    return sums.select("mean", "within", clamp(between, 0, inf).alias("between"))
 
 
 def shrink_averages(reviews: DataFrame) -> DataFrame:

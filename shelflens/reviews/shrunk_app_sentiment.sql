@@ -4,7 +4,8 @@ WITH scores AS (
     FROM stored_reviews WHERE app IS NOT NULL AND abs(polarity) <= 1
 ), store AS (
     SELECT sum((polarity - own_mean) ** 2) / nullif(count(*) - count(DISTINCT app), 0) AS noise,
-        (sum((own_mean - store_mean) ** 2) - (count(DISTINCT app) - 1) * noise) / nullif(count(*) - avg(n), 0) AS excess,
+        (sum((own_mean - store_mean) ** 2) - (count(DISTINCT app) - 1) * noise)
+            / nullif(count(*) - avg(n), 0) AS excess,
         CASE WHEN excess < 0 THEN 0 ELSE excess END AS signal
     FROM scores
 ), weighed AS (

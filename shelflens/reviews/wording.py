@@ -7,7 +7,7 @@ from shelflens.catalogue.listings import app_genre_sets
 from shelflens.functions.aggregates import pooled_mean
 from shelflens.functions.text import distinct_words, has_text
 from shelflens.operators.ranking import top_per_group
-from shelflens.operators.skew import expand_per_key, lookup, spread
+from shelflens.operators.skew import aggregate_per_key, lookup, spread
 from shelflens.reviews.scores import complaints, scored_reviews
 from shelflens.sources.tables import read_table, read_tables
 
@@ -28,7 +28,7 @@ def score_words(reviews: DataFrame, min_reviews: int = 5) -> DataFrame:
     """Per word in at least ``min_reviews`` scored reviews: its reach and the polarity of those reviews."""
     texts = scored_reviews(reviews).where(has_text("translated_review")).select("app", "translated_review", "polarity")
     return (
-        expand_per_key(texts, ["app"], _word_totals_per_app)
+        aggregate_per_key(texts, ["app"], _word_totals_per_app)
         .groupBy("word")
         .agg(
             F.sum("reviews").alias("review_count"),

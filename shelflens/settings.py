@@ -9,6 +9,11 @@ HOT_KEY_ROWS = "spark.shelflens.hotKeyRows"
 SMALL_INPUT_BYTES = "spark.shelflens.smallInputBytes"
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode and not on a cluster."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks share the work after a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflens.functions.times import moment
+from shelflens.operators.skew import hot_key_hashes, thin_copies
 from shelflens.sources.schemas import TABLES
 from shelflens.sources.tables import read_table, table_path
 from shelflens.storage.folders import count_files, is_file, temporary_folder, write_once
 
+FEED_IDS = {"app_feed": "crawl_id", "review_feed": "review_id"}
 MAX_FILES_PER_BATCH = 1000
 
 _TICK = timedelta(microseconds=1)
@@ -67,9 +69,11 @@ def replay_feed(spark: SparkSession, data_dir: str, name: str, job_folder: str)
     """Stream a stored feed in several micro-batches.
 
     A folder is streamed where it lies, so a later run picks up the files added since. A single file is first
-    cut by arrival time into files below ``job_folder``, which a restart finds and uses again.
+    cut by arrival time into files below ``job_folder``, which a restart finds and uses again. If some row
+    has been redelivered in masses, its copies are thinned out as they are read.
     """
     feed, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
     if is_file(spark, folder):
         folder = write_once(spark, f"{job_folder}/inbox/{name}", lambda path: _halve_by_arrival(feed, path))
-    return read_feed_stream(spark, folder, name, replay_batch_size(spark.read.schema(feed.schema).parquet(folder)))
+    stream = read_feed_stream(spark, folder, name, replay_batch_size(spark.read.schema(feed.schema).parquet(folder)))
+    return thin_copies(stream, FEED_IDS[name]) if hot_key_hashes(feed, [FEED_IDS[name]]) else stream

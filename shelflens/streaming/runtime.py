@@ -1,8 +1,9 @@
 """Starting streaming queries the same way everywhere."""
 
 from collections.abc import Callable
+from threading import Lock
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelflens import settings
@@ -18,6 +19,7 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
+_STARTING = Lock()
 
 
 def first_deliveries(reviews: DataFrame, *columns: Column | str) -> DataFrame:
@@ -25,13 +27,19 @@ def first_deliveries(reviews: DataFrame, *columns: Column | str) -> DataFrame:
     return reviews.select("review_id", *columns).dropDuplicates(["review_id"])
 
 
+def _missing_settings(spark: SparkSession) -> dict[str, str]:
+    defaults = dict(_STATE_DEFAULTS)
+    if settings.is_single_machine(spark):
+        # State partitions are never coalesced, and Spark's usual 200 stores would swamp one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+
+
 def _start(stream: DataFrame, writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
     """Run every ``interval`` until stopped or, without one, until all that has arrived is processed."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    spark = stream.sparkSession
-    defaults = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
     # A query takes its own copy of the settings as it starts, so the session can be put back at once.
-    with settings.overridden(spark, defaults):
+    with _STARTING, settings.overridden(stream.sparkSession, _missing_settings(stream.sparkSession)):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 

@@ -54,7 +54,8 @@ def review(app: str | None, polarity: str | None = "0.5", text: str | None = "fi
 def crawl(crawl_id: int, app: str | None, crawled_at: datetime, removed: bool = False, **fields) -> dict:
     """A crawl that arrives at once, unless ``received_at`` is given."""
     seen = dict.fromkeys(LISTING_DETAILS) | {"app": app} if removed else listing(app)
-    return {"crawl_id": crawl_id, "crawled_at": crawled_at, "received_at": crawled_at, "removed": removed} | seen | fields
+    event = {"crawl_id": crawl_id, "crawled_at": crawled_at, "received_at": crawled_at, "removed": removed}
+    return event | seen | fields
 
 
 def feed_review(

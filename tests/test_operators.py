@@ -15,7 +15,7 @@ from shelflens.operators.neighbours import nearest_by_traits
 from shelflens.operators.ordered import OrderedGroups
 from shelflens.operators.quantiles import exact_quantiles
 from shelflens.operators.ranking import commonest, overall_position, slice_in_order, sort_evenly
-from shelflens.operators.skew import hot_keys, lookup
+from shelflens.operators.skew import hot_keys, lookup, thin_copies
 from tests.brute_force import edit_distance, merge_overlapping, most_similar
 from tests.builders import as_frame
 from tests.comparison import assert_rows, rows_of
@@ -59,6 +59,11 @@ def test_lookup_spreads_exact_copies(lopsided):
     assert largest_share(lookup(copies, copies.groupBy("key").count(), ["key"])) < 0.25
 
 
+def test_thinning_keeps_every_key_but_few_copies(lopsided):
+    counts = Counter(key for (key,) in rows_of(thin_copies(lopsided.select("key"), "key")))
+    assert len(counts) == 4001 and counts[0] == 16
+
+
 def test_sorting_spreads_a_huge_tie(lopsided):
     assert largest_share(sort_evenly(lopsided, ["key"])) < 0.2
 

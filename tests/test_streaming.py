@@ -15,7 +15,7 @@ from shelflens.sources.tables import table_path
 from shelflens.streaming import catalogue_files, daily_genres, genre_metrics, negative_bursts
 from shelflens.streaming.runtime import apply_updates, await_all
 from tests.awkward_store import CATALOGUE_HEADER, awkward_tables
-from tests.builders import as_arrow, as_table, at, crawl, feed_review, listing
+from tests.builders import as_arrow, as_table, at, crawl, feed_review, listing, write_store
 from tests.comparison import assert_matches_statement, assert_rows
 from tests.interruptions import stopped_at_commit
 
@@ -70,6 +70,13 @@ def test_a_stop_between_the_two_tables_of_a_batch(spark, awkward_dir, tmp_path,
     assert_matches_statement(query(spark, awkward_dir, str(tmp_path)), query, awkward_dir)
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_review_that_is_redelivered_in_masses_is_archived_once(spark, awkward_dir, tmp_path):
+    feed, query = awkward_tables()["review_feed"], queries.stream_review_archive
+    flooded = write_store(tmp_path, review_feed=feed + feed[:1] * 1000)
+    assert_matches_statement(query(spark, flooded), query, awkward_dir)
+
+
 def test_no_catalogue_file_is_taken_twice(spark, tmp_path):
     inbox, output = tmp_path / "inbox", tmp_path / "output"
     inbox.mkdir()
