@@ -15,7 +15,8 @@ from shelflens.storage.sinks import EXPORT_CSV_OPTIONS, write_delimited
 
 FOLDER = "review_exchange"
 
-_QUOTING = {"escape": '"'}
+# Left to itself, Spark takes NUL for the character that escapes an escape, and drops it from quoted text.
+_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 # A file whose records span lines is read by a single task, so no file may grow large.
 _RECORDS_PER_FILE = 1_000_000
 

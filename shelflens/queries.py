@@ -17,12 +17,14 @@ from shelflens.feeds.daily_table import daily_sentiment_backfill
 from shelflens.feeds.history import listing_history, price_changes
 from shelflens.feeds.life_cycle import listing_survival, trending_apps
 from shelflens.feeds.monitoring import review_feed_lateness, review_sample_per_app, rolling_app_sentiment
+from shelflens.feeds.rising_words import rising_complaint_words
 from shelflens.feeds.sentiment_totals import incremental_sentiment_merge
 from shelflens.feeds.shifts import sentiment_shifts
 from shelflens.feeds.snapshots import monthly_genre_metrics
 from shelflens.feeds.versions import price_change_impact, release_impact, sentiment_by_version
 from shelflens.ingest.delivery_checks import csv_delivery_check, csv_schema_inference
 from shelflens.ingest.delivery_diff import catalogue_delivery_diff
+from shelflens.ingest.drift import catalogue_delivery_drift
 from shelflens.ingest.landing import catalogue_csv_ingest, review_csv_ingest
 from shelflens.models.app_outcomes import million_install_prediction, rating_imputation
 from shelflens.models.categories import category_suggestion
@@ -78,6 +80,7 @@ __all__ = [
     "csv_schema_inference",
     "csv_delivery_check",
     "catalogue_delivery_diff",
+    "catalogue_delivery_drift",
     "catalogue_column_profile",
     "cleaning_loss_audit",
     "catalogue_validation",
@@ -124,6 +127,7 @@ __all__ = [
     "price_change_impact",
     "rolling_app_sentiment",
     "sentiment_shifts",
+    "rising_complaint_words",
     "monthly_genre_metrics",
     "trending_apps",
     "listing_survival",

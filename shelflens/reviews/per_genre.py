@@ -59,11 +59,9 @@ def _located_bins(binned: DataFrame) -> DataFrame:
 def _values_inside(bins: DataFrame, binned: DataFrame) -> DataFrame:
     """The count of each single polarity in the given bins of the given genres."""
     starts = [row.bin for row in bins.select("bin").distinct().collect()]
+    values = binned.where(is_among("bin", starts)).groupBy("genres", "bin", "polarity").count()
     return (
-        binned.where(is_among("bin", starts))
-        .groupBy("genres", "bin", "polarity")
-        .count()
-        .join(bins.select("genre", "bin"), "bin")
+        lookup(values, bins.select("genre", "bin"), ["bin"])
         .where(F.array_contains(pieces("genres"), F.col("genre")))
         .groupBy("genre", "polarity")
         .agg(F.sum("count").alias("count"))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from shelflens.functions.csv_line import is_plainly_quoted
 from shelflens.operators.cleaning import drop_malformed, parse_numbers
 
 # Deliveries use a backslash only before a quote, so a doubled backslash has to stay doubled. The reader
@@ -12,6 +13,15 @@ _BACKSLASH_ESCAPE = "\uffff"
 CSV_OPTIONS = {"header": True, "charToEscapeQuoteEscaping": _BACKSLASH_ESCAPE}
 
 
+def is_read_as_written(line: Column) -> Column:
+    """Whether :func:`read_csv` is sure to read a line by the deliveries' dialect.
+
+    It strays on loose quotes, and it skips a line that holds only spaces and control characters.
+    """
+    starts_visibly = line >= "!"
+    return starts_visibly & is_plainly_quoted(line)
+
+
 def quote_field(value: Column) -> Column:
     """A value as a quoted field that :func:`read_csv` gives back unchanged."""
     guarded = F.regexp_replace(value, r'\\(?="|\z)', f"{_BACKSLASH_ESCAPE}$0")

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflens.functions.csv_line import field_values, is_blank, is_plainly_quoted
+from shelflens.functions.csv_line import field_values, is_blank
 from shelflens.parallel import side_by_side
-from shelflens.sources.csv_files import quote_field
+from shelflens.sources.csv_files import is_read_as_written, quote_field
 from shelflens.sources.schemas import LISTING_FIELDS, REVIEW_FIELDS
 from shelflens.sources.tables import read_table
 
@@ -37,9 +37,9 @@ def parse_records(lines: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def _unambiguous(line: Column) -> Column:
-    """The line, quoted anew if it has stray quotes or is cut off, where Spark's reader strays from the dialect."""
+    """The line, with the same fields quoted anew if Spark's reader might misread it."""
     requoted = F.array_join(F.transform(field_values(line), quote_field), ",", null_replacement='""')
-    return F.when(is_plainly_quoted(line), line).otherwise(requoted)
+    return F.when(is_read_as_written(line), line).otherwise(requoted)
 
 
 def restore_files(lines: DataFrame, names: Sequence[str], folder: str, per_delivery: bool = False) -> str:

@@ -10,20 +10,27 @@ from shelflens import settings
 from tests.awkward_store import awkward_tables
 from tests.builders import write_store
 
+FOR_MANY_SMALL_JOBS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.memory": "4g",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = (
         SparkSession.builder.master("local[*]")
         .appName("shelflens-tests")
+        .config(map=FOR_MANY_SMALL_JOBS)
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
-        .config("spark.driver.memory", "4g")
-        .config("spark.buffer.pageSize", "2m")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
@@ -56,7 +63,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    """Realistic tables that are large enough to judge models and estimates on."""
+    """Realistic tables that are large enough to measure the accuracy of models and estimates."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 

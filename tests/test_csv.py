@@ -1,20 +1,24 @@
 """The CSV dialect of the deliveries, as the line parser and the file reader apply it."""
 
+import csv
 from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelflens.exports.review_exchange import read_exchange, write_exchange
 from shelflens.functions.csv_line import field_values
-from shelflens.sources.csv_files import infer_schema, read_csv
+from shelflens.sources.csv_files import CSV_OPTIONS, infer_schema, read_csv
 from shelflens.sources.deliveries import delivery_name, parse_records, restore_files
 from shelflens.sources.schemas import RAW_REVIEW, SCORED_REVIEW
-from tests.builders import archived_lines, as_frame, as_table
+from tests.builders import archived_lines, as_frame, as_table, data_files
 from tests.comparison import NAN, assert_rows
 
 # Every line of up to five of the characters that matter to the dialect.
 SHORT_LINES = ["".join(letters) for length in range(1, 6) for letters in product('a,"\\ ', repeat=length)]
+# Characters that CSV libraries like to take for a blank, a comment, a line end or a byte order mark.
+ODD_CHARACTERS = "\t#\0\x1a\x85\u2028\ufeff\uffff"
 
 
 def take_field(line: str) -> tuple[str, str]:
@@ -81,6 +85,31 @@ def test_a_huge_field_full_of_quotes_is_read_whole(spark, tmp_path):
     assert_rows(read_csv(spark, folder, StructType.fromDDL("a string, b string")), [(text, "end")])
 
 
+@pytest.mark.parametrize("odd", ODD_CHARACTERS, ids=ascii)
+def test_control_characters_survive_restoring(spark, tmp_path, request, odd):
+    if odd == CSV_OPTIONS["charToEscapeQuoteEscaping"]:
+        request.applymarker(pytest.mark.xfail(strict=True, reason="the reader drops its own escape before a quote"))
+    texts = [form.format(odd) for form in ("{}", "{}a,b", "a,b{}", 'a,"{}"')]
+    lines = as_table(spark, "review_csv_lines", archived_lines({"odd.csv": ["header", *texts]}))
+    folder = restore_files(lines, ["a", "b"], str(tmp_path / "files"))
+    records = read_csv(spark, folder, StructType.fromDDL("a string, b string"))
+    assert_rows(records, [(split_by_hand(text) + [None])[:2] for text in texts])
+
+
+def test_the_exchange_format_returns_every_short_text(spark, tmp_path):
+    letters = ["", *'a "\\§\r\n', *ODD_CHARACTERS]
+    texts = [None, *sorted({"".join(chosen) for chosen in product(letters, repeat=3)})]
+    rows = [(text,) * 5 for text in texts]
+    write_exchange(as_frame(spark, RAW_REVIEW.toDDL(), rows), str(tmp_path / "files"))
+    assert_rows(read_exchange(spark, str(tmp_path / "files")), rows)
+
+    seen_by_others = []
+    for file in data_files(tmp_path):
+        with file.open(encoding="utf-8", newline="") as stream:
+            seen_by_others += [record["app"] for record in csv.DictReader(stream, delimiter="§")]
+    assert sorted(seen_by_others) == [text or "" for text in texts]
+
+
 def test_each_record_keeps_the_name_of_its_delivery(spark, tmp_path):
     files = {name: ["header", name] for name in ("a.csv", "dir/b c+d%20.csv", "_ü.csv", "123")}
     lines = as_table(spark, "review_csv_lines", archived_lines(files))
