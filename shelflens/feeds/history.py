@@ -9,6 +9,7 @@ from shelflens.operators.ordered import OrderedGroups
 from shelflens.operators.skew import lookup, reusable
 from shelflens.sources.feeds import in_batches, unmerged
 from shelflens.sources.tables import read_table
+from shelflens.storage.batch_log import BatchLog
 from shelflens.storage.folders import output_folder, temporary_folder
 from shelflens.storage.keyed_table import KeyedTable
 
@@ -50,14 +51,14 @@ class ListingHistory:
     """The stored periods, and beside them the crawls they rest on, since a late crawl can split any period."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.crawls = KeyedTable(spark, f"{folder}/crawls", _CRAWL_SCHEMA, ["crawl_id"])
+        self.crawls = BatchLog(spark, f"{folder}/crawls", _CRAWL_SCHEMA)
         self.periods = KeyedTable(spark, f"{folder}/periods", _PERIOD_SCHEMA, ["app"])
 
     def merge(self, version: int, crawls: DataFrame) -> None:
         """Add crawls, new or seen before, and rewrite the periods of the apps that they concern."""
         arrived = crawls.where("app IS NOT NULL")
-        self.crawls.upsert(version, arrived)
-        concerned = lookup(self.crawls.read_with_repeats(), arrived.select("app").distinct(), ["app"], "left_semi")
+        self.crawls.append(version, arrived)
+        concerned = lookup(self.crawls.read(), arrived.select("app").distinct(), ["app"], "left_semi")
         with temporary_folder(crawls.sparkSession, "states") as folder:
             self.periods.upsert(version, periods_of_validity(reusable(observed_states(concerned), folder)))
 

@@ -1,6 +1,6 @@
 """Finding keys that are too frequent for one task, and joining in spite of them."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +13,8 @@ from shelflens.storage.folders import materialize
 _SALT = "_salt"
 _SALTS_PER_PARTITION = 4
 _MIN_SALTS = 128
+# A key is seen about this often by the time it may be hot, which fixes its count to within about 5 percent.
+_SIGHTINGS = 400
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -38,30 +40,28 @@ def _key_hash(keys: Sequence[str]) -> str:
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The hashes of the keys that alone fill over half of an even partition.
 
-    This is one counting pass over the key columns. Fewer than twice as many keys as there are
-    partitions can be that frequent, so the list stays short.
+    The counts are estimated from a thin sample of the key columns, so next to nothing is shuffled. They only
+    decide how work is split, never what it returns. Fewer than twice as many keys as there are partitions
+    can be that frequent, so the list stays short.
     """
     if is_small(rows):
         return []
     spark = rows.sparkSession
-    counts = rows.groupBy(F.expr(_key_hash(keys)).alias("key_hash")).count()
+    least = settings.hot_key_rows(spark)
+    fraction = _SIGHTINGS / max(least, _SIGHTINGS)
+    counts = rows.sample(fraction=fraction, seed=0).groupBy(F.expr(_key_hash(keys)).alias("key_hash")).count()
     half_partition = counts.agg(F.sum("count")).scalar() / (2 * settings.shuffle_partitions(spark))
-    hot = counts.where(F.col("count") > F.greatest(half_partition, F.lit(settings.hot_key_rows(spark))))
+    hot = counts.where(F.col("count") > F.greatest(half_partition, F.lit(least * fraction)))
     return [row.key_hash for row in hot.collect()]
 
 
-def has_key_among(keys: Sequence[str], hashes: Collection[int]) -> Column:
-    """Whether a row's key has one of the hashes from :func:`hot_key_hashes`."""
-    return is_among(_key_hash(keys), hashes)
-
-
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A filter for the keys that are too frequent for one task; None if there are none."""
     hashes = hot_key_hashes(rows, keys)
-    return has_key_among(keys, hashes) if hashes else None
+    return is_among(_key_hash(keys), hashes) if hashes else None
 
 
-def salts_per_hot_key(spark: SparkSession) -> int:
+def _salts_per_hot_key(spark: SparkSession) -> int:
     """Enough salts for a hot key's rows to fall about evenly on all partitions."""
     return max(_MIN_SALTS, _SALTS_PER_PARTITION * settings.shuffle_partitions(spark))
 
@@ -105,7 +105,7 @@ def lookup(rows: DataFrame, attributes: DataFrame, keys: Sequence[str], how: str
     hot = hot_keys(rows, keys)
     if hot is None:
         return rows.join(attributes, list(keys), how)
-    salts = salts_per_hot_key(rows.sparkSession)
+    salts = _salts_per_hot_key(rows.sparkSession)
     # Unlike a random salt, this one is the same when a task is retried. The partition parts exact copies.
     salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(salts))
     salted = rows.withColumn(_SALT, F.when(hot, salt).otherwise(0))

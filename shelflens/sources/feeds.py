@@ -6,12 +6,14 @@ that time included, so a cut by arrival time never parts the copies of a row.
 
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflens.functions.times import moment
 from shelflens.operators.skew import hot_key_hashes, thin_copies
+from shelflens.parallel import side_by_side
 from shelflens.sources.schemas import TABLES
 from shelflens.sources.tables import read_table, table_path
 from shelflens.storage.folders import count_files, is_file, temporary_folder, write_once
@@ -77,3 +79,8 @@ def replay_feed(spark: SparkSession, data_dir: str, name: str, job_folder: str)
         folder = write_once(spark, f"{job_folder}/inbox/{name}", lambda path: _halve_by_arrival(feed, path))
     stream = read_feed_stream(spark, folder, name, replay_batch_size(spark.read.schema(feed.schema).parquet(folder)))
     return thin_copies(stream, FEED_IDS[name]) if hot_key_hashes(feed, [FEED_IDS[name]]) else stream
+
+
+def replay_feeds(spark: SparkSession, data_dir: str, job_folder: str) -> list[DataFrame]:
+    """The replays of the crawl feed and the review feed, prepared at the same time."""
+    return side_by_side(spark, *(partial(replay_feed, spark, data_dir, name, job_folder) for name in FEED_IDS))

@@ -22,10 +22,15 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def as_schema(schema: StructType | str) -> StructType:
+    """Accept a schema or its DDL text, as Spark's own readers do."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows that the optimiser knows to be empty, and so drops from joins and unions."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(1).limit(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields))
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in as_schema(schema))
+    return spark.range(1).limit(0).select(*nulls)
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:

@@ -1,23 +1,20 @@
 """Upserts and deletes on plain Parquet, for tables that are kept current batch by batch.
 
-A batch writes only the rows that it changes, into a folder of its own, and then commits by creating a
-marker. Readers use committed folders only, and for each key the latest folder that mentions it. So a
-batch is seen whole or not at all, and a restart knows where to go on. After some batches the folders
-are folded into one snapshot, which keeps reading cheap. One job at a time may write to a table.
+A batch stores only the rows that it changes, and readers take each key from the latest batch that mentions
+it. After some batches they are folded into one snapshot, which keeps reading cheap.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelflens.operators.skew import lookup
-from shelflens.sources.tables import empty_table
-from shelflens.storage.folders import list_names, touch
+from shelflens.sources.tables import as_schema
+from shelflens.storage.batch_log import VERSION, BatchLog
 
-_VERSION, _DELETED, _KEY, _NEWEST = "_version", "_deleted", "_key", "_newest"
-_COMMITS = "_commits"
+_DELETED, _KEY, _NEWEST = "_deleted", "_key", "_newest"
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
 
 
@@ -30,46 +27,37 @@ class KeyedTable:
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str], max_folders: int = 16
     ):
-        self.spark, self.path, self.key, self.max_folders = spark, path, list(key), max_folders
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._commits = list_names(spark, f"{path}/{_COMMITS}")
+        self.schema, self.key, self.max_folders = as_schema(schema), list(key), max_folders
+        self._batches = BatchLog(spark, path, StructType(list(self.schema)).add(_DELETED, "boolean"))
 
     @property
     def version(self) -> int | None:
         """The version of the last finished batch; None before the first."""
-        return int(self._commits[-1].partition("-")[0]) if self._commits else None
-
-    def has(self, version: int) -> bool:
-        """Whether the batch with this version has already been applied."""
-        return self.version is not None and version <= self.version
+        return self._batches.version
 
     def read(self) -> DataFrame:
         """The current rows."""
         live = self._live_commits()
-        stored = self._scan(live)
+        stored = self._batches.read(live)
         if len(live) <= 1:
-            return self._current(stored.withColumn(_NEWEST, F.col(_VERSION)))
+            return self._current(stored.withColumn(_NEWEST, F.col(VERSION)))
         # The oldest and usually largest folder overrides nothing, so it need not be grouped.
         key = F.struct(*self.key).alias(_KEY)
-        newest = self._scan(live[1:]).groupBy(key).agg(F.max(_VERSION).alias(_NEWEST))
+        newest = self._batches.read(live[1:]).groupBy(key).agg(F.max(VERSION).alias(_NEWEST))
         return self._current(lookup(stored.select("*", key), newest, [_KEY], "left"))
 
-    def rows_for(self, keys: DataFrame, among: str = "true") -> DataFrame:
+    def rows_for(self, keys: DataFrame, among: Column | str = "true") -> DataFrame:
         """The current rows that match ``keys``: distinct values of some or all of the key columns.
 
         Only the matching rows are sorted out, so this is the way to look up what a batch touches. Stored
-        rows that fail the SQL condition ``among`` are treated as if they had never been written.
+        rows that fail the condition ``among`` are treated as if they had never been written.
         """
-        matching = self._scan(self._live_commits()).where(among).join(keys, keys.columns, "left_semi")
-        return self._current(matching.withColumn(_NEWEST, F.max(_VERSION).over(Window.partitionBy(*self.key))))
-
-    def read_with_repeats(self) -> DataFrame:
-        """For a table whose rows never change: all of them, once for each time that they were written."""
-        return self._scan(self._live_commits()).select(*self.schema.names)
+        matching = self._batches.read(self._live_commits()).where(among).join(keys, keys.columns, "left_semi")
+        return self._current(matching.withColumn(_NEWEST, F.max(VERSION).over(Window.partitionBy(*self.key))))
 
     def overwrite(self, version: int, rows: DataFrame) -> None:
         """Replace the whole table, unless this version has been applied."""
-        if not self.has(version):
+        if not self._batches.has(version):
             self._commit(version, _SNAPSHOT, rows)
 
     def upsert(self, version: int, rows: DataFrame, delete_where: str = "false") -> None:
@@ -78,7 +66,7 @@ class KeyedTable:
         ``rows`` replace all stored rows of their keys. Those that satisfy the SQL condition ``delete_where``
         only remove their key's stored rows and are not stored themselves.
         """
-        if self.has(version):
+        if self._batches.has(version):
             return
         self._commit(version, _CHANGES, rows, delete_where)
         if len(self._live_commits()) > self.max_folders:
@@ -91,25 +79,16 @@ class KeyedTable:
 
     def superseded_paths(self) -> list[str]:
         """What a retention job may remove once the readers that started before the last snapshot are done."""
-        superseded = self._commits[: len(self._commits) - len(self._live_commits())]
-        return [f"{self.path}/{place}" for name in superseded for place in (f"{_COMMITS}/{name}", name)]
+        live = self._live_commits()
+        return [path for name in self._batches.commits if name not in live for path in self._batches.paths_of(name)]
 
     def _live_commits(self) -> list[str]:
-        snapshots = [index for index, name in enumerate(self._commits) if name.endswith(_SNAPSHOT)]
-        return self._commits[max(snapshots, default=0) :]
-
-    def _scan(self, commits: Sequence[str]) -> DataFrame:
-        schema = StructType(list(self.schema)).add(_VERSION, "long").add(_DELETED, "boolean")
-        if not commits:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in commits))
+        commits = self._batches.commits
+        snapshots = [index for index, name in enumerate(commits) if name.endswith(_SNAPSHOT)]
+        return commits[max(snapshots, default=0) :]
 
     def _current(self, stored: DataFrame) -> DataFrame:
-        return stored.where(f"coalesce({_VERSION} = {_NEWEST}, true) AND NOT {_DELETED}").selectExpr(*self.schema.names)
+        return stored.where(f"coalesce({VERSION} = {_NEWEST}, true) AND NOT {_DELETED}").selectExpr(*self.schema.names)
 
     def _commit(self, version: int, kind: str, rows: DataFrame, delete_where: str = "false") -> None:
-        name = f"{version:020d}-{kind}"
-        stored = rows.selectExpr(*self.schema.names, f"{version}L AS {_VERSION}", f"{delete_where} AS {_DELETED}")
-        stored.write.parquet(f"{self.path}/{name}", "overwrite")
-        touch(self.spark, f"{self.path}/{_COMMITS}/{name}")
-        self._commits.append(name)
+        self._batches.commit(version, kind, rows.withColumn(_DELETED, F.expr(delete_where)))

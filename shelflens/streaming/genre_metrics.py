@@ -8,7 +8,7 @@ from shelflens.feeds.events import is_listed, latest_crawl
 from shelflens.functions.listing import pieces
 from shelflens.functions.numbers import number
 from shelflens.plans.genre_metrics import summarise_genres
-from shelflens.sources.feeds import replay_feed
+from shelflens.sources.feeds import replay_feeds
 from shelflens.storage.folders import output_folder
 from shelflens.storage.keyed_table import KeyedTable
 from shelflens.streaming.runtime import apply_updates, await_all, first_deliveries
@@ -73,6 +73,5 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
 def stream_genre_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep count, average rating and average sentiment per genre current from both feeds."""
     folder = output_folder(spark, output_dir, "stream_genre_metrics")
-    crawls, reviews = (replay_feed(spark, data_dir, name, folder) for name in ("app_feed", "review_feed"))
-    await_all(start(crawls, reviews, folder))
+    await_all(start(*replay_feeds(spark, data_dir, folder), folder))
     return read(spark, folder)

@@ -1,84 +1,96 @@
-"""The reviews posted around the time at which their app was found removed."""
+"""The reviews posted around the time at which their app was found removed.
+
+Either side may come arbitrarily late, so a join of the two streams would hold every review in its state for
+ever, and fetch them from there one by one. Instead the arrivals go to a narrow Parquet table, and each batch is
+joined with the weeks of that table that it can reach. The query itself has no state.
+"""
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelflens.functions.arrays import array_literal
+from shelflens.functions.numbers import is_among
 from shelflens.functions.times import duration, period_number
-from shelflens.operators.skew import has_key_among, hot_key_hashes, salts_per_hot_key
-from shelflens.sources.feeds import replay_feed
-from shelflens.sources.tables import read_table
-from shelflens.storage.folders import output_folder, write_once
-from shelflens.storage.sinks import write_parquet
-from shelflens.streaming.runtime import append_to_parquet, await_all, first_deliveries
+from shelflens.operators.grid_join import grid_join
+from shelflens.operators.skew import lookup, reusable
+from shelflens.sources.feeds import replay_feeds
+from shelflens.storage.batch_log import VERSION, BatchLog
+from shelflens.storage.folders import output_folder, temporary_folder
+from shelflens.streaming.runtime import apply_updates, await_all
 
 REACH = timedelta(weeks=1)
 
-_USUAL_SALTS = 4
-_SCHEMA = (
+_PAIR_SCHEMA = (
     "crawl_id bigint, review_id bigint, app string, crawled_at timestamp_ntz, posted_at timestamp_ntz, "
     "sentiment string"
 )
 
 
-def salt_counts(past_reviews: DataFrame, path: str) -> Column:
-    """Over how many join keys an app's week is spread: a few, or all the cluster can use if the app is popular.
+def _pairs(spark: SparkSession, folder: str) -> BatchLog:
+    return BatchLog(spark, f"{folder}/reviews_around_removal", _PAIR_SCHEMA)
 
-    The keys are part of the join's state, so the first choice is stored and holds for every restart.
-    """
-    spark = past_reviews.sparkSession
 
-    def choose(folder: str) -> None:
-        popular = array_literal(hot_key_hashes(past_reviews, ["app"]), "bigint").alias("popular")
-        choice = spark.range(1, numPartitions=1).select(popular, F.lit(salts_per_hot_key(spark)).alias("salts"))
-        write_parquet(choice, folder)
+def _arrivals(crawls: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The removals and the dated reviews as one stream, each with the ``period`` of its own time."""
+    removals = crawls.where("removed").select("crawl_id", "app", "crawled_at")
+    return (
+        removals.unionByName(reviews.select("review_id", "app", "posted_at", "sentiment"), allowMissingColumns=True)
+        .withColumn("period", period_number(F.coalesce("crawled_at", "posted_at"), REACH))
+        .dropna(subset=["app", "period"])
+    )
 
-    stored = spark.read.schema("popular array<bigint>, salts int").parquet(write_once(spark, path, choose)).first()
-    return F.when(has_key_among(["app"], stored.popular), stored.salts).otherwise(_USUAL_SALTS)
 
+def _within_reach(arrivals: DataFrame, version: int) -> DataFrame:
+    """The arrivals in or next to a period of this batch. The filter lets the scan skip all other files."""
+    touched = arrivals.where(F.col(VERSION) == version).select("period").distinct().collect()
+    return arrivals.where(is_among("period", {row.period + step for row in touched for step in (-1, 0, 1)}))
 
-def pair_with_removals(crawls: DataFrame, reviews: DataFrame, salts: Column) -> DataFrame:
-    """Each removal with each review of its app that was posted within a week of it, whichever came first.
 
-    The join key is the app, the week and a salt, so a popular app's reviews spread over many tasks and
-    meet only nearby removals. Removals are rare, so they are the side that is copied to every key they reach.
-    """
-    removals = (
-        crawls.where("removed AND app IS NOT NULL")
-        .select("crawl_id", "app", "crawled_at")
-        .dropDuplicates(["crawl_id"])
-        .withColumn("own_period", period_number("crawled_at", REACH))
-        .withColumn("period", F.explode(F.expr("sequence(own_period - 1, own_period + 1)")))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+def new_pairs(arrivals: DataFrame, version: int, work_folder: str) -> DataFrame:
+    """The pairs of a removal and a review of which at least one first arrived in the batch ``version``."""
+    nearby, is_new = _within_reach(arrivals, version), F.min(VERSION) == version
+    # A new removal looks for old and new reviews, and an old one only for new reviews.
+    removals = reusable(
+        nearby.where("crawl_id IS NOT NULL")
+        .groupBy("crawl_id", "app", "crawled_at", "period")
+        .agg(F.when(is_new, F.lit([True, False])).otherwise(F.lit([True])).alias("sought"))
+        .withColumn("period", F.explode(F.expr("sequence(period - 1, period + 1)")))
+        .select("crawl_id", "app", "crawled_at", "period", F.explode("sought").alias("new_review")),
+        work_folder,
     )
-    dated = first_deliveries(reviews.dropna(subset=["app", "posted_at"]), "app", "posted_at", "sentiment")
-    keyed = dated.withColumns({"period": period_number("posted_at", REACH), "salt": F.pmod(F.hash("review_id"), salts)})
-    return (
-        removals.join(keyed, ["app", "period", "salt"])
-        .where(F.abs(F.col("posted_at") - F.col("crawled_at")) <= duration(REACH))
-        .select("crawl_id", "review_id", "app", "crawled_at", "posted_at", "sentiment")
+    watched = removals.select("app", "period").distinct()
+    reviews = reusable(
+        lookup(nearby.where("review_id IS NOT NULL"), watched, watched.columns, "left_semi")
+        .groupBy("review_id", "app", "posted_at", "sentiment", "period")
+        .agg(is_new.alias("new_review")),
+        work_folder,
     )
+    pairs = grid_join(reviews, removals, ["app", "period", "new_review"])
+    return pairs.where(F.abs(F.col("posted_at") - F.col("crawled_at")) <= duration(REACH))
+
+
+def start(crawls: DataFrame, reviews: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+    """Append each removal with each review of its app posted within a week of it, once both have arrived."""
+    spark = crawls.sparkSession
+    arrivals, pairs = BatchLog(spark, f"{folder}/arrivals", f"{_PAIR_SCHEMA}, period bigint"), _pairs(spark, folder)
 
+    def apply(number: int, batch: DataFrame) -> None:
+        arrivals.append(number, batch)
+        with temporary_folder(spark, "pairs") as work_folder:
+            pairs.append(number, new_pairs(arrivals.read(), number, work_folder))
 
-def start(
-    crawls: DataFrame, reviews: DataFrame, past_reviews: DataFrame, folder: str, interval: str | None = None
-) -> StreamingQuery:
-    """Append each pair once both its sides have arrived. The stored ``past_reviews`` show which apps are popular."""
-    pairs = pair_with_removals(crawls, reviews, salt_counts(past_reviews, f"{folder}/salts"))
-    return append_to_parquet(pairs, f"{folder}/reviews_around_removal", f"{folder}/checkpoint", interval)
+    return apply_updates(_arrivals(crawls, reviews), apply, f"{folder}/checkpoint", interval)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
     """The stored pairs."""
-    return spark.read.schema(_SCHEMA).parquet(f"{folder}/reviews_around_removal")
+    return _pairs(spark, folder).read().drop(VERSION)
 
 
 def stream_reviews_around_removal(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Collect, from both feeds, the reviews posted within a week of a crawl that found their app removed."""
     folder = output_folder(spark, output_dir, "stream_reviews_around_removal")
-    crawls, reviews = (replay_feed(spark, data_dir, name, folder) for name in ("app_feed", "review_feed"))
-    await_all(start(crawls, reviews, read_table(spark, data_dir, "review_feed"), folder))
+    await_all(start(*replay_feeds(spark, data_dir, folder), folder))
     return read(spark, folder)

@@ -22,8 +22,9 @@ FOR_MANY_SMALL_JOBS = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
+    """A local session that, like a cluster, gives a failed task another attempt."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*, 2]")
         .appName("shelflens-tests")
         .config(map=FOR_MANY_SMALL_JOBS)
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))

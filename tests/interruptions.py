@@ -1,12 +1,14 @@
-"""Stopping a job at a chosen point, as a lost machine would."""
+"""Stopping a job or a task at a chosen point, as a lost machine would."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import count
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 
-from shelflens.storage import folders, keyed_table
+from shelflens.storage import batch_log, folders
 
 _MESSAGE = "stopped on purpose"
 
@@ -22,6 +24,18 @@ def stopped_at_commit(number: int) -> Iterator[None]:
         touch(spark, path)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=_MESSAGE):
-        for module in (folders, keyed_table):
+        for module in (folders, batch_log):
             patch.setattr(module, "touch", touch_or_stop)
         yield
+
+
+def losing_tasks(rows: DataFrame) -> DataFrame:
+    """The same rows, but every other task that reads them dies after passing them on, and has to be run again."""
+
+    def pass_on(batches):
+        yield from batches
+        task = TaskContext.get()
+        if task.attemptNumber() == 0 and task.partitionId() % 2 == 0:
+            raise RuntimeError(_MESSAGE)
+
+    return rows.mapInArrow(pass_on, rows.schema)

@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelflens import settings
 from shelflens.operators.components import connected_components
+from shelflens.operators.grid_join import grid_join
 from shelflens.operators.near_names import nearest_names
 from shelflens.operators.neighbours import nearest_by_traits
 from shelflens.operators.ordered import OrderedGroups
@@ -19,6 +21,7 @@ from shelflens.operators.skew import hot_keys, lookup, thin_copies
 from tests.brute_force import edit_distance, merge_overlapping, most_similar
 from tests.builders import as_frame
 from tests.comparison import assert_rows, rows_of
+from tests.interruptions import losing_tasks
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -40,6 +43,12 @@ def test_only_keys_that_overfill_a_task_are_hot(lopsided):
     assert hot_keys(lopsided, ["id"]) is None
 
 
+def test_hot_keys_are_found_in_a_thin_sample(spark):
+    rows = spark.range(900_000).selectExpr("CASE WHEN id % 3 = 0 THEN -1 WHEN id % 50 = 1 THEN -2 ELSE id END AS key")
+    with settings.overridden(spark, {settings.HOT_KEY_ROWS: "50000"}):
+        assert_rows(rows.where(hot_keys(rows, ["key"])).distinct(), [(-1,)])
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_gives_the_rows_of_a_plain_join(spark, how):
     keys = ["hot"] * 40 + [None] * 40 + ["unknown and hot"] * 40 + ["rare", "unknown"]
@@ -59,6 +68,32 @@ def test_lookup_spreads_exact_copies(lopsided):
     assert largest_share(lookup(copies, copies.groupBy("key").count(), ["key"])) < 0.25
 
 
+def test_grid_join_gives_the_rows_of_a_plain_join(spark):
+    counts = {"both": (30, 25), "left": (40, 1), "right": (1, 40), "one": (1, 1), "alone": (9, 0), None: (9, 9)}
+    left, right = (
+        as_frame(spark, f"key string, {name} int", [(key, row) for key in counts for row in range(counts[key][side])])
+        for side, name in enumerate("ab")
+    )
+    assert_rows(grid_join(left, right, ["key"], rows_per_band=4), rows_of(left.join(right, "key")))
+
+
+def test_grid_join_spreads_the_pairs_of_a_single_key(spark):
+    left, right = (spark.range(300, numPartitions=1).selectExpr("id DIV 300 AS key", f"id AS {name}") for name in "ab")
+    assert largest_share(grid_join(left, right, ["key"], rows_per_band=20)) < 0.2
+
+
+def test_salted_joins_survive_lost_tasks(lopsided):
+    totals = lopsided.groupBy("key").count()
+    expected = rows_of(lopsided.join(totals, "key"))
+    assert_rows(lookup(losing_tasks(lopsided), totals, ["key"]), expected)
+    assert_rows(grid_join(lopsided, losing_tasks(totals), ["key"]), expected)
+
+
+def test_slices_survive_lost_tasks(spark):
+    sliced = slice_in_order(losing_tasks(spark.range(500)), ["id"])
+    assert_rows(sliced.select("id", overall_position(sliced)), [(place, place) for place in range(500)])
+
+
 def test_thinning_keeps_every_key_but_few_copies(lopsided):
     counts = Counter(key for (key,) in rows_of(thin_copies(lopsided.select("key"), "key")))
     assert len(counts) == 4001 and counts[0] == 16

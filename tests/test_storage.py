@@ -4,11 +4,12 @@ from pathlib import Path
 
 import pytest
 
+from shelflens.storage.batch_log import BatchLog
 from shelflens.storage.folders import materialize, temporary_folder, write_once
 from shelflens.storage.keyed_table import KeyedTable
 from tests.builders import as_frame
 from tests.comparison import assert_rows
-from tests.interruptions import stopped_at_commit
+from tests.interruptions import losing_tasks, stopped_at_commit
 
 SCHEMA = "key string, value int"
 
@@ -45,6 +46,18 @@ def test_a_folder_is_written_until_it_has_been_finished_once(spark, tmp_path):
     assert len(attempts) == 2
 
 
+def test_a_log_holds_each_committed_batch_once(spark, tmp_path, rows):
+    def open_log() -> BatchLog:
+        return BatchLog(spark, str(tmp_path), SCHEMA)
+
+    open_log().append(1, losing_tasks(rows(("a", 1), ("a", 1))))
+    with stopped_at_commit(1):
+        open_log().append(2, rows(("lost", 1)))
+    for version in (1, 2, 2):
+        open_log().append(version, rows((None, 2)))
+    assert_rows(open_log().read(), [("a", 1, 1), ("a", 1, 1), (None, 2, 2)])
+
+
 def test_a_batch_replaces_all_rows_of_its_keys(open_table, rows):
     table = open_table()
     assert_rows(table.read(), [])

@@ -12,7 +12,7 @@ from shelflens.sources.csv_files import read_csv_stream
 from shelflens.sources.feeds import read_feed_stream
 from shelflens.sources.schemas import RAW_LISTING
 from shelflens.sources.tables import table_path
-from shelflens.streaming import catalogue_files, daily_genres, genre_metrics, negative_bursts
+from shelflens.streaming import catalogue_files, daily_genres, genre_metrics, negative_bursts, removals
 from shelflens.streaming.runtime import apply_updates, await_all
 from tests.awkward_store import CATALOGUE_HEADER, awkward_tables
 from tests.builders import as_arrow, as_table, at, crawl, feed_review, listing, write_store
@@ -63,7 +63,14 @@ def test_shuffled_arrivals_and_a_repeated_batch_change_nothing(spark, awkward_di
     assert_matches_statement(result, query, awkward_dir)
 
 
-@pytest.mark.parametrize(("query", "commit"), [(queries.stream_genre_metrics, 6), (queries.stream_negative_bursts, 5)])
+@pytest.mark.parametrize(
+    ("query", "commit"),
+    [
+        (queries.stream_genre_metrics, 6),
+        (queries.stream_negative_bursts, 5),
+        (queries.stream_reviews_around_removal, 6),
+    ],
+)
 def test_a_stop_between_the_two_tables_of_a_batch(spark, awkward_dir, tmp_path, query, commit):
     with stopped_at_commit(commit):
         query(spark, awkward_dir, str(tmp_path))
@@ -115,6 +122,22 @@ def test_a_moved_or_removed_app_leaves_its_genres(spark, tmp_path):
     assert_rows(genres_after(*later), [("Cards", 1)])
 
 
+def test_a_pair_is_stored_once_whichever_side_comes_last(spark, tmp_path):
+    def pairs_after(crawls: list[dict], reviews: list[dict]):
+        feeds = {"app_feed": crawls, "review_feed": reviews}
+        streams = (read_feed_stream(spark, deliver(tmp_path, name, rows), name) for name, rows in feeds.items())
+        await_all(removals.start(*streams, str(tmp_path / "output")))
+        return removals.read(spark, str(tmp_path / "output")).select("crawl_id", "review_id")
+
+    first, second = (crawl(number, "Alpha", at(days=day), removed=True) for number, day in ((1, 7), (2, 70)))
+    on_limit, waiting, late, too_far = (
+        feed_review(number, "Alpha", time)
+        for number, time in enumerate([at(days=0), at(days=63), at(days=14), at(days=14, microseconds=1)])
+    )
+    assert_rows(pairs_after([first], [on_limit, waiting]), [(1, 0)])
+    assert_rows(pairs_after([first, second], [on_limit, late, late, too_far]), [(1, 0), (2, 1), (1, 2)])
+
+
 def test_reviews_over_a_week_late_are_set_aside_once(spark, tmp_path):
     just_in_time = feed_review(1, "Alpha", at(days=1), received_at=at(days=8))
     too_late = feed_review(2, "Alpha", at(days=1), received_at=at(days=8) + timedelta(microseconds=1))
