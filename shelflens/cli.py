@@ -1,6 +1,7 @@
 """What the command-line entry points share."""
 
 import argparse
+import logging
 import sys
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -17,19 +18,28 @@ _PATH_HELP = {
 }
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not (key and equals):
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form KEY=VALUE")
+    return key, value
+
+
 def add_session_options(parser: argparse.ArgumentParser) -> None:
     """Let a command take Spark settings, which :func:`job_session` applies."""
-    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+    parser.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="Spark setting")
 
 
 @contextmanager
-def job_session(name: str, conf: Sequence[str] = ()) -> Iterator[SparkSession]:
+def job_session(name: str, conf: Sequence[tuple[str, str]] = ()) -> Iterator[SparkSession]:
     """The session of a command; master and resources are left to ``spark-submit`` or ``conf``.
 
-    A failed write ends the command with its cause and a non-zero status.
+    Progress is logged to standard error. A failed write ends the command with its cause and a non-zero status.
     """
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("shelflens").setLevel(logging.INFO)
     running = SparkSession.getActiveSession()
-    options = _SESSION_DEFAULTS | dict(setting.split("=", 1) for setting in conf)
+    options = _SESSION_DEFAULTS | dict(conf)
     spark = running or SparkSession.builder.appName(name).config(map=options).getOrCreate()
     try:
         yield spark

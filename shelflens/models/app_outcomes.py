@@ -4,6 +4,7 @@ Both are regularised linear models with one row per app. No feature is derived f
 model predicts, so what the held-out apps achieved cannot influence any prediction.
 """
 
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -59,16 +60,15 @@ def _describe_apps(apps: DataFrame, measures: dict[str, Column], label: Column)
     )
 
 
-def _fit_and_predict(described: DataFrame, measures: list[str], learner, default_label: float) -> DataFrame:
+def _fit_and_predict(described: DataFrame, measures: list[str], learner: Estimator, default_label: float) -> DataFrame:
     """Train on the labelled apps that are not held out. A missing measure is 0 and raises a flag of its own."""
     flags = {f"no_{name}": F.isnull(name).cast("double") for name in measures}
     table = materialize(described.withColumns(flags).fillna(0.0, measures))
-    stages = [
+    preparation = [
         HashingTF(inputCol="tags", outputCol="hashed_tags", numFeatures=_HASHED_TAGS),
         VectorAssembler(inputCols=["hashed_tags", *measures, *flags], outputCol="features"),
-        learner,
     ]
-    return fit(stages, table.where("NOT held_out AND label IS NOT NULL"), default_label).transform(table)
+    return fit(preparation, learner, table.where("NOT held_out AND label IS NOT NULL"), default_label).transform(table)
 
 
 def impute_ratings(apps: DataFrame, reviews: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, Normalizer, RegexTokenizer
+from pyspark.ml.feature import CountVectorizerModel, Normalizer, RegexTokenizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,19 +31,28 @@ _MIN_TERM_SHARE = 0.0005
 _MIN_TERM_REVIEWS = 3
 
 
-def _term_counter(examples: DataFrame) -> CountVectorizerModel:
-    """Counts the commonest ``terms``. If there are none it gets an unused one, since a learner needs a feature."""
-    least = max(_MIN_TERM_REVIEWS, _MIN_TERM_SHARE * examples.count())
-    chosen = CountVectorizer(inputCol="terms", vocabSize=_VOCABULARY_SIZE, minDF=least).fit(examples)
-    return CountVectorizerModel.from_vocabulary(sorted(chosen.vocabulary) or [""], "terms", "counts")
+def _vocabulary(examples: DataFrame) -> list[str]:
+    """The terms that occur in the most reviews. If there are none, an unused one gives the learner a feature."""
+    terms = F.array_distinct(F.regexp_extract_all(F.lower("translated_review"), F.lit(_TERM_PATTERN), 0))
+    commonest = (
+        examples.select(F.explode(terms).alias("term"))
+        .groupBy("term")
+        .count()
+        .where(F.col("count") >= max(_MIN_TERM_REVIEWS, _MIN_TERM_SHARE * examples.count()))
+        .orderBy(F.desc("count"), "term")
+    )
+    return [row.term for row in commonest.take(_VOCABULARY_SIZE)] or [""]
 
 
 def _fit_to_text(learner: Estimator, examples: DataFrame, default_label: float) -> PipelineModel:
     """Fit a learner to ``translated_review`` and ``label``; without examples it answers the default."""
-    tokenizer = RegexTokenizer(inputCol="translated_review", outputCol="terms", pattern=_TERM_PATTERN, gaps=False)
-    with cached(tokenizer.transform(examples).select("terms", "label")) as terms:
-        stages = [_term_counter(terms), Normalizer(inputCol="counts", outputCol="features"), learner]
-        return PipelineModel([tokenizer, *fit(stages, terms, default_label).stages])
+    with cached(examples.select("translated_review", "label")) as texts:
+        preparation = [
+            RegexTokenizer(inputCol="translated_review", outputCol="terms", pattern=_TERM_PATTERN, gaps=False),
+            CountVectorizerModel.from_vocabulary(_vocabulary(texts), "terms", "counts"),
+            Normalizer(inputCol="counts", outputCol="features"),
+        ]
+        return fit(preparation, learner, texts, default_label)
 
 
 def _split(feed: DataFrame, label: Column, cut: datetime) -> tuple[DataFrame, DataFrame]:

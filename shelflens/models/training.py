@@ -1,18 +1,25 @@
 """What the supervised models share."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelflens.storage.folders import cached
+
 
 def is_held_out(app: str = "app") -> Column:
     """A fixed quarter of the apps, chosen by name, that no model trains on, so that it can be judged on them."""
     return F.substring(F.md5(app), 1, 1).isin("0", "1", "2", "3")
 
 
-def fit(stages: list, examples: DataFrame, default_label: float) -> PipelineModel:
-    """Fit a pipeline to examples with a ``label``; without any, the model always answers the default."""
+def fit(preparation: list[Transformer], learner: Estimator, examples: DataFrame, default_label: float) -> PipelineModel:
+    """Fit a learner to examples with a ``label``; without any, the model always answers the default.
+
+    The ``preparation`` makes the ``features`` and becomes part of the model. A learner reads them several
+    times, so they are made once and cached.
+    """
     if examples.isEmpty():
         blanks = [F.lit([] if kind.startswith("array") else 0).cast(kind).alias(name) for name, kind in examples.dtypes]
         examples = examples.sparkSession.range(1).select(*blanks).withColumn("label", F.lit(default_label))
-    return Pipeline(stages=stages).fit(examples)
+    with cached(PipelineModel(preparation).transform(examples).select("features", "label")) as prepared:
+        return PipelineModel([*preparation, learner.fit(prepared)])

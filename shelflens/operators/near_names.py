@@ -9,6 +9,7 @@ so the work does not depend on how many names crowd together.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelflens import settings
 from shelflens.operators.skew import lookup
 from shelflens.storage.folders import materialize
 
@@ -36,7 +37,9 @@ def _outlines(names: DataFrame, slack: int) -> DataFrame:
 def _within_reach(known: DataFrame, wanted: DataFrame) -> DataFrame:
     """The known names that differ from a wanted one in at most one block, as all within one edit do."""
     outlines = materialize(_outlines(wanted, slack=1).select("outline").distinct())
-    return lookup(_outlines(known, slack=0), outlines, ["outline"], "left_semi").select("name").distinct()
+    reached = lookup(_outlines(known, slack=0), outlines, ["outline"], "left_semi").select("name")
+    # Each name is about to become many variants, so these small partitions must not be merged.
+    return reached.repartition(settings.shuffle_partitions(known.sparkSession), "name").distinct()
 
 
 def _variant_text() -> Column:

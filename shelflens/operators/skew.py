@@ -1,5 +1,6 @@
 """Finding keys that are too frequent for one task, and joining in spite of them."""
 
+import logging
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -16,6 +17,8 @@ _MIN_SALTS = 128
 # A key is seen about this often by the time it may be hot, which fixes its count to within about 5 percent.
 _SIGHTINGS = 400
 
+_log = logging.getLogger(__name__)
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the size estimate by which Spark picks its joins is too small for skew to matter."""
@@ -52,7 +55,10 @@ def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     counts = rows.sample(fraction=fraction, seed=0).groupBy(F.expr(_key_hash(keys)).alias("key_hash")).count()
     half_partition = counts.agg(F.sum("count")).scalar() / (2 * settings.shuffle_partitions(spark))
     hot = counts.where(F.col("count") > F.greatest(half_partition, F.lit(least * fraction)))
-    return [row.key_hash for row in hot.collect()]
+    hashes = [row.key_hash for row in hot.collect()]
+    if hashes:
+        _log.info("splitting %d hot values of %s", len(hashes), ", ".join(keys))
+    return hashes
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:

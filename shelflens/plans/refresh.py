@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflens.cli import run_job
-from shelflens.operators.cleaning import has_malformed, parse_numbers
 from shelflens.parallel import side_by_side
 from shelflens.plans import best_apps, catalogue_sentiment, clean_catalogue, genre_metrics
 from shelflens.plans.catalogue_sentiment import attach_sentiment
+from shelflens.reviews.scores import average_both_ways
 from shelflens.sources.csv_files import read_csv
 from shelflens.sources.deliveries import restore_both
-from shelflens.sources.schemas import RAW_REVIEW, REVIEW_SCORES
+from shelflens.sources.schemas import RAW_REVIEW
 from shelflens.sources.tables import read_published, table_path
 from shelflens.storage.folders import scratch_folder, temporary_folder, write_once
 from shelflens.storage.sinks import publish, write_parquet
@@ -40,16 +40,6 @@ def _manifest_row(job: str, stored: DataFrame, key: str) -> DataFrame:
     return stored.select(F.lit(job).alias("job"), *counts)
 
 
-def _average_both_ways(reviews: DataFrame) -> DataFrame:
-    """Each app's mean polarity ``of_all`` raw reviews, for the report, and ``of_accepted`` ones, for the exports."""
-    judged = parse_numbers(reviews.withColumn("accepted", ~has_malformed(REVIEW_SCORES)), REVIEW_SCORES)
-    return judged.groupBy("app").agg(
-        F.expr("avg(sentiment_polarity) AS of_all"),
-        F.expr("avg(sentiment_polarity) FILTER (WHERE accepted) AS of_accepted"),
-        F.expr("bool_or(accepted) AS any_accepted"),
-    )
-
-
 def run(
     spark: SparkSession,
     catalogue_path: str,
@@ -76,7 +66,7 @@ def run(
     reviews = read_csv(spark, reviews_path, RAW_REVIEW)
     averaged, best, catalogue = side_by_side(
         spark,
-        lambda: finished(WORK_FOLDER, lambda path: write_parquet(_average_both_ways(reviews), path, compression=None)),
+        lambda: finished(WORK_FOLDER, lambda path: write_parquet(average_both_ways(reviews), path, compression=None)),
         lambda: finished(best_apps.FOLDER, lambda _: best_apps.run(spark, catalogue_path, output_dir, single_file)),
         lambda: published(CATALOGUE_FOLDER, lambda: clean_catalogue.run(spark, catalogue_path)),
     )

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelflens.functions.aggregates import pooled_mean
 from shelflens.operators.cleaning import is_complete
 from shelflens.operators.near_names import nearest_names
-from shelflens.reviews.scores import with_polarity
+from shelflens.reviews.scores import polarity_per_app, with_polarity
 from shelflens.sources.schemas import LISTING_FIELDS
 from shelflens.sources.tables import read_tables
 from shelflens.storage.folders import materialize
@@ -49,6 +50,28 @@ def match_orphans(apps: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
+def recover_orphan_reviews(apps: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per listed app with scored reviews: its mean polarity without and with those under a misspelt name.
+
+    A misspelt name is credited to an app only if no other listed name is within one edit of it.
+    """
+    listed = apps.select("app", F.col("app").alias("owner")).distinct()
+    certain = match_orphans(apps, reviews).where("candidate_count = 1").select("review_app", "matched_app")
+    own, scored = F.col("app") == F.col("owner"), F.col("scored_count")
+    return (
+        polarity_per_app(reviews)
+        .join(listed.union(certain), "app")
+        .groupBy("owner")
+        .agg(
+            F.sum(F.when(own, scored).otherwise(0)).alias("own_count"),
+            F.sum(F.when(~own, scored).otherwise(0)).alias("recovered_count"),
+            F.max(F.when(own, F.col("average_polarity"))).alias("own_polarity"),
+            pooled_mean("polarity_sum", "scored_count").alias("average_polarity"),
+        )
+        .withColumnRenamed("owner", "app")
+    )
+
+
 def review_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile catalogue and reviews by name: which apps get no sentiment, and which reviews are lost."""
     return classify_coverage(*read_tables(spark, data_dir, "apps", "app_reviews"))
@@ -57,3 +80,8 @@ def review_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_review_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the listing meant by reviews whose app name is off by case, outer spaces or one character."""
     return match_orphans(*read_tables(spark, data_dir, "apps", "app_reviews"))
+
+
+def reconciled_app_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average each listed app's sentiment with the reviews that a misspelt name would have lost."""
+    return recover_orphan_reviews(*read_tables(spark, data_dir, "apps", "app_reviews"))

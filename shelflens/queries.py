@@ -14,6 +14,7 @@ from shelflens.exports.enriched_reviews import enriched_reviews_export
 from shelflens.exports.review_exchange import delimited_review_export
 from shelflens.feeds.current_catalogue import catalogue_upsert
 from shelflens.feeds.daily_table import daily_sentiment_backfill
+from shelflens.feeds.freshness import recrawl_queue
 from shelflens.feeds.history import listing_history, price_changes
 from shelflens.feeds.life_cycle import listing_survival, trending_apps
 from shelflens.feeds.monitoring import review_feed_lateness, review_sample_per_app, rolling_app_sentiment
@@ -26,6 +27,7 @@ from shelflens.ingest.delivery_checks import csv_delivery_check, csv_schema_infe
 from shelflens.ingest.delivery_diff import catalogue_delivery_diff
 from shelflens.ingest.drift import catalogue_delivery_drift
 from shelflens.ingest.landing import catalogue_csv_ingest, review_csv_ingest
+from shelflens.ingest.overlap import review_delivery_overlap
 from shelflens.models.app_outcomes import million_install_prediction, rating_imputation
 from shelflens.models.categories import category_suggestion
 from shelflens.models.competitors import app_competitors
@@ -42,8 +44,9 @@ from shelflens.plans.genre_metrics import genre_metrics_export, stored_genre_met
 from shelflens.plans.refresh import refresh_all_outputs
 from shelflens.plans.sentiment_report import average_sentiment_report
 from shelflens.quality.duplicates import catalogue_one_row_per_app, duplicate_listing_conflicts
+from shelflens.quality.funnel import genre_metrics_funnel
 from shelflens.quality.profiling import catalogue_column_profile, cleaning_loss_audit, review_label_audit
-from shelflens.quality.reconciliation import orphan_review_matches, review_coverage
+from shelflens.quality.reconciliation import orphan_review_matches, reconciled_app_sentiment, review_coverage
 from shelflens.quality.repair import repaired_catalogue
 from shelflens.quality.validation import catalogue_validation
 from shelflens.reviews.per_app import (
@@ -81,15 +84,18 @@ __all__ = [
     "csv_delivery_check",
     "catalogue_delivery_diff",
     "catalogue_delivery_drift",
+    "review_delivery_overlap",
     "catalogue_column_profile",
     "cleaning_loss_audit",
     "catalogue_validation",
     "review_label_audit",
     "review_coverage",
     "orphan_review_matches",
+    "reconciled_app_sentiment",
     "duplicate_listing_conflicts",
     "catalogue_one_row_per_app",
     "repaired_catalogue",
+    "genre_metrics_funnel",
     "catalogue_in_true_units",
     "top_apps_per_genre",
     "weighted_rating_ranking",
@@ -131,6 +137,7 @@ __all__ = [
     "monthly_genre_metrics",
     "trending_apps",
     "listing_survival",
+    "recrawl_queue",
     "review_feed_lateness",
     "review_sample_per_app",
     "stream_app_sentiment",

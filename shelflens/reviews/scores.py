@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflens.functions.numbers import finite_number
-from shelflens.operators.cleaning import drop_malformed, parse_numbers
+from shelflens.operators.cleaning import drop_malformed, has_malformed, parse_numbers
 from shelflens.sources.schemas import REVIEW_SCORES
 
 LABELS = ("Positive", "Neutral", "Negative")
@@ -24,6 +24,16 @@ def average_sentiment(typed_reviews: DataFrame) -> DataFrame:
     return typed_reviews.groupBy("app").agg(F.avg("sentiment_polarity").alias("average_sentiment_polarity"))
 
 
+def average_both_ways(reviews: DataFrame) -> DataFrame:
+    """Each app's mean polarity ``of_all`` raw reviews, for the report, and ``of_accepted`` ones, for the exports."""
+    judged = parse_numbers(reviews.withColumn("accepted", ~has_malformed(REVIEW_SCORES)), REVIEW_SCORES)
+    return judged.groupBy("app").agg(
+        F.expr("avg(sentiment_polarity) AS of_all"),
+        F.expr("avg(sentiment_polarity) FILTER (WHERE accepted) AS of_accepted"),
+        F.expr("bool_or(accepted) AS any_accepted"),
+    )
+
+
 def with_polarity(reviews: DataFrame) -> DataFrame:
     """The raw reviews with ``polarity``, a finite double or null."""
     return reviews.withColumn("polarity", finite_number("sentiment_polarity"))

@@ -3,6 +3,7 @@
 Working data lives below ``spark.checkpoint.dir``, where it outlasts any executor.
 """
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelflens import settings
 
+_log = logging.getLogger(__name__)
+
 
 def _resolve(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path as that system takes it."""
@@ -47,7 +50,9 @@ def touch(spark: SparkSession, path: str) -> None:
 
 def write_once(spark: SparkSession, folder: str, write: Callable[[str], object], marker: str = "_FINISHED") -> str:
     """Let ``write`` replace the folder unless an earlier call has completed it, and return the folder."""
-    if not exists(spark, f"{folder}/{marker}"):
+    if exists(spark, f"{folder}/{marker}"):
+        _log.info("keeping %s, which an earlier run has finished", folder)
+    else:
         write(folder)
         touch(spark, f"{folder}/{marker}")
     return folder

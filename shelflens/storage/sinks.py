@@ -1,5 +1,6 @@
 """File sinks. Each replaces the earlier output, so a rerun, also after a stop, doubles nothing."""
 
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -20,18 +21,21 @@ EXPORT_CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_log = logging.getLogger(__name__)
+
 
 class WriteError(RuntimeError):
     """An output could not be written. The message names the path and the cause."""
 
 
 @contextmanager
-def _reporting_failure(path: str) -> Iterator[None]:
+def _reporting_outcome(path: str) -> Iterator[None]:
     try:
         yield
     except (PySparkException, Py4JJavaError) as error:
         cause = error.java_exception.toString() if isinstance(error, Py4JJavaError) else error
         raise WriteError(f"could not write {path}: {cause}") from error
+    _log.info("wrote %s", path)
 
 
 def write_delimited(rows: DataFrame, path: str, single_file: bool = False, **options) -> None:
@@ -40,7 +44,7 @@ def write_delimited(rows: DataFrame, path: str, single_file: bool = False, **opt
     ``single_file`` sends all rows through one task, so it only suits small results.
     """
     rows = rows.coalesce(1) if single_file else rows
-    with _reporting_failure(path):
+    with _reporting_outcome(path):
         rows.write.options(**EXPORT_CSV_OPTIONS | options).csv(path, mode="overwrite")
 
 
@@ -59,7 +63,7 @@ def write_parquet(
     """
     rows = rows.repartition(1) if single_file else rows
     writer = rows.write.option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")
-    with _reporting_failure(path):
+    with _reporting_outcome(path):
         writer.parquet(path, "overwrite", list(partition_by), compression)
 
 

@@ -65,20 +65,30 @@ def changed_runs(stored: DataFrame, reviews: DataFrame) -> DataFrame:
         .where("grown")
     )
     starts = grown.withColumn("started_at", F.explode(F.array_union("stored_starts", F.array("start"))))
-    return starts.withColumn("absorbed", F.col("started_at") != F.col("start")).drop("stored_starts")
+    absorbed, last_slot = F.col("started_at") != F.col("start"), period_number("ended_at", MAX_GAP)
+    return starts.withColumns({"absorbed": absorbed, "last_slot": last_slot}).drop("stored_starts")
+
+
+def _reachable(runs: KeyedTable, reviews: DataFrame) -> DataFrame:
+    """The runs of the reviewed apps that end late enough to be joined; the scan skips the files of older ones.
+
+    A run only ever grows, so the filter never keeps an old version of a run without its newest.
+    """
+    [earliest] = reviews.agg(F.min(period_number("posted_at", MAX_GAP)) - 1).first()
+    return runs.rows_for(reviews.select("app").distinct(), among=F.col("last_slot") >= earliest)
 
 
 def start(reviews: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep the table of bursts current; a late review can extend a burst or join two into one."""
     spark = reviews.sparkSession
-    runs = KeyedTable(spark, f"{folder}/negative_runs", f"{_SPAN}, polarity_sum double", _KEY)
+    runs = KeyedTable(spark, f"{folder}/negative_runs", f"{_SPAN}, polarity_sum double, last_slot bigint", _KEY)
     bursts = _bursts(spark, folder)
     negative = reviews.dropna(subset=["app", "posted_at"]).where(
         is_finite("sentiment_polarity") & (F.col("sentiment_polarity") < 0)
     )
 
     def apply(number: int, batch: DataFrame) -> None:
-        with cached(batch), cached(changed_runs(runs.rows_for(batch.select("app").distinct()), batch)) as changes:
+        with cached(batch), cached(changed_runs(_reachable(runs, batch), batch)) as changes:
             large = changes.where(F.col("review_count") >= MIN_REVIEWS)
             averaged = large.withColumn("average_polarity", F.col("polarity_sum") / F.col("review_count"))
             # The runs are committed last: until then, a repeated batch finds the same changes again.

@@ -1,5 +1,6 @@
 """Starting streaming queries the same way everywhere."""
 
+import logging
 from collections.abc import Callable
 from threading import Lock
 
@@ -21,6 +22,8 @@ _STATE_DEFAULTS = {
 }
 _STARTING = Lock()
 
+_log = logging.getLogger(__name__)
+
 
 def first_deliveries(reviews: DataFrame, *columns: Column | str) -> DataFrame:
     """The id and some columns of each review when it first arrives. The state holds only the ids."""
@@ -70,12 +73,26 @@ def apply_updates(
     return _start(stream, stream.writeStream.outputMode("update").foreachBatch(handle), checkpoint, interval)
 
 
+def _log_progress(query: StreamingQuery, logged_until: int) -> int:
+    """Log the batches after ``logged_until``, and return the number of the last one."""
+    for batch in query.recentProgress:
+        if batch.batchId > logged_until and batch.numInputRows:
+            _log.info("%s batch %d: %d rows, %d ms", query.id, batch.batchId, batch.numInputRows, batch.batchDuration)
+            logged_until = batch.batchId
+    return logged_until
+
+
 def await_all(*queries: StreamingQuery) -> None:
-    """Wait for the queries to end. If one fails, the others are stopped and its error is raised."""
+    """Wait for the queries to end, logging their batches. If one fails, all are stopped and its error is raised."""
+    running = dict.fromkeys(queries, -1)
     try:
-        running = list(queries)
         while running:
-            running = [query for query in running if not query.awaitTermination(timeout=1)]
+            for query, logged_until in list(running.items()):
+                ended = query.awaitTermination(timeout=1)
+                if _log.isEnabledFor(logging.INFO):
+                    running[query] = _log_progress(query, logged_until)
+                if ended:
+                    del running[query]
     finally:
         for query in queries:
             query.stop()

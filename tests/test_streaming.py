@@ -12,7 +12,8 @@ from shelflens.sources.csv_files import read_csv_stream
 from shelflens.sources.feeds import read_feed_stream
 from shelflens.sources.schemas import RAW_LISTING
 from shelflens.sources.tables import table_path
-from shelflens.streaming import catalogue_files, daily_genres, genre_metrics, negative_bursts, removals
+from shelflens.streaming import app_sentiment, catalogue_files, daily_genres, genre_metrics, negative_bursts, removals
+from shelflens.streaming.__main__ import main
 from shelflens.streaming.runtime import apply_updates, await_all
 from tests.awkward_store import CATALOGUE_HEADER, awkward_tables
 from tests.builders import as_arrow, as_table, at, crawl, feed_review, listing, write_store
@@ -106,6 +107,8 @@ def test_a_late_review_joins_two_bursts(spark, tmp_path):
     apart = bursts_after([*range(5), *range(64, 69)])
     assert_rows(apart, [(at(minutes=0), at(minutes=4), 5), (at(minutes=64), at(minutes=68), 5)])
     assert_rows(bursts_after([34, 99]), [(at(minutes=0), at(minutes=68), 11)])
+    continued = bursts_after([*range(129, 133)])
+    assert_rows(continued, [(at(minutes=0), at(minutes=68), 11), (at(minutes=99), at(minutes=132), 5)])
 
 
 def test_a_moved_or_removed_app_leaves_its_genres(spark, tmp_path):
@@ -148,6 +151,14 @@ def test_reviews_over_a_week_late_are_set_aside_once(spark, tmp_path):
     assert_rows(daily_genres.read_late(spark, output).select("review_id"), [(2,)])
 
 
+def test_the_command_catches_up_with_new_files_and_logs_its_batches(spark, tmp_path, caplog):
+    first, second = feed_review(1, "Alpha", at(), 1.0), feed_review(2, "Alpha", None, 0.0)
+    for reviews in ([first], [first, second]):
+        main(["app_sentiment", deliver(tmp_path, "review_feed", reviews), str(tmp_path)])
+    assert_rows(app_sentiment.read(spark, str(tmp_path / "live_app_sentiment")), [("Alpha", 2, 0.5)])
+    assert "batch 1: 2 rows" in caplog.text
+
+
 def test_a_failing_query_stops_one_that_would_run_for_ever(spark, tmp_path):
     def fail(number, batch):
         raise RuntimeError("failed on purpose")
