@@ -58,6 +58,7 @@ class ListingHistory:
         """Add crawls, new or seen before, and rewrite the periods of the apps that they concern."""
         arrived = crawls.where("app IS NOT NULL")
         self.crawls.append(version, arrived)
+        self.crawls.fold()
         concerned = lookup(self.crawls.read(), arrived.select("app").distinct(), ["app"], "left_semi")
         with temporary_folder(crawls.sparkSession, "states") as folder:
             self.periods.upsert(version, periods_of_validity(reusable(observed_states(concerned), folder)))

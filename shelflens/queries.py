@@ -12,6 +12,7 @@ from shelflens.catalogue.technical import catalogue_in_true_units, os_version_re
 from shelflens.exports.by_genre import genre_partitioned_export
 from shelflens.exports.enriched_reviews import enriched_reviews_export
 from shelflens.exports.review_exchange import delimited_review_export
+from shelflens.feeds.consistency import contradictory_crawls
 from shelflens.feeds.current_catalogue import catalogue_upsert
 from shelflens.feeds.daily_table import daily_sentiment_backfill
 from shelflens.feeds.freshness import recrawl_queue
@@ -48,6 +49,7 @@ from shelflens.quality.funnel import genre_metrics_funnel
 from shelflens.quality.profiling import catalogue_column_profile, cleaning_loss_audit, review_label_audit
 from shelflens.quality.reconciliation import orphan_review_matches, reconciled_app_sentiment, review_coverage
 from shelflens.quality.repair import repaired_catalogue
+from shelflens.quality.spellings import spelling_variants
 from shelflens.quality.validation import catalogue_validation
 from shelflens.reviews.per_app import (
     app_sentiment_profile,
@@ -93,6 +95,7 @@ __all__ = [
     "orphan_review_matches",
     "reconciled_app_sentiment",
     "duplicate_listing_conflicts",
+    "spelling_variants",
     "catalogue_one_row_per_app",
     "repaired_catalogue",
     "genre_metrics_funnel",
@@ -138,6 +141,7 @@ __all__ = [
     "trending_apps",
     "listing_survival",
     "recrawl_queue",
+    "contradictory_crawls",
     "review_feed_lateness",
     "review_sample_per_app",
     "stream_app_sentiment",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflens import settings
-from shelflens.functions.text import word_pairs, words
+from shelflens.functions.text import words
 from shelflens.reviews.scores import complaints, with_polarity
 from shelflens.sources.tables import read_table
 
@@ -35,8 +35,12 @@ def frequent_phrases(reviews: DataFrame, min_share: float = 0.001, max_error: fl
     receives one from every input partition. The last stage has a constant key, since Spark cannot merge
     no sketches at all.
     """
-    phrases = reviews.select(words("translated_review").alias("words")).select(
-        F.explode(word_pairs("words")).alias("phrase")
+    # For an inner explode Spark would add a filter on the array, and so split every text three times.
+    phrases = (
+        reviews.select(words("translated_review").alias("words"))
+        .select("words", F.posexplode_outer("words").alias("position", "word"))
+        .where("position > 0")
+        .selectExpr("concat(words[position - 1], ' ', word) AS phrase")
     )
     lane = F.spark_partition_id() % settings.shuffle_partitions(reviews.sparkSession)
     tracked, most_results = ceil(_SKETCH_ERROR / max_error), ceil(1 / (min_share - max_error))

@@ -6,6 +6,7 @@ folders only, and a restart knows where to go on. One job at a time may write to
 
 import logging
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -16,47 +17,86 @@ from shelflens.storage.folders import list_names, touch
 VERSION = "_version"
 
 _COMMITS = "_commits"
+_SNAPSHOT_LEVEL = 99
+
 _log = logging.getLogger(__name__)
 
 
+class Commit(NamedTuple):
+    """A finished folder. Level 0 is one batch, and a higher level replaces the lower ones directly before it."""
+
+    version: int
+    level: int
+
+    def __str__(self) -> str:
+        return f"{self.version:020d}-{self.level:02d}"
+
+
 class BatchLog:
-    """The batches that were committed when the table was opened, plus those appended through this object."""
+    """The batches that were committed when the table was opened, plus those committed through this object.
+
+    ``live`` lists the commits that hold the table's rows, oldest first. Versions must increase.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark, self.path, self.schema = spark, path, as_schema(schema)
-        self.commits = list_names(spark, f"{path}/{_COMMITS}")
+        self.live: list[Commit] = []
+        self._superseded: list[Commit] = []
+        for name in list_names(spark, f"{path}/{_COMMITS}"):
+            self._note(Commit(*map(int, name.split("-"))))
 
     @property
     def version(self) -> int | None:
         """The version of the last finished batch; None before the first."""
-        return int(self.commits[-1].partition("-")[0]) if self.commits else None
+        return self.live[-1].version if self.live else None
 
     def has(self, version: int) -> bool:
-        """Whether the batch with this version has already been stored. Versions must increase."""
+        """Whether the batch with this version has already been stored."""
         return self.version is not None and version <= self.version
 
-    def append(self, version: int, rows: DataFrame) -> None:
-        """Add one batch, unless this version has been stored."""
-        if not self.has(version):
-            self.commit(version, "rows", rows)
-
-    def commit(self, version: int, kind: str, rows: DataFrame) -> None:
-        """Store rows in a folder named after their version and kind, replacing an unfinished attempt."""
-        name = f"{version:020d}-{kind}"
-        stored = rows.selectExpr(*self.schema.names, f"{version}L AS {VERSION}")
-        stored.write.parquet(f"{self.path}/{name}", "overwrite")
-        touch(self.spark, f"{self.path}/{_COMMITS}/{name}")
-        self.commits.append(name)
-        _log.info("committed %s/%s", self.path, name)
-
-    def read(self, commits: Sequence[str] | None = None) -> DataFrame:
-        """The rows of all batches, or of the named ones, each with its batch's :data:`VERSION`."""
-        commits = self.commits if commits is None else commits
+    def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
+        """The rows of the live commits, or of the given ones, each with its batch's :data:`VERSION`."""
+        commits = self.live if commits is None else commits
         schema = StructType(list(self.schema)).add(VERSION, "long")
         if not commits:
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in commits))
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{commit}" for commit in commits))
+
+    def append(self, version: int, rows: DataFrame) -> None:
+        """Add one batch, unless this version has been stored."""
+        if not self.has(version):
+            self._commit(Commit(version, 0), self._stamped(rows, version))
+
+    def snapshot(self, version: int, rows: DataFrame) -> None:
+        """Let the rows replace all batches up to this version, unless a snapshot or a later batch has come since."""
+        commit = Commit(version, _SNAPSHOT_LEVEL)
+        if not self.live or self.live[-1] < commit:
+            self._commit(commit, self._stamped(rows, version))
+
+    def fold(self, max_folders: int = 16) -> None:
+        """Merge the folders of a level once they are too many, so that a long run does not slow down reading.
+
+        Both the number of folders and the times that a row is rewritten grow with the logarithm of the batches.
+        """
+        for level in range(_SNAPSHOT_LEVEL):
+            if sum(commit.level == level for commit in self.live) > max_folders:
+                replaced = [commit for commit in self.live if commit.level <= level]
+                self._commit(Commit(self.version, level + 1), self.read(replaced))
+
+    def superseded_paths(self) -> list[str]:
+        """The markers and folders that a retention job may remove once the readers that still use them are done."""
+        return [f"{self.path}/{place}" for commit in self._superseded for place in (f"{_COMMITS}/{commit}", commit)]
+
+    def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
+        return rows.selectExpr(*self.schema.names, f"{version}L AS {VERSION}")
+
+    def _commit(self, commit: Commit, rows: DataFrame) -> None:
+        rows.write.parquet(f"{self.path}/{commit}", "overwrite")
+        touch(self.spark, f"{self.path}/{_COMMITS}/{commit}")
+        self._note(commit)
+        _log.info("committed %s/%s", self.path, commit)
 
-    def paths_of(self, commit: str) -> list[str]:
-        """Where a batch's marker and its rows lie."""
-        return [f"{self.path}/{_COMMITS}/{commit}", f"{self.path}/{commit}"]
+    def _note(self, commit: Commit) -> None:
+        while self.live and (self.live[-1].level < commit.level or commit.level == _SNAPSHOT_LEVEL):
+            self._superseded.append(self.live.pop())
+        self.live.append(commit)

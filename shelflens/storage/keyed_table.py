@@ -15,7 +15,6 @@ from shelflens.sources.tables import as_schema
 from shelflens.storage.batch_log import VERSION, BatchLog
 
 _DELETED, _KEY, _NEWEST = "_deleted", "_key", "_newest"
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
 
 
 class KeyedTable:
@@ -37,8 +36,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        live = self._live_commits()
-        stored = self._batches.read(live)
+        live, stored = self._batches.live, self._batches.read()
         if len(live) <= 1:
             return self._current(stored.withColumn(_NEWEST, F.col(VERSION)))
         # The oldest and usually largest folder overrides nothing, so it need not be grouped.
@@ -52,13 +50,13 @@ class KeyedTable:
         Only the matching rows are sorted out, so this is the way to look up what a batch touches. Stored
         rows that fail the condition ``among`` are treated as if they had never been written.
         """
-        matching = self._batches.read(self._live_commits()).where(among).join(keys, keys.columns, "left_semi")
+        matching = self._batches.read().where(among).join(keys, keys.columns, "left_semi")
         return self._current(matching.withColumn(_NEWEST, F.max(VERSION).over(Window.partitionBy(*self.key))))
 
     def overwrite(self, version: int, rows: DataFrame) -> None:
         """Replace the whole table, unless this version has been applied."""
         if not self._batches.has(version):
-            self._commit(version, _SNAPSHOT, rows)
+            self._snapshot(version, rows)
 
     def upsert(self, version: int, rows: DataFrame, delete_where: str = "false") -> None:
         """Apply one batch, unless this version has been applied.
@@ -66,29 +64,21 @@ class KeyedTable:
         ``rows`` replace all stored rows of their keys. Those that satisfy the SQL condition ``delete_where``
         only remove their key's stored rows and are not stored themselves.
         """
-        if self._batches.has(version):
-            return
-        self._commit(version, _CHANGES, rows, delete_where)
-        if len(self._live_commits()) > self.max_folders:
+        self._batches.append(version, rows.withColumn(_DELETED, F.expr(delete_where)))
+        if len(self._batches.live) > self.max_folders:
             self.compact()
 
     def compact(self) -> None:
         """Fold everything into one snapshot that holds just the current rows."""
-        if len(self._live_commits()) > 1:
-            self._commit(self.version, _SNAPSHOT, self.read())
+        if len(self._batches.live) > 1:
+            self._snapshot(self.version, self.read())
 
     def superseded_paths(self) -> list[str]:
         """What a retention job may remove once the readers that started before the last snapshot are done."""
-        live = self._live_commits()
-        return [path for name in self._batches.commits if name not in live for path in self._batches.paths_of(name)]
+        return self._batches.superseded_paths()
 
-    def _live_commits(self) -> list[str]:
-        commits = self._batches.commits
-        snapshots = [index for index, name in enumerate(commits) if name.endswith(_SNAPSHOT)]
-        return commits[max(snapshots, default=0) :]
+    def _snapshot(self, version: int, rows: DataFrame) -> None:
+        self._batches.snapshot(version, rows.withColumn(_DELETED, F.lit(False)))
 
     def _current(self, stored: DataFrame) -> DataFrame:
         return stored.where(f"coalesce({VERSION} = {_NEWEST}, true) AND NOT {_DELETED}").selectExpr(*self.schema.names)
-
-    def _commit(self, version: int, kind: str, rows: DataFrame, delete_where: str = "false") -> None:
-        self._batches.commit(version, kind, rows.withColumn(_DELETED, F.expr(delete_where)))

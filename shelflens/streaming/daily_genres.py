@@ -9,10 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from shelflens.catalogue.listings import app_genres
 from shelflens.functions.numbers import is_finite
 from shelflens.functions.times import duration
+from shelflens.operators.skew import is_small
 from shelflens.sources.feeds import replay_feed
 from shelflens.sources.schemas import FEED_REVIEW
 from shelflens.sources.tables import read_table
-from shelflens.storage.folders import materialize, output_folder
+from shelflens.storage.folders import materialize, output_folder, temporary_folder
 from shelflens.storage.keyed_table import KeyedTable
 from shelflens.streaming.runtime import append_to_parquet, apply_updates, await_all, first_deliveries
 
@@ -50,9 +51,12 @@ def start(reviews: DataFrame, apps: DataFrame, folder: str, interval: str | None
         counted = batch.selectExpr(
             "*", "1L AS review_count", "bigint(polarity_sum < 0) AS negative_count", "true AS is_new"
         )
-        added = _add_up(counted, "app", "posted_day").join(genres, "app")
-        merged = _add_up(added.unionByName(table.read(), allowMissingColumns=True), *_KEY)
-        table.upsert(number, merged.where("is_new"))
+        with temporary_folder(batch.sparkSession, "batch") as work_folder:
+            per_app = _add_up(counted, "app", "posted_day")
+            # Once stored, a batch has a known size, and if that is small a large catalogue is not shuffled for it.
+            added = (per_app if is_small(genres) else materialize(per_app, work_folder)).join(genres, "app")
+            merged = _add_up(added.unionByName(table.read(), allowMissingColumns=True), *_KEY)
+            table.upsert(number, merged.where("is_new"))
 
     set_aside = reviews.where(late).dropDuplicates(["review_id"])
     return [

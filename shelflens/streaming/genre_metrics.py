@@ -40,12 +40,9 @@ def _app_states(crawls: DataFrame, reviews: DataFrame) -> DataFrame:
             F.avg("sentiment_polarity").alias("average_sentiment_polarity"),
         )
     )
-    return states.select(
-        "app",
-        pieces("crawl.genres").alias("genres"),
-        "crawl.rating",
-        "average_sentiment_polarity",
-        F.expr("crawl.genres IS NOT NULL AND review_count > 0 AS counts"),
+    # An app that only one of the streams has seen was never stored, so there is nothing to withdraw either.
+    return states.where("review_count > 0 AND crawl.crawl_id IS NOT NULL").select(
+        "app", pieces("crawl.genres").alias("genres"), "crawl.rating", "average_sentiment_polarity"
     )
 
 
@@ -59,7 +56,7 @@ def start(crawls: DataFrame, reviews: DataFrame, folder: str, interval: str | No
     entries, metrics = KeyedTable(spark, f"{folder}/genre_entries", _ENTRY_SCHEMA, ["app"]), _metrics(spark, folder)
 
     def apply(batch_number: int, apps: DataFrame) -> None:
-        entries.upsert(batch_number, apps, delete_where="NOT counts")
+        entries.upsert(batch_number, apps, delete_where="genres IS NULL")
         metrics.overwrite(batch_number, summarise_genres(entries.read().withColumn("count", F.lit(1))))
 
     return apply_updates(_app_states(crawls, reviews), apply, f"{folder}/checkpoint", interval)

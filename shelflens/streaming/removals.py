@@ -80,6 +80,8 @@ def start(crawls: DataFrame, reviews: DataFrame, folder: str, interval: str | No
         arrivals.append(number, batch)
         with temporary_folder(spark, "pairs") as work_folder:
             pairs.append(number, new_pairs(arrivals.read(), number, work_folder))
+        arrivals.fold()
+        pairs.fold()
 
     return apply_updates(_arrivals(crawls, reviews), apply, f"{folder}/checkpoint", interval)
 

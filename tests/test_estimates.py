@@ -12,7 +12,7 @@ from shelflens.models.coverage_weights import count_cells, rake
 from shelflens.sketches.distributions import frequent_phrases
 from shelflens.sources.tables import read_table, read_tables
 from tests.brute_force import merge_overlapping
-from tests.builders import review, write_store
+from tests.builders import as_frame, review, write_store
 from tests.comparison import assert_rows, rows_of, select
 
 
@@ -66,6 +66,11 @@ def test_complaint_phrases(spark, store_dir):
         assert all_phrases == total
 
 
+def test_phrases_overlap_but_never_span_two_reviews(spark):
+    reviews = as_frame(spark, "translated_review string", [("a b, a b",), ("alone",), ("",)])
+    assert_rows(frequent_phrases(reviews), [("a b", 2, 3), ("b a", 1, 3)])
+
+
 def test_a_frequent_phrase_survives_an_overflowing_sketch(spark):
     rare = F.concat(F.lit("rare "), F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij"))
     text = F.when(F.col("id") % 1000 == 0, "keeps crashing").otherwise(rare)

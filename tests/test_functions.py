@@ -56,10 +56,9 @@ def test_system_versions(spark):
     assert_rows(raw.select("raw", *listing.os_version("raw")), examples)
 
 
-def test_word_pairs_overlap(spark):
-    examples = [("a b, a b", ["a b", "b a", "a b"]), ("alone", []), ("", [])]
-    raw = as_frame(spark, "raw string", examples)
-    assert_rows(raw.withColumn("pairs", text.word_pairs(text.words("raw"))), examples)
+def test_words_are_runs_of_letters(spark):
+    examples = [("Don't 4get: Übel!", ["don", "t", "get", "übel"]), ("alone", ["alone"]), ("", [])]
+    assert_rows(as_frame(spark, "raw string", examples).withColumn("words", text.words("raw")), examples)
 
 
 def test_a_period_ends_on_the_microsecond(spark):

@@ -58,6 +58,22 @@ def test_a_log_holds_each_committed_batch_once(spark, tmp_path, rows):
     assert_rows(open_log().read(), [("a", 1, 1), ("a", 1, 1), (None, 2, 2)])
 
 
+def test_folding_keeps_every_row_and_its_version_in_few_folders(spark, tmp_path, rows):
+    def append_and_fold(version: int) -> BatchLog:
+        log = BatchLog(spark, str(tmp_path), SCHEMA)
+        log.append(version, rows(("a", version)))
+        log.fold(max_folders=2)
+        return log
+
+    for version in range(10):
+        if version == 8:
+            with stopped_at_commit(3):
+                append_and_fold(version)
+        log = append_and_fold(version)
+    assert_rows(log.read(), [("a", version, version) for version in range(10)])
+    assert [commit.level for commit in log.live] == [2, 0]
+
+
 def test_a_batch_replaces_all_rows_of_its_keys(open_table, rows):
     table = open_table()
     assert_rows(table.read(), [])
