@@ -10,7 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelflens.storage.sinks import WriteError
 
-_SESSION_DEFAULTS = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+_SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
 _PATH_HELP = {
     "catalogue_path": "catalogue CSV file, or a folder of them",
     "reviews_path": "review CSV file, or a folder of them",

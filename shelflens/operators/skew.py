@@ -21,9 +21,15 @@ _log = logging.getLogger(__name__)
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the size estimate by which Spark picks its joins is too small for skew to matter."""
-    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return estimate <= settings.small_input_bytes(rows.sparkSession)
+    """Whether the rows are too few for skew to matter, and safe to broadcast.
+
+    Spark's estimate of the result shrinks with every column that is left out, although the rows stay as many.
+    So the whole size of everything that they are read from has to be within the limit too.
+    """
+    plan, limit = rows._jdf.queryExecution().optimizedPlan(), settings.small_input_bytes(rows.sparkSession)
+    sources = plan.collectLeaves()
+    source_bytes = sum(int(sources.apply(number).stats().sizeInBytes()) for number in range(sources.size()))
+    return max(source_bytes, int(plan.stats().sizeInBytes())) <= limit
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 
 def small_input_bytes(spark: SparkSession) -> int:
-    """Rows that Spark estimates at no more than this size are not searched for hot keys."""
+    """Rows that are read from no more than this size are not searched for hot keys, and may be broadcast."""
     return int(spark.conf.get(SMALL_INPUT_BYTES, str(4 * 1024 * 1024)))
 
 

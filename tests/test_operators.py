@@ -17,7 +17,8 @@ from shelflens.operators.neighbours import nearest_by_traits
 from shelflens.operators.ordered import OrderedGroups
 from shelflens.operators.quantiles import exact_quantiles
 from shelflens.operators.ranking import commonest, overall_position, slice_in_order, sort_evenly
-from shelflens.operators.skew import hot_keys, lookup, thin_copies
+from shelflens.operators.skew import hot_keys, is_small, lookup, thin_copies
+from shelflens.storage.folders import materialize
 from tests.brute_force import edit_distance, merge_overlapping, most_similar
 from tests.builders import as_frame
 from tests.comparison import assert_rows, rows_of
@@ -43,6 +44,13 @@ def test_only_keys_that_overfill_a_task_are_hot(lopsided):
     assert hot_keys(lopsided, ["id"]) is None
 
 
+def test_one_column_of_a_large_table_is_not_small(spark):
+    table = materialize(spark.range(20_000).select(*(F.rand(seed).alias(f"c{seed}") for seed in range(20))))
+    with settings.overridden(spark, {settings.SMALL_INPUT_BYTES: "1000000"}):
+        assert not is_small(table.select("c0"))
+        assert is_small(materialize(table.select("c0")))
+
+
 def test_hot_keys_are_found_in_a_thin_sample(spark):
     rows = spark.range(900_000).selectExpr("CASE WHEN id % 3 = 0 THEN -1 WHEN id % 50 = 1 THEN -2 ELSE id END AS key")
     with settings.overridden(spark, {settings.HOT_KEY_ROWS: "50000"}):
