@@ -24,7 +24,7 @@ from shelflens.storage.folders import cached, output_folder
 TRAINING_CUT = datetime(2024, 6, 1)
 
 # A term is a word, or a negation with the word after it, so that "not good" does not count as "good".
-_TERM_PATTERN = r"(?:(?:not|no|never|\p{L}+n['’]t) +)?\p{L}+"
+_TERM_PATTERN = r"(?:not|no|never) +\p{L}+|\p{L}++(?:['’](?<=\p{L}n.)t +\p{L}+)?"
 _VOCABULARY_SIZE = 4000
 # A term has to occur in this share of the reviews, and in at least this many, to get a weight.
 _MIN_TERM_SHARE = 0.0005

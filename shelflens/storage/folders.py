@@ -113,8 +113,12 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for the length of a block. Their lineage stays, so a lost part is redone."""
-    rows.persist()
+    """Keep rows on the executors for the length of a block. Their lineage stays, so a lost part is redone.
+
+    Spark normally caches every shuffle partition, however tiny, and each pass then pays for a task per partition.
+    """
+    with settings.overridden(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:
