@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflens import settings
+from shelflens.functions.names import named, unused_name
 from shelflens.functions.numbers import is_among
 from shelflens.storage.folders import materialize
 
@@ -104,22 +105,32 @@ def thin_copies(rows: DataFrame, key: str) -> DataFrame:
     return rows.mapInArrow(first_of_each, rows.schema)
 
 
-def lookup(rows: DataFrame, attributes: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def _hashable_columns(rows: DataFrame) -> list[Column]:
+    return [named(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+
+
+def lookup(
+    rows: DataFrame, attributes: DataFrame, keys: Sequence[str], how: str = "inner", counted_in: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows``, in which a key may be arbitrarily frequent, to a table with few rows per key.
 
     Attributes of a checked small size are broadcast. Otherwise the rows of a hot key are salted over many
     tasks and its attributes are copied to each. Adaptive execution does not cover this case: it cannot split
     a join whose other side was just grouped by the join key, as attributes usually are. ``how`` is inner,
     left, left_semi or left_anti.
+
+    If the rows are costly to compute, ``counted_in`` offers a table to look for hot keys in. It consists of
+    some or all of the key columns, with values about as frequent as in the rows.
     """
     if is_small(attributes):
         return rows.join(F.broadcast(attributes), list(keys), how)
-    hot = hot_keys(rows, keys)
+    hot = hot_keys(rows, keys) if counted_in is None else hot_keys(counted_in, counted_in.columns)
     if hot is None:
         return rows.join(attributes, list(keys), how)
     salts = _salts_per_hot_key(rows.sparkSession)
     # Unlike a random salt, this one is the same when a task is retried. The partition parts exact copies.
-    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(salts))
-    salted = rows.withColumn(_SALT, F.when(hot, salt).otherwise(0))
-    copied = attributes.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
-    return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
+    salt = F.pmod(F.hash(*_hashable_columns(rows), F.spark_partition_id()), F.lit(salts))
+    name = unused_name(_SALT, rows, attributes)
+    salted = rows.withColumn(name, F.when(hot, salt).otherwise(0))
+    copied = attributes.withColumn(name, F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
+    return salted.join(copied, [*keys, name], how).drop(name)
