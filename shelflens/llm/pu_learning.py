@@ -137,8 +137,6 @@ def _minimise(rows: DataFrame, prior: float, penalty: np.ndarray, max_passes: in
     for _ in range(max_passes):
         positive, negative = _risks(rows, weights + step, prior, penalty)
         risk = positive.value + max(0.0, negative.value)
-        if abs(risk - least) < _TOLERANCE:
-            break
         if risk > least:
             step = step / 2
             continue
@@ -147,6 +145,9 @@ def _minimise(rows: DataFrame, prior: float, penalty: np.ndarray, max_passes: in
         reach = max(negative.slope @ inverse @ negative.slope, np.finfo(float).eps)
         share = np.clip((negative.value - negative.slope @ inverse @ positive.slope) / reach, 0, 1)
         step = -inverse @ (positive.slope + share * negative.slope)
+        promised = positive.value + positive.slope @ step + max(0.0, negative.value + negative.slope @ step)
+        if risk - promised < _TOLERANCE:
+            break
     return weights
 
 
