@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflens.operators.skew import lookup, reusable
-from shelflens.storage.folders import materialize
+from shelflens.storage.folders import materialize, remove_own, scratch_folder
 
 
 def _least_neighbour(edges: DataFrame, name: str) -> DataFrame:
@@ -36,8 +36,12 @@ def _all_stars(edges: DataFrame) -> bool:
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Every ``node`` of the edges with its ``component``, which is named after its least node."""
-    edges = materialize(edges.select("high", "low").distinct())
+    spark = edges.sparkSession
+    folder = scratch_folder(spark, "edges")
+    edges = materialize(edges.select("high", "low").distinct(), folder)
     while not _all_stars(edges):
-        edges = materialize(_small_star(reusable(_large_star(edges))))
+        former, folder = folder, scratch_folder(spark, "edges")
+        edges = materialize(_small_star(reusable(_large_star(edges), former)), folder)
+        remove_own(spark, former)
     centres = edges.select("low").distinct().selectExpr("low AS high", "low")
     return edges.union(centres).toDF("node", "component")

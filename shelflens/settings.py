@@ -1,4 +1,4 @@
-"""The session settings that steer how work is split."""
+"""The session settings that steer how work is split and how tables are kept."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS = "spark.shelflens.hotKeyRows"
 SMALL_INPUT_BYTES = "spark.shelflens.smallInputBytes"
+LARGE_FOLDER_BYTES = "spark.shelflens.largeFolderBytes"
+RETENTION_SECONDS = "spark.shelflens.retentionSeconds"
 
 
 def is_single_machine(spark: SparkSession) -> bool:
@@ -29,6 +31,16 @@ def small_input_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(SMALL_INPUT_BYTES, str(4 * 1024 * 1024)))
 
 
+def large_folder_bytes(spark: SparkSession) -> int:
+    """A stored batch beyond this size is efficient to read as it is, and is never merged with others."""
+    return int(spark.conf.get(LARGE_FOLDER_BYTES, str(256 * 1024 * 1024)))
+
+
+def retention_seconds(spark: SparkSession) -> int:
+    """How long a table keeps replaced folders for the readers that may still use them."""
+    return int(spark.conf.get(RETENTION_SECONDS, str(6 * 60 * 60)))
+
+
 @contextmanager
 def overridden(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change settings for the length of a block, and then put the session back as it was."""

@@ -5,14 +5,16 @@ folders only, and a restart knows where to go on. One job at a time may write to
 """
 
 import logging
+import time
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shelflens import settings
 from shelflens.sources.tables import as_schema, empty_table
-from shelflens.storage.folders import list_names, touch
+from shelflens.storage.folders import list_names, remove_own, size_of, touch
 
 VERSION = "_version"
 
@@ -23,33 +25,54 @@ _log = logging.getLogger(__name__)
 
 
 class Commit(NamedTuple):
-    """A finished folder. Level 0 is one batch, and a higher level replaces the lower ones directly before it."""
+    """A finished folder. Level 0 is one batch, and a higher level replaces the lower ones that are not ``large``."""
 
     version: int
     level: int
+    large: bool = False
 
     def __str__(self) -> str:
         return f"{self.version:020d}-{self.level:02d}"
 
+    @property
+    def marker(self) -> str:
+        return f"{_COMMITS}/{self}{'-large' if self.large else ''}"
+
+    @property
+    def is_snapshot(self) -> bool:
+        return self.level == _SNAPSHOT_LEVEL
+
+    def replaces(self, earlier: "Commit") -> bool:
+        return self.is_snapshot or (earlier.level < self.level and not earlier.large)
+
 
 class BatchLog:
     """The batches that were committed when the table was opened, plus those committed through this object.
 
-    ``live`` lists the commits that hold the table's rows, oldest first. Versions must increase.
+    ``live`` lists the commits that hold the table's rows, oldest first. Versions must increase. Each commit has
+    a subfolder for every value of ``partition_by``, so that a filter on it skips the others.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition_by: Sequence[str] = ()):
         self.spark, self.path, self.schema = spark, path, as_schema(schema)
         self.live: list[Commit] = []
-        self._superseded: list[Commit] = []
+        self._partition_by = list(partition_by)
+        self._superseded_at: dict[Commit, float] = {}
+        self._written: set[Commit] = set()
         for name in list_names(spark, f"{path}/{_COMMITS}"):
-            self._note(Commit(*map(int, name.split("-"))))
+            version, level, *large = name.split("-")
+            self._note(Commit(int(version), int(level), bool(large)))
 
     @property
     def version(self) -> int | None:
         """The version of the last finished batch; None before the first."""
         return self.live[-1].version if self.live else None
 
+    @property
+    def next_version(self) -> int:
+        """The least version that is still free, from 0."""
+        return self.live[-1].version + 1 if self.live else 0
+
     def has(self, version: int) -> bool:
         """Whether the batch with this version has already been stored."""
         return self.version is not None and version <= self.version
@@ -60,7 +83,17 @@ class BatchLog:
         schema = StructType(list(self.schema)).add(VERSION, "long")
         if not commits:
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{commit}" for commit in commits))
+        # Without this option Spark refuses partitions that lie below several folders.
+        reader = self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
+        return reader.parquet(*(f"{self.path}/{commit}" for commit in commits))
+
+    def read_last(self) -> DataFrame:
+        """The rows of the last batch."""
+        return self.read(self.live[-1:]).where(f"{VERSION} = {self.next_version - 1}")
+
+    def size(self, commits: Sequence[Commit]) -> int:
+        """How many bytes the commits take."""
+        return sum(size_of(self.spark, f"{self.path}/{commit}") for commit in commits)
 
     def append(self, version: int, rows: DataFrame) -> None:
         """Add one batch, unless this version has been stored."""
@@ -74,29 +107,46 @@ class BatchLog:
             self._commit(commit, self._stamped(rows, version))
 
     def fold(self, max_folders: int = 16) -> None:
-        """Merge the folders of a level once they are too many, so that a long run does not slow down reading.
+        """Merge the small folders of a level once they are too many, so that a long run does not slow down reading.
 
-        Both the number of folders and the times that a row is rewritten grow with the logarithm of the batches.
+        The times that a row is rewritten grow at most with the logarithm of the batches, and end once its folder
+        is large.
         """
-        for level in range(_SNAPSHOT_LEVEL):
-            if sum(commit.level == level for commit in self.live) > max_folders:
-                replaced = [commit for commit in self.live if commit.level <= level]
-                self._commit(Commit(self.version, level + 1), self.read(replaced))
+        for level in range(_SNAPSHOT_LEVEL - 1):
+            if sum(commit.level == level and not commit.large for commit in self.live) > max_folders:
+                folded = Commit(self.version, level + 1)
+                self._commit(folded, self.read(list(filter(folded.replaces, self.live))))
 
     def superseded_paths(self) -> list[str]:
-        """The markers and folders that a retention job may remove once the readers that still use them are done."""
-        return [f"{self.path}/{place}" for commit in self._superseded for place in (f"{_COMMITS}/{commit}", commit)]
+        """The markers and folders that a retention job may remove once the readers that still use them are done.
+
+        Those written through this object go by themselves, at the first commit after the retention time.
+        """
+        return [f"{self.path}/{place}" for commit in self._superseded_at for place in (commit.marker, commit)]
 
     def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
         return rows.selectExpr(*self.schema.names, f"{version}L AS {VERSION}")
 
     def _commit(self, commit: Commit, rows: DataFrame) -> None:
-        rows.write.parquet(f"{self.path}/{commit}", "overwrite")
-        touch(self.spark, f"{self.path}/{_COMMITS}/{commit}")
+        rows.write.parquet(f"{self.path}/{commit}", "overwrite", self._partition_by)
+        commit = commit._replace(large=self.size([commit]) > settings.large_folder_bytes(self.spark))
+        touch(self.spark, f"{self.path}/{commit.marker}")
+        self._written.add(commit)
         self._note(commit)
         _log.info("committed %s/%s", self.path, commit)
+        self._expire()
 
     def _note(self, commit: Commit) -> None:
-        while self.live and (self.live[-1].level < commit.level or commit.level == _SNAPSHOT_LEVEL):
-            self._superseded.append(self.live.pop())
+        if commit.level:
+            self._superseded_at |= dict.fromkeys(filter(commit.replaces, self.live), time.monotonic())
+            self.live = [earlier for earlier in self.live if not commit.replaces(earlier)]
         self.live.append(commit)
+
+    def _expire(self) -> None:
+        deadline = time.monotonic() - settings.retention_seconds(self.spark)
+        for commit in self._written & self._superseded_at.keys():
+            if self._superseded_at[commit] <= deadline:
+                remove_own(self.spark, f"{self.path}/{commit.marker}")
+                remove_own(self.spark, f"{self.path}/{commit}")
+                self._written.remove(commit)
+                del self._superseded_at[commit]

@@ -6,7 +6,7 @@ Working data lives below ``spark.checkpoint.dir``, where it outlasts any executo
 import logging
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +48,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``path``, ``length`` and ``modificationTime`` of the data files anywhere below the paths."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+
+
+def size_of(spark: SparkSession, folder: str) -> int:
+    """How many bytes the files below a folder take."""
+    system, location = _resolve(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder. The caller must have made it in this very run."""
+    system, location = _resolve(spark, path)
+    system.delete(location, True)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file. It appears at once or not at all, which makes it a commit marker."""
     system, location = _resolve(spark, path)
@@ -77,7 +94,9 @@ def shared_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not settings.is_single_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelflens-"))
+    system, location = _resolve(spark, tempfile.mkdtemp(prefix="shelflens-"))
+    system.deleteOnExit(location)
+    context.setCheckpointDir(location.toString())
     return context.getCheckpointDir()
 
 
@@ -102,8 +121,7 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        system, location = _resolve(spark, folder)
-        system.delete(location, True)
+        remove_own(spark, folder)
 
 
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 """Upserts and deletes on plain Parquet, for tables that are kept current batch by batch.
 
 A batch stores only the rows that it changes, and readers take each key from the latest batch that mentions
-it. After some batches they are folded into one snapshot, which keeps reading cheap.
+it. Small batches are merged with each other, and all go into a new snapshot once they are large next to the old.
 """
 
 from collections.abc import Sequence
@@ -34,6 +34,11 @@ class KeyedTable:
         """The version of the last finished batch; None before the first."""
         return self._batches.version
 
+    @property
+    def next_version(self) -> int:
+        """The least version that is still free, from 0."""
+        return self._batches.next_version
+
     def read(self) -> DataFrame:
         """The current rows."""
         live, stored = self._batches.live, self._batches.read()
@@ -65,7 +70,12 @@ class KeyedTable:
         only remove their key's stored rows and are not stored themselves.
         """
         self._batches.append(version, rows.withColumn(_DELETED, F.expr(delete_where)))
-        if len(self._batches.live) > self.max_folders:
+        if len(self._batches.live) <= self.max_folders:
+            return
+        base, *changes = self._batches.live
+        if base.is_snapshot and 2 * self._batches.size(changes) < self._batches.size([base]):
+            self._batches.fold(max(1, self.max_folders // 2))
+        else:
             self.compact()
 
     def compact(self) -> None:

@@ -4,10 +4,11 @@ from pathlib import Path
 
 import pytest
 
+from shelflens import settings
 from shelflens.storage.batch_log import BatchLog
 from shelflens.storage.folders import materialize, temporary_folder, write_once
 from shelflens.storage.keyed_table import KeyedTable
-from tests.builders import as_frame
+from tests.builders import as_frame, data_files
 from tests.comparison import assert_rows
 from tests.interruptions import losing_tasks, stopped_at_commit
 
@@ -107,3 +108,39 @@ def test_old_batches_are_folded_into_a_snapshot(open_table, rows):
     assert_rows(current, [("b", 1), ("c", 1)])
     superseded = {Path(path).name for path in open_table().superseded_paths()}
     assert len(superseded) == 3 and not superseded & {Path(file).parent.name for file in current.inputFiles()}
+
+
+def test_small_batches_do_not_make_a_large_table_be_rewritten(spark, tmp_path, open_table, rows):
+    table = open_table(max_folders=2)
+    table.overwrite(0, spark.range(5000).selectExpr("string(id) AS key", "0 AS value"))
+    base = data_files(tmp_path)
+    for version in range(1, 6):
+        table.upsert(version, rows(("7", version), (str(version), -1)), delete_where="value < 0")
+    current = open_table().read()
+    assert current.count() == 4995 and current.where("value != 0").collect() == [("7", 5)]
+    folders = {Path(file).parent.name for file in current.inputFiles()}
+    assert len(folders) <= 3 and folders >= {file.parent.name for file in base}
+
+
+def test_large_batches_are_left_out_of_folding(spark, tmp_path, rows):
+    with settings.overridden(spark, {settings.LARGE_FOLDER_BYTES: "10000"}):
+        log = BatchLog(spark, str(tmp_path), SCHEMA)
+        large = spark.range(5000).selectExpr("string(id) AS key", "0 AS value")
+        for version, batch in enumerate([rows(("a", 1)), large, rows(("b", 1)), rows(("c", 1))]):
+            log.append(version, batch)
+            log.fold(max_folders=2)
+    reopened = BatchLog(spark, str(tmp_path), SCHEMA)
+    assert reopened.live == log.live == [(1, 0, True), (3, 1, False)] and reopened.read().count() == 5003
+
+
+def test_a_run_lets_only_its_own_replaced_folders_expire(spark, tmp_path, rows):
+    BatchLog(spark, str(tmp_path), SCHEMA).append(0, rows(("earlier run", 0)))
+    log = BatchLog(spark, str(tmp_path), SCHEMA)
+    with settings.overridden(spark, {settings.RETENTION_SECONDS: "0"}):
+        for version in (1, 2):
+            log.append(version, rows(("this run", version)))
+            log.fold(max_folders=2)
+    kept = [f"{0:020d}-00", f"{2:020d}-01"]
+    for folder in (tmp_path, tmp_path / "_commits"):
+        assert sorted(entry.name for entry in folder.glob("0*")) == kept
+    assert BatchLog(spark, str(tmp_path), SCHEMA).read().count() == 3
