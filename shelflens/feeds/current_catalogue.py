@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelflens.feeds.events import CRAWL_ORDER, latest_crawl
-from shelflens.sources.feeds import in_batches, unmerged
+from shelflens.operators.skew import reusable
+from shelflens.sources.feeds import in_batches, unmerged_files, with_batch
 from shelflens.sources.schemas import CRAWL, LISTING_DETAILS, LISTING_FIELDS
-from shelflens.sources.tables import read_tables
-from shelflens.storage.folders import output_folder
+from shelflens.sources.tables import read_table
+from shelflens.storage.folders import output_folder, temporary_folder
 from shelflens.storage.keyed_table import KeyedTable
 
 # A removed app keeps a hidden row, so that an older crawl that arrives late cannot bring it back.
@@ -24,20 +25,28 @@ def open_catalogue(apps: DataFrame, path: str) -> KeyedTable:
 
 
 def latest_per_batch(crawls: DataFrame) -> DataFrame:
-    """Each app's latest crawl in each ``batch``, with the time at which the app's last one arrived."""
+    """Each app's latest crawl in each ``batch``."""
     return (
         crawls.where("app IS NOT NULL")
         .groupBy("app", "batch")
-        .agg(latest_crawl("removed", *LISTING_DETAILS).alias("crawl"), F.max("received_at").alias("received_at"))
-        .select("app", "batch", "received_at", "crawl.*")
+        .agg(latest_crawl("removed", *LISTING_DETAILS).alias("crawl"))
+        .select("app", "batch", "crawl.*")
     )
 
 
-def merge_crawls(table: KeyedTable, version: int, latest: DataFrame) -> None:
-    """Let each crawl of a batch, which has one per app, replace its app's rows unless they are from a later one."""
+def newer_than_stored(table: KeyedTable, crawls: DataFrame) -> DataFrame:
+    """The crawls that are later than the one which their app's rows are from. Merged ones never are."""
     order = F.struct(*CRAWL_ORDER)
-    stored = table.rows_for(latest.select("app"), among="crawl_id IS NOT NULL").select("app", order.alias("stored"))
-    table.upsert(version, latest.join(stored, "app", "left").where(F.isnull("stored") | (order > F.col("stored"))))
+    stored = table.rows_for(crawls.select("app"), among="crawl_id IS NOT NULL").select("app", order.alias("stored"))
+    return crawls.join(stored, "app", "left").where(F.isnull("stored") | (order > F.col("stored"))).drop("stored")
+
+
+def merge_crawls(table: KeyedTable, crawls: DataFrame) -> None:
+    """Merge crawls month by month of their arrival. Each replaces its app's rows unless they are from a later one."""
+    with temporary_folder(crawls.sparkSession, "crawls") as folder:
+        latest = reusable(latest_per_batch(with_batch(crawls)), folder)
+        for batch in in_batches(newer_than_stored(table, latest)):
+            table.upsert(table.next_version, newer_than_stored(table, batch))
 
 
 def read_catalogue(table: KeyedTable) -> DataFrame:
@@ -50,8 +59,8 @@ def catalogue_upsert(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Started again on the same ``output_dir``, it goes on after the last finished batch.
     """
-    apps, feed = read_tables(spark, data_dir, "apps", "app_feed")
-    table = open_catalogue(apps, output_folder(spark, output_dir, "current_catalogue"))
-    for version, crawls in in_batches(latest_per_batch(unmerged(feed, table.version))):
-        merge_crawls(table, version, crawls)
+    folder = output_folder(spark, output_dir, "current_catalogue")
+    table = open_catalogue(read_table(spark, data_dir, "apps"), folder)
+    with unmerged_files(spark, data_dir, "app_feed", folder) as crawls:
+        merge_crawls(table, crawls)
     return read_catalogue(table)

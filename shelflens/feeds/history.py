@@ -7,7 +7,7 @@ from shelflens.feeds.events import value_changes
 from shelflens.functions.listing import euro_price
 from shelflens.operators.ordered import OrderedGroups
 from shelflens.operators.skew import lookup, reusable
-from shelflens.sources.feeds import in_batches, unmerged
+from shelflens.sources.feeds import merge_each_once, unmerged_files, with_batch
 from shelflens.sources.tables import read_table
 from shelflens.storage.batch_log import BatchLog
 from shelflens.storage.folders import output_folder, temporary_folder
@@ -58,7 +58,6 @@ class ListingHistory:
         """Add crawls, new or seen before, and rewrite the periods of the apps that they concern."""
         arrived = crawls.where("app IS NOT NULL")
         self.crawls.append(version, arrived)
-        self.crawls.fold()
         concerned = lookup(self.crawls.read(), arrived.select("app").distinct(), ["app"], "left_semi")
         with temporary_folder(crawls.sparkSession, "states") as folder:
             self.periods.upsert(version, periods_of_validity(reusable(observed_states(concerned), folder)))
@@ -76,10 +75,11 @@ def listing_history(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Crawls that the stored history has not seen are merged in, a quarter of a year at a time.
     """
-    history = ListingHistory(spark, output_folder(spark, output_dir, "listing_history"))
-    feed = read_table(spark, data_dir, "app_feed").select("received_at", *history.crawls.schema.names)
-    for version, crawls in in_batches(unmerged(feed, history.periods.version, "quarter")):
-        history.merge(version, crawls)
+    folder = output_folder(spark, output_dir, "listing_history")
+    history = ListingHistory(spark, folder)
+    with unmerged_files(spark, data_dir, "app_feed", folder) as feed:
+        backlog = with_batch(feed.where("app IS NOT NULL"), "quarter")
+        merge_each_once(backlog, "crawl_id", history.crawls, history.periods, history.merge)
     return history.periods.read()
 
 

@@ -1,18 +1,21 @@
 """Each app's sentiment, kept current from the review feed without reading the old dump again."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflens.feeds.events import each_review_once
 from shelflens.functions.numbers import is_finite
 from shelflens.reviews.scores import polarity_per_app
-from shelflens.sources.feeds import in_batches, unmerged
-from shelflens.sources.tables import read_tables
+from shelflens.sources.feeds import merge_each_once, unmerged_files, with_batch
+from shelflens.sources.tables import read_table
+from shelflens.storage.batch_log import BatchLog
 from shelflens.storage.folders import output_folder
 from shelflens.storage.keyed_table import KeyedTable
 
 # Sums and counts are stored in place of the mean, since they can be added to.
 _SCHEMA = "app string, scored_count bigint, feed_count bigint, polarity_sum double"
+_COUNTED_SCHEMA = "review_id bigint, app string, sentiment_polarity double"
 _TOTALS = ("scored_count", "feed_count", "polarity_sum")
 
 
@@ -23,24 +26,11 @@ def open_totals(reviews: DataFrame, path: str) -> KeyedTable:
     return table
 
 
-def totals_per_batch(reviews: DataFrame) -> DataFrame:
-    """What each ``batch`` of feed reviews adds to each app, with the time at which the last of it arrived."""
-    counted = reviews.where(F.col("app").isNotNull() & is_finite("sentiment_polarity"))
-    return (
-        each_review_once(counted, "app", "batch", "received_at", "sentiment_polarity")
-        .groupBy("app", "batch")
-        .agg(
-            F.count("*").alias("scored_count"),
-            F.count("*").alias("feed_count"),
-            F.sum("sentiment_polarity").alias("polarity_sum"),
-            F.max("received_at").alias("received_at"),
-        )
-    )
-
-
-def merge_totals(table: KeyedTable, version: int, added: DataFrame) -> None:
-    """Add a batch's totals to those of the known apps, and insert the new apps."""
-    both = added.select("app", *_TOTALS).unionByName(table.rows_for(added.select("app")))
+def add_reviews(table: KeyedTable, version: int, reviews: DataFrame) -> None:
+    """Add a batch of uncounted reviews to the totals of the known apps, and insert the new apps."""
+    count = F.count("*")
+    added = reviews.groupBy("app").agg(count, count, F.sum("sentiment_polarity")).toDF("app", *_TOTALS)
+    both = added.unionByName(table.rows_for(added.select("app")))
     table.upsert(version, both.groupBy("app").agg(*(F.sum(name).alias(name) for name in _TOTALS)))
 
 
@@ -56,8 +46,10 @@ def incremental_sentiment_merge(spark: SparkSession, data_dir: str, output_dir:
 
     Started again on the same ``output_dir``, it goes on after the last finished batch.
     """
-    reviews, feed = read_tables(spark, data_dir, "app_reviews", "review_feed")
-    table = open_totals(reviews, output_folder(spark, output_dir, "sentiment_totals"))
-    for version, added in in_batches(totals_per_batch(unmerged(feed, table.version))):
-        merge_totals(table, version, added)
+    folder = output_folder(spark, output_dir, "sentiment_totals")
+    table = open_totals(read_table(spark, data_dir, "app_reviews"), folder)
+    counted = BatchLog(spark, f"{folder}/counted_reviews", _COUNTED_SCHEMA)
+    with unmerged_files(spark, data_dir, "review_feed", folder) as feed:
+        scored = feed.where(F.col("app").isNotNull() & is_finite("sentiment_polarity"))
+        merge_each_once(with_batch(scored), "review_id", counted, table, partial(add_reviews, table))
     return read_averages(table)

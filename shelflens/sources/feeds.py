@@ -1,57 +1,98 @@
 """The crawl feed and the review feed, as batches and as streams.
 
 Both are ordered by ``received_at``, the time of a row's first arrival. A redelivery repeats the whole row,
-that time included, so a cut by arrival time never parts the copies of a row.
+that time included, so a cut by arrival time never parts the copies of a row. A row may still reach the stored feed
+after rows with a later time, so merges remember the files and ids that they have seen, and never a time.
 """
 
-from collections.abc import Iterator
-from datetime import datetime, timedelta
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelflens.functions.numbers import is_among
 from shelflens.functions.times import moment
-from shelflens.operators.skew import hot_key_hashes, thin_copies
+from shelflens.operators.skew import hot_key_hashes, lookup, thin_copies
 from shelflens.parallel import side_by_side
 from shelflens.sources.schemas import TABLES
 from shelflens.sources.tables import read_table, table_path
-from shelflens.storage.folders import count_files, is_file, temporary_folder, write_once
+from shelflens.storage.batch_log import BatchLog
+from shelflens.storage.folders import count_files, is_file, list_files, list_names, temporary_folder, write_once
+from shelflens.storage.keyed_table import KeyedTable
 
 FEED_IDS = {"app_feed": "crawl_id", "review_feed": "review_id"}
 MAX_FILES_PER_BATCH = 1000
 
-_TICK = timedelta(microseconds=1)
+_FILE_ID = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
 
 
-def unmerged(feed: DataFrame, version: int | None, period: str = "month") -> DataFrame:
-    """The rows that a table at ``version`` has not seen, each with its ``batch``: the period of its arrival."""
-    seen_until = datetime.min + (version or 0) * _TICK
-    pending = feed.where(F.col("received_at") > moment(seen_until))
-    return pending.withColumn("batch", F.trunc(F.to_date("received_at"), period))
+@contextmanager
+def unmerged_files(spark: SparkSession, data_dir: str, name: str, job_folder: str) -> Iterator[DataFrame]:
+    """The rows of those files of the feed ``name`` that are new to a job; the scan skips all others.
 
+    The files count as merged once the block has ended without an error. One number per new file is collected.
+    """
+    merged = BatchLog(spark, f"{job_folder}/merged_files", "file_id bigint")
+    present = list_files(spark, [table_path(data_dir, name)]).selectExpr(f"{_FILE_ID} AS file_id")
+    new = [row.file_id for row in present.join(merged.read(), "file_id", "left_anti").collect()]
+    yield read_table(spark, data_dir, name).where(is_among(_FILE_ID, new))
+    if new:
+        merged.append(merged.next_version, present.where(is_among("file_id", new)))
+        merged.fold()
+
+
+def with_batch(feed: DataFrame, period: str = "month") -> DataFrame:
+    """Each row with its ``batch``: the period of its arrival."""
+    return feed.withColumn("batch", F.trunc(F.to_date("received_at"), period))
 
-def in_batches(backlog: DataFrame) -> Iterator[tuple[int, DataFrame]]:
-    """The version and the rows of each batch of :func:`unmerged` rows, which may have been condensed first.
+
+def in_batches(backlog: DataFrame) -> Iterator[DataFrame]:
+    """The rows of each ``batch``, the earliest first.
 
     The backlog is dealt into a folder per batch in one pass. Filtering the feed for each batch would read
-    all of it every time, since Spark does not push a time without zone down to Parquet. A batch's version
-    is its latest arrival, so a period that was merged while still open is continued later.
+    all of it every time, since Spark does not push a time without zone down to Parquet.
     """
     spark = backlog.sparkSession
     with temporary_folder(spark, "batches") as folder:
         backlog.write.parquet(folder, "overwrite", partitionBy="batch")
-        ends = spark.read.schema(backlog.schema).parquet(folder).groupBy("batch").agg(F.max("received_at"))
-        for batch, end in sorted(ends.collect()):
-            rows = spark.read.schema(backlog.drop("batch").schema).parquet(f"{folder}/batch={batch}")
-            yield (end - datetime.min) // _TICK, rows
+        for name in list_names(spark, folder):
+            if name.startswith("batch="):
+                yield spark.read.schema(backlog.drop("batch").schema).parquet(f"{folder}/{name}")
+
+
+def merge_each_once(
+    backlog: DataFrame, id_column: str, ledger: BatchLog, table: KeyedTable, merge: Callable[[int, DataFrame], None]
+) -> None:
+    """Let ``merge`` apply to the table, batch by batch, the rows whose id is not in the ``ledger`` yet.
+
+    A batch goes into the ledger first and is applied from there under the same version. So if a stop comes
+    between the two, the next run knows which rows the table still lacks.
+    """
+
+    def catch_up() -> None:
+        if ledger.next_version > table.next_version:
+            merge(ledger.version, ledger.read_last())
+        ledger.fold()
+
+    catch_up()
+    unseen = lookup(backlog.select("batch", *ledger.schema.names), ledger.read()[[id_column]], [id_column], "left_anti")
+    for rows in in_batches(unseen.distinct()):
+        ledger.append(table.next_version, rows)
+        catch_up()
 
 
 def read_feed_stream(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int = MAX_FILES_PER_BATCH
+    spark: SparkSession, folder: str, name: str, files_per_batch: int = MAX_FILES_PER_BATCH, thinned: bool = True
 ) -> DataFrame:
-    """Stream the Parquet files that arrive in a folder, with the fixed schema of the feed ``name``."""
-    return spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    """Stream the Parquet files that arrive in a folder, with the fixed schema of the feed ``name``.
+
+    Unless it is known that no row is redelivered in masses, copies are ``thinned`` out as they are read.
+    """
+    stream = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return thin_copies(stream, FEED_IDS[name]) if thinned else stream
 
 
 def replay_batch_size(stored: DataFrame) -> int:
@@ -77,8 +118,8 @@ def replay_feed(spark: SparkSession, data_dir: str, name: str, job_folder: str)
     feed, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
     if is_file(spark, folder):
         folder = write_once(spark, f"{job_folder}/inbox/{name}", lambda path: _halve_by_arrival(feed, path))
-    stream = read_feed_stream(spark, folder, name, replay_batch_size(spark.read.schema(feed.schema).parquet(folder)))
-    return thin_copies(stream, FEED_IDS[name]) if hot_key_hashes(feed, [FEED_IDS[name]]) else stream
+    files_per_batch = replay_batch_size(spark.read.schema(feed.schema).parquet(folder))
+    return read_feed_stream(spark, folder, name, files_per_batch, thinned=bool(hot_key_hashes(feed, [FEED_IDS[name]])))
 
 
 def replay_feeds(spark: SparkSession, data_dir: str, job_folder: str) -> list[DataFrame]:

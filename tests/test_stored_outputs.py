@@ -9,9 +9,10 @@ from shelflens import queries
 from shelflens.exports import by_genre
 from shelflens.feeds import daily_table
 from shelflens.feeds.history import ListingHistory
+from shelflens.sources.feeds import unmerged_files
 from shelflens.sources.schemas import LISTING_FIELDS
 from tests.awkward_store import awkward_tables
-from tests.builders import as_table, at, crawl, data_files, feed_review, listing, write_store
+from tests.builders import as_table, at, crawl, data_files, deliver, feed_review, listing, write_store
 from tests.comparison import assert_matches_statement, assert_rows, select
 from tests.interruptions import stopped_at_commit
 
@@ -79,6 +80,30 @@ def test_a_merge_continues_an_open_month_and_then_has_nothing_to_do(spark, awkwa
     assert data_files(output) == before
 
 
+@merges
+def test_a_merge_takes_rows_in_any_order_and_redeliveries_across_runs(spark, awkward_dir, tmp_path, query):
+    data_dir, tables = tmp_path / "tables", awkward_tables()
+    for name in ("apps", "app_reviews"):
+        deliver(data_dir, name, tables[name])
+    for half in range(2):
+        for name in ("app_feed", "review_feed"):
+            deliver(data_dir, name, tables[name][half::2])
+        result = query(spark, str(data_dir), str(tmp_path / "output"))
+    assert_matches_statement(result, query, awkward_dir)
+
+
+def test_a_file_is_read_again_only_until_it_has_been_merged(spark, tmp_path):
+    def unmerged():
+        return unmerged_files(spark, str(tmp_path), "review_feed", str(tmp_path / "job"))
+
+    for review_id in (1, 2):
+        deliver(tmp_path, "review_feed", [feed_review(review_id, "Alpha", at())])
+        with pytest.raises(RuntimeError), unmerged():
+            raise RuntimeError("failed on purpose")
+        with unmerged() as feed:
+            assert_rows(feed.select("review_id"), [(review_id,)])
+
+
 def test_a_late_crawl_does_not_revive_a_removed_app(spark, tmp_path):
     crawls = [crawl(1, "Gone", at(days=9), removed=True), crawl(2, "Gone", at(days=8), received_at=at(days=40))]
     store = write_store(tmp_path, apps=[listing("Gone"), listing("Kept"), listing("Kept")], app_feed=crawls)
