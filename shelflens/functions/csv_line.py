@@ -8,7 +8,7 @@
 * With an unescaped quote inside, the field stays as written and ends at the next comma.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflens.functions import as_column
@@ -17,7 +17,6 @@ from shelflens.functions import as_column
 _INSIDE_QUOTES = r'(?:[^"\\]++|\\"?+)*+'
 _FIELD_AFTER_COMMA = rf',((?:"{_INSIDE_QUOTES})?+[^,]*+)'
 _WELL_QUOTED = rf'\A"({_INSIDE_QUOTES})"?\z'
-_PLAINLY_QUOTED = r'\A(?:[^"]*+(?<![^,])"[^"\\]*+"(?![^,]))*+[^"]*+\z'
 
 
 def is_blank(line: Column | str) -> Column:
@@ -25,12 +24,6 @@ def is_blank(line: Column | str) -> Column:
     return F.trim(line) == ""
 
 
-def is_plainly_quoted(line: Column | str) -> Column:
-    """Whether quotes only enclose whole fields that need no escapes, so that all CSV readers agree on the line."""
-    line = as_column(line)
-    return ~line.contains('"') | line.rlike(_PLAINLY_QUOTED)
-
-
 def written_fields(line: Column | str) -> Column:
     """The line's fields as they are written, quotes included."""
     line = as_column(line)
@@ -51,3 +44,12 @@ def field_value(field: Column) -> Column:
 def field_values(line: Column | str) -> Column:
     """The values of all the line's fields, as an array."""
     return F.transform(written_fields(line), field_value)
+
+
+def with_fields(lines: DataFrame, line: Column | str) -> DataFrame:
+    """Add each line's :func:`field_values` as ``fields``.
+
+    Spark moves a filter in front of a projection and would split the line again for every field that the filter
+    names. It does not move one in front of an explode.
+    """
+    return lines.withColumn("fields", F.explode(F.array(field_values(line))))

@@ -1,36 +1,34 @@
-"""CSV files with a header line. Fields bind by position, whatever the header says."""
+"""CSV files with a header line. Fields bind by position, whatever the header says.
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+Spark's CSV source finds the lines and skips each file's header. The fields are split by
+:mod:`shelflens.functions.csv_line`, as those of archived lines are, since Spark's own splitting leaves the
+deliveries' dialect on stray quotes and backslashes. A line ends in a line feed, with or without a carriage return.
+"""
 
-from shelflens.functions.csv_line import is_plainly_quoted
-from shelflens.operators.cleaning import drop_malformed, parse_numbers
+from collections.abc import Sequence
 
-# Deliveries use a backslash only before a quote, so a doubled backslash has to stay doubled. The reader
-# is therefore given a character that no text holds as the one that escapes a backslash.
-_BACKSLASH_ESCAPE = "\uffff"
-CSV_OPTIONS = {"header": True, "charToEscapeQuoteEscaping": _BACKSLASH_ESCAPE}
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructType
 
+from shelflens.functions.csv_line import with_fields
+from shelflens.operators.cleaning import drop_malformed, parse_numbers
 
-def is_read_as_written(line: Column) -> Column:
-    """Whether :func:`read_csv` is sure to read a line by the deliveries' dialect.
+# No line holds a line feed, so with that as their special character the reader and the writer leave lines whole.
+WHOLE_LINES = {"header": True, "sep": "\n", "quote": "\n", "escape": "\n", "lineSep": "\n"}
 
-    It strays on loose quotes, and it skips a line that holds only spaces and control characters.
-    """
-    starts_visibly = line >= "!"
-    return starts_visibly & is_plainly_quoted(line)
+_LINE = "line string"
 
 
-def quote_field(value: Column) -> Column:
-    """A value as a quoted field that :func:`read_csv` gives back unchanged."""
-    guarded = F.regexp_replace(value, r'\\(?="|\z)', f"{_BACKSLASH_ESCAPE}$0")
-    return F.concat(F.lit('"'), F.replace(guarded, F.lit('"'), F.lit('\\"')), F.lit('"'))
+def _split(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    line = F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line)")
+    fields = (f"get(fields, {position}) AS `{name}`" for position, name in enumerate(names))
+    return with_fields(lines, line).selectExpr(*fields)
 
 
 def infer_schema(spark: SparkSession, path: str, **options) -> StructType:
     """The names in the files' header, with the types that Spark finds in all their records."""
-    return spark.read.options(**CSV_OPTIONS | options).csv(path, inferSchema=True).schema
+    return spark.read.options(**options).csv(path, header=True, inferSchema=True).schema
 
 
 def read_csv(
@@ -41,15 +39,21 @@ def read_csv(
     A double field that holds no number becomes null, or rejects its record with ``reject_malformed``.
     Doubles are converted here and not by the CSV reader, which would take ``4.5f`` and ``Inf`` for
     numbers, and whose own malformed mode also drops short records and overlooks columns that a query
-    happens not to use. ``options`` go to the reader; ``escape='"'`` reads doubled quotes as one.
+    happens not to use. ``options`` go to the reader. One that sets another dialect leaves the splitting
+    to Spark; ``escape='"'``, for one, reads doubled quotes as one.
     """
+    reader = spark.read.options(**options)
+    if options.keys() & WHOLE_LINES.keys():
+        records = reader.csv(path, ", ".join(f"`{name}` string" for name in schema.names), header=True)
+    else:
+        records = _split(reader.options(**WHOLE_LINES).csv(path, _LINE), schema.names)
     doubles = [field.name for field in schema if field.dataType == DoubleType()]
-    as_text = [StructField(field.name, StringType()) if field.name in doubles else field for field in schema]
-    records = spark.read.options(**CSV_OPTIONS | options).csv(path, StructType(as_text))
+    others = [field for field in schema if field.dataType not in (DoubleType(), StringType())]
+    records = records.withColumns({field.name: F.col(field.name).try_cast(field.dataType) for field in others})
     return parse_numbers(drop_malformed(records, doubles) if reject_malformed else records, doubles)
 
 
 def read_csv_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
-    """Stream the CSV files that arrive anywhere below a folder; each file's own header is skipped."""
-    reader = spark.readStream.options(**CSV_OPTIONS, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-    return reader.csv(folder, schema)
+    """Stream the CSV files that arrive anywhere below a folder, as text; each file's own header is skipped."""
+    reader = spark.readStream.options(**WHOLE_LINES, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    return _split(reader.csv(folder, _LINE), schema.names)

@@ -7,18 +7,16 @@ from pyspark.sql import functions as F
 
 from shelflens.functions.csv_line import field_values, is_blank
 from shelflens.parallel import side_by_side
-from shelflens.sources.csv_files import is_read_as_written, quote_field
+from shelflens.sources.csv_files import WHOLE_LINES
 from shelflens.sources.schemas import LISTING_FIELDS, REVIEW_FIELDS
 from shelflens.sources.tables import read_table
 
 HEADER_LINE = 1
 
-# No line contains a line end, so with these as its special characters the writer leaves lines untouched.
-_VERBATIM = {
-    "sep": "\n",
+# With a carriage return in every line end, one that belongs to the line itself is not taken for part of it.
+_VERBATIM = WHOLE_LINES | {
+    "lineSep": "\r\n",
     "comment": "\n",
-    "quote": "\r",
-    "escape": "\r",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -36,10 +34,9 @@ def parse_records(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     return split.selectExpr(*lines.columns, "size(fields) AS field_count", *fields)
 
 
-def _unambiguous(line: Column) -> Column:
-    """The line, with the same fields quoted anew if Spark's reader might misread it."""
-    requoted = F.array_join(F.transform(field_values(line), quote_field), ",", null_replacement='""')
-    return F.when(is_read_as_written(line), line).otherwise(requoted)
+def _visible(line: Column) -> Column:
+    """The line, with an empty field added if it has only spaces and control characters, which Spark would skip."""
+    return F.when((line < "!") & ~line.rlike(r"[^\x00-\x20]"), F.concat(line, F.lit(","))).otherwise(line)
 
 
 def restore_files(lines: DataFrame, names: Sequence[str], folder: str, per_delivery: bool = False) -> str:
@@ -48,7 +45,7 @@ def restore_files(lines: DataFrame, names: Sequence[str], folder: str, per_deliv
     Every task writes the lines it has read, so nothing is shuffled and a huge delivery becomes many
     files. ``per_delivery`` keeps each delivery's files in a folder that :func:`delivery_name` can read.
     """
-    columns = [_unambiguous(F.col("line_text")).alias(",".join(names))]
+    columns = [_visible(F.col("line_text")).alias(",".join(names))]
     if per_delivery:
         columns.append(F.hex("file_name").alias("delivery"))
     writer = lines.where(is_record()).select(*columns).write.options(**_VERBATIM)

@@ -9,10 +9,12 @@ from pyspark.sql.types import StructType
 
 from shelflens.exports.review_exchange import read_exchange, write_exchange
 from shelflens.functions.csv_line import field_values
-from shelflens.sources.csv_files import CSV_OPTIONS, infer_schema, read_csv
+from shelflens.ingest.landing import review_csv_ingest
+from shelflens.plans import sentiment_report
+from shelflens.sources.csv_files import infer_schema, read_csv
 from shelflens.sources.deliveries import delivery_name, parse_records, restore_files
 from shelflens.sources.schemas import RAW_REVIEW, SCORED_REVIEW
-from tests.builders import archived_lines, as_frame, as_table, data_files
+from tests.builders import archived_lines, as_frame, as_table, data_files, write_store
 from tests.comparison import NAN, assert_rows
 
 # Every line of up to five of the characters that matter to the dialect.
@@ -76,6 +78,24 @@ def test_restored_files_are_read_in_the_same_dialect(spark, tmp_path):
     assert_rows(records, [(split_by_hand(line) + [None] * 6)[:6] for line in SHORT_LINES if line.strip(" ")])
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=ascii)
+def test_delivered_files_are_read_in_the_same_dialect(spark, tmp_path, line_end):
+    lines = [*SHORT_LINES, *(form.format(odd) for odd in f"{ODD_CHARACTERS}\r" for form in ("{}a,b", 'a,"{}"'))]
+    (tmp_path / "input.csv").write_bytes(line_end.join(["header", *lines, ""]).encode())
+    records = read_csv(spark, str(tmp_path), StructType.fromDDL(", ".join(f"{name} string" for name in "abcdef")))
+    assert_rows(records, [(split_by_hand(line) + [None] * 6)[:6] for line in lines if line.strip(" ")])
+
+
+def test_the_job_its_query_and_the_landing_agree_on_odd_lines(spark, tmp_path):
+    lines = ["header", 'Alpha,"good\rapp",,0.5,', "Al\rpha,,,1,", '"F" ,x,,-1,', '"end\uffff",x,,0,']
+    expected = [("Alpha", 0.5), ("Al\rpha", 1.0), ('"F" ', -1.0), ("end\uffff", 0.0)]
+    (tmp_path / "reviews.csv").write_bytes("\r\n".join(lines).encode())
+    store = write_store(tmp_path / "store", review_csv_lines=archived_lines({"reviews.csv": lines}))
+    assert_rows(sentiment_report.run(spark, str(tmp_path / "reviews.csv")), expected)
+    assert_rows(sentiment_report.average_sentiment_report(spark, store), expected)
+    assert_rows(review_csv_ingest(spark, store).select("app", "sentiment_polarity"), expected)
+
+
 def test_a_huge_field_full_of_quotes_is_read_whole(spark, tmp_path):
     text = 'word, "so" ' * 20_000
     line = '"' + text.replace('"', '\\"') + '",end'
@@ -85,10 +105,8 @@ def test_a_huge_field_full_of_quotes_is_read_whole(spark, tmp_path):
     assert_rows(read_csv(spark, folder, StructType.fromDDL("a string, b string")), [(text, "end")])
 
 
-@pytest.mark.parametrize("odd", ODD_CHARACTERS, ids=ascii)
-def test_control_characters_survive_restoring(spark, tmp_path, request, odd):
-    if odd == CSV_OPTIONS["charToEscapeQuoteEscaping"]:
-        request.applymarker(pytest.mark.xfail(strict=True, reason="the reader drops its own escape before a quote"))
+@pytest.mark.parametrize("odd", f"{ODD_CHARACTERS}\r", ids=ascii)
+def test_control_characters_survive_restoring(spark, tmp_path, odd):
     texts = [form.format(odd) for form in ("{}", "{}a,b", "a,b{}", 'a,"{}"')]
     lines = as_table(spark, "review_csv_lines", archived_lines({"odd.csv": ["header", *texts]}))
     folder = restore_files(lines, ["a", "b"], str(tmp_path / "files"))
