@@ -55,9 +55,9 @@ def job_session(name: str, conf: Sequence[tuple[str, str]] = ()) -> Iterator[Spa
 
 
 def preview(result: DataFrame) -> None:
-    """Print a result's schema and its first rows."""
+    """Print a result's schema and its first rows, with their values in full."""
     result.printSchema()
-    result.show()
+    result.show(truncate=False)
 
 
 def run_job(name: str, job: Callable[..., DataFrame], paths: Sequence[str], argv: Sequence[str] | None) -> None:

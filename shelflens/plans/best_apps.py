@@ -49,14 +49,18 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     return rows.toDF(*(name.lower() for name in HEADER))
 
 
+def write_export(listings: DataFrame, path: str, single_file: bool = False) -> None:
+    """Write the best of the listings, whose ``rating`` is a double, under the export's header."""
+    write_delimited(best_first(listings).toDF(*HEADER), path, single_file)
+
+
 def run(spark: SparkSession, catalogue_path: str, output_dir: str, single_file: bool = False) -> DataFrame:
     """Export the complete listings rated 4.0 or more, best first, as CSV delimited by the section sign.
 
     Repeated listings stay, and every field but the rating keeps its text. Returns the stored rows.
     """
-    best = best_first(read_csv(spark, catalogue_path, RATED_LISTING))
     path = f"{output_dir}/{FOLDER}"
-    write_delimited(best.toDF(*HEADER), path, single_file)
+    write_export(read_csv(spark, catalogue_path, RATED_LISTING), path, single_file)
     return read_export(spark, path)
 
 

@@ -3,14 +3,16 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelflens.cli import run_job
-from shelflens.operators.skew import lookup, reusable
+from shelflens.operators.cleaning import is_empty
+from shelflens.operators.skew import is_small, reusable
 from shelflens.plans import clean_catalogue
 from shelflens.reviews.scores import average_sentiment
 from shelflens.sources.csv_files import read_csv
 from shelflens.sources.deliveries import restore_both
-from shelflens.sources.schemas import SCORED_REVIEW
+from shelflens.sources.schemas import REVIEW_SCORES, REVIEW_TEXTS, SCORED_REVIEW
 from shelflens.sources.tables import read_published
 from shelflens.storage.folders import scratch_folder
 from shelflens.storage.sinks import publish
@@ -19,13 +21,18 @@ FOLDER = "catalogue_with_sentiment"
 
 
 def read_sentiment(spark: SparkSession, reviews_path: str) -> DataFrame:
-    """Each app's mean polarity over the review records in which neither score is malformed."""
-    return average_sentiment(read_csv(spark, reviews_path, SCORED_REVIEW, reject_malformed=True))
+    """Each app's mean polarity over the review records that are not empty and have no malformed score."""
+    reviews = read_csv(spark, reviews_path, SCORED_REVIEW, reject_malformed=True)
+    return average_sentiment(reviews.where(~is_empty(REVIEW_TEXTS, REVIEW_SCORES)))
 
 
 def attach_sentiment(catalogue: DataFrame, sentiment: DataFrame) -> DataFrame:
-    """Every listing with its app's sentiment, or null. Reviews never add, drop or multiply a listing."""
-    return lookup(catalogue, sentiment, ["app"], "left")
+    """Every listing with its app's sentiment, or null. Reviews never add, drop or multiply a listing.
+
+    A large ``sentiment`` should be a stored table. Adaptive execution can then split the listings of a hot app,
+    and the catalogue need not be parsed once more just to look for one.
+    """
+    return catalogue.join(F.broadcast(sentiment) if is_small(sentiment) else sentiment, "app", "left")
 
 
 def run(

@@ -2,7 +2,7 @@
 
 An output is finished once its folder holds a marker named after the state of the input files. The marker
 is written last and goes with the folder when that is replaced, so neither a half-written output nor one
-made from other inputs is taken for finished.
+made from other inputs is taken for finished. Before any output is replaced, an earlier manifest is withdrawn.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,15 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflens.cli import run_job
+from shelflens.operators.cleaning import drop_incomplete, parse_numbers
+from shelflens.operators.skew import reusable
 from shelflens.parallel import side_by_side
 from shelflens.plans import best_apps, catalogue_sentiment, clean_catalogue, genre_metrics
 from shelflens.plans.catalogue_sentiment import attach_sentiment
 from shelflens.reviews.scores import average_both_ways
 from shelflens.sources.csv_files import read_csv
 from shelflens.sources.deliveries import restore_both
-from shelflens.sources.schemas import RAW_REVIEW
-from shelflens.sources.tables import read_published, table_path
-from shelflens.storage.folders import scratch_folder, temporary_folder, write_once
+from shelflens.sources.schemas import RAW_LISTING, RAW_REVIEW
+from shelflens.sources.tables import empty_table, read_published, table_path
+from shelflens.storage.folders import exists, list_files, scratch_folder, temporary_folder, write_once
 from shelflens.storage.sinks import publish, write_parquet
 
 REPORT_FOLDER = "average_sentiment"
@@ -28,13 +30,37 @@ CATALOGUE_FOLDER = "clean_catalogue"
 MANIFEST_FOLDER = "manifest"
 WORK_FOLDER = "refresh_averages"
 
+_FROM_CATALOGUE = (best_apps.FOLDER, CATALOGUE_FOLDER)
+_OUTPUTS = (*_FROM_CATALOGUE, REPORT_FOLDER, catalogue_sentiment.FOLDER, genre_metrics.FOLDER, MANIFEST_FOLDER)
+_MANIFEST_SCHEMA = "job string, row_count bigint, key_count bigint"
+
 
 def input_fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
     """A digest of the names, sizes and change times of the input files; their content is not read."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    files = list_files(spark, paths)
     return files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0] or "0"
 
 
+def _marker(input_version: str, single_file: bool = False) -> str:
+    return f"_FINISHED-{input_version}-{'single' if single_file else 'parallel'}"
+
+
+def _all_finished(spark: SparkSession, output_dir: str, folders: Sequence[str], marker: str) -> bool:
+    return all(exists(spark, f"{output_dir}/{folder}/{marker}") for folder in folders)
+
+
+def read_manifest(spark: SparkSession, output_dir: str) -> DataFrame:
+    """What the last finished refresh stored; no rows while another one is under way."""
+    return spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{output_dir}/{MANIFEST_FOLDER}")
+
+
+def _withdraw_manifest(spark: SparkSession, path: str) -> None:
+    """Replace an earlier manifest by one that lists nothing and is not marked as a success."""
+    if exists(spark, path):
+        writer = empty_table(spark, _MANIFEST_SCHEMA).write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path, "overwrite", "job")
+
+
 def _manifest_row(job: str, stored: DataFrame, key: str) -> DataFrame:
     counts = F.count("*").alias("row_count"), F.count_distinct(key).alias("key_count")
     return stored.select(F.lit(job).alias("job"), *counts)
@@ -51,11 +77,13 @@ def run(
     """Bring all five standard outputs up to date and return a manifest of their stored rows and keys.
 
     Outputs that are already finished for this version of the input, by default the state of its files, are
-    left alone. The reviews are read once and the catalogue is cleaned once, and jobs that do not depend on
+    left alone. Both inputs are parsed once and the catalogue is cleaned once, and jobs that do not depend on
     each other run together.
     """
-    input_version = input_version or input_fingerprint(spark, [catalogue_path, reviews_path])
-    marker = f"_FINISHED-{input_version}-{'single' if single_file else 'parallel'}"
+    marker = _marker(input_version or input_fingerprint(spark, [catalogue_path, reviews_path]), single_file)
+    if _all_finished(spark, output_dir, _OUTPUTS, marker):
+        return read_manifest(spark, output_dir)
+    _withdraw_manifest(spark, f"{output_dir}/{MANIFEST_FOLDER}")
 
     def finished(folder: str, write: Callable[[str], object]) -> str:
         return write_once(spark, f"{output_dir}/{folder}", write, marker)
@@ -63,13 +91,22 @@ def run(
     def published(folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
         return read_published(spark, finished(folder, lambda path: publish(compute(), path, single_file)))
 
-    reviews = read_csv(spark, reviews_path, RAW_REVIEW)
-    averaged, best, catalogue = side_by_side(
-        spark,
-        lambda: finished(WORK_FOLDER, lambda path: write_parquet(average_both_ways(reviews), path, compression=None)),
-        lambda: finished(best_apps.FOLDER, lambda _: best_apps.run(spark, catalogue_path, output_dir, single_file)),
-        lambda: published(CATALOGUE_FOLDER, lambda: clean_catalogue.run(spark, catalogue_path)),
-    )
+    def from_catalogue() -> list:
+        listings = drop_incomplete(read_csv(spark, catalogue_path, RAW_LISTING))
+        with temporary_folder(spark, "listings") as folder:
+            if not _all_finished(spark, output_dir, _FROM_CATALOGUE, marker):
+                listings = reusable(listings, folder)
+            rated = parse_numbers(listings, ["rating"])
+            return side_by_side(
+                spark,
+                lambda: finished(best_apps.FOLDER, lambda path: best_apps.write_export(rated, path, single_file)),
+                lambda: published(CATALOGUE_FOLDER, lambda: clean_catalogue.clean_listings(listings)),
+            )
+
+    def from_reviews(path: str) -> None:
+        write_parquet(average_both_ways(read_csv(spark, reviews_path, RAW_REVIEW)), path, compression=None)
+
+    averaged, (best, catalogue) = side_by_side(spark, lambda: finished(WORK_FOLDER, from_reviews), from_catalogue)
     averages = spark.read.parquet(averaged)
     sentiment = averages.where("any_accepted").selectExpr("app", "of_accepted AS average_sentiment_polarity")
     report, joined, metrics = side_by_side(
@@ -87,14 +124,16 @@ def run(
         _manifest_row("genre_metrics_export", metrics, "genre"),
     ]
     manifest = reduce(DataFrame.unionByName, rows)
-    path = finished(MANIFEST_FOLDER, lambda path: write_parquet(manifest, path, single_file=True))
-    return spark.read.schema(manifest.schema).parquet(path)
+    finished(MANIFEST_FOLDER, lambda path: write_parquet(manifest, path, single_file=True))
+    return read_manifest(spark, output_dir)
 
 
 def refresh_all_outputs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh the five standard outputs from the archived deliveries and return their manifest."""
     # The restored files are new on every run, so it is the archive that tells whether the input has changed.
     version = input_fingerprint(spark, [table_path(data_dir, name) for name in ("app_csv_lines", "review_csv_lines")])
+    if output_dir and _all_finished(spark, output_dir, _OUTPUTS, _marker(version)):
+        return read_manifest(spark, output_dir)
     with temporary_folder(spark, "deliveries") as inbox:
         inputs = restore_both(spark, data_dir, inbox)
         return run(spark, *inputs, output_dir or scratch_folder(spark, "refresh"), input_version=version)

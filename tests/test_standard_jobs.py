@@ -171,6 +171,32 @@ def test_refresh_notices_new_input(spark, catalogue, reviews, output):
     assert_rows(refresh.run(spark, catalogue, reviews, str(output)), expected)
 
 
+def test_a_stop_on_new_input_leaves_no_manifest(spark, catalogue, reviews, output):
+    refresh.run(spark, catalogue, reviews, str(output))
+    write(Path(reviews), REVIEWS + "Delta,new,Neutral,0,0\n")
+    with stopped_at_commit(1):
+        refresh.run(spark, catalogue, reviews, str(output))
+    assert list((output / refresh.MANIFEST_FOLDER).iterdir()) == []
+    assert_rows(refresh.read_manifest(spark, str(output)), [])
+
+
+def test_a_refresh_of_unchanged_input_restores_no_file(spark, awkward_dir, output, monkeypatch):
+    first = rows_of(refresh.refresh_all_outputs(spark, awkward_dir, str(output)))
+    monkeypatch.delattr(refresh, "restore_both")
+    assert_rows(refresh.refresh_all_outputs(spark, awkward_dir, str(output)), first)
+
+
+def test_the_preview_shows_long_values_in_full(spark, tmp_path, capsys):
+    name = "A name that is far longer than twenty characters"
+    clean_catalogue.main([write(tmp_path / "long.csv", CATALOGUE.replace("Gamma", name))])
+    assert name in capsys.readouterr().out
+
+
+def test_an_empty_review_record_is_not_among_the_averages(spark, tmp_path):
+    path = write(tmp_path / "gaps.csv", f"{REVIEW_HEADER}\n,,,,\n,,,NaN,\nAlpha,,,1,\n")
+    assert_rows(catalogue_sentiment.read_sentiment(spark, path), [("Alpha", 1.0)])
+
+
 def test_a_job_runs_as_a_program_of_its_own(spark, catalogue, reviews, output):
     command = [sys.executable, "-m", genre_metrics.__name__, catalogue, reviews, str(output), "--single-file"]
     ended = subprocess.run(
