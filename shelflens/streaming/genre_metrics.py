@@ -5,16 +5,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelflens.feeds.events import is_listed, latest_crawl
+from shelflens.functions.exact_sums import mean_over_scales, scale_and_units
 from shelflens.functions.listing import pieces
 from shelflens.functions.numbers import number
-from shelflens.plans.genre_metrics import summarise_genres
 from shelflens.sources.feeds import replay_feeds
-from shelflens.storage.folders import output_folder
+from shelflens.storage.folders import materialize, output_folder, temporary_folder
 from shelflens.storage.keyed_table import KeyedTable
 from shelflens.streaming.runtime import apply_updates, await_all, first_deliveries
 
 _ENTRY_SCHEMA = "app string, genres array<string>, rating double, average_sentiment_polarity double"
-_METRICS_SCHEMA = "genre string, count bigint, average_rating double, average_sentiment_polarity double"
+_METRICS_SCHEMA = (
+    "genre string, count bigint, average_rating double, average_sentiment_polarity double, "
+    "sums array<struct<is_rating: boolean, scale: double, entries: bigint, units: decimal(38,0)>>"
+)
 
 
 def _metrics(spark: SparkSession, folder: str) -> KeyedTable:
@@ -46,25 +49,59 @@ def _app_states(crawls: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
+def _signed_sums(apps: DataFrame, sign: int) -> DataFrame:
+    """What the apps' entries add to the sums of their genres, or with a negative sign take away."""
+    values = apps.withColumn("genre", F.explode("genres")).selectExpr(
+        "genre", "stack(2, true, rating, false, average_sentiment_polarity) AS (is_rating, value)"
+    )
+    scale, units = scale_and_units(F.col("value"))
+    signed_units = (units if sign > 0 else -units).alias("units")
+    return values.select("genre", "is_rating", scale.alias("scale"), F.lit(sign).alias("entries"), signed_units)
+
+
+def adjust_metrics(metrics: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+    """The metrics once the ``old`` entries of some apps have given way to their ``new`` ones.
+
+    The sums beside the metrics are exact, so neither rounding errors nor a withdrawn NaN stay behind.
+    """
+    sums = (
+        metrics.select("genre", F.inline("sums"))
+        .unionByName(_signed_sums(new, 1))
+        .unionByName(_signed_sums(old, -1))
+        .groupBy("genre", "is_rating", "scale")
+        .agg(F.sum("entries").alias("entries"), F.sum("units").alias("units"))
+        .where("entries > 0")
+    )
+    is_rating = F.col("is_rating")
+    rating, polarity = (F.when(side, F.col("scale")) for side in (is_rating, ~is_rating))
+    return sums.groupBy("genre").agg(
+        F.sum(F.when(is_rating, F.col("entries"))).alias("count"),
+        mean_over_scales(rating, "units", "entries").alias("average_rating"),
+        mean_over_scales(polarity, "units", "entries").alias("average_sentiment_polarity"),
+        F.collect_list(F.struct(*sums.columns[1:])).alias("sums"),
+    )
+
+
 def start(crawls: DataFrame, reviews: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep the entries of all listed and reviewed apps current, and the metrics with them.
 
-    The metrics are summed up anew from that narrow table. Adjusting them in place would mean taking an
-    app's old values out again, which is impossible for NaN and lets rounding errors pile up.
+    A batch touches only its own apps. The metrics are committed first, since they need the entries as they were.
     """
     spark = crawls.sparkSession
     entries, metrics = KeyedTable(spark, f"{folder}/genre_entries", _ENTRY_SCHEMA, ["app"]), _metrics(spark, folder)
 
     def apply(batch_number: int, apps: DataFrame) -> None:
-        entries.upsert(batch_number, apps, delete_where="genres IS NULL")
-        metrics.overwrite(batch_number, summarise_genres(entries.read().withColumn("count", F.lit(1))))
+        with temporary_folder(spark, "entries") as work_folder:
+            new = materialize(apps, work_folder)
+            metrics.overwrite(batch_number, adjust_metrics(metrics.read(), entries.rows_for(new.select("app")), new))
+            entries.upsert(batch_number, new, delete_where="genres IS NULL")
 
     return apply_updates(_app_states(crawls, reviews), apply, f"{folder}/checkpoint", interval)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
     """The stored metrics."""
-    return _metrics(spark, folder).read()
+    return _metrics(spark, folder).read().drop("sums")
 
 
 def stream_genre_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,8 +1,8 @@
 """The reviews posted around the time at which their app was found removed.
 
 Either side may come arbitrarily late, so a join of the two streams would hold every review in its state for
-ever, and fetch them from there one by one. Instead the arrivals go to a narrow Parquet table, and each batch is
-joined with the weeks of that table that it can reach. The query itself has no state.
+ever, and fetch them from there one by one. Instead the arrivals go to a narrow Parquet table with a folder per week,
+and each batch is joined with the weeks that it can reach. The query itself has no state.
 """
 
 from datetime import timedelta
@@ -32,6 +32,11 @@ def _pairs(spark: SparkSession, folder: str) -> BatchLog:
     return BatchLog(spark, f"{folder}/reviews_around_removal", _PAIR_SCHEMA)
 
 
+def arrival_log(spark: SparkSession, folder: str) -> BatchLog:
+    """All removals and reviews that have arrived, partitioned by the ``period`` of their own time."""
+    return BatchLog(spark, f"{folder}/arrivals", f"{_PAIR_SCHEMA}, period bigint", partition_by=["period"])
+
+
 def _arrivals(crawls: DataFrame, reviews: DataFrame) -> DataFrame:
     """The removals and the dated reviews as one stream, each with the ``period`` of its own time."""
     removals = crawls.where("removed").select("crawl_id", "app", "crawled_at")
@@ -42,15 +47,15 @@ def _arrivals(crawls: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
-def _within_reach(arrivals: DataFrame, version: int) -> DataFrame:
-    """The arrivals in or next to a period of this batch. The filter lets the scan skip all other files."""
+def within_reach(arrivals: DataFrame, version: int) -> DataFrame:
+    """The arrivals in or next to a period of this batch. The filter lets the scan skip all other folders."""
     touched = arrivals.where(F.col(VERSION) == version).select("period").distinct().collect()
     return arrivals.where(is_among("period", {row.period + step for row in touched for step in (-1, 0, 1)}))
 
 
 def new_pairs(arrivals: DataFrame, version: int, work_folder: str) -> DataFrame:
     """The pairs of a removal and a review of which at least one first arrived in the batch ``version``."""
-    nearby, is_new = _within_reach(arrivals, version), F.min(VERSION) == version
+    nearby, is_new = within_reach(arrivals, version), F.min(VERSION) == version
     # A new removal looks for old and new reviews, and an old one only for new reviews.
     removals = reusable(
         nearby.where("crawl_id IS NOT NULL")
@@ -74,10 +79,10 @@ def new_pairs(arrivals: DataFrame, version: int, work_folder: str) -> DataFrame:
 def start(crawls: DataFrame, reviews: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Append each removal with each review of its app posted within a week of it, once both have arrived."""
     spark = crawls.sparkSession
-    arrivals, pairs = BatchLog(spark, f"{folder}/arrivals", f"{_PAIR_SCHEMA}, period bigint"), _pairs(spark, folder)
+    arrivals, pairs = arrival_log(spark, folder), _pairs(spark, folder)
 
     def apply(number: int, batch: DataFrame) -> None:
-        arrivals.append(number, batch)
+        arrivals.append(number, batch.hint("rebalance", "period").sortWithinPartitions("period", "app"))
         with temporary_folder(spark, "pairs") as work_folder:
             pairs.append(number, new_pairs(arrivals.read(), number, work_folder))
         arrivals.fold()

@@ -1,9 +1,9 @@
 """The streaming jobs under restarts, redeliveries and rows that arrive in any order."""
 
+import math
 from datetime import timedelta
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,24 +11,15 @@ from shelflens import queries
 from shelflens.sources.csv_files import read_csv_stream
 from shelflens.sources.feeds import read_feed_stream
 from shelflens.sources.schemas import RAW_LISTING
-from shelflens.sources.tables import table_path
 from shelflens.streaming import app_sentiment, catalogue_files, daily_genres, genre_metrics, negative_bursts, removals
 from shelflens.streaming.__main__ import main
 from shelflens.streaming.runtime import apply_updates, await_all
 from tests.awkward_store import CATALOGUE_HEADER, awkward_tables
-from tests.builders import as_arrow, as_table, at, crawl, feed_review, listing, write_store
-from tests.comparison import assert_matches_statement, assert_rows
+from tests.builders import as_table, at, crawl, deliver, feed_review, listing, write_store
+from tests.comparison import NAN, assert_matches_statement, assert_rows
 from tests.interruptions import stopped_at_commit
 
 
-def deliver(data_dir: Path, name: str, rows: list[dict]) -> str:
-    """Add a file with these rows to the folder of a table, and return the folder."""
-    folder = Path(table_path(str(data_dir), name))
-    folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(as_arrow(name, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
-    return str(folder)
-
-
 def forget_last_batches(output: Path) -> None:
     """Make every query look as if it had stopped after writing its last batch but before noting that."""
     for log in output.rglob("commits"):
@@ -125,7 +116,25 @@ def test_a_moved_or_removed_app_leaves_its_genres(spark, tmp_path):
     assert_rows(genres_after(*later), [("Cards", 1)])
 
 
-def test_a_pair_is_stored_once_whichever_side_comes_last(spark, tmp_path):
+def test_a_withdrawn_nan_or_huge_rating_leaves_no_trace(spark, tmp_path):
+    reviews = [feed_review(1, "Steady", at(), 0.1), feed_review(2, "Wild", at(), None)]
+    review_stream = read_feed_stream(spark, deliver(tmp_path, "review_feed", reviews), "review_feed")
+    deliver(tmp_path, "app_feed", [crawl(0, "Steady", at(), rating="4.1")])
+    for day, (rating, mean) in enumerate([("NaN", NAN), ("2e300", 1e300), ("1e999", math.inf), ("3.1", 3.6)], 1):
+        folder = deliver(tmp_path, "app_feed", [crawl(day, "Wild", at(days=day), rating=rating)])
+        crawl_stream = read_feed_stream(spark, folder, "app_feed")
+        await_all(genre_metrics.start(crawl_stream, review_stream, str(tmp_path / "out")))
+        assert_rows(genre_metrics.read(spark, str(tmp_path / "out")), [("Tools", 2, mean, 0.1)])
+
+
+def test_a_live_feed_thins_out_copies_before_the_shuffle(spark, tmp_path):
+    sizes, folder = [], deliver(tmp_path, "review_feed", [feed_review(1, "Alpha", at())] * 5000)
+    stream = read_feed_stream(spark, folder, "review_feed")
+    await_all(apply_updates(stream, lambda _, batch: sizes.append(batch.count()), str(tmp_path / "checkpoint"), None))
+    assert sizes == [1]
+
+
+def test_a_pair_is_stored_once_whichever_side_comes_last(spark, tmp_path, capsys):
     def pairs_after(crawls: list[dict], reviews: list[dict]):
         feeds = {"app_feed": crawls, "review_feed": reviews}
         streams = (read_feed_stream(spark, deliver(tmp_path, name, rows), name) for name, rows in feeds.items())
@@ -140,6 +149,9 @@ def test_a_pair_is_stored_once_whichever_side_comes_last(spark, tmp_path):
     assert_rows(pairs_after([first], [on_limit, waiting]), [(1, 0)])
     assert_rows(pairs_after([first, second], [on_limit, late, late, too_far]), [(1, 0), (2, 1), (1, 2)])
 
+    removals.within_reach(removals.arrival_log(spark, str(tmp_path / "output")).read(), 1).explain("formatted")
+    assert "PartitionFilters: [period" in capsys.readouterr().out
+
 
 def test_reviews_over_a_week_late_are_set_aside_once(spark, tmp_path):
     just_in_time = feed_review(1, "Alpha", at(days=1), received_at=at(days=8))
