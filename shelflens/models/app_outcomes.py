@@ -12,14 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflens.functions.listing import (
-    collect_pieces,
-    euro_price,
-    install_count,
-    long_form_date,
-    os_version,
-    size_in_megabytes,
-)
+from shelflens.functions.listing import euro_price, install_count, long_form_date, os_version, pieces, size_in_megabytes
 from shelflens.functions.numbers import clamp, digit_count, finite_number
 from shelflens.models.training import fit, is_held_out
 from shelflens.operators.cleaning import drop_incomplete
@@ -30,7 +23,7 @@ from shelflens.storage.folders import materialize
 HIT_INSTALLS = 1_000_000
 
 _TAG_FIELDS = ("category", "genres", "app_type", "content_rating")
-_HASHED_TAGS = 512
+_HASHED_TAGS = 2**14
 # An app's mean polarity is trusted like this many reviews of polarity 0 plus its own.
 _PRIOR_REVIEWS = 3
 
@@ -46,16 +39,19 @@ def _developer_choices() -> dict[str, Column]:
     }
 
 
+def _tags(field: str) -> Column:
+    """The pieces of a field, each behind the field's name, so that equal words of two fields differ."""
+    return F.transform(pieces(field), lambda piece: F.concat(F.lit(f"{field}="), piece))
+
+
 def _describe_apps(apps: DataFrame, measures: dict[str, Column], label: Column) -> DataFrame:
     """One row per app with its ``tags``, the aggregated ``measures`` and ``label``, and ``held_out``."""
+    listings = drop_incomplete(apps)
+    tags = listings.select("app", F.explode(F.concat(*map(_tags, _TAG_FIELDS))).alias("tag"))
     return (
-        drop_incomplete(apps)
-        .groupBy("app")
-        .agg(
-            F.concat(*map(collect_pieces, _TAG_FIELDS)).alias("tags"),
-            *(measure.alias(name) for name, measure in measures.items()),
-            label.cast("double").alias("label"),
-        )
+        listings.groupBy("app")
+        .agg(*(measure.alias(name) for name, measure in measures.items()), label.cast("double").alias("label"))
+        .join(tags.groupBy("app").agg(F.collect_set("tag").alias("tags")), "app")
         .withColumn("held_out", is_held_out())
     )
 
@@ -84,7 +80,8 @@ def impute_ratings(apps: DataFrame, reviews: DataFrame) -> DataFrame:
         _describe_apps(apps, measures, F.max(F.when(rating.between(1, 5), rating)))
         .join(polarity_per_app(reviews).withColumns(sentiment).select("app", *sentiment), "app", "left")
     )
-    predicted = _fit_and_predict(described, [*measures, *sentiment], LinearRegression(regParam=0.01), 3.0)
+    learner = LinearRegression(regParam=0.01, maxIter=30)
+    predicted = _fit_and_predict(described, [*measures, *sentiment], learner, 3.0)
     return predicted.select(
         "app",
         "held_out",

@@ -1,14 +1,14 @@
 """Sentiment labels and polarity scores learned from the review text alone.
 
-Both are linear models on the counts of the commonest terms. A stored model takes raw text, so
-``PipelineModel.load`` and one of the ``predict_`` functions are all that later scoring needs.
+Both are linear models on the counts of all terms, which are hashed and so need no vocabulary. A stored model
+takes raw text, so ``PipelineModel.load`` and one of the ``predict_`` functions are all that later scoring needs.
 """
 
 from datetime import datetime
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, Normalizer, RegexTokenizer
+from pyspark.ml.feature import HashingTF, Normalizer, RegexTokenizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,40 +19,23 @@ from shelflens.functions.times import moment
 from shelflens.models.training import fit
 from shelflens.reviews.scores import LABELS
 from shelflens.sources.tables import read_table
-from shelflens.storage.folders import cached, output_folder
+from shelflens.storage.folders import materialize, output_folder
 
 TRAINING_CUT = datetime(2024, 6, 1)
 
 # A term is a word, or a negation with the word after it, so that "not good" does not count as "good".
 _TERM_PATTERN = r"(?:not|no|never) +\p{L}+|\p{L}++(?:['’](?<=\p{L}n.)t +\p{L}+)?"
-_VOCABULARY_SIZE = 4000
-# A term has to occur in this share of the reviews, and in at least this many, to get a weight.
-_MIN_TERM_SHARE = 0.0005
-_MIN_TERM_REVIEWS = 3
-
-
-def _vocabulary(examples: DataFrame) -> list[str]:
-    """The terms that occur in the most reviews. If there are none, an unused one gives the learner a feature."""
-    terms = F.array_distinct(F.regexp_extract_all(F.lower("translated_review"), F.lit(_TERM_PATTERN), 0))
-    commonest = (
-        examples.select(F.explode(terms).alias("term"))
-        .groupBy("term")
-        .count()
-        .where(F.col("count") >= max(_MIN_TERM_REVIEWS, _MIN_TERM_SHARE * examples.count()))
-        .orderBy(F.desc("count"), "term")
-    )
-    return [row.term for row in commonest.take(_VOCABULARY_SIZE)] or [""]
+_HASHED_TERMS = 2**18
 
 
 def _fit_to_text(learner: Estimator, examples: DataFrame, default_label: float) -> PipelineModel:
     """Fit a learner to ``translated_review`` and ``label``; without examples it answers the default."""
-    with cached(examples.select("translated_review", "label")) as texts:
-        preparation = [
-            RegexTokenizer(inputCol="translated_review", outputCol="terms", pattern=_TERM_PATTERN, gaps=False),
-            CountVectorizerModel.from_vocabulary(_vocabulary(texts), "terms", "counts"),
-            Normalizer(inputCol="counts", outputCol="features"),
-        ]
-        return fit(preparation, learner, texts, default_label)
+    preparation = [
+        RegexTokenizer(inputCol="translated_review", outputCol="terms", pattern=_TERM_PATTERN, gaps=False),
+        HashingTF(inputCol="terms", outputCol="counts", numFeatures=_HASHED_TERMS),
+        Normalizer(inputCol="counts", outputCol="features"),
+    ]
+    return fit(preparation, learner, materialize(examples.select("translated_review", "label")), default_label)
 
 
 def _split(feed: DataFrame, label: Column, cut: datetime) -> tuple[DataFrame, DataFrame]:
@@ -76,8 +59,8 @@ def predict_labels(model: PipelineModel, reviews: DataFrame) -> DataFrame:
 
 
 def train_polarity_scorer(examples: DataFrame) -> PipelineModel:
-    """Fit a ridge regression to ``translated_review`` and ``label``, the polarity; it is solved in one pass."""
-    return _fit_to_text(LinearRegression(regParam=0.002, solver="normal"), examples, 0.0)
+    """Fit a ridge regression to ``translated_review`` and ``label``, the polarity."""
+    return _fit_to_text(LinearRegression(regParam=0.002, solver="l-bfgs", maxIter=20), examples, 0.0)
 
 
 def predict_polarities(model: PipelineModel, reviews: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from shelflens.sources.tables import read_table
 from shelflens.storage.folders import materialize
 
 _MEASURES = ("rating", "reviews", "installs")
-_CELLS_PER_DEVIATION = 32
+_ATTEMPTS = 5
 
 
 def _measure_apps(apps: DataFrame) -> DataFrame:
@@ -32,12 +32,26 @@ def _as_point(axes: Iterable[Column]) -> Column:
     return array_to_vector(F.array(*axes)).alias("features")
 
 
+def _fit_all_segments(points: DataFrame, segments: int, seed: int) -> KMeansModel:
+    """Fit k-means, and again from other seeds in the rare case that a centre has lost all its points.
+
+    A few far points can draw all the seeds of a step, so there are as many seeding steps as segments. No tolerance
+    ends the fit early, since a crowd of apps may be narrower than any fixed one.
+    """
+    learner = KMeans(k=segments, initSteps=segments, weightCol="count", predictionCol="segment", maxIter=50, tol=0.0)
+    possible = min(segments, points.count())
+    for attempt in range(_ATTEMPTS):
+        model = learner.setSeed(seed + attempt).fit(points)
+        if sum(size > 0 for size in model.summary.clusterSizes) >= possible:
+            break
+    return model
+
+
 def segment_apps(apps: DataFrame, segments: int = 8, seed: int = 1) -> DataFrame:
     """Each app's greatest rating, reviews and installs, with the number of its segment.
 
     The counts span many orders of magnitude, so their logarithms are used, and all three axes are
-    standardised to weigh the same. The apps in each cell of a fine grid are fitted as one weighted point, so
-    the many passes of k-means cost the same for any number of apps. Each app is then assigned exactly.
+    standardised to weigh the same. Apps with equal measures are fitted as one weighted point.
     """
     measured = materialize(_measure_apps(apps))
     axes = F.col("rating"), F.log1p("reviews"), F.log1p("installs")
@@ -46,11 +60,8 @@ def segment_apps(apps: DataFrame, segments: int = 8, seed: int = 1) -> DataFrame
     if not varying:
         return measured.withColumn("segment", F.lit(0))
 
-    cells = measured.groupBy(*(F.floor(axis * _CELLS_PER_DEVIATION) for axis in varying)).agg(
-        _as_point(map(F.avg, varying)), F.count("*").alias("count")
-    )
-    learner = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=100, tol=0.01, seed=seed)
-    model = learner.fit(materialize(cells.select("features", "count")))
+    points = materialize(measured.groupBy(*_MEASURES).count().select(_as_point(varying), "count"))
+    model = _fit_all_segments(points, segments, seed)
     return model.transform(measured.select("*", _as_point(varying))).drop("features")
 
 

@@ -4,121 +4,114 @@ Reviews are too short and too full of filler for LDA to separate their subjects,
 
 1. Subject words are found by their burstiness (Church and Gale, "Poisson Mixtures", 1995): a review that
    uses one tends to use it again, which is not so for filler and opinion words. No stop list is needed.
-2. Subject words that occur in the same reviews are grouped into topics. Spark counts how often they do in
-   one pass, into a matrix whose size is set by the vocabulary and not by the reviews.
+2. Subject words that follow each other in reviews far more often than by chance are linked, and each connected
+   group is a topic. Words and links are tables throughout, so the vocabulary may be of any size.
 """
 
-import numpy as np
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelflens.catalogue.listings import app_genre_sets
 from shelflens.functions.aggregates import pooled_mean
-from shelflens.functions.arrays import array_literal
 from shelflens.functions.text import has_text, words
-from shelflens.operators.skew import spread
+from shelflens.operators.components import connected_components
+from shelflens.operators.ranking import overall_position, slice_in_order, top_per_group
+from shelflens.operators.skew import lookup, spread
 from shelflens.reviews.scores import with_polarity
-from shelflens.sources.tables import empty_table, read_tables
+from shelflens.sources.tables import read_tables
 from shelflens.storage.folders import materialize
 
 _WORDS_SHOWN = 10
-_SCHEMA = (
-    "genre string, topic int, topic_words array<string>, review_count bigint, topic_share double, "
-    "average_polarity double"
-)
+# A word is linked to its closest partner, and to others whose tie has this part of the best tie of either.
+_RELATIVE_STRENGTH = 0.4
 
 
-def subject_words(documents: DataFrame, limit: int, min_burstiness: float = 2.0) -> list[str]:
-    """The commonest ``words`` that return within a review at least twice as often as by chance.
+def subject_words(documents: DataFrame, min_burstiness: float = 2.0) -> DataFrame:
+    """Each ``word``, with its ``uses``, that returns within a review at least twice as often as by chance.
 
-    A use is paired with only a few earlier ones, so a review that chants a word cannot make it a subject.
+    A review's returns are damped once they are many, so one that chants a word cannot make it a subject.
     """
-    same_as_earlier = [F.col("word").eqNullSafe(F.get("words", F.col("position") - back)) for back in (1, 2, 3)]
-    pairs = sum(same.cast("int") for same in same_as_earlier)
-    repeat = F.when(same_as_earlier[0], 2 * pairs / (F.size("words") - 1))
-    # For an inner explode Spark would add a filter on the array, and so split every text three times.
-    counted = materialize(
+    ends = "filter(sequence(1, size(words)), place -> NOT get(words, place - 1) <=> get(words, place)) AS ends"
+    per_review = (
         documents.select(F.sort_array("words").alias("words"))
-        .select("words", F.posexplode_outer("words").alias("position", "word"))
-        .groupBy("word")
-        .agg(F.count("word").alias("uses"), F.count(repeat).alias("repeats"), F.sum(repeat).alias("returns"))
+        .selectExpr("words", ends)
+        .select("words", "ends", F.posexplode_outer("ends").alias("run", "end"))
+        .selectExpr("get(words, end - 1) AS word", "end - coalesce(get(ends, run - 1), 0) AS uses", "size(words) AS n")
+    )
+    returns = F.expr("CASE WHEN uses > 1 THEN asinh(uses * (uses - 1D) / (n - 1)) END")
+    counted = materialize(
+        per_review.groupBy("word").agg(
+            F.sum("uses").alias("uses"), F.count(returns).alias("repeats"), F.sum(returns).alias("returns")
+        )
     )
     by_chance = F.pow("uses", 2) / counted.agg(F.sum("uses")).scalar()
-    bursty = counted.where((F.col("repeats") > 1) & (F.col("returns") >= min_burstiness * by_chance))
-    return [row.word for row in bursty.orderBy(F.desc("uses"), "word").limit(limit).collect()]
-
-
-def word_correlations(vectors: DataFrame) -> np.ndarray:
-    """Pearson's coefficients between the 0/1 entries of the sparse ``features``."""
-    rows = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors.select("features")))
-    together = rows.computeGramianMatrix().toArray() / vectors.count()
-    alone = together.diagonal()
-    deviation = np.sqrt(np.maximum(alone * (1 - alone), np.finfo(float).tiny))
-    return (together - np.outer(alone, alone)) / np.outer(deviation, deviation)
-
-
-def group_words(correlations: np.ndarray, min_correlation: float) -> list[list[int]]:
-    """Merge the two groups with the highest mean correlation while it is high enough; drop lone words."""
-    linkage = correlations.copy()
-    np.fill_diagonal(linkage, -np.inf)
-    groups = [[word] for word in range(len(linkage))]
-    while linkage.max() >= min_correlation:
-        kept, merged = sorted(np.unravel_index(linkage.argmax(), linkage.shape))
-        sizes = len(groups[kept]), len(groups[merged])
-        linkage[kept] = linkage[:, kept] = np.average(linkage[[kept, merged]], axis=0, weights=sizes)
-        linkage[merged] = linkage[:, merged] = -np.inf
-        groups[kept], groups[merged] = groups[kept] + groups[merged], []
-    return [sorted(group) for group in groups if len(group) > 1]
-
-
-def _mentions_per_app(vectors: DataFrame, topic_of_word: list[int | None]) -> DataFrame:
-    topics = array_literal(topic_of_word, "int")
-    mentioned = F.array_distinct(F.transform(F.unwrap_udt("features")["indices"], lambda word: topics[word]))
+    bursty = (F.col("repeats") > 1) & (F.col("returns") >= min_burstiness * by_chance)
+    return materialize(counted.where(bursty).select("word", "uses"))
+
+
+def _mentions(documents: DataFrame, subjects: DataFrame) -> DataFrame:
+    """Each review's distinct subject words, each with the one that the review brings up ``next``."""
+    uses = documents.select("review", "app", "polarity", F.posexplode(F.array_distinct("words")).alias("place", "word"))
+    following = F.lead("word").over(Window.partitionBy("review").orderBy("place"))
+    return materialize(lookup(uses, subjects, ["word"], "left_semi").withColumn("next", following))
+
+
+def _links(mentions: DataFrame, min_correlation: float) -> DataFrame:
+    """The edges between subject words that belong together."""
+    both_ways = mentions.where("next IS NOT NULL").selectExpr("stack(2, word, next, next, word) AS (word, partner)")
+    pairs = materialize(both_ways.groupBy("word", "partner").count())
+
+    def with_both_sides(rows: DataFrame, aggregate: str) -> DataFrame:
+        per_word = materialize(rows.groupBy("word").agg(F.expr(aggregate).alias("of_word")))
+        return lookup(lookup(rows, per_word, ["word"]), per_word.toDF("partner", "of_partner"), ["partner"])
+
+    margins = F.col("of_word") * F.col("of_partner")
+    strength = (F.col("count") - margins / pairs.agg(F.sum("count")).scalar()) / F.sqrt(margins)
+    ties = with_both_sides(pairs, "double(sum(count))").select("word", "partner", strength.alias("strength"))
     return (
-        vectors.withColumn("topic", F.explode(mentioned))
-        .where("topic IS NOT NULL")
-        .groupBy("app", "topic")
-        .agg(F.count("*").alias("reviews"), F.count("polarity").alias("scored"), F.sum("polarity").alias("total"))
+        with_both_sides(materialize(ties.where(F.col("strength") >= min_correlation)), "max(strength)")
+        .where(f"strength = of_word OR strength >= {_RELATIVE_STRENGTH} * greatest(of_word, of_partner)")
+        .selectExpr("greatest(word, partner) AS high", "least(word, partner) AS low")
     )
 
 
-def discover_topics(
-    apps: DataFrame, reviews: DataFrame, vocabulary_size: int = 1000, min_correlation: float = 0.04
-) -> DataFrame:
+def _described(members: DataFrame, subjects: DataFrame) -> DataFrame:
+    """Each ``component`` with its leading ``topic_words``, numbered as ``topic`` by the uses of the first."""
+    leading = top_per_group(members.join(subjects, "word"), ["component"], [F.desc("uses"), "word"], _WORDS_SHOWN)
+    shown = F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("topic_words")
+    topics = leading.groupBy("component").agg(shown, F.max("uses").alias("uses"))
+    ranked = slice_in_order(topics, [F.desc("uses"), "component"])
+    return ranked.select("component", overall_position(ranked).cast("int").alias("topic"), "topic_words")
+
+
+def discover_topics(apps: DataFrame, reviews: DataFrame, min_correlation: float = 0.04) -> DataFrame:
     """Per genre and topic: the topic's leading words, the reviews that touch it and their mean polarity.
 
     A review can touch several topics. ``topic_share`` is the topic's part in all that the genre's reviews
     touch, so a genre's shares add up to 1. The number of topics follows from the data.
     """
-    documents = with_polarity(spread(reviews.where(has_text("translated_review")))).select(
-        "app", "polarity", words("translated_review").alias("words")
+    texts = with_polarity(spread(reviews.where(has_text("translated_review"))))
+    review = F.monotonically_increasing_id().alias("review")
+    documents = materialize(texts.select(review, "app", "polarity", words("translated_review").alias("words")))
+    subjects = subject_words(documents)
+    mentions = _mentions(documents, subjects)
+    members = materialize(connected_components(_links(mentions, min_correlation)).toDF("word", "component"))
+    per_app = materialize(
+        lookup(mentions, members, ["word"])
+        .select("review", "app", "polarity", "component")
+        .distinct()
+        .groupBy("app", "component")
+        .agg(F.count("*").alias("reviews"), F.count("polarity").alias("scored"), F.sum("polarity").alias("total"))
     )
-    vocabulary = subject_words(documents, vocabulary_size)
-    if not vocabulary:
-        return empty_table(reviews.sparkSession, _SCHEMA)
-    vectoriser = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
-    vectors = materialize(vectoriser.transform(documents).drop("words"))
-    topics = group_words(word_correlations(vectors), min_correlation)
-
-    topic_of = {word: number for number, topic in enumerate(topics) for word in topic}
-    leading_words = [[vocabulary[word] for word in topic[:_WORDS_SHOWN]] for topic in topics]
-    return (
-        _mentions_per_app(vectors, [topic_of.get(word) for word in range(len(vocabulary))])
-        .join(app_genre_sets(apps), "app")
+    per_genre = materialize(
+        lookup(per_app, app_genre_sets(apps), ["app"])
         .withColumn("genre", F.explode("genres"))
-        .groupBy("genre", "topic")
+        .groupBy("genre", "component")
         .agg(F.sum("reviews").alias("review_count"), pooled_mean("total", "scored").alias("average_polarity"))
-        .select(
-            "genre",
-            "topic",
-            array_literal(leading_words, "array<string>")[F.col("topic")].alias("topic_words"),
-            "review_count",
-            (F.col("review_count") / F.sum("review_count").over(Window.partitionBy("genre"))).alias("topic_share"),
-            "average_polarity",
-        )
+    )
+    touches = per_genre.groupBy("genre").agg(F.sum("review_count").alias("touches"))
+    return lookup(lookup(per_genre, touches, ["genre"]), _described(members, subjects), ["component"]).selectExpr(
+        "genre", "topic", "topic_words", "review_count", "review_count / touches AS topic_share", "average_polarity"
     )
 
 

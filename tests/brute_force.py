@@ -2,6 +2,8 @@
 
 from collections.abc import Iterable, Mapping
 
+import numpy as np
+
 
 def merge_overlapping(groups: Iterable[Iterable]) -> list[set]:
     """The connected components of groups that link all their members."""
@@ -22,12 +24,17 @@ def edit_distance(first: str, second: str) -> int:
     return row[-1]
 
 
-def most_similar(traits: Mapping[object, Mapping[str, float]], count: int) -> list[tuple]:
-    """Item, place, neighbour, similarity and shared traits, by comparing all items; ties go to the earlier one."""
-    rows = []
-    for item, own in traits.items():
-        shared = {other: sorted(own.keys() & theirs.keys()) for other, theirs in traits.items() if other != item}
-        similarity = {other: sum(map(own.get, names)) / sum(own.values()) for other, names in shared.items() if names}
-        nearest = sorted(similarity, key=similarity.get, reverse=True)[:count]
-        rows += [(item, place, other, similarity[other], shared[other]) for place, other in enumerate(nearest, 1)]
-    return rows
+def most_similar(traits: Mapping[int, Mapping[object, float]], count: int) -> list[tuple]:
+    """Item, neighbour, cosine and place, by comparing all items; ties go to the smaller one."""
+    items, columns = sorted(traits), {name: column for column, name in enumerate(set().union(*traits.values()))}
+    vectors = np.zeros((len(items), len(columns)))
+    for vector, item in zip(vectors, items):
+        vector[[columns[name] for name in traits[item]]] = list(traits[item].values())
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = (vectors @ vectors.T * (1 - np.eye(len(items)))).round(12)
+    return [
+        (item, items[other], float(row[other]), place)
+        for item, row in zip(items, cosines)
+        for place, other in enumerate(np.argsort(-row, kind="stable")[:count], 1)
+        if row[other] > 0
+    ]

@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import date, timedelta
 from hashlib import md5
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflens import queries
-from shelflens.models import competitors, review_text
+from shelflens.models import review_text
 from shelflens.sources.tables import read_tables
 from tests.awkward_store import awkward_tables
 from tests.brute_force import most_similar
@@ -116,6 +117,16 @@ def test_polarity_scorer_on_later_reviews(spark, large_sample_dir, tmp_path):
     assert_rows(again.drop("translated_review"), rows_of(result.drop("known_polarity")))
 
 
+def test_the_rarest_of_many_terms_still_moves_a_prediction(spark):
+    # Made-up reviews: 4,913 neutral words that are all more frequent than the one word of praise.
+    neutral = [("".join(letters), 0.0) for letters in product("abcdefghijklmnopq", repeat=3)]
+    examples = as_frame(spark, "translated_review string, label double", neutral * 4 + [("zesty", 1.0)] * 3)
+    model = review_text.train_polarity_scorer(examples)
+    scored = review_text.predict_polarities(model, as_frame(spark, "translated_review string", [("zesty",), ("abc",)]))
+    polarity = dict(scored.collect())
+    assert polarity["zesty"] > 0.5 > 0.01 > abs(polarity["abc"])
+
+
 def test_imputed_ratings_beat_the_mean(spark, large_sample_dir):
     rated = queries.rating_imputation(spark, large_sample_dir).toPandas().dropna()
     unseen, mean = rated[rated.held_out], rated[~rated.held_out].known_rating.mean()
@@ -147,9 +158,12 @@ def test_the_forecast_beats_repeating_the_last_week(spark, large_sample_dir):
     assert 0 < error <= 0.9 * naive_error
 
 
-def test_segments_are_tight_and_settled(spark, large_sample_dir):
-    apps = queries.app_segments(spark, large_sample_dir).toPandas()
+@pytest.mark.parametrize("crowded", [False, True])
+def test_segments_are_tight_and_settled(spark, large_sample_dir, tmp_path, crowded):
+    crowds = [listing(f"App {votes}", reviews=str(votes)) for low in (10**4, 10**6) for votes in range(low, low + 100)]
+    apps = queries.app_segments(spark, write_store(tmp_path, apps=crowds) if crowded else large_sample_dir).toPandas()
     points = np.column_stack([apps.rating, np.log10(1 + apps.reviews), np.log10(1 + apps.installs)])
+    points = points[:, np.ptp(points, axis=0) > 0]
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(apps.segment) == set(range(8))
     means = np.array([points[apps.segment == segment].mean(axis=0) for segment in range(8)])
@@ -192,11 +206,40 @@ def test_topic_shares_add_up_in_every_genre(spark, sample_dir):
     np.testing.assert_allclose(topics.groupby("genre").topic_share.sum(), 1)
 
 
+def test_rare_subjects_in_a_large_vocabulary_are_topics_too(spark, tmp_path):
+    # Made-up reviews about 600 subjects of two words each; the last one is the rarest.
+    subjects = ["".join(letters) for letters in product("abcdefghi", repeat=3)][:600]
+    reviews = [review("Alpha", text=f"{word} {word}s {word} {word}s") for word in subjects * 3][:-1]
+    topics = queries.review_topics(spark, write_store(tmp_path, apps=[listing("Alpha")], app_reviews=reviews))
+    expected = [([word, f"{word}s"], 2 if word == subjects[-1] else 3) for word in subjects]
+    assert_rows(topics.select("topic_words", "review_count"), expected)
+
+
 def test_competitors_are_those_that_comparing_all_apps_finds(spark, sample_dir):
-    profiles = competitors.profile_apps(*read_tables(spark, sample_dir, "apps", "app_reviews"))
-    traits = {row.app: dict(row.traits) for row in profiles.orderBy(F.desc("votes"), "app").collect()}
-    found = competitors.find_competitors(profiles).select("app", "place", "similarity")
-    assert_rows(found, [(app, place, similarity) for app, place, _, similarity, _ in most_similar(traits, 5)])
+    held = select(
+        sample_dir,
+        """SELECT DISTINCT app, 'genre', trim(genre), 1 FROM app_genres WHERE trim(genre) <> ''
+        UNION ALL SELECT DISTINCT app, 'name', unnest(regexp_extract_all(lower(app), '\\p{L}+')), 1 FROM listings
+        UNION ALL SELECT app, 'reviews', word, count(*) FROM (
+            SELECT app, unnest(list_distinct(words)) AS word FROM stored_reviews
+            WHERE translated_review <> 'nan' AND app IN (SELECT app FROM listings)) GROUP BY ALL""",
+    )
+    held = pd.DataFrame(held, columns=["app", "kind", "value", "uses"])
+    raw = np.log1p(held.uses) * np.log1p(held.app.nunique() / held.groupby(["kind", "value"]).app.transform("size"))
+    held["weight"] = raw / np.sqrt((raw**2).groupby([held.app, held.kind]).transform("sum"))
+    traits = {app: dict(zip(zip(own.kind, own.value), own.weight)) for app, own in held.groupby("app")}
+    expected = {(app, place): cosine for app, _, cosine, place in most_similar(traits, 5)}
+
+    found = {(row.app, row.place): row.similarity for row in queries.app_competitors(spark, sample_dir).collect()}
+    shortfall = np.array([cosine - found[key] for key, cosine in expected.items()])
+    assert shortfall.min() > -1e-9 and np.mean(shortfall < 1e-9) >= 0.98
+
+
+def test_every_genre_and_name_word_counts_towards_a_competitor(spark, tmp_path):
+    apps = [listing("Photo Editor", genres="Art;Board;Zoo"), listing("Photo Editor Pro", genres="Cards;Dice;Zoo")]
+    found = queries.app_competitors(spark, write_store(tmp_path, apps=[*apps, listing("Lions", genres="E;F;G;Zoo")]))
+    ranked = found.where("app = 'Photo Editor'").select("place", "competitor")
+    assert_rows(ranked, [(1, "Photo Editor Pro"), (2, "Lions")])
 
 
 @pytest.mark.usefixtures("like_a_cluster")

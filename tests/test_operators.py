@@ -13,7 +13,7 @@ from shelflens import settings
 from shelflens.operators.components import connected_components
 from shelflens.operators.grid_join import grid_join
 from shelflens.operators.near_names import nearest_names
-from shelflens.operators.neighbours import nearest_by_traits
+from shelflens.operators.neighbours import nearest_by_cosine
 from shelflens.operators.ordered import OrderedGroups
 from shelflens.operators.quantiles import exact_quantiles
 from shelflens.operators.ranking import commonest, overall_position, slice_in_order, sort_evenly
@@ -175,15 +175,18 @@ def test_nearest_names_among_all_short_ones_and_some_long(spark):
     assert_rows(found.select("name", "candidate_count", "distance", "nearest"), expected)
 
 
-def test_nearest_by_traits_when_one_trait_is_nearly_everywhere(spark):
+def test_nearest_by_cosine_when_one_trait_is_nearly_everywhere(spark):
     random = Random(5)
     weights = {"common": 0.5} | {f"trait {number}": float(1 + number % 4) for number in range(12)}
     traits = {
         item: {name: weights[name] for name in ["common", *random.sample(sorted(weights), random.randint(0, 3))]}
         for item in range(150)
     }
-    traits |= {150: {}, 151: {"unique": 1.0}, 152: {"pair": 1.0}, 153: {"pair": 1.0}}
-    rows = [(item, sorted(own.items())) for item, own in traits.items()]
-    items = as_frame(spark, "item bigint, traits array<struct<name string, weight double>>", rows)
-    found = nearest_by_traits(items, count=3, max_traits=4)
-    assert_rows(found.select("item", "place", "neighbour", "similarity", "shared"), most_similar(traits, 3))
+    traits |= {151: {"unique": 1.0}, 152: {"pair": 1.0}, 153: {"pair": 1.0}}
+    rows = [(item, name, weight, name != "unique") for item, own in traits.items() for name, weight in own.items()]
+    held = as_frame(spark, "item int, trait string, weight double, shared boolean", rows)
+    expected = most_similar(traits, 3)
+    assert_rows(nearest_by_cosine(held, count=3), expected)
+    in_small_buckets = nearest_by_cosine(held, count=3, bucket_size=16).select("item", "similarity", "place")
+    right = set(rows_of(in_small_buckets)) & {(item, cosine, place) for item, _, cosine, place in expected}
+    assert len(right) >= 0.95 * len(expected)
