@@ -10,6 +10,9 @@ from shelflens.functions.numbers import digit_count
 from shelflens.operators.ordered import OrderedGroups
 from shelflens.sources.tables import read_table
 
+# What the store shows where it has no version to tell.
+_NO_VERSION = "NaN"
+
 
 def _contradictions(before: Column, now: Column) -> Column:
     """The names of what should never happen between two crawls. An unreadable value contradicts nothing."""
@@ -33,7 +36,7 @@ def find_contradictions(crawls: DataFrame) -> DataFrame:
         digit_count("reviews").alias("votes"),
         install_count("installs").alias("installs"),
         long_form_date("last_updated").alias("updated"),
-        F.col("current_ver").alias("version"),
+        F.nullif("current_ver", F.lit(_NO_VERSION)).alias("version"),
     )
     sightings = crawls.where(is_listed()).select("app", *CRAWL_ORDER, seen.alias("now"))
     timelines = OrderedGroups.of(sightings, ["app"], CRAWL_ORDER, counted_in=crawls.select("app"))

@@ -3,8 +3,8 @@ WITH compared AS (
         if(votes < lag(votes) OVER timeline, 'votes_fell', NULL),
         if(min_installs < lag(min_installs) OVER timeline, 'installs_fell', NULL),
         if(updated_at < lag(updated_at) OVER timeline, 'update_went_back', NULL),
-        if(current_ver <> lag(current_ver) OVER timeline AND updated_at = lag(updated_at) OVER timeline,
-            'version_without_update', NULL)
+        if(nullif(current_ver, 'NaN') <> nullif(lag(current_ver) OVER timeline, 'NaN')
+            AND updated_at = lag(updated_at) OVER timeline, 'version_without_update', NULL)
     ] AS checks
     FROM crawls
     WHERE complete AND NOT removed

@@ -1,5 +1,9 @@
-WITH months AS (
-    SELECT DISTINCT date_trunc('month', crawled_at)::DATE AS month, month + INTERVAL 1 MONTH AS month_end FROM app_feed
+WITH times AS (
+    SELECT crawled_at AS time FROM app_feed UNION ALL SELECT posted_at FROM review_feed
+), starts AS (
+    SELECT unnest(generate_series(date_trunc('month', min(time)), max(time), INTERVAL 1 MONTH)) AS start FROM times
+), months AS (
+    SELECT start::DATE AS month, start + INTERVAL 1 MONTH AS month_end FROM starts
 ), latest AS (
     SELECT * FROM months JOIN crawls ON crawled_at < month_end
     QUALIFY row_number() OVER (PARTITION BY month, app ORDER BY crawled_at DESC, crawl_id DESC) = 1

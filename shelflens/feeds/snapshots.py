@@ -45,8 +45,14 @@ def _app_states(crawls: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
+def _all_months(crawls: DataFrame, reviews: DataFrame) -> Column:
+    """Every month from the first to the last in which an app was crawled or a review posted."""
+    months = crawls.select(_month_of("crawled_at").alias("month")).union(reviews.select(_month_of("posted_at")))
+    return months.agg(F.expr("sequence(min(month), max(month), INTERVAL 1 MONTH)")).scalar()
+
+
 def measure_genres_by_month(crawls: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Per month with crawls and genre: the apps listed at its end, those reviewed by then, and their means.
+    """Per month and genre: the apps listed at its end, those reviewed by then, and their means.
 
     Each app has one vote and NaN is skipped. States with the same genre and validity are added up before
     they are repeated for each month, so an app that never changes costs one row.
@@ -64,7 +70,7 @@ def measure_genres_by_month(crawls: DataFrame, reviews: DataFrame) -> DataFrame:
         )
     )
     return (
-        totals.withColumn("months", crawls.agg(F.collect_set(_month_of("crawled_at"))).scalar())
+        totals.withColumn("months", _all_months(crawls, reviews))
         .withColumn("month", F.explode("months"))
         .where("since <= month AND (until IS NULL OR month < until)")
         .groupBy("month", "genre")

@@ -1,38 +1,52 @@
 """Whether a delivery's values look like the stored catalogue's, which shows faults that a correct header hides."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelflens.functions.listing import pieces
 from shelflens.operators.skew import lookup
 from shelflens.sources.deliveries import parse_records
 from shelflens.sources.schemas import LISTING_FIELDS
 from shelflens.sources.tables import read_tables
 from shelflens.storage.folders import materialize
 
-# The fields with few different values, whose distribution even a small delivery shows.
-WATCHED_FIELDS = ["category", "rating", "installs", "app_type", "price", "content_rating", "android_ver"]
+# The fields with so many different values that only the distribution of their shapes is the same in every delivery.
+SHAPED_FIELDS = ("app", "reviews", "app_size", "last_updated", "current_ver")
+
+
+def _compared_values(field: str) -> Column:
+    """What stands for a field's value: its shape, such as ``a 9, 9`` for a date, its single genres, or itself."""
+    if field in SHAPED_FIELDS:
+        return F.array(F.regexp_replace(F.regexp_replace(field, r"\p{L}+", "a"), "[0-9]+", "9"))
+    return F.coalesce(pieces(field), F.array(field)) if field == "genres" else F.array(field)
 
 
 def _count_cells(listings: DataFrame, by: list[str]) -> DataFrame:
-    """The count of each ``cell``: a field with one of its values, in a struct so that null joins like any other."""
-    values = listings.unpivot(by, WATCHED_FIELDS, "column_name", "value")
-    counted = values.groupBy(*by, "column_name", "value").count()
+    """The count of each ``cell``: a field with one of its values, in a struct so that null joins like any other.
+
+    A listing's vote is split evenly among its genres.
+    """
+    compared = listings.select(*by, *(_compared_values(field).alias(field) for field in LISTING_FIELDS))
+    values = compared.unpivot(by, list(LISTING_FIELDS), "column_name", "all")
+    values = values.withColumn("value", F.explode_outer("all"))
+    counted = values.groupBy(*by, "column_name", "value").agg(F.sum(1 / F.size("all")).alias("count"))
     return materialize(counted.select(*by, F.struct("column_name", "value").alias("cell"), "count"))
 
 
 def measure_drift(apps: DataFrame, records: DataFrame) -> DataFrame:
-    """Per file and watched field: how far its values are from those of all stored listings.
+    """Per file and field: how far its values are from those of all stored listings.
 
     ``distance`` is the total variation distance, from 0 for the same distribution to 1 for no value in
     common. ``unseen_share`` is the part of the file's records whose value no stored listing has.
     """
     delivered = _count_cells(records, ["file_name"])
-    sizes = delivered.groupBy("file_name").agg(F.expr(f"sum(count) DIV {len(WATCHED_FIELDS)} AS record_count"))
+    sizes = delivered.where("cell.column_name = 'app'").groupBy("file_name")
+    sizes = sizes.agg(F.sum("count").cast("long").alias("record_count"))
     stored = _count_cells(apps, []).withColumnRenamed("count", "stored_count")
     share = F.col("count") / F.col("record_count")
     stored_share = F.coalesce(F.try_divide("stored_count", apps.agg(F.count("*")).scalar()), F.lit(0.0))
     return (
-        lookup(lookup(delivered, stored, ["cell"], "left"), sizes, ["file_name"])
+        lookup(lookup(delivered, stored, ["cell"], "left"), sizes, ["file_name"], counted_in=delivered[["file_name"]])
         .groupBy("file_name", "cell.column_name", "record_count")
         .agg(
             F.sum(F.greatest(share - stored_share, F.lit(0.0))).alias("distance"),

@@ -93,6 +93,14 @@ def test_a_new_level_is_a_shift_but_ups_and_downs_are_not(spark):
     assert_rows(find_shifts(as_table(spark, "review_feed", feed)), expected)
 
 
+def test_months_without_a_crawl_are_measured_too(spark):
+    crawls = as_table(spark, "app_feed", [crawl(1, "Alpha", at(days=0)), crawl(2, "Alpha", at(days=70))])
+    posted = [feed_review(1, "Alpha", at(days=40), 1.0), feed_review(2, "Alpha", at(days=99), 0.0)]
+    reviews = as_table(spark, "review_feed", posted)
+    by_month = measure_genres_by_month(crawls, reviews).select("month", "average_sentiment_polarity")
+    assert_rows(by_month, [(date(2024, month, 1), mean) for month, mean in enumerate([None, 1.0, 1.0, 0.5], 1)])
+
+
 def test_a_listing_holds_for_the_months_until_its_next_crawl(spark):
     crawls = [
         crawl(1, "Alpha", at(days=0), rating="4.0"),

@@ -1,6 +1,9 @@
 """The audits of names, deliveries and crawls, on made-up rows whose answers are worked out by hand."""
 
+from itertools import combinations
+
 from shelflens import queries
+from shelflens.sources.schemas import LISTING_FIELDS
 from tests.builders import archived_lines, at, crawl, feed_review, listing, review, write_store
 from tests.comparison import assert_rows, rows_of
 
@@ -76,3 +79,19 @@ def test_a_crawl_is_compared_with_the_previous_complete_one(spark, tmp_path):
         (4, "Alpha", at(days=3), 3, ["installs_fell", "update_went_back"]),
     ]
     assert_rows(queries.contradictory_crawls(spark, write_store(tmp_path, app_feed=crawls * 2)), expected)
+
+
+def test_a_placeholder_for_the_version_contradicts_nothing(spark, tmp_path):
+    crawls = [crawl(day, "Alpha", at(days=day), current_ver=shown) for day, shown in enumerate(["1.0", "NaN", "1.0"])]
+    assert_rows(queries.contradictory_crawls(spark, write_store(tmp_path, app_feed=crawls)), [])
+
+
+def test_a_swap_of_any_two_fields_shows_as_drift(spark, tmp_path):
+    usual = listing("Photo Editor")
+    swaps = {f"{one} {other}": {one: usual[other], other: usual[one]} for one, other in combinations(LISTING_FIELDS, 2)}
+    renewed = listing("Card Game", reviews="7", app_size="3M", last_updated="May 19, 2024", current_ver="12.5")
+    files = {name: as_lines(usual | swap) for name, swap in swaps.items()} | {"new values": as_lines(renewed)}
+    store = write_store(tmp_path, apps=[usual], app_csv_lines=archived_lines(files))
+    drifted = queries.catalogue_delivery_drift(spark, store).where("distance > 0").collect()
+    assert {row.file_name for row in drifted} == swaps.keys()
+    assert all(row.column_name in swaps[row.file_name] for row in drifted)
