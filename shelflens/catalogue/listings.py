@@ -7,7 +7,7 @@ its name, which compares exactly, and it may be listed many times.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelflens.functions.listing import collect_pieces, first_piece, pieces
+from shelflens.functions.listing import first_piece, pieces
 from shelflens.operators.cleaning import drop_incomplete
 
 # The rating from which an app counts among the best.
@@ -19,11 +19,15 @@ def by_main_category(apps: DataFrame) -> DataFrame:
     return drop_incomplete(apps).withColumn("category", first_piece("category"))
 
 
+def _genre_entries(apps: DataFrame) -> DataFrame:
+    return drop_incomplete(apps).select("app", F.explode(pieces("genres")).alias("genre"))
+
+
 def app_genres(apps: DataFrame) -> DataFrame:
     """One row per ``app`` and ``genre`` that any of its complete listings names."""
-    return drop_incomplete(apps).select("app", F.explode(pieces("genres")).alias("genre")).distinct()
+    return _genre_entries(apps).distinct()
 
 
 def app_genre_sets(apps: DataFrame) -> DataFrame:
     """One row per ``app``, with the sorted distinct ``genres`` of its complete listings."""
-    return drop_incomplete(apps).groupBy("app").agg(collect_pieces("genres").alias("genres"))
+    return _genre_entries(apps).groupBy("app").agg(F.sort_array(F.collect_set("genre")).alias("genres"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflens.functions.listing import collect_pieces
+from shelflens.functions.listing import pieces
 from shelflens.functions.numbers import finite_number
 from shelflens.operators.cleaning import drop_incomplete
 from shelflens.operators.skew import lookup
@@ -22,8 +22,9 @@ def enrich_reviews(apps: DataFrame, reviews: DataFrame) -> DataFrame:
     """
     listed = (
         drop_incomplete(apps)
+        .withColumn("genre", F.explode(pieces("genres")))
         .groupBy("app")
-        .agg(collect_pieces("genres").alias("genres"), F.max(finite_number("rating")).alias("rating"))
+        .agg(F.sort_array(F.collect_set("genre")).alias("genres"), F.max(finite_number("rating")).alias("rating"))
     )
     reviewed = polarity_per_app(reviews).selectExpr("app", "average_polarity AS app_polarity")
     own = with_polarity(reviews).select("app", "translated_review", "sentiment", "polarity")

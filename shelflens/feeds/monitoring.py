@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shelflens.feeds.events import dated_scores, each_review_once
 from shelflens.functions.times import duration
-from shelflens.operators.ranking import top_per_group
 from shelflens.sources.tables import read_table
 
 DELAY_LIMITS = {"hour": timedelta(hours=1), "day": timedelta(days=1), "week": timedelta(weeks=1)}
@@ -53,14 +52,16 @@ def measure_lateness(feed: DataFrame) -> DataFrame:
 def sample_reviews(feed: DataFrame, per_app: int = 20, seed: int = 0) -> DataFrame:
     """Up to ``per_app`` reviews with text from each app, with the number of reviews that each stands for.
 
-    The draw is a hash of the id, so it is uniform and does not depend on row order or redeliveries.
+    The draw is a hash of the id, so it is uniform and does not depend on row order or redeliveries. Each
+    task passes on only its leading reviews of each app, and redeliveries are removed from those few.
     """
     candidates = feed.dropna(subset=["app", "translated_review"])
-    reviews = each_review_once(candidates, "app", "translated_review", "sentiment")
-    drawn = top_per_group(reviews, ["app"], [F.xxhash64("review_id", F.lit(seed)), "review_id"], per_app)
+    draw = Window.partitionBy("app").orderBy(F.xxhash64("review_id", F.lit(seed)), "review_id")
+    leading = candidates.withColumn("place", F.dense_rank().over(draw)).where(F.col("place") <= per_app)
+    drawn = each_review_once(leading, "app", "translated_review", "sentiment")
     sizes = each_review_once(candidates, "app").groupBy("app").count()
     weight = F.greatest(F.col("count") / per_app, F.lit(1.0))
-    return drawn.join(sizes, "app").select(*reviews.columns, weight.alias("weight"))
+    return drawn.join(sizes, "app").select(*drawn.columns, weight.alias("weight"))
 
 
 def rolling_app_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,14 +24,6 @@ def pieces(text: Column | str) -> Column:
     return F.split(text, LIST_SEPARATOR)
 
 
-def collect_pieces(text: Column | str) -> Column:
-    """Aggregate: the sorted distinct pieces of all ``;`` lists in a group.
-
-    Only distinct lists are held, so the buffer is bounded by the store's vocabulary, not by the rows.
-    """
-    return F.sort_array(F.array_distinct(pieces(F.array_join(F.collect_set(text), LIST_SEPARATOR))))
-
-
 def first_piece(text: Column | str) -> Column:
     """The first entry of a ``;`` list."""
     return F.substring_index(text, LIST_SEPARATOR, 1)

@@ -9,13 +9,14 @@ from shelflens.operators.ordered import OrderedGroups
 from shelflens.operators.skew import reusable
 
 
-def cumulate(histogram: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+def cumulate(histogram: DataFrame, by: Sequence[str], value: str, few_values: bool = False) -> DataFrame:
     """Locate each row of a histogram, which has a ``count`` per group and value, within its group.
 
     Adds ``count_below`` and ``count_above``, the counts of all smaller and greater values, and ``group_count``.
+    A histogram that is known to have ``few_values`` per group, such as fixed bins, is not searched for large groups.
     """
     count = F.col("count")
-    groups = OrderedGroups.of(reusable(histogram), by, [value])
+    groups = OrderedGroups(by, [value], histogram) if few_values else OrderedGroups.of(reusable(histogram), by, [value])
     located = groups.with_total_before(count_below=count).reversed().with_total_before(count_above=count).rows()
     return located.withColumn("group_count", F.expr("count_below + count + count_above"))
 

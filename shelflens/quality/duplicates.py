@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelflens.functions.aggregates import varies
 from shelflens.functions.arrays import names_where
-from shelflens.functions.listing import collect_pieces
+from shelflens.functions.listing import pieces
 from shelflens.functions.numbers import digit_count
 from shelflens.operators.cleaning import drop_incomplete
 from shelflens.operators.skew import aggregate_per_key
@@ -35,11 +35,12 @@ def collapse_listings(apps: DataFrame) -> DataFrame:
     fewer_reviews = F.coalesce(-digit_count("reviews"), F.lit(1))
     collapsed = (
         drop_incomplete(apps)
+        .select("*", F.posexplode(pieces("category")).alias("place", "piece"))
         .groupBy("app")
         .agg(
-            collect_pieces("category").alias("categories"),
+            F.sort_array(F.collect_set("piece")).alias("categories"),
             F.min(F.struct(fewer_reviews, *LISTING_DETAILS)).alias("winner"),
-            F.count("*").alias("listing_count"),
+            F.count_if(F.col("place") == 0).alias("listing_count"),
         )
     )
     kept = [f"winner.{name}" for name in LISTING_DETAILS if name != "category"]

@@ -34,8 +34,12 @@ def profile_sentiment(reviews: DataFrame) -> DataFrame:
 
 
 def average_without_repeats(reviews: DataFrame) -> DataFrame:
-    """Per app: count and mean polarity of its scored reviews, with and without rows that repeat as a whole."""
-    different = scored_reviews(reviews).where("app IS NOT NULL").groupBy(*REVIEW_FIELDS).count()
+    """Per app: count and mean polarity of its scored reviews, with and without rows that repeat as a whole.
+
+    Texts are told apart by their SHA-256, so they need not be shuffled.
+    """
+    digested = reviews.withColumn("translated_review", F.unhex(F.sha2("translated_review", 256)))
+    different = scored_reviews(digested).where("app IS NOT NULL").groupBy(*REVIEW_FIELDS).count()
     return (
         with_polarity(different)
         .groupBy("app")

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from shelflens.catalogue.listings import app_genre_sets, by_main_category
 from shelflens.functions.aggregates import pooled_mean, weighted_mean
-from shelflens.functions.listing import LIST_SEPARATOR, collect_pieces, pieces
+from shelflens.functions.listing import LIST_SEPARATOR, pieces
 from shelflens.functions.numbers import clamp, digit_count, finite_number, is_among
 from shelflens.operators.cleaning import drop_incomplete
 from shelflens.operators.quantiles import cumulate, decides, exact_quantiles
 from shelflens.operators.skew import lookup
-from shelflens.reviews.scores import polarity_per_app, scored_reviews
+from shelflens.reviews.scores import polarity_per_app, with_polarity
 from shelflens.sources.tables import read_tables
 from shelflens.storage.folders import materialize
 
@@ -28,7 +28,11 @@ def weigh_genres(apps: DataFrame, reviews: DataFrame) -> DataFrame:
     """
     typed = drop_incomplete(apps).withColumns({"votes": digit_count("reviews"), "rating": finite_number("rating")})
     rated = F.when(F.expr("votes IS NOT NULL AND rating IS NOT NULL"), F.struct("votes", "rating"))
-    per_app = typed.groupBy("app").agg(collect_pieces("genres").alias("genres"), F.max(rated).alias("listing"))
+    per_app = (
+        typed.withColumn("genre", F.explode(pieces("genres")))
+        .groupBy("app")
+        .agg(F.collect_set("genre").alias("genres"), F.max(rated).alias("listing"))
+    )
     return (
         per_app.join(polarity_per_app(reviews), "app", "left")
         .withColumn("genre", F.explode("genres"))
@@ -47,22 +51,22 @@ def _located_bins(binned: DataFrame) -> DataFrame:
     """Each genre's count per bin, and whether the bin is ``deciding`` for one of the quartiles."""
     histogram = (
         binned.groupBy("genres", "bin")
-        .count()
+        .agg(F.sum("count").alias("count"))
         .withColumn("genre", F.explode(pieces("genres")))
         .groupBy("genre", "bin")
         .agg(F.sum("count").alias("count"))
     )
-    located = cumulate(histogram, ["genre"], "bin")
+    located = cumulate(histogram, ["genre"], "bin", few_values=True)
     return located.select("genre", "bin", "count", decides(QUARTILES.values()).alias("deciding"))
 
 
 def _values_inside(bins: DataFrame, binned: DataFrame) -> DataFrame:
     """The count of each single polarity in the given bins of the given genres."""
     starts = [row.bin for row in bins.select("bin").distinct().collect()]
-    values = binned.where(is_among("bin", starts)).groupBy("genres", "bin", "polarity").count()
     return (
-        lookup(values, bins.select("genre", "bin"), ["bin"])
-        .where(F.array_contains(pieces("genres"), F.col("genre")))
+        binned.where(is_among("bin", starts))
+        .withColumn("genre", F.explode(pieces("genres")))
+        .join(bins, ["genre", "bin"], "left_semi")
         .groupBy("genre", "polarity")
         .agg(F.sum("count").alias("count"))
     )
@@ -75,9 +79,10 @@ def polarity_quartiles(apps: DataFrame, reviews: DataFrame) -> DataFrame:
     are single values told apart, so most reviews are neither sorted nor copied for each genre of their app.
     """
     genre_lists = app_genre_sets(apps).withColumn("genres", F.array_join("genres", LIST_SEPARATOR))
-    scores = lookup(scored_reviews(reviews).select("app", "polarity"), genre_lists, ["app"])
+    counted = with_polarity(reviews).groupBy("app", "polarity").agg(F.count("polarity").alias("count"))
+    scores = lookup(counted.where("count > 0"), genre_lists, ["app"], counted_in=reviews.select("app"))
     bin_number = F.floor(clamp("polarity", -1, 1) * _BINS_PER_UNIT)
-    binned = materialize(scores.select("genres", bin_number.alias("bin"), "polarity"))
+    binned = materialize(scores.select("genres", bin_number.alias("bin"), "polarity", "count"))
 
     bins = materialize(_located_bins(binned))
     whole_bins = bins.where("NOT deciding").select("genre", F.col("bin") / _BINS_PER_UNIT, "count")

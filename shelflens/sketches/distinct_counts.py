@@ -14,9 +14,16 @@ from shelflens.storage.sinks import write_parquet
 _REGISTER_BITS = 14
 
 
-def _sketch(text: str) -> Column:
-    """Aggregate a text column into a sketch. It is hashed first, since the sketch skips empty texts."""
-    return F.hll_sketch_agg(F.xxhash64(text), _REGISTER_BITS)
+def _hashed(text: str) -> Column:
+    """The ``hash`` of a text, to be sketched in its place: a sketch would skip the empty text.
+
+    The explode keeps Spark from moving the hashing into the aggregate, which may have to sort all that it is given.
+    """
+    return F.explode(F.array(F.xxhash64(text))).alias("hash")
+
+
+def _sketch() -> Column:
+    return F.hll_sketch_agg("hash", _REGISTER_BITS)
 
 
 def _estimate(sketches: str) -> Column:
@@ -31,8 +38,9 @@ def estimate_genre_variety(apps: DataFrame, reviews: DataFrame) -> DataFrame:
     """
     per_app = (
         reviews.where(has_text("translated_review"))
+        .select("app", _hashed("translated_review"))
         .groupBy("app")
-        .agg(F.count("*").alias("reviews"), _sketch("translated_review").alias("texts"))
+        .agg(F.count("*").alias("reviews"), _sketch().alias("texts"))
     )
     return (
         per_app.join(app_genre_sets(apps), "app")
@@ -49,7 +57,8 @@ def estimate_genre_variety(apps: DataFrame, reviews: DataFrame) -> DataFrame:
 def summarise_days(feed: DataFrame) -> DataFrame:
     """Per posting day: the number of reviews and a sketch of their ``apps``."""
     reviews = each_review_once(feed, "app", F.to_date("posted_at").alias("posted_day")).dropna()
-    return reviews.groupBy("posted_day").agg(F.count("*").alias("review_count"), _sketch("app").alias("apps"))
+    hashes = reviews.select("posted_day", _hashed("app"))
+    return hashes.groupBy("posted_day").agg(F.count("*").alias("review_count"), _sketch().alias("apps"))
 
 
 def estimate_periods(summaries: DataFrame) -> DataFrame:

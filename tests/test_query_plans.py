@@ -58,7 +58,13 @@ def test_review_texts_are_not_read_for_scores(spark, awkward_dir, plan_of, query
     [queries.top_apps_per_genre, queries.extreme_reviews_per_app, queries.review_sample_per_app, queries.trending_apps],
 )
 def test_leading_rows_are_picked_before_the_shuffle(spark, awkward_dir, plan_of, query):
-    assert re.search(r"row_number\(\), \d+, Partial", plan_of(query(spark, awkward_dir)))
+    assert re.search(r"(row_number|dense_rank)\(.*\), \d+, Partial", plan_of(query(spark, awkward_dir)))
+
+
+def test_the_sample_is_drawn_before_any_text_is_shuffled(spark, awkward_dir, plan_of):
+    plan = plan_of(queries.review_sample_per_app(spark, awkward_dir))
+    steps = re.findall(r"\) (Exchange|WindowGroupLimit)\n.*translated", plan)
+    assert steps == ["WindowGroupLimit", "Exchange", "WindowGroupLimit"]
 
 
 def test_the_label_filter_reaches_the_scan(spark, awkward_dir, plan_of):
@@ -69,4 +75,5 @@ def test_the_label_filter_reaches_the_scan(spark, awkward_dir, plan_of):
 def test_the_best_apps_are_filtered_before_their_one_shuffle(spark, tmp_path, plan_of):
     (tmp_path / "catalogue.csv").write_text(CATALOGUE_HEADER)
     plan = plan_of(best_first(read_csv(spark, str(tmp_path), RATED_LISTING)))
-    assert re.findall(r"\) (Filter|Exchange)", plan) == ["Filter", "Exchange"]
+    assert re.findall(r"\) (Filter|Exchange)", plan)[-2:] == ["Filter", "Exchange"]
+    assert plan.count(") Exchange") == plan.count("regexp_extract_all") == 1
