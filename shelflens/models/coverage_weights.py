@@ -2,18 +2,16 @@
 
 Raking scales the weights so that they add up to the catalogue's count for each category, then for each
 type, then for each install band, and repeats this. Listings that agree in all three share a weight, so the
-catalogue is first reduced to one cell per combination.
+catalogue is first reduced to one cell per combination. A cell's weight is the product of one factor for each of
+its three values, so the cells stay as they are and only the tables of those factors change.
 """
 
-from itertools import product
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflens.catalogue.listings import by_main_category
-from shelflens.operators.skew import lookup
 from shelflens.sources.tables import read_tables
 from shelflens.storage.folders import materialize
 
@@ -33,35 +31,34 @@ def count_cells(apps: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
-def _rake_in_memory(cells: DataFrame, sweeps: int) -> DataFrame:
-    table = cells.toArrow()
-    listed, reviewed = (table[name].to_numpy() for name in ("listing_count", "reviewed_count"))
-    margins = [table[name].combine_chunks().dictionary_encode().indices.to_numpy() for name in MARGINS]
-    weights = np.ones(len(table))
-    for _, values in product(range(sweeps), margins):
-        target, current = (np.bincount(values, counts)[values] for counts in (listed, weights * reviewed))
-        weights *= np.divide(target, current, out=np.ones(len(table)), where=reviewed > 0)
-    return cells.sparkSession.createDataFrame(table.append_column("weight", pa.array(weights)))
+def _weighted(cells: DataFrame, factors: dict[str, DataFrame]) -> DataFrame:
+    """The cells with the product of their factors on the given margins as ``weight``."""
+    for margin, table in factors.items():
+        cells = cells.join(table.toDF(margin, f"{margin}_factor"), margin)
+    return cells.selectExpr("*", " * ".join(["1D", *(f"{margin}_factor" for margin in factors)]) + " AS weight")
 
 
-def _rake_on_cluster(cells: DataFrame, sweeps: int) -> DataFrame:
-    weighted = cells.withColumn("weight", F.lit(1.0))
-    factor = F.expr("coalesce(try_divide(sum(listing_count), sum(weight * reviewed_count)), 1) AS factor")
-    for _, margin in product(range(sweeps), MARGINS):
-        scaled = lookup(weighted, weighted.groupBy(margin).agg(factor), [margin])
-        weighted = materialize(scaled.selectExpr(*cells.columns, "weight * factor AS weight"))
-    return weighted
+def _sweep(cells: DataFrame, factors: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Adjust each margin in turn, so that its values reach their targets given the factors of the other two."""
+    for margin in MARGINS:
+        others = {other: table for other, table in factors.items() if other != margin}
+        factor = F.expr(f"max({margin}_target) / sum(weight * reviewed_count) AS factor")
+        factors = others | {margin: _weighted(cells, others).groupBy(F.col(margin).alias("value")).agg(factor)}
+    labelled = (table.withColumn("margin", F.lit(margin)) for margin, table in factors.items())
+    stored = materialize(reduce(DataFrame.union, labelled))
+    return {margin: stored.where(F.col("margin") == margin).drop("margin") for margin in MARGINS}
 
 
-def rake(cells: DataFrame, sweeps: int = 20, max_cells_in_memory: int = 100_000) -> DataFrame:
-    """The cells that have reviewed listings, with the ``weight`` of each of those listings.
-
-    There are normally a few thousand cells at any catalogue size, and 60 small adjustments of them are
-    not worth 60 Spark jobs. Should dirty values make them too many, they are raked on the cluster.
-    """
+def rake(cells: DataFrame, sweeps: int = 20) -> DataFrame:
+    """The cells that have reviewed listings, with the ``weight`` of each of those listings."""
     cells = materialize(cells)
-    method = _rake_in_memory if cells.count() <= max_cells_in_memory else _rake_on_cluster
-    return method(cells, sweeps).where("reviewed_count > 0")
+    reviewed = cells.where("reviewed_count > 0")
+    for margin in MARGINS:
+        reviewed = reviewed.join(cells.groupBy(margin).agg(F.sum("listing_count").alias(f"{margin}_target")), margin)
+    reviewed, factors = materialize(reviewed), {}
+    for _ in range(sweeps):
+        factors = _sweep(reviewed, factors)
+    return _weighted(reviewed, factors).select(*cells.columns, "weight")
 
 
 def review_coverage_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,21 +16,28 @@ from shelflens.feeds.events import dated_scores
 from shelflens.sources.tables import read_table
 from shelflens.storage.folders import materialize
 
+_STEPS_PER_UNKNOWN = 4
+
 
 def _conjugate_gradients(
     multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray, tolerance: float
 ) -> np.ndarray:
-    """Solve a positive definite system, preconditioned by its diagonal, until the residual is within tolerance."""
+    """Solve a positive definite system, preconditioned by its diagonal, until the residual is within tolerance.
+
+    Without rounding this takes at most one step per unknown, so needing several times as many is an error.
+    """
     solution, residual = np.zeros_like(target), target
     direction = residual / diagonal
     progress = residual @ direction
-    while np.linalg.norm(residual) > tolerance:
+    for _ in range(_STEPS_PER_UNKNOWN * len(target) + 1):
+        if np.linalg.norm(residual) <= tolerance:
+            return solution
         image = multiply(direction)
         step = progress / (direction @ image)
         solution, residual = solution + step * direction, residual - step * image
         previous, progress = progress, residual @ (residual / diagonal)
         direction = residual / diagonal + progress / previous * direction
-    return solution
+    raise ArithmeticError(f"the week effects do not converge: the residual is still {np.linalg.norm(residual):.3g}")
 
 
 def adjust_for_app_mix(feed: DataFrame, tolerance: float = 1e-5) -> DataFrame:
