@@ -29,14 +29,20 @@ EXPECTED_HEADER = [
 ]
 
 
-def _with_header(per_file: DataFrame, lines: DataFrame) -> DataFrame:
+def with_header(per_file: DataFrame, lines: DataFrame) -> DataFrame:
     """Add the fields of each file's ``header``; null for a file without one."""
     headers = lines.where(F.col("line_no") == HEADER_LINE).groupBy("file_name")
     return per_file.join(headers.agg(field_values(F.min("line_text")).alias("header")), "file_name", "left")
 
 
-def _header_status(header: str) -> Column:
-    names = F.transform(header, lambda name: F.translate(name, f"{ascii_uppercase} _", ascii_lowercase))
+def header_names(header: str) -> Column:
+    """The fields of a header in the form of :data:`EXPECTED_HEADER`."""
+    return F.transform(header, lambda name: F.translate(name, f"{ascii_uppercase} _", ascii_lowercase))
+
+
+def header_status(header: str) -> Column:
+    """Whether a header is a "match" for the expected one, has its names "reordered", or is "different"."""
+    names = header_names(header)
     return (
         F.when(names == F.lit(EXPECTED_HEADER), "match")
         .when(F.sort_array(names) == F.lit(sorted(EXPECTED_HEADER)), "reordered")
@@ -52,8 +58,8 @@ def check_catalogue_files(lines: DataFrame) -> DataFrame:
         F.count_if(~is_record() & (F.col("line_no") != HEADER_LINE)).alias("blank_count"),
         F.count_if(is_record() & wrong_width).alias("wrong_width_count"),
     )
-    return _with_header(counts, lines).select(
-        "file_name", _header_status("header").alias("header_status"), *counts.columns[1:]
+    return with_header(counts, lines).select(
+        "file_name", header_status("header").alias("header_status"), *counts.columns[1:]
     )
 
 
@@ -75,7 +81,7 @@ def infer_field_types(lines: DataFrame, width: int) -> DataFrame:
         .when(F.col("all_integers"), "integer")
         .otherwise("double")
     )
-    return _with_header(counts, lines).select(
+    return with_header(counts, lines).select(
         "file_name",
         "field_no",
         F.get("header", F.col("field_no") - 1).alias("column_name"),

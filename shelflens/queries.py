@@ -51,6 +51,7 @@ from shelflens.quality.reconciliation import orphan_review_matches, reconciled_a
 from shelflens.quality.repair import repaired_catalogue
 from shelflens.quality.spellings import spelling_variants
 from shelflens.quality.validation import catalogue_validation
+from shelflens.reviews.bootstrap import genre_sentiment_bootstrap
 from shelflens.reviews.per_app import (
     app_sentiment_profile,
     best_apps_with_bad_reviews,
@@ -71,6 +72,9 @@ from shelflens.streaming.genre_metrics import stream_genre_metrics
 from shelflens.streaming.negative_bursts import stream_negative_bursts
 from shelflens.streaming.removals import stream_reviews_around_removal
 from shelflens.streaming.review_archive import stream_review_archive
+from shelflens.warehouse.maintenance import review_store_maintenance
+from shelflens.warehouse.publishing import gated_catalogue_publish
+from shelflens.warehouse.star_schema import review_warehouse_load
 
 __all__ = [
     "average_sentiment_report",
@@ -123,9 +127,13 @@ __all__ = [
     "copied_review_rings",
     "shrunk_app_sentiment",
     "genre_sentiment_influence",
+    "genre_sentiment_bootstrap",
     "enriched_reviews_export",
     "genre_partitioned_export",
     "delimited_review_export",
+    "gated_catalogue_publish",
+    "review_warehouse_load",
+    "review_store_maintenance",
     "catalogue_upsert",
     "listing_history",
     "incremental_sentiment_merge",

@@ -52,6 +52,14 @@ CSV_LINE = StructType(
     ]
 )
 
+RECEIPT = StructType(
+    [
+        StructField("receipt_id", LongType()),
+        StructField("file_name", StringType()),
+        StructField("received_at", TimestampNTZType()),
+    ]
+)
+
 CRAWL = StructType(
     [
         StructField("crawl_id", LongType()),
@@ -76,6 +84,7 @@ TABLES = {
     "app_reviews": RAW_REVIEW,
     "app_csv_lines": CSV_LINE,
     "review_csv_lines": CSV_LINE,
+    "csv_receipts": RECEIPT,
     "app_feed": CRAWL,
     "review_feed": FEED_REVIEW,
 }

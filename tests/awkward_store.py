@@ -93,7 +93,7 @@ def _review(random: Random) -> dict:
 
 
 def _csv_field(random: Random, value: str | None) -> str:
-    text = (value or "").replace("\r", " ").replace("\n", " ").removesuffix("\\")
+    text = (value or "").replace("\n", " ").removesuffix("\\")
     if "," not in text and random.random() < 0.9:
         return text
     return '"' + text.replace('"', random.choice(['\\"', '\\"', '""'])) + '"'
@@ -107,7 +107,7 @@ def _csv_lines(random: Random, records: list[dict]) -> list[str]:
     return random.sample(lines, len(lines))
 
 
-def _deliveries(random: Random, header: str, records: list[dict]) -> list[dict]:
+def _deliveries(random: Random, header: str, records: list[dict], further: dict[str, list[str]]) -> list[dict]:
     *names, last_but_one, last = header.split(",")
     return archived_lines(
         {
@@ -116,9 +116,30 @@ def _deliveries(random: Random, header: str, records: list[dict]) -> list[dict]:
             "_renamed.csv": ['"Title",,x', *_csv_lines(random, records[3::4])],
             "header only.csv": [header.upper().replace(" ", "_")],
         }
+        | further
     )
 
 
+def _sound_deliveries(listings: list[dict]) -> dict[str, list[str]]:
+    """Catalogue files of complete records, every other one with its columns in reverse."""
+    random, complete = Random(0), [row for row in listings if all(row.values()) and '"' not in row["app"]]
+    files = {}
+    for number in range(6):
+        records = ([_csv_field(random, value) for value in row.values()] for row in complete[number * 25 :][:30])
+        rows = [CATALOGUE_HEADER.split(","), *records]
+        files[f"sound {number}.csv"] = [",".join(reversed(row) if number % 2 else row) for row in rows]
+    return files
+
+
+def _receipts() -> list[dict]:
+    """A log in which files tie, stall, lack a time or are missing, and one logged file has no lines."""
+    pieces = [(4, at(days=1)), (3, at(days=2)), (2, at(days=2)), (1, at()), (1, at(days=5)), (0, None), (9, at())]
+    return [
+        {"receipt_id": receipt_id, "file_name": f"sound {number}.csv", "received_at": time}
+        for receipt_id, (number, time) in enumerate(pieces)
+    ]
+
+
 def _delay(random: Random) -> timedelta:
     limits = [timedelta(hours=hours, microseconds=over) for hours in (1, 24, 168) for over in (0, 1)]
     return _value(random, [timedelta(seconds=5)], [*limits, timedelta(minutes=-3), timedelta(days=45)]) or timedelta(0)
@@ -163,8 +184,11 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     return {
         "apps": _with_repeats(random, [*listings, dict.fromkeys(listings[0])]),
         "app_reviews": _with_repeats(random, reviews),
-        "app_csv_lines": _deliveries(random, CATALOGUE_HEADER, _with_repeats(random, delivered_listings)),
-        "review_csv_lines": _deliveries(random, REVIEW_HEADER, _with_repeats(random, delivered_reviews)),
+        "app_csv_lines": _deliveries(
+            random, CATALOGUE_HEADER, _with_repeats(random, delivered_listings), _sound_deliveries(listings)
+        ),
+        "review_csv_lines": _deliveries(random, REVIEW_HEADER, _with_repeats(random, delivered_reviews), {}),
+        "csv_receipts": _receipts(),
         "app_feed": _with_repeats(random, [_crawl(random, crawl_id) for crawl_id in range(-5, 400)]),
         "review_feed": _with_repeats(random, [_feed_review(random, review_id) for review_id in range(-5, 900)]),
     }

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from shelflens import queries
 from shelflens.feeds.monitoring import sample_reviews
-from shelflens.models.coverage_weights import count_cells, rake
+from shelflens.models.weekly_trend import adjust_for_app_mix
 from shelflens.sketches.distributions import frequent_phrases
-from shelflens.sources.tables import read_table, read_tables
+from shelflens.sources.tables import read_table
 from tests.brute_force import merge_overlapping
-from tests.builders import as_frame, review, write_store
+from tests.builders import as_frame, as_table, at, feed_review, review, write_store
 from tests.comparison import assert_rows, rows_of, select
 
 
@@ -153,6 +153,28 @@ def test_coverage_weights(spark, store_dir):
     assert_rows(queries.review_coverage_weights(spark, store_dir), raked_by_hand(store_dir, 20))
 
 
-def test_too_many_cells_are_raked_on_the_cluster(spark, awkward_dir):
-    cells = count_cells(*read_tables(spark, awkward_dir, "apps", "app_reviews"))
-    assert_rows(rake(cells, sweeps=2, max_cells_in_memory=0), raked_by_hand(awkward_dir, 2))
+def test_a_trend_that_does_not_converge_is_an_error(spark):
+    feed = as_table(spark, "review_feed", [feed_review(week, "Alpha", at(weeks=week), week / 4) for week in (1, 2)])
+    with pytest.raises(ArithmeticError, match="do not converge"), np.errstate(invalid="ignore"):
+        adjust_for_app_mix(feed, tolerance=-1.0)
+
+
+def test_the_bootstrap_agrees_with_many_more_resamples(spark, store_dir):
+    votes = select(store_dir, "SELECT app, genre, app_polarity FROM app_genres JOIN app_polarities USING (app)")
+    apps, genres = ({name: n for n, name in enumerate(sorted({vote[side] for vote in votes}))} for side in (0, 1))
+    member, polarity = np.zeros((2, len(apps), len(genres)))
+    for app, genre, mean in votes:
+        member[apps[app], genres[genre]], polarity[apps[app], genres[genre]] = 1, mean
+    weights = np.random.default_rng(0).poisson(1, (5000, len(apps))).astype(float)
+    with np.errstate(invalid="ignore"):
+        means = (weights @ polarity) / (weights @ member)
+    in_top = ~np.isnan(means) & ((means[:, None, :] > means[:, :, None] + 1e-12).sum(axis=2) < 10)
+
+    rows = queries.genre_sentiment_bootstrap(spark, store_dir).collect()
+    assert sorted(row.genre for row in rows) == list(genres)
+    for genre, app_count, average, low, high, chance in rows:
+        column = genres[genre]
+        limits = np.nanquantile(means[:, column], [0.005, 0.06, 0.94, 0.995]) + [-1e-12, 1e-12] * 2
+        assert app_count == member[:, column].sum() and np.isclose(average, polarity[:, column].sum() / app_count)
+        assert limits[0] <= low <= limits[1] and limits[2] <= high <= limits[3]
+        assert abs(chance - in_top[:, column].mean()) <= 0.08
