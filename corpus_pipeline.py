@@ -4,6 +4,7 @@
 
 Each stage reads what the one before it kept and is stored as Parquet. All but the last return the columns of
 ``documents``. A run that is started again on the same output folder goes on after the last finished stage.
+In every stage, texts of any length are taken whole, further columns pass through, and no rows give no rows.
 """
 
 import argparse
@@ -24,28 +25,46 @@ from shelflens.storage.folders import output_folder, write_once
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages of the labelled documents, and drop every document that is in none of them."""
-    return keep_languages(docs, learn_profiles(docs))
+    """Learn the languages of the labelled documents, and drop every document that is in none of them.
+
+    Texts that are null or have no letter go. A document's own label plays no part in its verdict, and repeated rows
+    share theirs. If no document has a label there is no language to tell, and all texts with a letter stay.
+    """
+    profiles = learn_profiles(docs)
+    return keep_languages(docs, profiles) if profiles else docs.where(F.col("text").rlike(r"\p{L}"))
 
 
 def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id from each group of exact and near copies."""
+    """Keep the document with the least id from each group of exact and near copies.
+
+    Of repeated rows one stays, null and blank texts are copies of each other, and a null id counts as the greatest.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages of 50 words or more that an earlier document holds, and drop what that leaves empty."""
+    """Cut the passages of 50 words or more that an earlier document holds, and drop what that leaves empty.
+
+    Null and short texts stay as they are, rows of one id do not count against each other, and a null id comes last.
+    ``n_chars`` is brought up to date.
+    """
     shortened = drop_repeated_passages(docs)
     return shortened.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else shortened
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark.
+
+    Null and empty texts stay. Each row is judged by its own text, even if it is repeated or its id is null or shared.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's ``token_ids`` and ``n_tokens``, and as ``lossless`` whether they decode to its text."""
+    """Add each document's ``token_ids`` and ``n_tokens``, and as ``lossless`` whether they decode to its text.
+
+    Every row is kept and encoded by itself. A null text counts as empty, and neither has any ids.
+    """
     coded = encode_and_decode(docs, ByteBpe.from_file(vocabulary_path(BYTE_VOCABULARY)))
     lossless = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return coded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "lossless": lossless}).drop("decoded")
