@@ -3,4 +3,4 @@
 ``shelflens.queries`` lists everything that can be run over a folder of tables.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
