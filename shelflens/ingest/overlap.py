@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelflens.functions.text import has_text
 from shelflens.operators.skew import lookup, reusable
-from shelflens.sources.deliveries import parse_records
+from shelflens.sources.deliveries import arrival_order, arrival_times, parse_records
 from shelflens.sources.schemas import REVIEW_FIELDS
 from shelflens.sources.tables import read_tables
 
@@ -16,18 +16,19 @@ def _digest() -> Column:
     return F.when(has_text("translated_review"), F.unhex(F.sha2(content, 256))).alias("digest")
 
 
-def measure_overlap(records: DataFrame, stored: DataFrame) -> DataFrame:
+def measure_overlap(records: DataFrame, stored: DataFrame, receipts: DataFrame) -> DataFrame:
     """Per file: its records, split by the first reason why loading one would add nothing.
 
-    A record is a placeholder without text, equals a ``stored`` review, equals a record of a file with an
-    earlier name, or repeats a record of its own file. The others are new.
+    A record is a placeholder without text, equals a ``stored`` review, equals a record of a file that
+    arrived earlier, or repeats a record of its own file. The others are new.
     """
     delivered = reusable(records.groupBy("file_name", _digest()).count())
     origins = (
-        delivered.select("digest", "file_name")
+        lookup(delivered, arrival_times(receipts), ["file_name"], "left")
+        .select("digest", arrival_order().alias("arrival"))
         .unionByName(stored.select(_digest()), allowMissingColumns=True)
         .groupBy("digest")
-        .agg(F.min("file_name").alias("first_file"), F.bool_or(F.isnull("file_name")).alias("stored"))
+        .agg(F.min("arrival")["file_name"].alias("first_file"), F.bool_or(F.isnull("arrival")).alias("stored"))
     )
     return (
         lookup(delivered, origins, ["digest"], "left")
@@ -45,5 +46,5 @@ def measure_overlap(records: DataFrame, stored: DataFrame) -> DataFrame:
 
 def review_delivery_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the records of each review delivery that are stored or delivered already, to catch double loads."""
-    lines, stored = read_tables(spark, data_dir, "review_csv_lines", "app_reviews")
-    return measure_overlap(parse_records(lines, REVIEW_FIELDS), stored)
+    lines, stored, receipts = read_tables(spark, data_dir, "review_csv_lines", "app_reviews", "csv_receipts")
+    return measure_overlap(parse_records(lines, REVIEW_FIELDS), stored, receipts)

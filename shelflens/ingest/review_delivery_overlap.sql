@@ -10,10 +10,12 @@ WITH records AS (
     SELECT file_name,
         CASE WHEN placeholder THEN 'placeholder'
             WHEN bool_or(file_name IS NULL) OVER (PARTITION BY review) THEN 'stored'
-            WHEN min(file_name) OVER (PARTITION BY review) < file_name THEN 'earlier_file'
+            WHEN first_value(file_name) OVER (PARTITION BY review ORDER BY arrived_at, file_name) <> file_name
+                THEN 'earlier_file'
             WHEN row_number() OVER (PARTITION BY review, file_name) > 1 THEN 'repeat'
             ELSE 'new' END AS kind
     FROM records
+    LEFT JOIN (SELECT file_name, max(received_at) AS arrived_at FROM csv_receipts GROUP BY file_name) USING (file_name)
 )
 SELECT file_name,
     count(*) AS record_count,

@@ -34,6 +34,16 @@ def parse_records(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     return split.selectExpr(*lines.columns, "size(fields) AS field_count", *fields)
 
 
+def arrival_times(receipts: DataFrame) -> DataFrame:
+    """When each logged file ``arrived_at``: the time of its last piece."""
+    return receipts.groupBy("file_name").agg(F.max("received_at").alias("arrived_at"))
+
+
+def arrival_order() -> Column:
+    """A value that sorts files by ``arrived_at``, those without a time last, and then by name."""
+    return F.struct(F.isnull("arrived_at").alias("unlogged"), "arrived_at", "file_name")
+
+
 def _visible(line: Column) -> Column:
     """The line, with an empty field added if it has only spaces and control characters, which Spark would skip."""
     return F.when((line < "!") & ~line.rlike(r"[^\x00-\x20]"), F.concat(line, F.lit(","))).otherwise(line)

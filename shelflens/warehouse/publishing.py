@@ -13,7 +13,7 @@ from shelflens.ingest.delivery_checks import EXPECTED_HEADER, header_names, head
 from shelflens.operators.ordered import OrderedGroups
 from shelflens.operators.ranking import overall_position, slice_in_order
 from shelflens.operators.skew import lookup, reusable
-from shelflens.sources.deliveries import is_record
+from shelflens.sources.deliveries import arrival_order, arrival_times, is_record
 from shelflens.sources.schemas import LISTING_FIELDS
 from shelflens.sources.tables import read_tables
 from shelflens.storage.batch_log import BatchLog
@@ -48,7 +48,7 @@ def audit_files(lines: DataFrame, receipts: DataFrame, min_sound_percent: int =
     )
     return (
         with_header(counts, lines)
-        .join(receipts.groupBy("file_name").agg(F.max("received_at").alias("arrived_at")), "file_name", "left")
+        .join(arrival_times(receipts), "file_name", "left")
         .withColumn("header_status", header_status("header"))
         .withColumns({"passed": fault.isNull(), "reason": F.coalesce(fault, F.lit("all_checks_met"))})
     )
@@ -70,7 +70,7 @@ class PublishedCatalogue:
         if audit.isEmpty():
             return
         latest = self.audits.read().agg(F.max("version")).first()[0] or 0
-        ordered = slice_in_order(audit, [F.desc("passed"), F.asc_nulls_last("arrived_at"), "file_name"])
+        ordered = slice_in_order(audit, [F.desc("passed"), arrival_order()])
         version = F.when(F.col("passed"), latest + 1 + overall_position(ordered))
         self.audits.append(self.audits.next_version, ordered.withColumn("version", version))
         self._carry_out_last_audit(lines)

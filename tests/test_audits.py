@@ -54,8 +54,9 @@ def test_the_funnel_ends_in_the_published_metrics(spark, sample_dir):
 def test_a_file_that_is_delivered_again_holds_nothing_new(spark, tmp_path):
     lines = as_lines(review("Stored"), review(None), review(None), review("Alpha", text="nan"))
     deliveries = archived_lines({"1.csv": lines, "2.csv": lines, "3.csv": as_lines()})
-    store = write_store(tmp_path, app_reviews=[review("Stored")] * 2, review_csv_lines=deliveries)
-    expected = [("1.csv", 4, 1, 1, 0, 1, 1), ("2.csv", 4, 1, 1, 2, 0, 0)]
+    stored, receipts = [review("Stored")] * 2, [{"receipt_id": 1, "file_name": "2.csv", "received_at": at()}]
+    store = write_store(tmp_path, app_reviews=stored, review_csv_lines=deliveries, csv_receipts=receipts)
+    expected = [("2.csv", 4, 1, 1, 0, 1, 1), ("1.csv", 4, 1, 1, 2, 0, 0)]
     assert_rows(queries.review_delivery_overlap(spark, store), expected)
 
 
