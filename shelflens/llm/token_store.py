@@ -99,8 +99,9 @@ def write_tokens(
     count = max(spark.sparkContext.defaultParallelism, math.ceil(text_bytes(docs) / shard_text_bytes))
     shards = materialize(_in_id_order(docs, count).mapInArrow(write_shard, _SHARDS))
     sizes = dict(shards.select("shard", "n_tokens").collect())
-    starts = array_literal(list(accumulate((sizes.get(shard, 0) for shard in range(count)), initial=0)), "bigint")
-    shards.withColumn("start", F.get(starts, "shard")).write.parquet(f"{path}/manifest", "overwrite")
+    starts = accumulate((sizes.get(shard, 0) for shard in range(max(sizes, default=0))), initial=0)
+    manifest = shards.withColumn("start", F.get(array_literal(list(starts), "bigint"), "shard"))
+    manifest.write.parquet(f"{path}/manifest", "overwrite")
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
