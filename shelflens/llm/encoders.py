@@ -18,6 +18,9 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 _TOKEN_LISTS = pa.list_(pa.int32())
 _CACHE_BYTES = 32 * 1024 * 1024
 _TEXTS_PER_CALL = 2048
+_WORDS_PER_LINE = 128
+# A character that hardly any text holds.
+_DIVIDER = "\x7f"
 _SPACING_PROBE = " It's 12 o'clock,\tin  New York.\r\n\nA b\x0bc\x0cd "
 
 
@@ -50,7 +53,10 @@ class PieceCache:
         if self._pieces.nbytes + self._ids.nbytes > self._max_bytes:
             self._forget()
         pieces = texts.flatten().dictionary_encode()
-        places = pc.index_in(pieces.dictionary, self._pieces).fill_null(-1).to_numpy().copy()
+        # The known pieces are looked up among the new ones, so that the hash table is built for the fewer.
+        needed_as = pc.index_in(self._pieces, pieces.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(pieces.dictionary), -1)
+        places[needed_as[needed_as >= 0]] = np.flatnonzero(needed_as >= 0)
         unknown = np.flatnonzero(places < 0)
         if len(unknown):
             places[unknown] = len(self._pieces) + np.arange(len(unknown))
@@ -86,7 +92,25 @@ class LibraryEncoder:
         texts = texts.cast(pa.string()).fill_null("")
         if self._cache is None:
             return self._encode_each(texts)
-        return self._cache.encode(pc.ascii_split_whitespace(texts), self._encode_each)
+        return self._cache.encode(pc.ascii_split_whitespace(texts), self._encode_words)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Encode words in lines with a divider after each, since the library takes long to set up a text.
+
+        A line that does not yield exactly one divider token for each word is encoded word by word after all.
+        """
+        [divider], ids = self._ids([_DIVIDER]), []
+        if len(divider) != 1:
+            return self._encode_each(words)
+        for start in range(0, len(words), _WORDS_PER_LINE):
+            line = words[start : start + _WORDS_PER_LINE]
+            tokens = np.array(self._ids([f" {_DIVIDER} ".join([*line.to_pylist(), ""])])[0], dtype=np.int32)
+            ends = np.flatnonzero(tokens == divider)
+            if len(ends) == len(line):
+                ids.append(as_lists(np.append(0, ends - np.arange(len(ends))), tokens[tokens != divider]))
+            else:
+                ids.append(self._encode_each(line))
+        return pa.concat_arrays(ids)
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         calls = (self._ids(texts[rows].to_pylist()) for rows in text_slices(texts, 256 * 1024, _TEXTS_PER_CALL))

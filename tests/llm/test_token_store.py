@@ -66,6 +66,11 @@ def test_encoding_by_word_gives_the_ids_of_whole_texts(encoder):
         assert encoder.encode(pa.array(["skipped", *ODD_TEXTS])[1:]).to_pylist() == library_ids(ODD_TEXTS)
 
 
+def test_a_text_may_hold_the_divider_that_parts_the_words(encoder):
+    texts = ["\x7f alone", "in\x7fside and after\x7f"]
+    assert encoder.encode(pa.array(texts)).to_pylist() == library_ids(texts)
+
+
 def test_a_tokenizer_that_encodes_spaces_is_applied_to_whole_texts_only():
     name = "byte_bpe_50k.json"
     assert LibraryEncoder(vocabulary_path(name)).encode(pa.array(ODD_TEXTS)).to_pylist() == library_ids(ODD_TEXTS, name)
