@@ -20,9 +20,9 @@ from shelflens.storage.folders import materialize
 WINDOW_WORDS = 10
 MAX_BROADCAST_WINDOWS = 4_000_000
 
-# The ASCII characters that are neither digits nor letters.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-_WORD = f"[^{_SEPARATORS}]+"
+# Java matches its named classes several times as fast as a list of the same ranges.
+_WORD = r"[\p{Alnum}\P{ASCII}]+"
+_SEPARATORS = r"[\p{ASCII}&&\P{Alnum}]*"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -99,8 +99,8 @@ def _without_spans(text: Column, spans: Column) -> Column:
         return F.array_join(F.flatten(F.transform(F.sequence(F.lit(0), F.size(spans)), gap)), "")
 
     # As the one element of an array, the pieces are computed once and not again for each gap.
-    pieces = F.array(F.regexp_extract_all(text, F.lit(f"{_WORD}[{_SEPARATORS}]*"), 0))
-    return F.concat(F.regexp_extract(text, f"^[{_SEPARATORS}]*", 0), F.transform(pieces, outside_spans)[0])
+    pieces = F.array(F.regexp_extract_all(text, F.lit(_WORD + _SEPARATORS), 0))
+    return F.concat(F.regexp_extract(text, f"^{_SEPARATORS}", 0), F.transform(pieces, outside_spans)[0])
 
 
 def mark_contamination(
