@@ -9,7 +9,7 @@ number with the corpus, the chance of a false match stays below one in 10**12 pe
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -21,101 +21,94 @@ from shelflens import settings
 from shelflens.functions.names import all_columns, unused_name
 from shelflens.llm.batches import as_bytes, as_lists, map_texts, offsets_of, ranges, run_starts, text_slices
 from shelflens.llm.documents import KEY, KeyedDocuments, text_bytes
-from shelflens.llm.window_hashes import (
-    BUCKET_BASE,
-    HASH_BASE,
-    WINDOW,
-    from_block,
-    hash_words,
-    rolling_hashes,
-    settle,
-    to_block,
-)
+from shelflens.llm.record_shuffle import BLOCKS, RecordShuffle
+from shelflens.llm.window_hashes import BUCKET_BASE, HASH_BASE, WINDOW, hash_words, rolling_hashes, settle
 from shelflens.storage.folders import materialize
 
 WINDOW_WORDS = 50
 BUCKET_TEXT_BYTES = 8 * 1024 * 1024
 
-_WINDOWS_AT_ONCE = 2_000_000
 _FREE_SHUFFLE_AT_ONCE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _WHITE_SPACE = np.frombuffer(b" \t\n\v\f\r", dtype=np.uint8)
+_RUNS = "rank long, variant long, firsts array<int>, lasts array<int>"
 _CUT = "struct<n_words: long, n_removed: long, spans: array<struct<start: int, stop: int>>, text: binary>"
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32()}))
 
 
-def _bucketed_windows(texts: pa.RecordBatch, window: int, buckets: int) -> pa.RecordBatch:
-    """The windows of some texts, settled among themselves, as one block per bucket."""
+def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    return (hashes >> 24) % buckets
+
+
+def _bucket_of_document(windows: np.ndarray, buckets: int) -> np.ndarray:
+    return _bucket_of((windows["rank"] ^ windows["variant"]).view(np.uint64) * np.uint64(BUCKET_BASE), buckets)
+
+
+def _windows_of(texts: pa.RecordBatch, window: int, buckets: int) -> np.ndarray:
+    """The windows of some texts, settled among themselves."""
     words = [hash_words(text.split()) for text in as_bytes(texts["text"])]
     lengths, words = np.array(list(map(len, words))), np.concatenate(words)
     counts = np.maximum(lengths - window + 1, 0)
     places = ranges(offsets_of(lengths)[:-1], counts)
     windows = np.zeros(len(places), dtype=WINDOW)
     windows["hash"] = rolling_hashes(words, window, HASH_BASE)[places]
+    windows["bucket"] = _bucket_of(rolling_hashes(words, window, BUCKET_BASE)[places], buckets)
     windows["start"] = ranges(np.zeros_like(counts), counts)
     for name in KEY:
         windows[name] = np.repeat(texts[name].to_numpy(), counts)
-    bucket = ((rolling_hashes(words, window, BUCKET_BASE)[places] >> 24) % buckets).astype(np.min_scalar_type(buckets))
 
     # A window that is known to be repeated needs no more comparing, and only rides along with its document's others.
     standing, repeated = settle(windows)
     windows["repeated"], windows["hash"][repeated] = repeated, 0
-    bucket[repeated] = (windows["rank"][repeated] ^ windows["variant"][repeated]) % buckets
-
-    sent = np.flatnonzero(standing | repeated)
-    sent = sent[np.argsort(bucket[sent], kind="stable")]
-    starts = run_starts(bucket[sent])
-    blocks = [to_block(part) for part in np.split(windows.take(sent), starts)[1:]]
-    return pa.record_batch({"bucket": bucket[sent[starts]].astype(np.int32), "block": pa.array(blocks, pa.binary())})
-
+    windows["bucket"][repeated] = _bucket_of_document(windows.compress(repeated), buckets)
+    return windows.compress(standing | repeated)
 
-def _starts_by_document(windows: np.ndarray) -> pa.RecordBatch:
-    windows = windows.take(np.lexsort((windows["variant"], windows["rank"])))
-    firsts = run_starts(windows["rank"], windows["variant"])
-    starts = as_lists(np.append(firsts, len(windows)), windows["start"].copy())
-    return pa.record_batch({name: windows[name][firsts] for name in KEY} | {"starts": starts})
 
-
-def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-    portion, size = [], 0
-    for block in (block for batch in batches for block in batch["block"]):
-        portion.append(from_block(block.as_buffer()))
-        size += len(portion[-1])
-        if size >= _WINDOWS_AT_ONCE:
-            yield portion
-            portion, size = [], 0
-    yield portion
+def _repeated_in_bucket(portions: Iterable[np.ndarray], buckets: int) -> Iterator[np.ndarray]:
+    """A bucket's repeated windows, addressed to their documents. Between portions only distinct windows are held."""
+    held = np.empty(0, dtype=WINDOW)
+    for portion in portions:
+        windows = np.concatenate((held, portion))
+        held, repeated = (windows.compress(mask) for mask in settle(windows))
+        repeated["hash"], repeated["bucket"] = 0, _bucket_of_document(repeated, buckets)
+        yield repeated
 
 
-def _repeated_in_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Settle a bucket portion by portion, so that only its distinct windows are held."""
-    held = np.empty(0, dtype=WINDOW)
-    for portion in _portions(batches):
-        windows = np.concatenate([held, *portion])
-        standing, repeated = settle(windows)
-        held = windows.compress(standing)
-        yield _starts_by_document(windows.compress(repeated))
+def _runs_by_document(windows: np.ndarray) -> pa.RecordBatch:
+    """Merge each document's repeated windows into runs that start at consecutive words."""
+    windows = windows.take(np.lexsort((windows["start"], windows["variant"], windows["rank"])))
+    starts = windows["start"]
+    firsts = run_starts(windows["rank"], windows["variant"], starts - np.arange(len(starts)))
+    lasts, keys = np.append(firsts[1:], len(starts)) - 1, [windows[name][firsts] for name in KEY]
+    documents = run_starts(*keys)
+    runs = (as_lists(np.append(documents, len(firsts)), starts[ends]) for ends in (firsts, lasts))
+    return pa.record_batch([*(key[documents] for key in keys), *runs], [*KEY, "firsts", "lasts"])
 
 
 def _repeated_runs(texts: DataFrame, window: int, bucket_text_bytes: int) -> DataFrame:
-    """For each text with repeated windows, the ``firsts`` and ``lasts`` of the runs of words at which they start."""
+    """For each text with repeated windows, the ``firsts`` and ``lasts`` of the runs of words at which they start.
+
+    Windows are dealt into buckets twice: all of them by their words, and then the repeated ones by their document.
+    """
     spark = texts.sparkSession
     partitions = settings.shuffle_partitions(spark)
     buckets = partitions * max(1, math.ceil(text_bytes(texts) / bucket_text_bytes / partitions))
+    shuffle = RecordShuffle(WINDOW, buckets, partitions)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_slices(batch["text"]):
-                yield _bucketed_windows(batch[rows], window, buckets)
+                yield shuffle.pack(_windows_of(batch[rows], window, buckets))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(shuffle.pack, _repeated_in_bucket(shuffle.unpack(batches), buckets))
 
-    def lacking_neighbour(step: int) -> Column:
-        return F.filter("starts", lambda start, place: ~F.get("starts", place + step).eqNullSafe(start + step))
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(_runs_by_document, shuffle.unpack(batches, portion=math.inf))
 
-    blocks = texts.mapInArrow(scatter, "bucket int, block binary").repartitionById(partitions, "bucket")
-    repeated = blocks.groupBy("bucket").applyInArrow(_repeated_in_bucket, "rank long, variant long, starts array<int>")
-    gathered = repeated.groupBy(*KEY).agg(F.sort_array(F.flatten(F.collect_list("starts"))).alias("starts"))
-    runs = gathered.select(*KEY, lacking_neighbour(-1).alias("firsts"), lacking_neighbour(1).alias("lasts"))
+    repeated = shuffle.by_bucket(texts.mapInArrow(scatter, BLOCKS)).applyInArrow(compare, BLOCKS)
+    runs = shuffle.by_bucket(repeated).applyInArrow(merge, _RUNS)
     with settings.overridden(spark, _FREE_SHUFFLE_AT_ONCE):
-        return materialize(runs)
+        return materialize(runs.hint("rebalance"))
 
 
 def _removal_spans(words: list[bytes], repeated_starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,8 +1,4 @@
-"""Rabin-Karp hashes of word windows, and the compact form in which they cross a shuffle.
-
-A corpus has about as many windows as words. As Spark rows they would weigh several times the text, so they
-travel as blocks of :data:`WINDOW` records.
-"""
+"""Rabin-Karp hashes of word windows, and the counting of equal ones."""
 
 from collections.abc import Sequence
 
@@ -12,7 +8,9 @@ import xxhash
 from shelflens.llm.batches import run_starts
 
 # ``start`` is the window's first word in its document; ``repeated`` says that an earlier document is known to hold it.
-WINDOW = np.dtype([("hash", "<u8"), ("rank", "<i8"), ("variant", "<i8"), ("start", "<i4"), ("repeated", "?")])
+WINDOW = np.dtype(
+    [("hash", "<u8"), ("bucket", "<u4"), ("rank", "<i8"), ("variant", "<i8"), ("start", "<i4"), ("repeated", "?")]
+)
 
 # Two unrelated odd bases: the first gives a window's hash, the second picks the bucket in which it is compared.
 HASH_BASE = 0x9E3779B97F4A7C15
@@ -52,13 +50,3 @@ def settle(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     repeated[places[later]], standing[places], earliest = True, False, places[~later]
     standing[earliest[run_starts(windows["hash"][earliest], windows["variant"][earliest])]] = True
     return standing, repeated
-
-
-def to_block(windows: np.ndarray) -> bytes:
-    """The records byte plane by byte plane, so that Spark's compression leaves little more than the hashes."""
-    return windows.view(np.uint8).reshape(-1, WINDOW.itemsize).T.tobytes()
-
-
-def from_block(block: bytes) -> np.ndarray:
-    """The records of :func:`to_block`."""
-    return np.frombuffer(block, dtype=np.uint8).reshape(WINDOW.itemsize, -1).T.copy().view(WINDOW).ravel()

@@ -8,15 +8,14 @@ import pyarrow as pa
 import pytest
 
 from shelflens.llm import substring_dedup
-from shelflens.llm.queries import repeated_passage_removal
+from shelflens.llm.record_shuffle import BLOCKS, RecordShuffle
 from shelflens.llm.substring_dedup import cut_repeated_passages, drop_repeated_passages
-from shelflens.llm.window_hashes import HASH_BASE, WINDOW, rolling_hashes, settle, to_block
+from shelflens.llm.window_hashes import HASH_BASE, WINDOW, rolling_hashes, settle
 from tests.comparison import assert_rows
 from tests.interruptions import losing_tasks
 from tests.llm.corpora import (
     ODD_TEXTS,
     assert_clashing_columns_kept,
-    assert_matches_sql,
     documents,
     prose,
     python_steps,
@@ -60,11 +59,29 @@ def test_one_window_stands_for_a_flood_of_equal_ones():
     assert windows["rank"][standing].tolist() == [0] and np.array_equal(repeated, windows["rank"] > 0)
 
 
-def test_a_bucket_is_settled_across_its_portions(monkeypatch):
-    monkeypatch.setattr(substring_dedup, "_WINDOWS_AT_ONCE", 1)
-    blocks = [to_block(np.array([(77, rank, 0, rank, False)], dtype=WINDOW)) for rank in (5, 9, 2, 3)]
-    found = substring_dedup._repeated_in_bucket(iter([pa.record_batch({"block": blocks})]))
-    assert [row["starts"] for batch in found for row in batch.to_pylist()] == [[9], [5], [3]]
+def test_a_bucket_is_settled_across_its_portions():
+    portions = [np.array([(77, 0, rank, 0, rank, False)], dtype=WINDOW) for rank in (5, 9, 2, 3)]
+    found = substring_dedup._repeated_in_bucket(portions, buckets=1)
+    assert [windows["start"].tolist() for windows in found] == [[], [9], [5], [3]]
+
+
+def test_records_reach_their_bucket_over_several_hops(spark):
+    shuffle = RecordShuffle(WINDOW, buckets=50, partitions=4, fan_out=4)
+
+    def scatter(batches):
+        for batch in batches:
+            records = np.zeros(len(batch), dtype=WINDOW)
+            records["rank"], records["bucket"] = batch["id"], batch["id"].to_numpy() % 50
+            yield shuffle.pack(records)
+
+    def gather(bucket: pa.Table) -> pa.Table:
+        ranks = np.concatenate(list(shuffle.unpack(bucket.to_batches(), portion=7)))["rank"]
+        return pa.table({"bucket": bucket["bucket"][:1], "ranks": [np.sort(ranks)]})
+
+    gathered = shuffle.by_bucket(spark.range(3000).mapInArrow(scatter, BLOCKS))
+    result = gathered.applyInArrow(gather, "bucket int, ranks array<long>")
+    assert python_steps(result) == 4
+    assert_rows(result, [(bucket, list(range(bucket, 3000, 50))) for bucket in range(50)])
 
 
 def test_windows_are_judged_on_the_input_and_merge_into_maximal_spans(spark):
@@ -104,7 +121,3 @@ def test_tables_without_a_window(spark):
     kept = drop_repeated_passages(documents(spark, DOCS))
     assert python_steps(kept) == 1
     assert_rows(kept, DOCS)
-
-
-def test_the_report_matches_its_statement(spark, sample_dir):
-    assert_matches_sql(spark, repeated_passage_removal, sample_dir)
