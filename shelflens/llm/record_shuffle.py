@@ -65,13 +65,16 @@ class RecordShuffle:
         return pa.record_batch({"bucket": firsts[order[starts]].astype(np.int32), "block": blocks})
 
     def _hop(self, blocks: DataFrame, width: int, next_width: int) -> DataFrame:
-        """Share each range among as many groups as it has buckets, and let those pack it into narrower ranges."""
+        """Share each range among as many groups as it has buckets, and let those pack it into narrower ranges.
+
+        All blocks of one task for one range go to the same group, however a repeated attempt happens to cut them.
+        """
 
         def repack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for records in self.unpack(batches):
                 yield self._pack(records, next_width)
 
-        shared = blocks.withColumn("bucket", F.col("bucket") + F.pmod(F.hash("block"), F.lit(width)))
+        shared = blocks.withColumn("bucket", F.col("bucket") + F.pmod(F.hash(F.spark_partition_id()), F.lit(width)))
         return self._grouped(shared).applyInArrow(repack, BLOCKS)
 
     def _grouped(self, blocks: DataFrame) -> GroupedData:

@@ -53,7 +53,8 @@ def _grouped(texts: DataFrame, shingle_words: int, max_distance: int, shard_size
     """
     printed = materialize(texts.select(*KEY, fingerprint("text", shingle_words).alias("fingerprint")))
     distinct = materialize(printed.select("fingerprint").distinct())
-    components = connected_components(hamming_links(distinct, max_distance, shard_size))
+    # Two attempts of a task may connect a group by different links, so these are stored before they are shuffled.
+    components = connected_components(materialize(hamming_links(distinct, max_distance, shard_size)))
     linked = lookup(printed, components.toDF("fingerprint", "component"), ["fingerprint"], "left")
     members = materialize(linked.withColumn("component", F.coalesce("component", "fingerprint")))
     leaders = members.groupBy("component").agg(F.min(F.struct(*KEY)).alias("leader"))

@@ -56,10 +56,10 @@ def _windows_of(texts: pa.RecordBatch, window: int, buckets: int) -> np.ndarray:
     for name in KEY:
         windows[name] = np.repeat(texts[name].to_numpy(), counts)
 
-    # A window that is known to be repeated needs no more comparing, and only rides along with its document's others.
+    # A window that is known to be repeated needs no hash, but still goes to its own bucket: a task that is run again
+    # may slice its texts differently, and each bucket must come out right whichever attempt it reads.
     standing, repeated = settle(windows)
     windows["repeated"], windows["hash"][repeated] = repeated, 0
-    windows["bucket"][repeated] = _bucket_of_document(windows.compress(repeated), buckets)
     return windows.compress(standing | repeated)
 
 
