@@ -15,6 +15,7 @@ ASSISTANT = "assistant"
 TURN_START, ROLE_END, TURN_END = "### ", ": ", "</turn>\n"
 BYTES_PER_TASK = 8 * 1024 * 1024
 
+_EXAMPLES_PER_SHARE = 64
 # The characters that get a backslash before them: in texts, and in roles as well.
 _IN_TEXTS = r"\\|#(?<=###)|/(?<=</)(?=turn>)"
 _IN_ROLES = _IN_TEXTS + "| (?<=: )"
@@ -43,11 +44,16 @@ def _transcripts(turns: DataFrame, keep_unanswered: bool) -> DataFrame:
 
 
 def _dealt_out(transcripts: DataFrame, bytes_per_task: int) -> DataFrame:
-    """Share out the ``ends`` of long conversations, whose examples add up to the square of their length."""
+    """Share out the ``ends`` of long conversations, whose examples add up to the square of their length.
+
+    Each share carries the whole transcript through a shuffle, so it has to yield many examples.
+    """
+    partitions = settings.shuffle_partitions(transcripts.sparkSession)
     weight = F.size("ends").cast("long") * F.octet_length(F.array_join("written", ""))
-    weighed = transcripts.withColumn("shares", F.least(F.size("ends"), F.ceil(weight / bytes_per_task)))
+    worthwhile = F.least(F.ceil(F.size("ends") / _EXAMPLES_PER_SHARE), F.lit(partitions))
+    weighed = transcripts.withColumn("shares", F.least(worthwhile, F.ceil(weight / bytes_per_task)))
     shares = weighed.where("shares > 1").withColumn("share", F.explode(F.expr("sequence(0, shares - 1)")))
-    dealt = shares.repartition(settings.shuffle_partitions(transcripts.sparkSession), "conv_id", "share")
+    dealt = shares.repartition(partitions, "conv_id", "share")
     own_ends = F.filter("ends", lambda _, number: number % F.col("shares") == F.col("share"))
     return weighed.where("shares = 1").unionByName(dealt.withColumn("ends", own_ends).drop("share"))
 

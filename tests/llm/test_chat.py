@@ -54,11 +54,12 @@ def test_no_mix_of_control_strings_passes_for_a_turn(spark):
 
 
 def test_odd_rows_and_a_long_conversation_in_many_shares(spark):
-    rows = [(1, number, ("user", "assistant")[number % 2], text) for number, text in enumerate(ODD_TEXTS * 11)]
+    rows = [(1, number, ("user", "assistant")[number % 2], text) for number, text in enumerate(ODD_TEXTS * 40)]
     rows += [(2, 0, None, "no role"), (2, 1, "assistant", "a"), (2, 1, "assistant", "a"), (2, 1, "assistant", "b")]
     rows += [(2, 1, "user", "tie"), (2, None, "assistant", None), (3, 0, "assistant", prose(0, 100_000))]
     rows += [(None, 0, "user", "no id"), (4, None, None, None)]
-    examples = expand_replies(with_clashing_columns(turns(spark, rows[::-1])), keep_unanswered=True, bytes_per_task=9000)
+    table = with_clashing_columns(turns(spark, rows[::-1]))
+    examples = expand_replies(table, keep_unanswered=True, bytes_per_task=9000)
     assert_rows(conversation_digests(examples).drop("formatted_chars"), digests_of(rows))
 
 
