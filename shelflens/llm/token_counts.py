@@ -78,7 +78,7 @@ class TokenRollup:
     @property
     def next_batch(self) -> int:
         """The number that the next new batch must have. Batches count from 0, as a stream's do."""
-        return 0 if self._journal.version is None else self._journal.version + 1
+        return self._journal.next_version
 
     def apply(self, changes: DataFrame, batch: int) -> None:
         """Commit a batch exactly once: a known number changes nothing, and one that skips a batch is an error.
@@ -95,7 +95,7 @@ class TokenRollup:
         self._catch_up()
         if batch == self.next_batch:
             with temporary_folder(changes.sparkSession, "changes") as folder:
-                self._journal.append(batch, self._signed_entries(_decided(materialize(_typed(changes), folder))))
+                self._journal.append(batch, self._signed_entries(materialize(_typed(changes), folder)))
             self._catch_up()
             self._journal.fold()
 
@@ -112,16 +112,19 @@ class TokenRollup:
             self._journal.snapshot(self._journal.version, _net(self._journal.read(), _ENTRY))
 
     def _signed_entries(self, changes: DataFrame) -> DataFrame:
+        """The entries in order of their ids, so that a batch of new or neighbouring ids skips most of the journal."""
+        lowest, highest = changes.agg(F.min("doc_id"), F.max("doc_id")).first()
+        changes = _decided(changes)
         touched = changes.selectExpr("doc_id AS changed_id", "tokenizer AS changed_tokenizer")
-        replaced = self._journal.read().join(
+        replaced = self._journal.read().where(F.col("doc_id").between(lowest, highest)).join(
             touched, F.expr("doc_id = changed_id AND tokenizer <=> changed_tokenizer"), "left_semi"
         )
         minus = replaced.selectExpr(*_ENTRY, "-n_documents AS n_documents", "-n_tokens AS n_tokens")
         plus = changes.where("NOT deleted").selectExpr(*_ENTRY, "1L AS n_documents", "n_tokens")
-        return _net(plus.unionByName(minus), _ENTRY)
+        return _net(plus.unionByName(minus), _ENTRY).sortWithinPartitions("doc_id")
 
     def _last_deltas(self) -> DataFrame:
-        return _net(self._journal.read(self._journal.live[-1:]), GROUP)
+        return _net(self._journal.read_last(), GROUP)
 
     def _catch_up(self) -> None:
         if self._totals.version != self._journal.version:

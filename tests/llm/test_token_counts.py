@@ -16,11 +16,13 @@ from tests.llm.corpora import python_steps, with_clashing_columns
 BYTES = {bytes([byte]): byte for byte in range(256)}
 FIRST = [(1, "web", "en", "v1", 10, False), (2, "web", "en", "v1", 5, False), (3, "book", "de", "v1", 7, False)]
 SECOND = [(1, "web", "fr", "v1", 12, False), (3, None, None, "v1", None, True), (2, "web", "en", "v2", 4, False)]
+AFTER_FIRST = [("web", "en", "v1", 2, 15), ("book", "de", "v1", 1, 7)]
 AFTER_BOTH = [("web", "en", "v1", 1, 5), ("web", "fr", "v1", 1, 12), ("web", "en", "v2", 1, 4)]
 
 
 def changes(spark, rows):
-    return as_frame(spark, "doc_id long, source string, lang string, tokenizer string, n_tokens long, deleted boolean", rows)
+    schema = "doc_id long, source string, lang string, tokenizer string, n_tokens long, deleted boolean"
+    return as_frame(spark, schema, rows)
 
 
 def test_whole_texts_are_counted_under_each_version_and_withdrawn_again(spark, tmp_path):
@@ -49,7 +51,7 @@ def test_a_stopped_batch_shows_whole_or_not_at_all(spark, tmp_path, commit):
     with stopped_at_commit(commit):
         TokenRollup(spark, str(tmp_path)).apply(changes(spark, SECOND), 1)
     rollup = TokenRollup(spark, str(tmp_path))
-    assert_rows(rollup.totals(), [("web", "en", "v1", 2, 15), ("book", "de", "v1", 1, 7)] if commit == 1 else AFTER_BOTH)
+    assert_rows(rollup.totals(), AFTER_FIRST if commit == 1 else AFTER_BOTH)
     rollup.apply(changes(spark, SECOND), 1)
     assert_rows(TokenRollup(spark, str(tmp_path)).totals(), AFTER_BOTH)
 
