@@ -82,7 +82,7 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut from each document the passages of 50 words that an earlier one holds, and digest the words left."""
     cut = cut_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
     # A single space is right as it is, and matching only the rest saves a replacement for nearly every word.
-    kept_words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\t-\r]", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 

@@ -13,7 +13,8 @@ WITH worded AS MATERIALIZED (
 ), covered AS (
   SELECT *, bool_or(repeated) OVER (PARTITION BY number ORDER BY place ROWS 49 PRECEDING) AS removed FROM judged
 ), cuts AS (
-  SELECT number, count(*) FILTER (removed) AS n_removed, string_agg(word, ' ' ORDER BY place) FILTER (NOT removed) AS kept
+  SELECT number, count(*) FILTER (removed) AS n_removed,
+    string_agg(word, ' ' ORDER BY place) FILTER (NOT removed) AS kept
   FROM covered GROUP BY number
 )
 SELECT doc_id, len(words) AS n_words, coalesce(n_removed, 0) AS n_removed, sha256(coalesce(kept, '')) AS kept_sha256

@@ -47,7 +47,8 @@ def _open(uri: str) -> pa.NativeFile:
 
 def _in_id_order(docs: DataFrame, shards: int) -> DataFrame:
     """Ranges of about equally many documents. The input partition lets a row's many repeats span several."""
-    rows = docs.selectExpr("bigint(doc_id) AS doc_id", "text", "xxhash64(text) AS tie", "spark_partition_id() AS origin")
+    ties = "xxhash64(text) AS tie", "spark_partition_id() AS origin"
+    rows = docs.selectExpr("bigint(doc_id) AS doc_id", "text", *ties)
     order = [F.asc_nulls_last("doc_id"), "tie", "origin"]
     return rows.repartitionByRange(shards, *order).sortWithinPartitions(*order).select("doc_id", "text")
 
@@ -138,5 +139,6 @@ def read_span(spark: SparkSession, path: str, start: int, stop: int) -> np.ndarr
     parts = [np.empty(0, dtype=np.uint32)]
     for shard in sorted(touched.collect()):
         with _open(f"{folder}/{shard.file}") as source:
-            parts.append(PackedReader(source).read(max(0, start - shard.start), min(shard.n_tokens, stop - shard.start)))
+            within = max(0, start - shard.start), min(shard.n_tokens, stop - shard.start)
+            parts.append(PackedReader(source).read(*within))
     return np.concatenate(parts)

@@ -95,11 +95,11 @@ def test_ids_that_spell_nothing_decode_to_null(spark):
     assert_rows(decode_documents(rows, ByteBpe(BYTES | {b"hi": 257})), expected)
 
 
-def test_the_sample_corpus_is_encoded_once_and_matches_the_library(spark, sample_dir, encoders):
+def test_a_whole_corpus_is_encoded_once_and_matches_the_library(spark, corpus_dir, encoders):
     def digests(doc_id, text):
-        ids = encoders[1](text)
-        return doc_id, len(ids), sha256(" ".join(map(str, ids)).encode()).hexdigest(), sha256(text.encode()).hexdigest()
+        ids, content = encoders[1](text), (text or "").encode()
+        return doc_id, len(ids), sha256(" ".join(map(str, ids)).encode()).hexdigest(), sha256(content).hexdigest()
 
-    result = byte_bpe_round_trip(spark, sample_dir)
+    result = byte_bpe_round_trip(spark, corpus_dir)
     assert python_steps(result) == 1
-    assert_rows(result, [digests(*row) for row in stored_rows(sample_dir, "documents", "doc_id", "text")])
+    assert_rows(result, [digests(*row) for row in stored_rows(corpus_dir, "documents", "doc_id", "text")])

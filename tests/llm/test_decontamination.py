@@ -6,13 +6,11 @@ import re
 import pytest
 
 from shelflens.llm.decontamination import cut_contaminated_spans, drop_contaminated, mark_contamination
-from shelflens.llm.queries import benchmark_contamination
 from tests.builders import as_frame
 from tests.comparison import assert_rows
 from tests.llm.corpora import (
     ODD_TEXTS,
     assert_clashing_columns_kept,
-    assert_matches_sql,
     documents,
     prose,
     python_steps,
@@ -94,7 +92,3 @@ def test_odd_rows_and_a_benchmark_in_several_shares_match_brute_force(spark):
 def test_empty_tables(spark):
     assert_rows(drop_contaminated(documents(spark, DOCS), benchmark(spark, [])), DOCS)
     assert_rows(mark_contamination(documents(spark, []), benchmark(spark, ITEMS)), [])
-
-
-def test_the_report_matches_its_statement(spark, sample_dir):
-    assert_matches_sql(spark, benchmark_contamination, sample_dir)

@@ -114,6 +114,7 @@ def test_an_empty_table(spark):
     assert_rows(mark_near_duplicates(documents(spark, [])), [])
 
 
-def test_the_sample_corpus_matches_brute_force(spark, sample_dir):
-    expected = brute_force(stored_rows(sample_dir, "documents", "doc_id", "text"))
-    assert_rows(near_duplicate_groups(spark, sample_dir), [(one, f"{bits:016x}", least) for one, bits, least in expected])
+def test_a_whole_corpus_matches_brute_force(spark, corpus_dir):
+    groups = brute_force(stored_rows(corpus_dir, "documents", "doc_id", "text"))
+    expected = [(doc_id, f"{bits:016x}", least) for doc_id, bits, least in groups]
+    assert_rows(near_duplicate_groups(spark, corpus_dir), expected)

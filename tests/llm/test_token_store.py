@@ -124,9 +124,9 @@ def test_the_file_of_a_failed_attempt_is_not_read(spark, tmp_path):
     assert_rows(read_tokens(spark, store), [(number, 2 * number, 2, [number % 10, 10]) for number in range(50)])
 
 
-def test_the_sample_corpus_matches_the_tokenizer(spark, sample_dir):
-    docs = sorted(stored_rows(sample_dir, "documents", "doc_id", "text"))
+def test_a_whole_corpus_matches_the_tokenizer(spark, corpus_dir):
+    docs = sorted(stored_rows(corpus_dir, "documents", "doc_id", "text"))
     ids = [np.array([*own, END], "<u4") for own in library_ids(text for _, text in docs)]
     starts = accumulate(map(len, ids), initial=0)
     expected = [(doc_id, start, len(own), zlib.crc32(own)) for (doc_id, _), start, own in zip(docs, starts, ids)]
-    assert_rows(packed_token_stream(spark, sample_dir), expected)
+    assert_rows(packed_token_stream(spark, corpus_dir), expected)

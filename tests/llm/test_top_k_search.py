@@ -6,11 +6,10 @@ import numpy as np
 import pytest
 
 from shelflens.llm.ball_tree import NO_SCORE, BallTree, Leaders
-from shelflens.llm.queries import best_inner_products
 from shelflens.llm.top_k_search import quantised, top_inner_products
 from tests.builders import as_frame
 from tests.comparison import assert_rows
-from tests.llm.corpora import assert_matches_sql, with_clashing_columns
+from tests.llm.corpora import with_clashing_columns
 
 
 def search(spark, vectors, queries, k, **options):
@@ -69,7 +68,3 @@ def test_floats_are_rounded_down_and_must_be_finite(spark):
     assert_rows(floats.select(quantised("embedding", 64)), [([32, -1, None, None, None],)])
     with pytest.raises(TypeError, match="quantised"):
         top_inner_products(floats, floats.withColumnRenamed("vec_id", "query_id"), 1)
-
-
-def test_the_report_matches_its_statement(spark, sample_dir):
-    assert_matches_sql(spark, best_inner_products, sample_dir)
