@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from shelflens.functions import as_column
 
 # Possessive quantifiers keep the match linear, and off the stack, however long the field is.
-_INSIDE_QUOTES = r'(?:[^"\\]++|\\"?+)*+'
-_FIELD_AFTER_COMMA = rf',((?:"{_INSIDE_QUOTES})?+[^,]*+)'
-_WELL_QUOTED = rf'\A"({_INSIDE_QUOTES})"?\z'
+_FIELD_AFTER_COMMA = r',((?:"(?:[^"]*+(?<=\\)")*+[^"]*+)?+[^,]*+)'
+_ESCAPED_QUOTE = '\\"'
 
 
 def is_blank(line: Column | str) -> Column:
@@ -24,32 +23,43 @@ def is_blank(line: Column | str) -> Column:
     return F.trim(line) == ""
 
 
+def _around_quotes(line: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA), 1)
+
+
+def _unquoted(field: Column) -> Column:
+    body = F.substr(field, F.lit(2))
+    closing = F.instr(F.replace(body, F.lit(_ESCAPED_QUOTE), F.lit("__")), '"')
+    inside = F.when(closing == F.length(body), F.left(body, F.length(body) - 1)).when(closing == 0, body)
+    return F.coalesce(F.when(field.startswith('"'), F.replace(inside, F.lit(_ESCAPED_QUOTE), F.lit('"'))), field)
+
+
 def written_fields(line: Column | str) -> Column:
     """The line's fields as they are written, quotes included."""
     line = as_column(line)
-    around_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA), 1)
-    return F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ","))
+    return F.when(line.contains('"'), _around_quotes(line)).otherwise(F.split(line, ","))
 
 
-def field_value(field: Column) -> Column:
-    """The value that one of :func:`written_fields` stands for."""
-    unquoted = F.replace(F.regexp_extract(field, _WELL_QUOTED, 1), F.lit('\\"'), F.lit('"'))
-    return (
-        F.when(field.isin("", '"', '""'), None)
-        .when(field.startswith('"') & field.rlike(_WELL_QUOTED), unquoted)
-        .otherwise(field)
-    )
+def field_texts(line: Column | str) -> Column:
+    """The line's fields without their quotes, as an array in which an empty field is still an empty text."""
+    line = as_column(line)
+    return F.when(line.contains('"'), F.transform(_around_quotes(line), _unquoted)).otherwise(F.split(line, ","))
 
 
 def field_values(line: Column | str) -> Column:
     """The values of all the line's fields, as an array."""
-    return F.transform(written_fields(line), field_value)
+    return F.transform(field_texts(line), lambda text: F.when(text != "", text))
 
 
 def with_fields(lines: DataFrame, line: Column | str) -> DataFrame:
-    """Add each line's :func:`field_values` as ``fields``.
+    """Add each line's :func:`field_texts` as ``fields``.
 
     Spark moves a filter in front of a projection and would split the line again for every field that the filter
     names. It does not move one in front of an explode.
     """
-    return lines.withColumn("fields", F.explode(F.array(field_values(line))))
+    return lines.withColumn("fields", field_texts(line)).withColumn("fields", F.explode(F.array("fields")))
+
+
+def value_at(position: int | str) -> str:
+    """SQL for the value at a position of ``fields``, counted from 0; null for an empty or missing field."""
+    return f"nullif(get(fields, {position}), '')"

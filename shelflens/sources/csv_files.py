@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
-from shelflens.functions.csv_line import with_fields
+from shelflens.functions.csv_line import value_at, with_fields
 from shelflens.operators.cleaning import drop_malformed, parse_numbers
 
 # No line holds a line feed, so with that as their special character the reader and the writer leave lines whole.
@@ -21,8 +21,8 @@ _LINE = "line string"
 
 
 def _split(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    line = F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line)")
-    fields = (f"get(fields, {position}) AS `{name}`" for position, name in enumerate(names))
+    line = F.expr(r"if(endswith(line, '\r'), string(left(binary(line), octet_length(line) - 1)), line)")
+    fields = (f"{value_at(position)} AS `{name}`" for position, name in enumerate(names))
     return with_fields(lines, line).selectExpr(*fields)
 
 

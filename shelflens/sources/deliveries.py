@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflens.functions.csv_line import field_values, is_blank
+from shelflens.functions.csv_line import is_blank, value_at, with_fields
 from shelflens.parallel import side_by_side
 from shelflens.sources.csv_files import WHOLE_LINES
 from shelflens.sources.schemas import LISTING_FIELDS, REVIEW_FIELDS
@@ -29,8 +29,8 @@ def is_record() -> Column:
 
 def parse_records(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per record: the line's own columns, its ``field_count`` and its fields under ``names``."""
-    split = lines.where(is_record()).withColumn("fields", field_values("line_text"))
-    fields = [f"get(fields, {position}) AS {name}" for position, name in enumerate(names)]
+    split = with_fields(lines.where(is_record()), "line_text")
+    fields = [f"{value_at(position)} AS {name}" for position, name in enumerate(names)]
     return split.selectExpr(*lines.columns, "size(fields) AS field_count", *fields)
 
 

@@ -31,7 +31,7 @@ _CATALOGUE_SCHEMA = f"line_id bigint, file_name string, from_version bigint, {'
 
 def _is_sound() -> Column:
     """Whether the ``fields`` are exactly those of a listing, and all filled."""
-    return (F.size("fields") == len(LISTING_FIELDS)) & F.forall("fields", F.isnotnull)
+    return (F.size("fields") == len(LISTING_FIELDS)) & ~F.array_contains("fields", "")
 
 
 def audit_files(lines: DataFrame, receipts: DataFrame, min_sound_percent: int = MIN_SOUND_PERCENT) -> DataFrame:
