@@ -37,7 +37,7 @@ def measure_overlap(records: DataFrame, stored: DataFrame, receipts: DataFrame)
             F.expr("sum(count) AS record_count"),
             F.expr("sum(if(digest IS NULL, count, 0)) AS placeholder_count"),
             F.expr("sum(if(stored, count, 0)) AS stored_count"),
-            F.expr("sum(if(NOT stored AND first_file < file_name, count, 0)) AS earlier_file_count"),
+            F.expr("sum(if(NOT stored AND first_file != file_name, count, 0)) AS earlier_file_count"),
             F.expr("sum(if(NOT stored AND first_file = file_name, count - 1, 0)) AS repeat_count"),
             F.expr("count_if(NOT stored AND first_file = file_name) AS new_count"),
         )
