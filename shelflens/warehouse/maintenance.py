@@ -19,7 +19,7 @@ from shelflens.operators.skew import lookup
 from shelflens.sources.schemas import FEED_REVIEW
 from shelflens.sources.tables import empty_table, read_table
 from shelflens.storage.batch_log import BatchLog
-from shelflens.storage.folders import exists, list_files, materialize, output_folder, remove_own, touch, write_once
+from shelflens.storage.folders import exists, list_files, materialize, output_folder, remove_own, write_once
 from shelflens.storage.sinks import write_parquet
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -63,23 +63,26 @@ class ReviewStore:
 
     def maintain(self, gone: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> None:
         """Erase the reviews of the ``gone`` apps and merge small files. Months that need neither stay untouched."""
-        if exists(self.spark, self._staged_marker()):
+        if exists(self.spark, f"{self._staging}/{self._staged_marker()}"):
             self._carry_out(self.spark.read.parquet(f"{self._staging}/plan"))
         gone = materialize(gone.select("app").distinct())
         plan = materialize(self._plan(gone, target_bytes))
         months = [row[MONTH] for row in plan.where("rewritten").collect()]
-        staging_is_new = not exists(self.spark, self._staging)
-        if months:
+
+        def stage(folder: str) -> None:
             remaining = lookup(self.read().where(F.col(MONTH).isin(months)), gone, ["app"], "left_anti")
-            write_parquet(remaining, f"{self._staging}/reviews", compression=None)
-            write_parquet(plan, f"{self._staging}/plan", compression=None)
-            touch(self.spark, self._staged_marker())
+            write_parquet(remaining, f"{folder}/reviews", compression=None)
+            write_parquet(plan, f"{folder}/plan", compression=None)
+
+        made_here = bool(months) and not exists(self.spark, self._staging)
+        if months:
+            write_once(self.spark, self._staging, stage, self._staged_marker())
         self._carry_out(plan)
-        if months and staging_is_new:
+        if made_here:
             remove_own(self.spark, self._staging)
 
     def _staged_marker(self) -> str:
-        return f"{self._staging}/_STAGED-{self.reports.next_version}"
+        return f"_STAGED-{self.reports.next_version}"
 
     def _files_per_month(self) -> GroupedData:
         files = list_files(self.spark, [self.path])

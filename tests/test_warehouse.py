@@ -29,7 +29,7 @@ def review_ids_in_any_file(folder: Path) -> list[int]:
     [
         (queries.gated_catalogue_publish, 3),
         (queries.review_warehouse_load, 3),
-        (queries.review_warehouse_load, 6),
+        (queries.review_warehouse_load, 5),
         (queries.review_store_maintenance, 2),
         (queries.review_store_maintenance, 3),
     ],
