@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflens import settings
-from shelflens.operators.skew import lookup
+from shelflens.operators.skew import lookup, reusable
 from shelflens.storage.folders import materialize
 
 _BLOCKS = 4
@@ -64,7 +64,7 @@ def nearest_names(wanted: DataFrame, known: DataFrame) -> DataFrame:
     Case and outer spaces are ignored. Adds ``candidate_count``, the known names at most one edit away;
     ``nearest``, the closest of them, ties going to the smallest; and its ``distance``, 0 or 1.
     """
-    probes = materialize(_variants(wanted))
+    probes = reusable(_variants(wanted))
     # Size estimates overlook that a name has many variants, so they must not decide on a broadcast.
     summaries = (
         _spelled_out(_variants(_within_reach(known, wanted)).join(probes.hint("merge"), "hash", "left_semi"))
