@@ -3,13 +3,12 @@
 import math
 from collections.abc import Iterable
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shelflens.sources.schemas import TABLES
-from shelflens.sources.tables import table_path
 from shelflens.sql import self_contained, statement
 
 NAN = math.nan
@@ -33,8 +32,9 @@ def rows_of(result: DataFrame) -> list[tuple]:
 def run_duckdb(data_dir: str, text: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB SELECT over the raw tables."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{table_path(data_dir, name)}')")
+        for table in Path(data_dir).glob("*.parquet"):
+            if table.stem in text:
+                connection.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{table}')")
         relation = connection.sql(text)
         return list(relation.columns), [tuple(map(_plain, row)) for row in relation.fetchall()]
 

@@ -3,15 +3,16 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from shelflens import queries
 from shelflens.feeds.monitoring import sample_reviews
-from shelflens.models.weekly_trend import adjust_for_app_mix
+from shelflens.models import weekly_trend
 from shelflens.sketches.distributions import frequent_phrases
 from shelflens.sources.tables import read_table
 from tests.brute_force import merge_overlapping
-from tests.builders import as_frame, as_table, at, feed_review, review, write_store
+from tests.builders import as_frame, review, write_store
 from tests.comparison import assert_rows, rows_of, select
 
 
@@ -153,10 +154,10 @@ def test_coverage_weights(spark, store_dir):
     assert_rows(queries.review_coverage_weights(spark, store_dir), raked_by_hand(store_dir, 20))
 
 
-def test_a_trend_that_does_not_converge_is_an_error(spark):
-    feed = as_table(spark, "review_feed", [feed_review(week, "Alpha", at(weeks=week), week / 4) for week in (1, 2)])
-    with pytest.raises(ArithmeticError, match="do not converge"), np.errstate(invalid="ignore"):
-        adjust_for_app_mix(feed, tolerance=-1.0)
+def test_a_fit_that_does_not_converge_is_an_error():
+    turning = np.array([[1.0, 3.0], [-3.0, 1.0]])
+    with pytest.raises(ArithmeticError, match="do not converge"):
+        weekly_trend._conjugate_gradients(turning.dot, np.ones(2), np.ones(2), tolerance=1e-5)
 
 
 def test_the_bootstrap_agrees_with_many_more_resamples(spark, store_dir):

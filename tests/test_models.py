@@ -3,7 +3,7 @@
 from collections import Counter
 from datetime import date, timedelta
 from hashlib import md5
-from itertools import product
+from itertools import groupby, product
 from random import Random
 
 import numpy as np
@@ -219,11 +219,13 @@ def test_competitors_are_those_that_comparing_all_apps_finds(spark, sample_dir):
     held = select(
         sample_dir,
         """SELECT DISTINCT app, 'genre', trim(genre), 1 FROM app_genres WHERE trim(genre) <> ''
-        UNION ALL SELECT DISTINCT app, 'name', unnest(regexp_extract_all(lower(app), '\\p{L}+')), 1 FROM listings
         UNION ALL SELECT app, 'reviews', word, count(*) FROM (
             SELECT app, unnest(list_distinct(words)) AS word FROM stored_reviews
             WHERE translated_review <> 'nan' AND app IN (SELECT app FROM listings)) GROUP BY ALL""",
     )
+    # DuckDB lower-cases some letters of the names, such as a final sigma, without regard to their context.
+    for (app,) in select(sample_dir, "SELECT DISTINCT app FROM listings"):
+        held += {(app, "name", "".join(run), 1) for is_word, run in groupby(app.lower(), str.isalpha) if is_word}
     held = pd.DataFrame(held, columns=["app", "kind", "value", "uses"])
     raw = np.log1p(held.uses) * np.log1p(held.app.nunique() / held.groupby(["kind", "value"]).app.transform("size"))
     held["weight"] = raw / np.sqrt((raw**2).groupby([held.app, held.kind]).transform("sum"))
@@ -252,7 +254,7 @@ def test_the_better_known_competitor_wins_a_tie(spark, tmp_path):
         listing("Alone", genres="Weather"),
         listing(None, genres="Cards"),
     ]
-    store = write_store(tmp_path, apps=apps, app_reviews=[review("Known", "0.25"), review("Known", "nan", None)])
+    store = write_store(tmp_path, apps=apps, app_reviews=[review("Known", "0.25", None), review("Known", "nan", None)])
     found = queries.app_competitors(spark, store).where("app IN ('One', 'Alone')")
     assert_rows(
         found.select("place", "competitor", "competitor_rating", "competitor_polarity"),
