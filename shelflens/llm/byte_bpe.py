@@ -1,6 +1,6 @@
 """Byte-level BPE encoding and decoding of documents, by a file of token ranks.
 
-Encoding needs no shuffle: each task splits its texts by a pattern and merges every distinct piece once.
+Encoding needs no shuffle: each task splits its texts by a pattern and merges only the pieces that are new to it.
 """
 
 import base64
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelflens.functions.names import unused_name
 from shelflens.llm.batches import as_binaries, as_lists, bounded_slices, map_texts, offsets_of
-from shelflens.llm.encoders import PieceCache
+from shelflens.llm.encoders import PieceCache, broadcast_encoder
 from shelflens.llm.pair_merging import PairRanks, merge_pieces
 
 # The GPT-2 split: contractions, then letters, digits or other marks with one space before them, then white space.
@@ -78,7 +78,8 @@ def encode_documents(docs: DataFrame, bpe: ByteBpe) -> DataFrame:
     Null and empty texts get no ids, and the name of a special token is ordinary text. Of pairs that tie in rank
     the leftmost merges first. Each row is encoded by itself, so ids and repeated rows do not matter.
     """
-    return docs.withColumn("token_ids", map_texts(bpe.encode, "array<int>", "text"))
+    shared = broadcast_encoder(docs.sparkSession, bpe)
+    return docs.withColumn("token_ids", map_texts(lambda texts: shared.value.encode(texts), "array<int>", "text"))
 
 
 def decode_documents(docs: DataFrame, bpe: ByteBpe) -> DataFrame:
@@ -86,21 +87,23 @@ def decode_documents(docs: DataFrame, bpe: ByteBpe) -> DataFrame:
 
     No ids give no bytes. A list that is null, or holds a null or unknown id, gives null.
     """
+    shared = broadcast_encoder(docs.sparkSession, bpe)
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for id_lists in batches:
             for rows in bounded_slices(pc.list_value_length(id_lists).fill_null(0).to_numpy(), _DECODED_PER_SLICE):
-                yield bpe.decode(id_lists[rows])
+                yield shared.value.decode(id_lists[rows])
 
     return docs.withColumn("decoded", F.arrow_udf(decode, "binary")("token_ids"))
 
 
 def encode_and_decode(docs: DataFrame, bpe: ByteBpe) -> DataFrame:
     """Apply :func:`encode_documents` and then :func:`decode_documents`, in a single visit to Python."""
+    shared = broadcast_encoder(docs.sparkSession, bpe)
 
     def both_ways(texts: pa.Array) -> pa.Array:
-        ids = bpe.encode(texts)
-        return pa.StructArray.from_arrays([ids, bpe.decode(ids)], ["token_ids", "decoded"])
+        ids = shared.value.encode(texts)
+        return pa.StructArray.from_arrays([ids, shared.value.decode(ids)], ["token_ids", "decoded"])
 
     both = unused_name("_both", docs)
     coded = docs.withColumn(both, map_texts(both_ways, "struct<token_ids: array<int>, decoded: binary>", "text"))

@@ -1,6 +1,7 @@
 """Turning texts into token ids inside a task, without encoding the same word over and over."""
 
 import os
+import pickle
 from collections.abc import Callable
 from pathlib import Path
 from typing import Protocol
@@ -8,6 +9,8 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from shelflens.llm.batches import as_lists, offsets_of, text_slices
@@ -25,7 +28,7 @@ _SPACING_PROBE = " It's 12 o'clock,\tin  New York.\r\n\nA b\x0bc\x0cd "
 
 
 class Encoder(Protocol):
-    """A tokenizer that is small enough to travel with every task."""
+    """A tokenizer that is small enough to be broadcast."""
 
     vocabulary_size: int
 
@@ -41,17 +44,35 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return str(Path(folder, name))
 
 
+class _WithItsCode:
+    """Unpickles as the given object, even where its class cannot be imported."""
+
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self):
+        return pickle.loads, (self._pickled,)
+
+
+def broadcast_encoder(spark: SparkSession, encoder: Encoder) -> Broadcast:
+    """Send an encoder to the executors, where each Python worker keeps it, and its cache, from task to task."""
+    return spark.sparkContext.broadcast(_WithItsCode(encoder))
+
+
 class PieceCache:
-    """The ids of the pieces of text that a task has met. It starts afresh once it holds ``max_bytes``."""
+    """The ids of the pieces of text met so far.
+
+    Beyond ``max_bytes`` the later half is forgotten, since the frequent pieces are those that turn up first.
+    """
 
     def __init__(self, max_bytes: int = _CACHE_BYTES):
         self._max_bytes = max_bytes
-        self._forget()
+        self._pieces, self._ids = pa.array([], pa.string()), pa.array([], _TOKEN_LISTS)
 
     def encode(self, texts: pa.ListArray, encode_pieces: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
         """The ids of texts that are given as lists of pieces. Only unknown pieces go to ``encode_pieces``."""
         if self._pieces.nbytes + self._ids.nbytes > self._max_bytes:
-            self._forget()
+            self._pieces, self._ids = self._pieces[: len(self._ids) // 2], self._ids[: len(self._ids) // 2]
         pieces = texts.flatten().dictionary_encode()
         # The known pieces are looked up among the new ones, so that the hash table is built for the fewer.
         needed_as = pc.index_in(self._pieces, pieces.dictionary).fill_null(-1).to_numpy()
@@ -66,9 +87,6 @@ class PieceCache:
         ids = self._ids.take(places).take(pieces.indices)
         return as_lists(ids.offsets.to_numpy()[offsets_of(texts.value_lengths().to_numpy())], ids.values)
 
-    def _forget(self) -> None:
-        self._pieces, self._ids = pa.array([], pa.string()), pa.array([], _TOKEN_LISTS)
-
 
 class LibraryEncoder:
     """A tokenizer file of the ``tokenizers`` library, applied without adding special tokens.

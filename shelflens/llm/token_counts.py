@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflens.llm.batches import map_texts
-from shelflens.llm.encoders import Encoder
+from shelflens.llm.encoders import Encoder, broadcast_encoder
 from shelflens.storage.batch_log import BatchLog
 from shelflens.storage.folders import materialize, temporary_folder
 
@@ -28,10 +28,10 @@ def count_tokens(docs: DataFrame, tokenizers: Mapping[str, Encoder]) -> DataFram
 
     The documents need ``source`` and ``lang``. Whole texts are counted, and a null text has no tokens.
     """
-    versions, encoders = list(tokenizers), list(tokenizers.values())
+    versions, encoders = list(tokenizers), [broadcast_encoder(docs.sparkSession, each) for each in tokenizers.values()]
 
     def lengths(texts: pa.Array) -> pa.Array:
-        counts = zip(*(encoder.encode(texts).value_lengths().to_pylist() for encoder in encoders))
+        counts = zip(*(encoder.value.encode(texts).value_lengths().to_pylist() for encoder in encoders))
         return pa.array(list(counts), pa.list_(pa.int64()))
 
     counted = docs.select("doc_id", "source", "lang", map_texts(lengths, "array<bigint>", "text").alias("counts"))

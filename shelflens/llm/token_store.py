@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from shelflens.functions.arrays import array_literal
 from shelflens.llm.batches import as_binaries, as_lists, bounded_slices, flattened, text_slices
 from shelflens.llm.documents import text_bytes
-from shelflens.llm.encoders import Encoder
+from shelflens.llm.encoders import Encoder, broadcast_encoder
 from shelflens.llm.packed_file import PackedReader, PackedWriter, bits_for
 from shelflens.storage.folders import exists, materialize, qualified
 
@@ -77,6 +77,7 @@ def write_tokens(
     if exists(spark, f"{path}/manifest/_SUCCESS"):
         raise FileExistsError(f"{path} already holds a token store")
     folder, bits = qualified(spark, f"{path}/shards"), bits_for(max(encoder.vocabulary_size, end_id + 1))
+    shared = broadcast_encoder(spark, encoder)
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch[rows] for batch in batches for rows in text_slices(batch["text"]))
@@ -89,7 +90,7 @@ def write_tokens(
         with system.open_output_stream(f"{place}/{name}", buffer_size=1024 * 1024) as sink:
             writer = PackedWriter(sink, bits, block_tokens)
             for part in chain([first], parts):
-                lengths, ids = flattened(encoder.encode(part["text"]))
+                lengths, ids = flattened(shared.value.encode(part["text"]))
                 # A slice of the ids would keep the texts of its whole batch in memory.
                 doc_ids = pa.concat_arrays([part["doc_id"]])
                 writer.add(doc_ids, lengths + 1, np.insert(ids, np.cumsum(lengths), end_id))

@@ -79,7 +79,7 @@ def test_a_tokenizer_that_encodes_spaces_is_applied_to_whole_texts_only():
 
 
 @pytest.mark.parametrize("max_bytes, expected", [(1000, ["a", "bb", "ccc"]), (0, ["a", "bb", "bb", "ccc"])])
-def test_a_piece_is_encoded_again_only_after_the_cache_was_full(max_bytes, expected):
+def test_a_full_cache_forgets_only_its_later_pieces(max_bytes, expected):
     cache, encoded = PieceCache(max_bytes), []
 
     def by_length(pieces):
@@ -87,7 +87,7 @@ def test_a_piece_is_encoded_again_only_after_the_cache_was_full(max_bytes, expec
         return pa.array([[len(piece)] for piece in pieces.to_pylist()], pa.list_(pa.int32()))
 
     assert cache.encode(pa.array([["a", "bb", "a"], []]), by_length).to_pylist() == [[1, 2, 1], []]
-    assert cache.encode(pa.array([["bb", "ccc"]]), by_length).to_pylist() == [[2, 3]]
+    assert cache.encode(pa.array([["a", "bb", "ccc"]]), by_length).to_pylist() == [[1, 2, 3]]
     assert encoded == expected
 
 
