@@ -3,14 +3,15 @@
 import pytest
 
 from shelflens.llm import queries
-from tests.llm.corpora import assert_matches_sql, stored_rows
+from tests.comparison import assert_matches_statement
+from tests.llm.corpora import stored_rows
 
 
 @pytest.mark.parametrize(
     "query", [queries.benchmark_contamination, queries.repeated_passage_removal, queries.best_inner_products]
 )
 def test_a_report_matches_its_statement(spark, corpus_dir, query):
-    assert_matches_sql(spark, query, corpus_dir)
+    assert_matches_statement(query(spark, corpus_dir), query, corpus_dir)
 
 
 @pytest.mark.parametrize("query", [queries.document_quality, queries.document_languages])
