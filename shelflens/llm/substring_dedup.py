@@ -56,10 +56,11 @@ def _windows_of(texts: pa.RecordBatch, window: int, buckets: int) -> np.ndarray:
     for name in KEY:
         windows[name] = np.repeat(texts[name].to_numpy(), counts)
 
-    # A window that is known to be repeated needs no hash, but still goes to its own bucket: a task that is run again
-    # may slice its texts differently, and each bucket must come out right whichever attempt it reads.
+    # A window that is known to be repeated needs no more comparing. It travels by its document, so that however
+    # frequent a window is, its own bucket gets it once from these texts.
     standing, repeated = settle(windows)
     windows["repeated"], windows["hash"][repeated] = repeated, 0
+    windows["bucket"][repeated] = _bucket_of_document(windows.compress(repeated), buckets)
     return windows.compress(standing | repeated)
 
 
@@ -105,7 +106,9 @@ def _repeated_runs(texts: DataFrame, window: int, bucket_text_bytes: int) -> Dat
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from map(_runs_by_document, shuffle.unpack(batches, portion=math.inf))
 
-    repeated = shuffle.by_bucket(texts.mapInArrow(scatter, BLOCKS)).applyInArrow(compare, BLOCKS)
+    # Where a window goes depends on the texts beside it, so a task that is run again must meet them in the same order.
+    blocks = texts.sortWithinPartitions(*KEY).mapInArrow(scatter, BLOCKS)
+    repeated = shuffle.by_bucket(blocks).applyInArrow(compare, BLOCKS)
     runs = shuffle.by_bucket(repeated).applyInArrow(merge, _RUNS)
     with settings.overridden(spark, _FREE_SHUFFLE_AT_ONCE):
         return materialize(runs.hint("rebalance"))

@@ -65,16 +65,10 @@ def test_a_bucket_is_settled_across_its_portions():
     assert [windows["start"].tolist() for windows in found] == [[], [9], [5], [3]]
 
 
-def test_a_bucket_comes_out_the_same_however_the_texts_were_sliced():
-    texts = pa.record_batch({"rank": [1, 2, 3], "variant": [0] * 3, "text": [prose(0, size) for size in (20, 40, 30)]})
-
-    def repeated_in(bucket, slices):
-        sent = [substring_dedup._windows_of(part, window=3, buckets=4) for part in slices]
-        found = substring_dedup._repeated_in_bucket((part[part["bucket"] == bucket] for part in sent), buckets=4)
-        return sorted(np.concatenate(list(found))[["rank", "start"]].tolist())
-
-    for bucket in range(4):
-        assert repeated_in(bucket, [texts]) == repeated_in(bucket, [texts[2:], texts[:1], texts[1:2]]) != []
+def test_a_window_in_every_text_floods_no_bucket():
+    texts = pa.record_batch({"rank": range(400), "variant": [0] * 400, "text": ["echo " * 30] * 400})
+    buckets = substring_dedup._windows_of(texts, window=3, buckets=8)["bucket"]
+    assert np.bincount(buckets).max() < 1.5 * len(buckets) / 8
 
 
 def test_records_reach_their_bucket_over_several_hops(spark):
