@@ -53,24 +53,28 @@ class BallTree:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, leaf_size: int):
         self._ids, self._vectors, self._points = ids, vectors, vectors.astype(np.float64)
-        self._longest = np.linalg.norm(self._points, axis=1).max()
+        self._lengths = np.linalg.norm(self._points, axis=1)
         self._root = self._grow(np.arange(len(ids)), leaf_size)
 
     def search(self, queries: np.ndarray, leaders: Leaders, own_ids: np.ndarray | None = None) -> int:
         """Offer each query's best vectors, but none of its own id, to the leaders. Returns how many were scored."""
         points = queries.astype(np.float64)
         lengths = np.linalg.norm(points, axis=1)
-        in_doubles = self._longest * lengths.max(initial=0) < _EXACT_IN_DOUBLES
 
         def bound(ball: _Ball, asking: np.ndarray) -> np.ndarray:
             return np.maximum(points[asking] @ ball.centre + ball.radius * lengths[asking], NO_SCORE)
 
+        def products(members: np.ndarray, asking: np.ndarray) -> np.ndarray:
+            """In doubles, and again in Python's integers for the rare pairs that are too long for those."""
+            scores = (points[asking] @ self._points[members].T).clip(-_EXACT_IN_DOUBLES, _EXACT_IN_DOUBLES)
+            scores = scores.astype(np.int64)
+            rows, columns = np.nonzero(np.outer(lengths[asking], self._lengths[members]) >= _EXACT_IN_DOUBLES)
+            terms = queries[asking[rows]].astype(object) * self._vectors[members[columns]]
+            scores[rows, columns] = terms.sum(axis=1).clip(-MAX_SCORE, MAX_SCORE)
+            return scores
+
         def score_leaf(members: np.ndarray, asking: np.ndarray) -> None:
-            if in_doubles:
-                products = points[asking] @ self._points[members].T
-            else:
-                products = (queries[asking].astype(object) @ self._vectors[members].T).clip(-MAX_SCORE, MAX_SCORE)
-            scores = products.astype(np.int64)
+            scores = products(members, asking)
             reaching = scores >= leaders.scores[asking, -1:]
             if own_ids is not None:
                 reaching &= own_ids[asking, None] != self._ids[members]
