@@ -60,6 +60,6 @@ def with_fields(lines: DataFrame, line: Column | str) -> DataFrame:
     return lines.withColumn("fields", field_texts(line)).withColumn("fields", F.explode(F.array("fields")))
 
 
-def value_at(position: int | str) -> str:
+def value_at(position: int) -> str:
     """SQL for the value at a position of ``fields``, counted from 0; null for an empty or missing field."""
     return f"nullif(get(fields, {position}), '')"
