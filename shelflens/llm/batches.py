@@ -1,7 +1,7 @@
 """Working through Arrow batches in slices of bounded size.
 
-Spark cuts batches by their number of rows, so a batch of long texts can be huge. The operators need many
-times a text's size as working memory, and therefore take a few megabytes at a time.
+A batch of long texts can be huge. The operators need many times a text's size as working memory, and therefore
+take a few megabytes at a time.
 """
 
 from collections.abc import Callable, Iterator
@@ -9,10 +9,21 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 4 * 1024 * 1024
+SLICE_BYTES = 2 * 1024 * 1024
+
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Let the session hand Python a few slices at a time, unless it has a limit of its own.
+
+    A task holds several copies of its batch outside the heap, so a job over long texts should call this first.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "7m")
 
 
 def bounded_slices(weights: np.ndarray, limit: int, max_rows: int | None = None) -> Iterator[slice]:
@@ -40,6 +51,7 @@ def map_texts(
             columns = batch if isinstance(batch, tuple) else (batch,)
             for rows in text_slices(columns[0], max_rows=max_rows):
                 yield function(*(column[rows] for column in columns))
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(over_slices, schema)(text, *others)
 

@@ -7,6 +7,7 @@ Vocabulary files are taken from ``tokenizer_dir``, or else from the folder that
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelflens.llm.batches import prefer_small_batches
 from shelflens.llm.byte_bpe import ByteBpe, encode_and_decode
 from shelflens.llm.decontamination import mark_contamination
 from shelflens.llm.documents import in_fold, read_corpus_table
@@ -20,6 +21,11 @@ from shelflens.llm.top_k_search import quantised, top_inner_products
 from shelflens.storage.folders import output_folder
 
 
+def _documents_for_python(spark: SparkSession, data_dir: str) -> DataFrame:
+    prefer_small_batches(spark)
+    return read_corpus_table(spark, data_dir, "documents")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count in each document the words that lie in a benchmark passage, and the items that those come from."""
     marked = mark_contamination(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")))
@@ -39,7 +45,7 @@ def packed_token_stream(
     """Store all documents as bit-packed token ids, and read back each one's position, length and checksum."""
     store = output_folder(spark, output_dir, "tokens")
     encoder = LibraryEncoder(vocabulary_path(WORD_VOCABULARY, tokenizer_dir), by_word=True)
-    write_tokens(read_corpus_table(spark, data_dir, "documents"), store, encoder, end_id)
+    write_tokens(_documents_for_python(spark, data_dir), store, encoder, end_id)
     stored = read_tokens(spark, store, as_bytes=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
@@ -47,7 +53,7 @@ def packed_token_stream(
 def document_quality(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
     """Score each document for quality, trusting the good labels of four folds and holding the fifth out."""
     held_out = in_fold(0, 5)
-    described = describe(read_corpus_table(spark, data_dir, "documents"))
+    described = describe(_documents_for_python(spark, data_dir))
     trusted = read_corpus_table(spark, data_dir, "labels").where(~held_out & (F.col("quality") == 1))
     score = quality_of(F.col("features"), learn_quality(described, trusted))
     scored = described.select("doc_id", held_out.alias("held_out"), score.alias("score"))
@@ -56,21 +62,21 @@ def document_quality(spark: SparkSession, data_dir: str, threshold: float = 0.3)
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each document's language, learning from two folds and holding the third out."""
-    docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(1, 3)
+    docs, held_out = _documents_for_python(spark, data_dir), in_fold(1, 3)
     identified = identify_languages(docs, learn_profiles(docs.where(~held_out)))
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its SimHash fingerprint and the least id among its near duplicates."""
-    marked = mark_near_duplicates(read_corpus_table(spark, data_dir, "documents"))
+    marked = mark_near_duplicates(_documents_for_python(spark, data_dir))
     return marked.selectExpr("doc_id", "lpad(lower(hex(fingerprint)), 16, '0') AS fingerprint", "component_id")
 
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode each document by byte-level BPE and decode it again, and digest both the ids and the bytes."""
     bpe = ByteBpe.from_file(vocabulary_path(BYTE_VOCABULARY, tokenizer_dir))
-    return encode_and_decode(read_corpus_table(spark, data_dir, "documents"), bpe).selectExpr(
+    return encode_and_decode(_documents_for_python(spark, data_dir), bpe).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(cast(token_ids AS array<string>), ' '), 256) AS ids_sha256",
@@ -80,7 +86,7 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str |
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut from each document the passages of 50 words that an earlier one holds, and digest the words left."""
-    cut = cut_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
+    cut = cut_repeated_passages(_documents_for_python(spark, data_dir))
     # A single space is right as it is, and matching only the rest saves a replacement for nearly every word.
     kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\t-\r]", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
