@@ -86,7 +86,7 @@ def hamming_links(fingerprints: DataFrame, radius: int, shard_size: int = SHARD_
     """Edges (``high``, ``low``) that connect two distinct values of ``fingerprint`` if steps within ``radius`` do.
 
     The trees are broadcast while their stored size is within the limit for that. Beyond it a shuffle takes each
-    tree to just the few shards of its bucket, and none passes through the driver.
+    tree to just the few shards of its bucket, and they never meet on one machine.
     """
     if not 0 <= radius < 64:
         raise ValueError("the radius must be from 0 to 63 bits")

@@ -7,7 +7,7 @@ positives so. This estimate is unbiased but can fall below zero when the model o
     risk = p * loss(positives as positive) + max(0, loss(unlabelled as negative) - p * loss(positives as negative))
 
 The rows are a table of ``features`` and ``trusted``. All of them are the unlabelled data, the trusted ones included.
-Every step sums over all rows on the cluster, and only the sums reach the driver.
+Every step sums over all rows on the cluster, and only the sums are collected.
 """
 
 import math
