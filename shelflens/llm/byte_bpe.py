@@ -5,14 +5,12 @@ Encoding needs no shuffle: each task splits its texts by a pattern and merges on
 
 import base64
 from collections.abc import Iterator, Mapping
-from itertools import chain
 from pathlib import Path
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +18,7 @@ from shelflens.functions.names import unused_name
 from shelflens.llm.batches import as_binaries, as_lists, bounded_slices, map_texts, offsets_of
 from shelflens.llm.encoders import PieceCache, broadcast_encoder
 from shelflens.llm.pair_merging import PairRanks, merge_pieces
-
-# The GPT-2 split: contractions, then letters, digits or other marks with one space before them, then white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from shelflens.llm.splitting import SPLIT_PATTERN, splitter
 
 _DECODED_PER_SLICE = 1_000_000
 
@@ -33,9 +29,7 @@ class ByteBpe:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-        self._splitter = regex.compile(pattern)
-        if self._splitter.groups:
-            raise ValueError("the split pattern must not have capturing groups")
+        self._split = splitter(pattern)
         self.vocabulary_size = max(ranks.values()) + 1
         by_rank = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array([by_rank.get(rank) for rank in range(self.vocabulary_size)], pa.binary())
@@ -51,9 +45,7 @@ class ByteBpe:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. A null text has none."""
-        pieces = [self._splitter.findall(text or "") for text in texts.to_pylist()]
-        in_a_row = pa.array(list(chain.from_iterable(pieces)), pa.string())
-        return self._cache.encode(as_lists(offsets_of(list(map(len, pieces))), in_a_row), self._encode_pieces)
+        return self._cache.encode(self._split(texts.cast(pa.string())), self._encode_pieces)
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
         """The bytes that each list spells; null for a list that is null or holds anything but known ids."""

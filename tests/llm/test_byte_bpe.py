@@ -11,10 +11,11 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelflens.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, decode_documents, encode_and_decode, encode_documents
+from shelflens.llm.byte_bpe import ByteBpe, decode_documents, encode_and_decode, encode_documents
 from shelflens.llm.encoders import BYTE_VOCABULARY, vocabulary_path
 from shelflens.llm.pair_merging import SegmentTrees
 from shelflens.llm.queries import byte_bpe_round_trip
+from shelflens.llm.splitting import SPLIT_PATTERN
 from tests.builders import as_frame
 from tests.comparison import assert_rows
 from tests.llm.corpora import (
@@ -64,7 +65,7 @@ def test_a_vocabulary_must_hold_every_byte():
 
 
 @settings(max_examples=100, deadline=None, database=None)
-@given(st.lists(st.text(st.characters(exclude_categories=("Cs", "Cn"))) | st.text("ab '\ns1!"), min_size=1))
+@given(st.lists(st.text(st.characters(exclude_categories=["Cs"])) | st.text("ab '\ns1!"), min_size=1))
 def test_any_text_gets_the_ids_of_the_library_and_comes_back(encoders, texts):
     bpe, library = encoders
     ids = bpe.encode(pa.array(texts))
