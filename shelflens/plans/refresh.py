@@ -22,7 +22,7 @@ from shelflens.sources.csv_files import read_csv
 from shelflens.sources.deliveries import restore_both
 from shelflens.sources.schemas import RAW_LISTING, RAW_REVIEW
 from shelflens.sources.tables import empty_table, read_published, table_path
-from shelflens.storage.folders import exists, list_files, scratch_folder, temporary_folder, write_once
+from shelflens.storage.folders import exists, input_fingerprint, scratch_folder, temporary_folder, write_once
 from shelflens.storage.sinks import publish, write_parquet
 
 REPORT_FOLDER = "average_sentiment"
@@ -35,12 +35,6 @@ _OUTPUTS = (*_FROM_CATALOGUE, REPORT_FOLDER, catalogue_sentiment.FOLDER, genre_m
 _MANIFEST_SCHEMA = "job string, row_count bigint, key_count bigint"
 
 
-def input_fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
-    """A digest of the names, sizes and change times of the input files; their content is not read."""
-    files = list_files(spark, paths)
-    return files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0] or "0"
-
-
 def _marker(input_version: str, single_file: bool = False) -> str:
     return f"_FINISHED-{input_version}-{'single' if single_file else 'parallel'}"
 
