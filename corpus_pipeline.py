@@ -3,7 +3,9 @@
     python corpus_pipeline.py DATA_DIR OUTPUT_DIR
 
 Each stage reads what the one before it kept and is stored as Parquet. All but the last return the columns of
-``documents``. A run that is started again on the same output folder goes on after the last finished stage.
+``documents``. A run that is started again on the same output folder goes on after the last finished stage,
+unless the input files have changed since: then it starts over.
+
 In every stage, texts of any length are taken whole, further columns pass through, and no rows give no rows.
 """
 
@@ -22,7 +24,8 @@ from shelflens.llm.encoders import BYTE_VOCABULARY, vocabulary_path
 from shelflens.llm.language_id import keep_languages, learn_profiles
 from shelflens.llm.simhash import drop_near_duplicates
 from shelflens.llm.substring_dedup import drop_repeated_passages
-from shelflens.storage.folders import output_folder, write_once
+from shelflens.sources.tables import table_path
+from shelflens.storage.folders import input_fingerprint, output_folder, write_once
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -87,9 +90,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Filter by language, remove copies, repeated passages and benchmark leaks, and tokenise what is left."""
     folder, docs = output_folder(spark, output_dir, "corpus"), read_corpus_table(spark, sf_dir, "documents")
+    inputs = [table_path(sf_dir, table) for table in ("documents", "benchmark")]
+    marker = f"_FINISHED-{input_fingerprint(spark, inputs)}"
     for name, stage in STAGES:
         stored = write_once(
-            spark, f"{folder}/{name}", lambda path: stage(spark, docs, sf_dir).write.parquet(path, "overwrite")
+            spark, f"{folder}/{name}", lambda path: stage(spark, docs, sf_dir).write.parquet(path, "overwrite"), marker
         )
         docs = spark.read.parquet(stored)
     return docs
