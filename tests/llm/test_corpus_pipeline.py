@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 import corpus_pipeline
 from tests.builders import as_frame, data_files
 from tests.comparison import assert_rows
@@ -19,8 +21,9 @@ def invented(seed, words):
 
 def write_corpus(spark, folder, texts):
     rows = [(doc_id, text, "xx" if doc_id == 1 else None, "web", len(text or "")) for doc_id, text in texts]
-    with_clashing_columns(as_frame(spark, DOCUMENTS, rows)).write.parquet(f"{folder}/documents.parquet")
-    as_frame(spark, "item_id long, text string", [(1, QUESTION)]).write.parquet(f"{folder}/benchmark.parquet")
+    with_clashing_columns(as_frame(spark, DOCUMENTS, rows)).write.parquet(f"{folder}/documents.parquet", "overwrite")
+    benchmark = as_frame(spark, "item_id long, text string", [(1, QUESTION)])
+    benchmark.write.parquet(f"{folder}/benchmark.parquet", "overwrite")
     return str(folder)
 
 
@@ -56,5 +59,33 @@ def test_each_stage_removes_its_case_and_a_restart_keeps_finished_stages(spark,
     assert_clashing_columns_kept(stages[-1])
 
 
+def test_changed_input_is_not_answered_from_finished_stages(spark, tmp_path):
+    for texts in (CLEAN[:1], CLEAN[:2]):
+        corpus = corpus_pipeline.run(spark, write_corpus(spark, tmp_path / "in", texts), str(tmp_path / "out"))
+        assert_rows(corpus.select("doc_id", "text"), texts)
+
+
+WORDLESS = [(1, None), (2, ""), (3, " \n"), (None, None)]
+LONG, REPEATED, SHARING_ITS_ID = (4, invented(5, 60_000)), (5, PASSAGE), (5, QUESTION)
+COPIES = [(6, PASSAGE), (None, PASSAGE)]
+ODD_ROWS = [*WORDLESS, LONG, REPEATED, REPEATED, SHARING_ITS_ID, *COPIES]
+KEPT_OF_ODD_ROWS = {
+    "language_id": [LONG, REPEATED, REPEATED, SHARING_ITS_ID, *COPIES],
+    "simhash_near_dedup": [WORDLESS[0], LONG, REPEATED, SHARING_ITS_ID],
+    "substring_dedup": [*WORDLESS, LONG, REPEATED, REPEATED, SHARING_ITS_ID],
+    "benchmark_decontamination": [*WORDLESS, LONG, REPEATED, REPEATED, *COPIES],
+    "byte_bpe": ODD_ROWS,
+}
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_a_stage_takes_odd_rows_that_no_earlier_one_has_removed(spark, tmp_path, like_a_cluster, name, stage):
+    rows = [(*row, "xx" if row == LONG else None, None, None) for row in ODD_ROWS]
+    docs, data_dir = with_clashing_columns(as_frame(spark, DOCUMENTS, rows)), write_corpus(spark, tmp_path, [])
+    kept = stage(spark, docs, data_dir)
+    assert_rows(kept.select("doc_id", "text"), KEPT_OF_ODD_ROWS[name])
+    assert_clashing_columns_kept(kept)
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert_rows(corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])), [])
