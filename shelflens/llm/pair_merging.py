@@ -3,10 +3,12 @@
 The leaf of a position holds the rank of the pair that starts there, and every inner node the least of its
 leaves, so the root names the next merge. A merge changes three leaves: its own, its left neighbour's, and that
 of the part it swallows. A piece of n bytes thus takes O(n log n) steps. Pieces of like length are merged in
-lockstep, each in a tree of its own, so that one NumPy call serves them all.
+lockstep, each in a tree of its own, so that one NumPy call serves them all. A piece with too few companions
+for that to pay, such as one endless word, takes the same steps in plain Python.
 """
 
-from collections.abc import Mapping
+from bisect import bisect_left
+from collections.abc import Callable, Mapping
 
 import numpy as np
 
@@ -14,6 +16,7 @@ from shelflens.llm.batches import offsets_of, ranges
 
 _NO_RANK = 2**31 - 1
 _NO_TOKEN = -1
+_FEWEST_IN_LOCKSTEP = 8
 
 
 class PairRanks:
@@ -34,23 +37,61 @@ class PairRanks:
         places = self._keys.searchsorted(keys)
         return np.where(self._keys[places] == keys, self._ranks[places], _NO_RANK)
 
+    def one_at_a_time(self) -> Callable[[int, int], int]:
+        """A function that does for a single pair what :meth:`of` does for arrays."""
+        keys, ranks = self._keys.data, self._ranks.data
+
+        def rank_of(left: int, right: int) -> int:
+            key = left << 32 | right
+            place = bisect_left(keys, key)
+            return ranks[place] if keys[place] == key else _NO_RANK
+
+        return rank_of
 
-class SegmentTrees:
-    """One tree for each row of ``ranks``, whose width is a power of two.
+
+def _tree_nodes(ranks: np.ndarray, depth: int) -> np.ndarray:
+    """For one row of ranks after the other, the nodes of its tree, with the root at 1 and the leaves last.
 
     A node holds its least rank and, in the low bits, the position of that rank, so ties go to the leftmost.
     """
+    count, width = ranks.shape
+    nodes = np.zeros((count, 2 * width), dtype=np.int64)
+    nodes[:, width:] = ranks << depth | np.arange(width)
+    for level in reversed(range(depth)):
+        children = nodes[:, 2 << level : 4 << level]
+        nodes[:, 1 << level : 2 << level] = np.minimum(children[:, 0::2], children[:, 1::2])
+    return nodes.ravel()
+
+
+class SegmentTree:
+    """A single tree over ``ranks``, whose number is a power of two."""
+
+    def __init__(self, ranks: np.ndarray):
+        self._width = len(ranks)
+        self._depth = self._width.bit_length() - 1
+        self._nodes = _tree_nodes(ranks[None], self._depth).data
+
+    def least(self) -> tuple[int, int]:
+        """The least rank and its leftmost position."""
+        return divmod(self._nodes[1], self._width)
+
+    def update(self, position: int, rank: int) -> None:
+        """Set a leaf, and the nodes above it as far as they change."""
+        nodes, node, value = self._nodes, position + self._width, rank << self._depth | position
+        while node and nodes[node] != value:
+            nodes[node] = value
+            value = min(value, nodes[node ^ 1])
+            node >>= 1
+
+
+class SegmentTrees:
+    """One tree for each row of ``ranks``, whose width is a power of two."""
 
     def __init__(self, ranks: np.ndarray):
-        count, self._width = ranks.shape
+        self._width = ranks.shape[1]
         self._depth = self._width.bit_length() - 1
         self._levels = np.arange(self._depth + 1)[:, None]
-        nodes = np.zeros((count, 2 * self._width), dtype=np.int64)
-        nodes[:, self._width :] = ranks << self._depth | np.arange(self._width)
-        for level in reversed(range(self._depth)):
-            children = nodes[:, 2 << level : 4 << level]
-            nodes[:, 1 << level : 2 << level] = np.minimum(children[:, 0::2], children[:, 1::2])
-        self._nodes = nodes.ravel()
+        self._nodes = _tree_nodes(ranks, self._depth)
 
     def least(self, trees: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The least rank of each of the trees, and its leftmost position."""
@@ -66,8 +107,25 @@ class SegmentTrees:
         self._nodes[origins + paths] = np.minimum.accumulate(values)
 
 
+def _merge_alone(row: np.ndarray, pairs: PairRanks) -> None:
+    """Merge a row in place. It holds a piece's tokens between two empty ends, and a swallowed part is emptied."""
+    tree, tokens, rank_of = SegmentTree(pairs.of(row, np.roll(row, -1))), row.data, pairs.one_at_a_time()
+    before, after = ((np.arange(len(row)) + step).data for step in (-1, 1))
+    while True:
+        rank, at = tree.least()
+        if rank == _NO_RANK:
+            return
+        left, swallowed = before[at], after[at]
+        right = after[swallowed]
+        tokens[at], tokens[swallowed] = rank, _NO_TOKEN
+        after[at], before[right] = right, at
+        tree.update(swallowed, _NO_RANK)
+        tree.update(at, rank_of(rank, tokens[right]))
+        tree.update(left, rank_of(tokens[left], rank))
+
+
 def _merge_in_lockstep(tokens: np.ndarray, pairs: PairRanks) -> None:
-    """Merge each row in place. A row is a piece's tokens between two empty ends, and a swallowed part is emptied."""
+    """Do for all rows at once what :func:`_merge_alone` does for one."""
     count, width = tokens.shape
     trees = SegmentTrees(pairs.of(tokens, np.roll(tokens, -1, axis=1)))
     before, after = (np.tile(np.arange(width) + step, (count, 1)) for step in (-1, 1))
@@ -97,7 +155,11 @@ def merge_pieces(lengths: np.ndarray, byte_tokens: np.ndarray, pairs: PairRanks)
         filled = (0 < np.arange(width)) & (np.arange(width) <= lengths[pieces, None])
         tokens = np.full(filled.shape, _NO_TOKEN, dtype=np.int64)
         tokens[filled] = byte_tokens[places]
-        _merge_in_lockstep(tokens, pairs)
+        if len(pieces) >= _FEWEST_IN_LOCKSTEP:
+            _merge_in_lockstep(tokens, pairs)
+        else:
+            for row in tokens:
+                _merge_alone(row, pairs)
         merged[places] = tokens[filled]
     live = merged != _NO_TOKEN
     return offsets_of(live)[offsets], merged[live]

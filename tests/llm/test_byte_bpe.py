@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from shelflens.llm.byte_bpe import ByteBpe, decode_documents, encode_and_decode, encode_documents
 from shelflens.llm.encoders import BYTE_VOCABULARY, vocabulary_path
-from shelflens.llm.pair_merging import SegmentTrees
+from shelflens.llm.pair_merging import SegmentTree, SegmentTrees
 from shelflens.llm.queries import byte_bpe_round_trip
 from shelflens.llm.splitting import SPLIT_PATTERN
 from tests.builders import as_frame
@@ -46,12 +46,14 @@ def encoders():
 def test_a_tree_always_knows_its_leftmost_least_rank():
     chance = np.random.default_rng(0)
     ranks, everyone = chance.integers(0, 4, (5, 16)), np.arange(5)
-    trees = SegmentTrees(ranks)
+    trees, first = SegmentTrees(ranks), SegmentTree(ranks[0])
     for _ in range(200):
         positions = chance.integers(0, 16, 5)
         ranks[everyone, positions] = chance.integers(0, 9, 5)
         trees.update(everyone, positions, ranks[everyone, positions])
         assert np.array_equal(trees.least(everyone), (ranks.min(axis=1), ranks.argmin(axis=1)))
+        first.update(int(positions[0]), int(ranks[0, positions[0]]))
+        assert first.least() == (ranks[0].min(), ranks[0].argmin())
 
 
 def test_ties_merge_from_the_left_and_a_known_piece_is_one_token():
@@ -73,6 +75,14 @@ def test_any_text_gets_the_ids_of_the_library_and_comes_back(encoders, texts):
     assert bpe.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+@pytest.mark.parametrize("companions", [1, 7, 8, 30])
+def test_long_words_get_the_same_ids_alone_and_in_lockstep(encoders, companions):
+    bpe, library = encoders
+    chance = np.random.default_rng(companions)
+    words = ["".join(chance.choice(list("aaacgté語"), 1000)) for _ in range(companions)]
+    assert bpe.encode(pa.array(words)).to_pylist() == [library(word) for word in words]
+
+
 def test_a_vocabulary_for_many_languages():
     bpe, library = both_encoders("byte_bpe_multi_50k.tiktoken")
     assert bpe.encode(pa.array(ODD_TEXTS)).to_pylist() == [library(text) for text in ODD_TEXTS]
