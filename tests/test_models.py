@@ -234,7 +234,7 @@ def test_competitors_are_those_that_comparing_all_apps_finds(spark, sample_dir):
 
     found = {(row.app, row.place): row.similarity for row in queries.app_competitors(spark, sample_dir).collect()}
     shortfall = np.array([cosine - found[key] for key, cosine in expected.items()])
-    assert shortfall.min() > -1e-9 and np.mean(shortfall < 1e-9) >= 0.98
+    assert len(found) == len(expected) and np.abs(shortfall).max() < 1e-9
 
 
 def test_every_genre_and_name_word_counts_towards_a_competitor(spark, tmp_path):

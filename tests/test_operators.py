@@ -190,3 +190,17 @@ def test_nearest_by_cosine_when_one_trait_is_nearly_everywhere(spark):
     in_small_buckets = nearest_by_cosine(held, count=3, bucket_size=16).select("item", "similarity", "place")
     right = set(rows_of(in_small_buckets)) & {(item, cosine, place) for item, _, cosine, place in expected}
     assert len(right) >= 0.95 * len(expected)
+
+
+def test_nearest_by_cosine_is_exact_in_crowds_that_outgrow_buckets_and_blocks(spark):
+    random = Random(6)
+    traits = {
+        item: {f"word {number}": random.uniform(0.2, 2) for number in random.sample(range(60), random.randint(1, 5))}
+        | ({"crowd": 2.0} if item % 3 == 0 else {})
+        for item in range(400)
+    }
+    traits |= {item: {"crowd": 2.0, "word 1": 1.0} for item in range(5, 400, 20)}
+    traits |= {item: {"crowd": 2.0, f"own {item}": 1.0} for item in range(7, 400, 20)}
+    rows = [(item, name, weight, "own" not in name) for item, own in traits.items() for name, weight in own.items()]
+    held = as_frame(spark, "item int, trait string, weight double, shared boolean", rows)
+    assert_rows(nearest_by_cosine(held, count=5, bucket_size=8, block_size=32), most_similar(traits, 5))
