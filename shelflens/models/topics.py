@@ -4,11 +4,13 @@ Reviews are too short and too full of filler for LDA to separate their subjects,
 
 1. Subject words are found by their burstiness (Church and Gale, "Poisson Mixtures", 1995): a review that
    uses one tends to use it again, which is not so for filler and opinion words. No stop list is needed.
-2. Subject words that follow each other in reviews far more often than by chance are linked, and each connected
-   group is a topic. Words and links are tables throughout, so the vocabulary may be of any size.
+2. Subject words that share reviews more often than by chance are linked to their closest partners, and each
+   connected group is a topic. A word without such a partner is a topic of its own, so no mention is lost.
+
+Words and links are tables throughout, so the vocabulary may be of any size.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflens.catalogue.listings import app_genre_sets
@@ -50,16 +52,34 @@ def subject_words(documents: DataFrame, min_burstiness: float = 2.0) -> DataFram
 
 
 def _mentions(documents: DataFrame, subjects: DataFrame) -> DataFrame:
-    """Each review's distinct subject words, each with the one that the review brings up ``next``."""
-    uses = documents.select("review", "app", "polarity", F.posexplode(F.array_distinct("words")).alias("place", "word"))
-    following = F.lead("word").over(Window.partitionBy("review").orderBy("place"))
-    return materialize(lookup(uses, subjects, ["word"], "left_semi").withColumn("next", following))
+    """Each review's distinct subject words."""
+    uses = documents.select("review", "app", "polarity", F.explode(F.array_distinct("words")).alias("word"))
+    return materialize(lookup(uses, subjects, ["word"], "left_semi"))
+
+
+def _shared_reviews(mentions: DataFrame) -> DataFrame:
+    """The ``count`` of reviews that hold both ``word`` and ``partner``, however far apart, in both directions.
+
+    Each task sums the pairs of its own reviews before they are shuffled.
+    """
+    counted = (
+        mentions.groupBy("review")
+        .agg(F.sort_array(F.collect_list("word")).alias("words"))
+        .select("words", F.posexplode("words").alias("place", "word"))
+        .selectExpr("word", "explode(slice(words, 1, place)) AS partner")
+        .groupBy("word", "partner")
+        .count()
+    )
+    return materialize(counted.selectExpr("stack(2, word, partner, partner, word) AS (word, partner)", "count"))
 
 
-def _links(mentions: DataFrame, min_correlation: float) -> DataFrame:
-    """The edges between subject words that belong together."""
-    both_ways = mentions.where("next IS NOT NULL").selectExpr("stack(2, word, next, next, word) AS (word, partner)")
-    pairs = materialize(both_ways.groupBy("word", "partner").count())
+def _links(mentions: DataFrame) -> DataFrame:
+    """The edges between subject words that belong together.
+
+    The more words a subject has, the weaker is each of its ties. So a tie that is above chance is judged only
+    against the other ties of its two words: any fixed floor would break up all subjects beyond some size.
+    """
+    pairs = _shared_reviews(mentions)
 
     def with_both_sides(rows: DataFrame, aggregate: str) -> DataFrame:
         per_word = materialize(rows.groupBy("word").agg(F.expr(aggregate).alias("of_word")))
@@ -69,7 +89,7 @@ def _links(mentions: DataFrame, min_correlation: float) -> DataFrame:
     strength = (F.col("count") - margins / pairs.agg(F.sum("count")).scalar()) / F.sqrt(margins)
     ties = with_both_sides(pairs, "double(sum(count))").select("word", "partner", strength.alias("strength"))
     return (
-        with_both_sides(materialize(ties.where(F.col("strength") >= min_correlation)), "max(strength)")
+        with_both_sides(materialize(ties.where("strength > 0")), "max(strength)")
         .where(f"strength = of_word OR strength >= {_RELATIVE_STRENGTH} * greatest(of_word, of_partner)")
         .selectExpr("greatest(word, partner) AS high", "least(word, partner) AS low")
     )
@@ -84,7 +104,7 @@ def _described(members: DataFrame, subjects: DataFrame) -> DataFrame:
     return ranked.select("component", overall_position(ranked).cast("int").alias("topic"), "topic_words")
 
 
-def discover_topics(apps: DataFrame, reviews: DataFrame, min_correlation: float = 0.04) -> DataFrame:
+def discover_topics(apps: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per genre and topic: the topic's leading words, the reviews that touch it and their mean polarity.
 
     A review can touch several topics. ``topic_share`` is the topic's part in all that the genre's reviews
@@ -95,7 +115,8 @@ def discover_topics(apps: DataFrame, reviews: DataFrame, min_correlation: float
     documents = materialize(texts.select(review, "app", "polarity", words("translated_review").alias("words")))
     subjects = subject_words(documents)
     mentions = _mentions(documents, subjects)
-    members = materialize(connected_components(_links(mentions, min_correlation)).toDF("word", "component"))
+    linked = subjects.join(connected_components(_links(mentions)).toDF("word", "component"), "word", "left")
+    members = materialize(linked.selectExpr("word", "coalesce(component, word) AS component"))
     per_app = materialize(
         lookup(mentions, members, ["word"])
         .select("review", "app", "polarity", "component")

@@ -215,6 +215,18 @@ def test_rare_subjects_in_a_large_vocabulary_are_topics_too(spark, tmp_path):
     assert_rows(topics.select("topic_words", "review_count"), expected)
 
 
+@pytest.mark.parametrize("words_per_review", [2, 5])
+def test_subjects_of_forty_words_and_of_one_are_whole_topics(spark, tmp_path, words_per_review):
+    # Made-up reviews: the wide subject uses its 40 words evenly and in free order.
+    random = Random(2)
+    wide = ["".join(letters) for letters in product("bdfgklmn", "aeiou")]
+    texts = [" ".join(random.sample(wide, words_per_review) * 3) for _ in range(12_000)]
+    texts += ["battery drain battery drain"] * 2000 + ["crash crash"] * 1000
+    store = write_store(tmp_path, apps=[listing("Alpha")], app_reviews=[review("Alpha", text=text) for text in texts])
+    topics = queries.review_topics(spark, store).select(F.size("topic_words"), "review_count", "topic_share")
+    assert_rows(topics, [(10, 12_000, 12 / 15), (2, 2000, 2 / 15), (1, 1000, 1 / 15)])
+
+
 def test_competitors_are_those_that_comparing_all_apps_finds(spark, sample_dir):
     held = select(
         sample_dir,
