@@ -29,10 +29,11 @@ from shelflens.storage.folders import input_fingerprint, output_folder, write_on
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages of the labelled documents, and drop every document that is in none of them.
+    """Learn the languages of the labelled documents, and drop the documents that resemble none of them.
 
-    Texts that are null or have no letter go. A document's own label plays no part in its verdict, and repeated rows
-    share theirs. If no document has a label there is no language to tell, and all texts with a letter stay.
+    In effect only texts that are null, have no letter or are in another script go: an unlearned language in the
+    script of a learned one stays. A document's own label plays no part in its verdict, and repeated rows share
+    theirs. If no document has a label there is no language to tell, and all texts with a letter stay.
     """
     prefer_small_batches(spark)
     profiles = learn_profiles(docs)
