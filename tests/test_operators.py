@@ -1,12 +1,14 @@
 """The general operators against brute force, on the paths that large and skewed tables take."""
 
 from collections import Counter
+from contextlib import suppress
 from itertools import pairwise, product
+from pathlib import Path
 from random import Random
 
 import numpy as np
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from shelflens import settings
@@ -17,8 +19,8 @@ from shelflens.operators.neighbours import nearest_by_cosine
 from shelflens.operators.ordered import OrderedGroups
 from shelflens.operators.quantiles import exact_quantiles
 from shelflens.operators.ranking import commonest, overall_position, slice_in_order, sort_evenly
-from shelflens.operators.skew import hot_keys, is_small, lookup, thin_copies
-from shelflens.storage.folders import materialize
+from shelflens.operators.skew import hot_keys, is_small, lookup, lookup_counted, thin_copies
+from shelflens.storage.folders import materialize, shared_root
 from tests.brute_force import edit_distance, merge_overlapping, most_similar
 from tests.builders import as_frame
 from tests.comparison import assert_rows, rows_of
@@ -204,3 +206,52 @@ def test_nearest_by_cosine_is_exact_in_crowds_that_outgrow_buckets_and_blocks(sp
     rows = [(item, name, weight, "own" not in name) for item, own in traits.items() for name, weight in own.items()]
     held = as_frame(spark, "item int, trait string, weight double, shared boolean", rows)
     assert_rows(nearest_by_cosine(held, count=5, bucket_size=8, block_size=32), most_similar(traits, 5))
+
+
+def test_nearest_by_cosine_keeps_few_copies_of_the_vectors_on_disk(spark, monkeypatch):
+    local_folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    folders = [Path(folder) for folder in [shared_root(spark), *local_folders]]
+
+    def file_sizes() -> dict[Path, int]:
+        sizes = {}
+        for path in (path for folder in folders for path in folder.rglob("*.*")):
+            with suppress(FileNotFoundError):
+                sizes[path] = path.stat().st_size
+        return sizes
+
+    def write_and_measure(*arguments):
+        write(*arguments)
+        in_use.append(sum(size for path, size in file_sizes().items() if path not in earlier))
+
+    held = spark.range(3000).selectExpr("id AS item", "explode(sequence(0, 59)) AS slot")
+    weight = "if(slot = 0, 8, 1 + pmod(xxhash64(slot, item), 1000) / 1000) AS weight"
+    held = held.selectExpr("item", "slot * 20 + pmod(xxhash64(item, slot), 20) AS trait", weight, "true AS shared")
+    write, earlier, in_use = DataFrameWriter.parquet, file_sizes(), []
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_measure)
+    assert nearest_by_cosine(held, count=5).count() == 3000 * 5
+    one_copy = 3000 * 60 * 16
+    assert max(in_use) < 6 * one_copy
+
+
+def test_nearest_by_cosine_is_exact_across_waves_and_tiles(spark):
+    random = np.random.default_rng(7)
+    weights = (random.random((4500, 400)) < 1 / np.arange(2, 402)) * random.integers(1, 3, (4500, 400)).astype(float)
+    weights[:, 0], weights[::500] = 3, 1
+    rows = [(int(item), int(trait), float(weights[item, trait]), True) for item, trait in np.argwhere(weights)]
+    held = as_frame(spark, "item int, trait int, weight double, shared boolean", rows)
+    units = weights / np.linalg.norm(weights, axis=1, keepdims=True)
+    cosines = (units @ units.T).round(12)
+    np.fill_diagonal(cosines, 0)
+    expected = [
+        (item, int(other), float(own[other]), place)
+        for item, own in enumerate(cosines)
+        for place, other in enumerate(np.argsort(-own, kind="stable")[:4], start=1)
+    ]
+    with settings.overridden(spark, {settings.WAVE_ENTRIES: "1"}):
+        assert_rows(nearest_by_cosine(held, count=4, block_size=3000), expected)
+
+
+def test_lookup_counted_finds_both_common_and_rare_keys(spark):
+    rows = spark.range(150_000).selectExpr("if(id < 1000, id, -1) AS key")
+    found = lookup_counted(rows, rows.groupBy("key").count(), ["key"]).groupBy("count").agg(F.count("*").alias("rows"))
+    assert_rows(found, [(1, 1000), (149_000, 149_000)])
