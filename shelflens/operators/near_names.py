orphan_review_matches: rule out name variants before the shuffle

Symptom: orphan_review_matches wrote and read 50 MB of shuffle for 38 MB of input.
Evidence: 33 MB of it were name variants, one per character, crossing four exchanges with their hash or text, even where no edit could lie.
Fix: nearest_names shuffles names by halves, finds within the task the quarters that both sides share, and shuffles only their variants, once and without their text. Halves too common for one task are looked up by quarter. Results and the size limit on broadcasts are unchanged.
Effect: at 1 GB of input CPU 308 -> 358 s, shuffle 1.02 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.25 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 187 -> 69 MB; at 6 GB of input CPU 873 -> 755 s, shuffle 7.83 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 1.41 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 287 -> 243 MB; with hot keys, at 1 GB of input CPU 314 -> 319 s, shuffle 0.98 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.23 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 178 -> 68 MB.

@@ -4,58 +4,128 @@ A name's variants are the name itself and each text that is left when one charac
 are one replacement apart if they leave the same text at the same gap, and one insertion apart if a variant
 of one is the other. The known names are summed up per variant and gap before the wanted names meet them,
 so the work does not depend on how many names crowd together.
+
+A name has as many variants as characters, so most are ruled out before they are made. If a name is cut into
+blocks, an edit falls into one and leaves the outline around it as it is. So a block needs variants only if a
+known and a wanted name share its outline. Names are shuffled by halves, and only then cut into quarters.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflens import settings
-from shelflens.operators.skew import lookup, reusable
+from shelflens.operators.skew import hot_keys, lookup, reusable
 from shelflens.storage.folders import materialize
 
-_BLOCKS = 4
+_HALVES, _QUARTERS = 2, 4
 
 
-def _folded(names: DataFrame) -> DataFrame:
-    return names.withColumn("folded", F.lower(F.trim("name")))
+def _folded() -> Column:
+    return F.lower(F.trim("name"))
 
 
-def _outlines(names: DataFrame, slack: int) -> DataFrame:
-    """Each ``name`` with an ``outline`` per block: a hash of what stands before and after that block.
+def _halves(names: DataFrame, slack: int) -> DataFrame:
+    """One row per ``name``, ``block`` and ``shift``: how much longer, up to ``slack``, the names to meet are."""
+    shifted = names.where("name IS NOT NULL").selectExpr("name", f"explode(sequence(-{slack}, {slack})) AS shift")
+    return shifted.withColumn("block", F.expr("explode(array(0, 1))"))
 
-    The blocks are those of a name that is up to ``slack`` characters shorter or longer.
-    """
-    start, end = (f"int(size * {block} DIV {_BLOCKS})" for block in ("(block - 1)", "block"))
-    return (
-        _folded(names)
-        .withColumn("size", F.explode(F.expr(f"sequence(length(folded) - {slack}, length(folded) + {slack})")))
-        .withColumn("block", F.explode(F.expr(f"sequence(1, {_BLOCKS})")))
-        .selectExpr("name", f"xxhash64(size, block, left(folded, {start}), right(folded, size - {end})) AS outline")
-    )
+
+def _quarters(halves: DataFrame) -> DataFrame:
+    return halves.withColumn("block", F.expr("explode(array(2 * block, 2 * block + 1))"))
+
+
+def _size() -> Column:
+    return F.length(_folded()) + F.col("shift")
+
+
+def _margins(block_count: int) -> tuple[Column, Column]:
+    """How many characters of the names to meet stand before the ``block``, and how many after it."""
+    start, end = (F.floor(_size() * (F.col("block") + step) / block_count).cast("int") for step in (0, 1))
+    return start, _size() - end
+
+
+def _outline(block_count: int) -> Column:
+    before, after = _margins(block_count)
+    return F.xxhash64(_size(), "block", F.left(_folded(), before), F.right(_folded(), after))
+
+
+def _outlines(blocks: DataFrame, block_count: int) -> DataFrame:
+    """Add each block's ``outline``: a hash of what stands before and after it."""
+    return blocks.withColumn("outline", _outline(block_count))
 
 
-def _within_reach(known: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The known names that differ from a wanted one in at most one block, as all within one edit do."""
-    outlines = materialize(_outlines(wanted, slack=1).select("outline").distinct())
-    reached = lookup(_outlines(known, slack=0), outlines, ["outline"], "left_semi").select("name")
-    # Each name is about to become many variants, so these small partitions must not be merged.
-    return reached.repartition(settings.shuffle_partitions(known.sparkSession), "name").distinct()
+def _within_reach(known: DataFrame, wanted: DataFrame, block_count: int) -> DataFrame:
+    """The wanted blocks, and the ``known`` ones that have the ``outline`` of one of them."""
+    probes = _outlines(wanted, block_count)
+    outlines = materialize(probes.select("outline").distinct())
+    reached = lookup(_outlines(known, block_count), outlines, ["outline"], "left_semi")
+    return reached.withColumn("known", F.lit(True)).unionByName(probes.withColumn("known", F.lit(False)))
+
+
+def _partitioned(rows: DataFrame, **keys: Column) -> DataFrame:
+    """Partition rows by keys that become columns only afterwards, so that they take no room in the shuffle."""
+    # The rows will soon take about twice the room, so they get twice the partitions, and none are merged.
+    return rows.repartition(2 * settings.shuffle_partitions(rows.sparkSession), *keys.values()).withColumns(keys)
+
+
+def _shared_quarters(halves: DataFrame) -> DataFrame:
+    """The quarters whose outline occurs on both sides. Their halves share an outline too, and so a partition."""
+    quarters = _outlines(_quarters(_partitioned(halves, half_outline=_outline(_HALVES))), _QUARTERS)
+    alike = Window.partitionBy("outline", "half_outline")
+    on_both_sides = F.min("known").over(alike) != F.max("known").over(alike)
+    # Equal names meet in every quarter, and the first is enough.
+    needed = (F.col("block") == 0) | (F.min(_folded()).over(alike) != F.max(_folded()).over(alike))
+    return quarters.withColumn("shared", on_both_sides & needed).where("shared").select(halves.columns)
+
+
+def _quarters_to_compare(halves: DataFrame) -> DataFrame:
+    """The quarters in which an edit may lie. Halves that are too common for one task are looked up by quarter."""
+    hot = hot_keys(halves, ["outline"])
+    if hot is None:
+        return _shared_quarters(halves)
+    crowded = _quarters(halves.where(hot))
+    reached = _within_reach(crowded.where("known"), crowded.where("NOT known"), _QUARTERS)
+    return _shared_quarters(halves.where(~hot)).unionByName(reached)
 
 
 def _variant_text() -> Column:
-    return F.expr("concat(left(folded, gap - 1), substr(folded, gap + 1))")
+    shortened = F.concat(F.left(_folded(), F.col("gap") - 1), F.substr(_folded(), F.col("gap") + 1))
+    return F.when(F.col("shift") > 0, _folded()).otherwise(shortened)
 
 
-def _variants(names: DataFrame) -> DataFrame:
-    """One row per ``name`` and ``gap``, 0 for none, with the ``hash`` of the variant in place of its text."""
-    gaps = _folded(names).withColumn("gap", F.explode(F.expr("sequence(0, length(folded))")))
-    return gaps.select("name", "gap", F.xxhash64(_variant_text()).alias("hash"))
+def _variants(quarters: DataFrame) -> DataFrame:
+    """One row per ``gap`` in the quarter, counted in the longer name, and 0 for none."""
+    before, after = _margins(_QUARTERS)
+    longer = F.greatest(_size(), F.length(_folded()))
+    last = F.when(F.col("block") == _QUARTERS - 1, longer).otherwise(_size() - after)
+    inside = F.when(before < last, F.sequence(before + 1, last)).otherwise(F.array())
+    gaps = quarters.withColumn("gap", F.explode(F.array_append(inside, 0)))
+    # A wanted name goes without a gap only to find equal ones, which it must do once.
+    return gaps.where("gap > 0 OR known OR (shift = 0 AND block = 0)")
 
 
 def _spelled_out(variants: DataFrame) -> DataFrame:
-    """Add the variant's ``text``. Any gap in a run such as "oo" leaves the same one, so the first is marked."""
-    starts_run = F.expr("gap <= 1 OR substr(folded, gap, 1) != substr(folded, gap - 1, 1)")
-    return _folded(variants).withColumns({"text": _variant_text(), "starts_run": starts_run}).drop("folded")
+    """Add the variant's ``text``, and the ``known_gap`` at which a known name has to leave it.
+
+    Any gap in a run such as "oo" leaves the same text, so the first is marked. Only that one meets shorter names.
+    """
+    gap, block = F.col("gap"), F.col("block")
+    starts_run = (gap <= 1) | (F.substring(_folded(), gap, 1) != F.substring(_folded(), gap - 1, 1))
+    texts = _partitioned(variants, text=_variant_text(), known_gap=F.expr("if(shift < 0, 0, gap)"), block=block)
+    return texts.withColumn("starts_run", starts_run).where("shift >= 0 OR starts_run")
+
+
+def _matches(variants: DataFrame) -> DataFrame:
+    """The wanted variants that meet known ones, with the number of those ``names`` and the ``first`` of them."""
+    keys = ["text", "known_gap", "block"]
+    # A repeated name counts once. Unlike distinct, this needs no memory beyond the sort for the sums.
+    previous = F.lag("name").over(Window.partitionBy(*keys, "known").orderBy("name"))
+    once = variants.withColumn("previous", previous).where("name IS DISTINCT FROM previous")
+    alike = Window.partitionBy(*keys)
+    every, different = F.count_if("known").over(alike), F.expr("count_if(known AND starts_run)").over(alike)
+    names = F.when(F.col("shift") > 0, different).otherwise(every)
+    first = F.expr("min(if(known, name, NULL))").over(alike)
+    return once.withColumns({"names": names, "first": first}).where("NOT known AND names > 0")
 
 
 def nearest_names(wanted: DataFrame, known: DataFrame) -> DataFrame:
@@ -64,24 +134,14 @@ def nearest_names(wanted: DataFrame, known: DataFrame) -> DataFrame:
     Case and outer spaces are ignored. Adds ``candidate_count``, the known names at most one edit away;
     ``nearest``, the closest of them, ties going to the smallest; and its ``distance``, 0 or 1.
     """
-    probes = reusable(_variants(wanted))
-    # Size estimates overlook that a name has many variants, so they must not decide on a broadcast.
-    summaries = (
-        _spelled_out(_variants(_within_reach(known, wanted)).join(probes.hint("merge"), "hash", "left_semi"))
-        .groupBy("hash", "text", F.col("gap").alias("known_gap"))
-        .agg(F.count("*").alias("names"), F.count_if("starts_run").alias("different"), F.min("name").alias("first"))
-    )
+    halves = reusable(_within_reach(_halves(known, slack=0), _halves(wanted, slack=1), _HALVES))
+    variants = _spelled_out(_variants(_quarters_to_compare(halves)))
     # An equal name is also found at every gap, where it has to be taken off again.
-    candidate_count = """
-        sum(CASE WHEN gap = known_gap THEN names WHEN gap = 0 THEN different WHEN starts_run THEN names END)
-        - sum(if(distance = 0, names, 0)) * count_if(gap = known_gap AND gap > 0)
-    """
+    candidate_count = "sum(names) - sum(if(distance = 0, names, 0)) * count_if(shift = 0 AND gap > 0)"
     closest = F.min(F.struct("distance", "first"))
     found = (
-        _spelled_out(probes)
-        .join(summaries.hint("merge"), ["hash", "text"])
-        .where("gap = known_gap OR gap = 0 OR known_gap = 0")
-        .withColumn("distance", F.expr("int(gap > 0 OR known_gap > 0)"))
+        _matches(variants)
+        .withColumn("distance", F.expr("int(gap > 0)"))
         .groupBy("name")
         .agg(
             F.expr(candidate_count).alias("candidate_count"),

@@ -177,6 +177,31 @@ def test_nearest_names_among_all_short_ones_and_some_long(spark):
     assert_rows(found.select("name", "candidate_count", "distance", "nearest"), expected)
 
 
+@pytest.mark.parametrize("hot_key_rows", ["10", "100000"])
+def test_nearest_names_counts_each_once_among_crowds_repeats_and_odd_names(spark, hot_key_rows):
+    # The names and their misspellings are made up for the test.
+    base = "moon bookkeeper"
+    edits = {base[:at] + new + base[at + cut :] for at in range(len(base) + 1) for new in ("", "o") for cut in (0, 1)}
+    crowd = [f"wallpaper pack {number}" for number in range(150)]
+    known = [None, "", "x", "Star Charts", "Star Charts", "Star Chart", base.upper(), *sorted(edits), *crowd[::2]]
+    wanted = [None, "", " ", "xy", "star charts", "nowhere", *sorted(name.title() for name in edits), *crowd[::3]]
+
+    expected, listed = [(None, 0, None, None)], set(known) - {None}
+    for name in wanted[1:]:
+        distances = ((edit_distance(name.strip(" ").lower(), other.strip(" ").lower()), other) for other in listed)
+        close = sorted(pair for pair in distances if pair[0] <= 1)
+        expected.append((name, len(close), *(close[0] if close else (None, None))))
+    with settings.overridden(spark, {settings.HOT_KEY_ROWS: hot_key_rows}):
+        found = nearest_names(*(as_frame(spark, "name string", zip(side)) for side in (wanted, known)))
+        assert_rows(found.select("name", "candidate_count", "distance", "nearest"), expected)
+
+
+def test_nearest_names_with_an_empty_side(spark):
+    some, none = (as_frame(spark, "name string", zip(side)) for side in (["a"], []))
+    assert_rows(nearest_names(wanted=some, known=none), [("a", 0, None, None)])
+    assert_rows(nearest_names(wanted=none, known=some), [])
+
+
 def test_nearest_by_cosine_when_one_trait_is_nearly_everywhere(spark):
     random = Random(5)
     weights = {"common": 0.5} | {f"trait {number}": float(1 + number % 4) for number in range(12)}

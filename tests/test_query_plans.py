@@ -67,6 +67,15 @@ def test_the_sample_is_drawn_before_any_text_is_shuffled(spark, awkward_dir, pla
     assert steps == ["WindowGroupLimit", "Exchange", "WindowGroupLimit"]
 
 
+def test_variants_of_names_are_shuffled_once_and_without_their_text(spark, awkward_dir, plan_of):
+    plan = plan_of(queries.orphan_review_matches(spark, awkward_dir))
+    shuffled = [set(re.findall(r"(\w+)#", columns)) for columns in re.findall(r"\) Exchange\nInput (.*)", plan)]
+    variants = [columns for columns in shuffled if columns & {"gap", "text"}]
+    assert variants == [{"name", "known", "shift", "block", "gap"}]
+    assert not any("half_outline" in columns for columns in shuffled)
+    assert not re.search("Python|Cartesian|Broadcast|SinglePartition", plan)
+
+
 def test_the_label_filter_reaches_the_scan(spark, awkward_dir, plan_of):
     plan = plan_of(queries.approx_complaint_phrases(spark, awkward_dir))
     assert re.search(r"PushedFilters: .*EqualTo\(sentiment,Negative\)", plan)
